@@ -1,0 +1,74 @@
+"""Small relational idioms that several operators need."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from orderlens.functions.money import percent
+from orderlens.functions.parsing import quoted
+
+_ALL_PARTITIONS = 2**31 - 1
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to an aggregate that was grouped by that key.
+
+    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and an
+    aggregate that is already partitioned by the key doesn't. ``coalesce`` merges nothing here; it hides
+    that partitioning, so the small side is shuffled again and the hot key can be split.
+    """
+    return rows.join(per_key.coalesce(_ALL_PARTITIONS), on, how)
+
+
+def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order_by`` values of each key; a null loses to any value.
+
+    This is an aggregate rather than a window, so the rows of a hot key are reduced before the shuffle.
+    """
+    others = [column for column in df.columns if column not in {*key, *order_by}]
+    latest = df.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("latest"))
+    return latest.select(*(column if column in key else f"latest.{column}" for column in df.columns))
+
+
+def rows_per(df: DataFrame, *key: str, name: str = "row_cnt") -> DataFrame:
+    """The number of rows of each key; null is a key of its own."""
+    return df.groupBy(*key).count().withColumnRenamed("count", name)
+
+
+def share_of_total(count: str, *within: str) -> Column:
+    """A count as a percentage of its column's total. Meant for reports of one row per label."""
+    return percent(count, F.sum(count).over(Window.partitionBy(*within)))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all frames, each under its name in a new first column ``label``."""
+    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+
+
+def side_by_side(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Put the columns of frames that have one row per ``by`` next to each other.
+
+    It is a full outer join in which null keys match, done as one small aggregate.
+    """
+    stacked = union_all(frames)
+    measures = [quoted(column) for column in stacked.columns if column not in by]
+    return stacked.groupBy(*by).agg(*(F.expr(f"max({column}) AS {column}") for column in measures))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, such as a report, built without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
