@@ -32,17 +32,17 @@ def month_of(column: str) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """Signed whole seconds between two zone-less timestamps.
+    """Signed seconds between two zone-less timestamps, with any fraction dropped from both.
 
     ``timestampdiff`` is avoided: it passes through the session's zone, which moves times that fall
     into a daylight-saving gap.
     """
-    return F.expr(f"cast({end} - {start} AS bigint)")
+    return F.expr(f"unix_timestamp({end}) - unix_timestamp({start})")
 
 
 def days_between(start: str, end: str) -> Column:
     """Signed, fractional days between two zone-less timestamps."""
-    return seconds_between(start, end) / float(SECONDS_PER_DAY)
+    return F.try_divide(seconds_between(start, end), F.lit(SECONDS_PER_DAY))
 
 
 def mean_days(seconds: Column) -> Column:

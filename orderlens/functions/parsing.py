@@ -11,10 +11,12 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_FORM = "[+-]?[0-9]+"
-NUMBER_FORM = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]{1,3})?"
-DATE_FORM = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_FORM = f"{DATE_FORM} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+# The form of each kind of value. The cast does the rest, such as refusing 30 February or "1.2.3".
+# The limits on a number's length and exponent keep it finite as a double.
+INTEGER_FORM = r"[+-]?\d++"
+NUMBER_FORM = r"[-+.\d]{1,200}+(?:[eE][+-]?0?\d\d?)?"
+DATE_FORM = r"\d\d\d\d-\d\d-\d\d"
+TIME_FORM = rf"{DATE_FORM} \d\d:\d\d:\d\d"
 
 
 class Kind(Enum):
@@ -47,8 +49,6 @@ def parse_sql(column: str, kind: Kind) -> str:
     value = f"try_cast({text} AS {sql_type})"
     if kind is Kind.MONEY:
         value = f"cast({value} AS double)"
-    elif kind is Kind.NUMBER:
-        value = f"if(abs({value}) < double('inf'), {value}, NULL)"
     return rf"if({text} RLIKE r'^ *{form} *\z', {value}, NULL)"
 
 

@@ -38,9 +38,9 @@ def is_repeat_buyer(order_count: str) -> Column:
     return F.expr(f"{order_count} >= 2")
 
 
-def on_time_flag(delivered: Column, promised: Column) -> Column:
+def on_time_flag(delivered: str, promised: str) -> Column:
     """1 if delivered at or before the promised time, 0 if after, null if either time is missing."""
-    return (delivered <= promised).cast("int")
+    return F.expr(f"int({delivered} <= {promised})")
 
 
 def item_cents() -> Column:

@@ -15,6 +15,7 @@ from orderlens.operators.ranking import surrogate_keys
 
 SELLER_ADDRESS = ("seller_city", "seller_state")
 SELLER_VERSION = ("seller_id", "effective_start_date")
+SELLER_KEY_ORDER = ("effective_start_date", "seller_id")
 CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 # A buyer's address is that of the order that is last by these columns.
@@ -70,9 +71,9 @@ def with_validity(versions: DataFrame) -> DataFrame:
     return versions.withColumn("effective_end_date", end).withColumn("is_current", F.isnull("effective_end_date"))
 
 
-def with_seller_keys(versions: DataFrame, first: int = 1) -> DataFrame:
-    """Number seller versions from ``first`` on, by start date and then seller."""
-    keyed = surrogate_keys(versions, ["effective_start_date", "seller_id"], "seller_key", first)
+def with_seller_keys(versions: DataFrame) -> DataFrame:
+    """Number seller versions from 1, by start date and then seller."""
+    keyed = surrogate_keys(versions, SELLER_KEY_ORDER, "seller_key")
     return keyed.withColumn("seller_key", F.col("seller_key").cast("int"))
 
 
@@ -104,11 +105,15 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 def dim_geolocation(samples: DataFrame) -> DataFrame:
     """One location per zip prefix, so that a join on the zip cannot multiply rows."""
-    return samples.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.avg("geolocation_lat").alias("lat"),
-        F.avg("geolocation_lng").alias("lng"),
-        F.min("geolocation_city").alias("city"),
-        F.min("geolocation_state").alias("state"),
+    # The minimum of a string needs a sort, so the samples are first reduced by hash to their few spellings.
+    spellings = samples.groupBy("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state").agg(
+        *(F.expr(f"{fold}(geolocation_{axis}) AS {axis}_{fold}") for axis in ("lat", "lng") for fold in ("sum", "count"))
+    )
+    return spellings.groupBy(F.expr("geolocation_zip_code_prefix AS zip_code_prefix")).agg(
+        F.expr("try_divide(sum(lat_sum), sum(lat_count)) AS lat"),
+        F.expr("try_divide(sum(lng_sum), sum(lng_count)) AS lng"),
+        F.expr("min(geolocation_city) AS city"),
+        F.expr("min(geolocation_state) AS state"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import day_key, days_between
 from orderlens.functions.parsing import has_text
 from orderlens.functions.rules import flag, is_valid, on_time_flag
-from orderlens.operators.frames import lookup
+from orderlens.operators.frames import lookup, where_parsed
 
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -34,7 +34,7 @@ DURATIONS = {
 
 def fact_order_item(items: DataFrame, orders: DataFrame, customers: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Every unit ordered, with its day, buyer, zip and the seller version valid on the purchase day."""
-    ordered = _ordered_items(items, orders, customers).drop("customer_state")
+    ordered = _with_purchase(items, _purchases(orders, customers)).drop("customer_state")
     return with_seller_version(ordered, dim_seller).select(
         *("seller_key" if column == "seller_id" else column for column in ordered.columns)
     )
@@ -48,8 +48,8 @@ def sales_items(
     A known seller has exactly one version on every day of the history, so a report that doesn't ask
     where the seller was can do without the seller dimension.
     """
-    ordered = _ordered_items(items, orders, customers)
-    return ordered.where(f"date_key >= {history_start:%Y%m%d}").join(sellers, "seller_id", "left_semi")
+    purchases = _purchases(where_parsed(orders, PURCHASED, f">= TIMESTAMP_NTZ '{history_start}'"), customers)
+    return _with_purchase(items, purchases).join(sellers, "seller_id", "left_semi")
 
 
 def with_seller_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -108,18 +108,20 @@ def fact_review(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
 def fact_delivery(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order: its milestones, stage durations and flags for punctuality, payment and validity."""
     paid = payments.select("order_id").distinct().withColumn("is_paid", F.lit(True))
-    return (
-        order_milestones(orders, customers)
-        .join(paid, "order_id", "left")
-        .withColumns({"is_payment_missing": flag(F.isnull("is_paid")), "is_valid_order": flag(is_valid())})
-        .drop("is_paid")
+    return _milestones(
+        orders.join(customers, "customer_id").join(paid, "order_id", "left"),
+        flag(F.isnull("is_paid")).alias("is_payment_missing"),
+        flag(is_valid()).alias("is_valid_order"),
     )
 
 
 def order_milestones(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of ``fact_delivery`` up to ``is_on_time``, for reports that have no need of payments."""
-    placed = orders.join(customers, "customer_id").withColumnRenamed("order_estimated_delivery_date", PROMISED)
-    return placed.select(
+    return _milestones(orders.join(customers, "customer_id"))
+
+
+def _milestones(placed: DataFrame, *flags: Column) -> DataFrame:
+    return placed.withColumnRenamed("order_estimated_delivery_date", PROMISED).select(
         "order_id",
         _buyer(),
         "order_status",
@@ -133,12 +135,13 @@ def order_milestones(orders: DataFrame, customers: DataFrame) -> DataFrame:
         PROMISED,
         F.expr(f"date({PROMISED}) AS order_estimated_delivery_date"),
         *(days_between(*ends).alias(f"days_{name}") for name, ends in DURATIONS.items()),
-        on_time_flag(F.col(DELIVERED), F.col(PROMISED)).alias("is_on_time"),
+        on_time_flag(DELIVERED, PROMISED).alias("is_on_time"),
+        *flags,
     )
 
 
-def _ordered_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    purchases = orders.join(customers, "customer_id").select(
+def _purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return orders.join(customers, "customer_id").select(
         "order_id",
         day_key(PURCHASED).alias("date_key"),
         _buyer(),
@@ -147,6 +150,9 @@ def _ordered_items(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
         "order_status",
         flag(is_valid()).alias("is_valid_order"),
     )
+
+
+def _with_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
     return items.join(purchases, "order_id").selectExpr(
         "order_id",
         "order_item_id",

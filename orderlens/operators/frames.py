@@ -27,6 +27,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.coalesce(_ALL_PARTITIONS), on, how)
 
 
+def where_parsed(df: DataFrame, column: str, test: str) -> DataFrame:
+    """Keep the rows whose ``column``, which is parsed from text, passes a SQL ``test`` such as ``> 0``.
+
+    Spark would push a plain filter below the parsing and so parse every value twice. It does not push a
+    filter through ``explode``.
+    """
+    return df.withColumn(column, F.expr(f"explode(array({column}))")).where(f"{column} {test}")
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` values of each key; a null loses to any value.
 

@@ -11,11 +11,13 @@ from orderlens.functions.rules import BAD_SCORE, is_delivered, is_invalid
 from orderlens.operators.facts import APPROVED, DELIVERED, DURATIONS, PROMISED, PURCHASED, SHIPPED
 from orderlens.operators.frames import share_of_total, side_by_side
 from orderlens.operators.payments import order_balances
-from orderlens.operators.quantiles import exact_median
+from orderlens.operators.quantiles import middle_values
 
 # The stages after an order is placed, each with the time that shows it was reached.
 STAGES = {"approved": APPROVED, "shipped": SHIPPED, "delivered": DELIVERED}
 
+_NO_MONTH, _ALL_MONTHS = 0, -1
+
 
 def on_time_rate(fact_delivery: DataFrame) -> DataFrame:
     """Orders on time, late and unknown per purchase month and overall, and the share on time."""
@@ -62,10 +64,8 @@ def delivery_time_stats(fact_delivery: DataFrame) -> DataFrame:
         avg_days=mean_days(F.col("seconds")),
         **stage_means,
     )
-    durations = _per_period(delivered, "purchase_date_key", "seconds", order_cnt=F.count("*"))
-    medians = exact_median(durations, "period", "seconds", "order_cnt").select(
-        "period", ratio(F.expr("lower + upper"), F.lit(2 * SECONDS_PER_DAY)).alias("median_days")
-    )
+    middles = middle_values(_in_periods(delivered, "purchase_date_key"), "period_key", "seconds")
+    medians = middles.select(_period(), ratio(F.expr("lower + upper"), F.lit(2 * SECONDS_PER_DAY)).alias("median_days"))
     return side_by_side([means, medians], ["period"]).select(
         "period", "order_cnt", "timed_cnt", "avg_days", "median_days", *stage_means
     )
@@ -148,10 +148,16 @@ def daily_quality_monitor(fact_delivery: DataFrame, items: DataFrame, payments:
 
 def _per_period(df: DataFrame, date_key: str, *keys: str, **figures: Column) -> DataFrame:
     """Aggregate per month of ``date_key`` and, in the same pass, over ``all`` months."""
-    grouped = (
-        df.withColumn("month_key", F.expr(f"{date_key} - {date_key} % 100"))
-        .groupingSets([["month_key", *keys], list(keys)], "month_key", *keys)
-        .agg(F.grouping("month_key").alias("is_total"), *(value.alias(name) for name, value in figures.items()))
-    )
-    period = F.when(F.expr("is_total = 1"), "all").otherwise(key_to_month("month_key"))
-    return grouped.select(period.alias("period"), *keys, *figures)
+    named = (value.alias(name) for name, value in figures.items())
+    return _in_periods(df, date_key).groupBy("period_key", *keys).agg(*named).select(_period(), *keys, *figures)
+
+
+def _in_periods(df: DataFrame, date_key: str) -> DataFrame:
+    """Each row twice: under the key of its month, and under that of the whole input."""
+    month = f"coalesce({date_key} - {date_key} % 100, {_NO_MONTH})"
+    return df.selectExpr("*", f"explode(array({month}, {_ALL_MONTHS})) AS period_key")
+
+
+def _period() -> Column:
+    month = key_to_month(f"nullif(period_key, {_NO_MONTH})")
+    return F.when(F.expr(f"period_key = {_ALL_MONTHS}"), "all").otherwise(month).alias("period")

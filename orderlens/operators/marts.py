@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import key_to_date
 from orderlens.functions.money import amount, amount_per, cents, percent, ratio
 from orderlens.functions.rules import is_repeat_buyer
+from orderlens.operators.facts import PURCHASED
 from orderlens.operators.frames import rows_per
 from orderlens.operators.ranking import with_ntile
 from orderlens.period import ROLLING_WINDOW_DAYS, Period
@@ -75,11 +75,11 @@ def repurchase_rolling(fact_delivery: DataFrame, period: Period, days: int = ROL
 
     Each order lists the few month ends that can cover it, which avoids a range join to the calendar.
     """
-    month_ends = ", ".join(f"last_day(add_months(day, {months}))" for months in range(days // SHORTEST_MONTH + 1))
+    month_ends = [f"last_day(add_months(day, {months}))" for months in range(days // SHORTEST_MONTH + 1)]
+    in_reach = ", ".join(f"if(datediff({end}, day) < {days}, {end}, NULL)" for end in month_ends)
     covered = (
-        fact_delivery.select("customer_key", key_to_date("purchase_date_key").alias("day"))
-        .selectExpr("*", f"explode(array({month_ends})) AS snapshot_date")
-        .where(f"datediff(snapshot_date, day) < {days}")
+        _order_days(fact_delivery)
+        .selectExpr("*", f"explode(array({in_reach})) AS snapshot_date")
         .where(F.col("snapshot_date").between(period.first_snapshot, period.last_day))
     )
     buyers = covered.groupBy("snapshot_date", "customer_key").agg(
@@ -99,8 +99,9 @@ def retention_cohort(
     """
     # A buyer's set of days is bounded by the calendar, however many orders they place.
     buyers = (
-        fact_delivery.groupBy("customer_key")
-        .agg(F.collect_set(key_to_date("purchase_date_key")).alias("days"))
+        _order_days(fact_delivery)
+        .groupBy("customer_key")
+        .agg(F.collect_set("day").alias("days"))
         .select("days", F.array_min("days").alias("cohort_date"), F.explode(F.lit(list(offsets))).alias("n"))
     )
     day_n = F.date_add("cohort_date", "n")
@@ -128,6 +129,10 @@ def rfm_segment(user_summary: DataFrame, labels: Mapping[tuple[bool, bool, bool]
     return buyers.withColumn("rfm_segment", F.get(F.lit([labels[highs] for highs in sorted(RFM_SEGMENTS)]), combination))
 
 
+def _order_days(fact_delivery: DataFrame) -> DataFrame:
+    return fact_delivery.selectExpr("customer_key", f"date({PURCHASED}) AS day")
+
+
 def _repurchase_figures() -> list[Column]:
     buyers, repeaters = F.count("*"), F.count_if(is_repeat_buyer("order_cnt"))
     return [

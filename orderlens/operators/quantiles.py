@@ -5,33 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.frames import rows_per
+
 _BAND_BITS = 12
 
 
-def exact_median(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    """Per non-null ``group``, the ``lower`` and ``upper`` middle of a whole-number ``value``.
+def middle_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per non-null ``group``, the ``lower`` and ``upper`` middle of a whole-number ``value``, skipping nulls.
 
-    ``counts`` holds how often each value occurs in each group; a null value is skipped. The middle
-    positions are first found among bands of 4096 values, and only the one or two bands that hold them
-    are then walked value by value.
+    A first scan counts the rows in bands of 4096 values, which shows the one or two bands that hold the
+    middle. A second counts the single values of just those bands. They are broadcast, so the groups
+    must be few, as the months of a calendar are.
     """
-    values = counts.selectExpr(group, f"{value} AS value", f"{count} AS size", f"{value} >> {_BAND_BITS} AS band")
-    values = values.where("value IS NOT NULL")
-
+    values = df.selectExpr(group, f"{value} AS value", f"{value} >> {_BAND_BITS} AS band").where("value IS NOT NULL")
     in_group = Window.partitionBy(group)
     middle_bands = (
-        values.groupBy(group, "band")
-        .agg(F.sum("size").alias("band_size"))
-        .withColumns(
-            {"band_end": F.sum("band_size").over(in_group.orderBy("band")), "n": F.sum("band_size").over(in_group)}
-        )
-        .selectExpr("*", "band_end - band_size AS before", "(n + 1) div 2 AS lower_place", "n div 2 + 1 AS upper_place")
-        .where("band_end >= lower_place AND before < upper_place")
+        rows_per(values, group, "band")
+        .withColumns({"upto": F.sum("row_cnt").over(in_group.orderBy("band")), "n": F.sum("row_cnt").over(in_group)})
+        .selectExpr("*", "upto - row_cnt AS before", "(n + 1) div 2 AS lower_place", "n div 2 + 1 AS upper_place")
+        .where("upto >= lower_place AND before < upper_place")
+        .select(group, "band", "before", "lower_place", "upper_place")
     )
-    reached = F.col("before") + F.sum("size").over(Window.partitionBy(group, "band").orderBy("value"))
+    candidates = rows_per(values.join(F.broadcast(middle_bands), [group, "band"]), *middle_bands.columns, "value")
+    reached = F.col("before") + F.sum("row_cnt").over(Window.partitionBy(group, "band").orderBy("value"))
     return (
-        values.join(middle_bands, [group, "band"])
-        .withColumn("reached", reached)
+        candidates.withColumn("reached", reached)
         .groupBy(group)
         .agg(
             F.expr("min(value) FILTER (WHERE reached >= lower_place) AS lower"),

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import days_between, key_to_date
+from orderlens.functions.dates import days_between
 from orderlens.functions.rules import is_delivered
 from orderlens.operators.facts import DELIVERED, PURCHASED
 from orderlens.operators.frames import rows_per
@@ -25,20 +25,11 @@ def approx_active_buyers(fact_delivery: DataFrame, windows: Sequence[int] = (1,
 
     The orders are read once into one sketch per day; the windows only merge those sketches.
     """
-    days = (
-        fact_delivery.where("purchase_date_key IS NOT NULL")
-        .select("purchase_date_key", F.xxhash64("customer_key").alias("buyer"))
-        .groupBy("purchase_date_key")
-        .agg(F.count("*").alias("order_cnt"), F.hll_sketch_agg("buyer", SKETCH_BITS).alias("buyers"))
-        .withColumn("full_date", key_to_date("purchase_date_key"))
-        .withColumn("day_number", F.unix_date("full_date"))
+    days = fact_delivery.groupBy(F.expr(f"date({PURCHASED}) AS full_date")).agg(
+        F.count("*").alias("order_cnt"), F.hll_sketch_agg(F.xxhash64("customer_key"), SKETCH_BITS).alias("sketch")
     )
-    by_day = Window.orderBy("day_number")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(by_day.rangeBetween(1 - length, 0))).alias(f"buyers_{length}d")
-        for length in windows
-    )
-    return days.select("full_date", "order_cnt", *estimates)
+    estimates = (F.expr(f"max(estimate) FILTER (WHERE length = {length}) AS buyers_{length}d") for length in windows)
+    return _trailing_estimates(days, windows).groupBy("full_date", "order_cnt").agg(*estimates)
 
 
 def approx_delivery_percentiles(
@@ -89,3 +80,28 @@ def hot_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) ->
     return counts.select("column_name", "key_value", table_rows.alias("table_rows"), "approx_rows").where(
         f"key_value IS NOT NULL AND approx_rows >= {min_share} * table_rows"
     )
+
+
+def _trailing_estimates(days: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Per day and window ``length``, the ``estimate`` from merging the ``sketch`` of each day in the window.
+
+    With the calendar cut into blocks of that length, a window is the head of its own block plus the tail
+    of the block before. Both are running unions, so a day is merged twice, not once per window it is in.
+    """
+    placed = (
+        days.withColumn("length", F.explode(F.lit(list(lengths))))
+        .selectExpr("*", "floor(unix_date(full_date) / length) AS home", "pmod(unix_date(full_date), length) AS place")
+        .selectExpr("*", "stack(2, home, sketch, NULL, home + 1, NULL, sketch) AS (block, in_head, in_tail)")
+    )
+    block = Window.partitionBy("length", "block")
+    up_to_here = block.orderBy("place")
+    beyond_here = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+    merged = placed.withColumns(
+        {
+            "head": F.hll_union_agg("in_head").over(up_to_here),
+            "tail": F.hll_union_agg("in_tail").over(beyond_here),
+            "tail_days": F.count("in_tail").over(beyond_here),
+        }
+    )
+    estimate = F.expr("hll_sketch_estimate(if(tail_days > 0, hll_union(head, tail), head))")
+    return merged.where("block = home").select(*days.columns, "length", estimate.alias("estimate"))

@@ -15,9 +15,10 @@ from orderlens.functions.dates import day_key, key_to_month, month_of
 from orderlens.functions.money import amount, cents, or_zero, total
 from orderlens.functions.rules import gmv_cents
 from orderlens.operators import dimensions, facts, summaries
-from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_VERSION
+from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_KEY_ORDER, SELLER_VERSION
 from orderlens.operators.facts import PURCHASED
-from orderlens.operators.frames import latest_per_key, union_all
+from orderlens.operators.frames import union_all
+from orderlens.operators.ranking import surrogate_keys
 from orderlens.operators.updates import UPDATE_RECENCY, apply_order_updates, newest_updates
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import materialize
@@ -42,16 +43,23 @@ class SellerDimension:
         """Apply more moves. A backdated one splits the version it falls in, and no version changes its key."""
         self.table.recover()
         stored = self.table.rows()
+        (highest_key,) = stored.agg(or_zero(F.max("seller_key"))).first()
         incoming = dimensions.effective_moves(stored.where("is_current"), moves, self.market.period.history_start)
         history = stored.join(moves.select("seller_id").distinct(), "seller_id", "left_semi")
-        # A correction takes over the key of the version that it corrects.
-        candidates = union_all([history, incoming]).repartition("seller_id")
-        candidates = candidates.withColumn("seller_key", F.max("seller_key").over(Window.partitionBy(*SELLER_VERSION)))
-        versions = materialize(dimensions.with_validity(latest_per_key(candidates, SELLER_VERSION, ["move_id"])))
 
-        (highest_key,) = stored.agg(or_zero(F.max("seller_key"))).first()
-        added = dimensions.with_seller_keys(versions.where("seller_key IS NULL"), first=highest_key + 1)
-        self.table.upsert(versions.where("seller_key IS NOT NULL").unionByName(added), ["seller_key"])
+        # A version has at most two candidates, the stored and the incoming one. The winner keeps the stored key.
+        version = Window.partitionBy(*SELLER_VERSION)
+        candidates = union_all([history, incoming]).repartition("seller_id").withColumns(
+            {
+                "stored_key": F.max("seller_key").over(version),
+                "place": F.row_number().over(version.orderBy(F.desc("move_id"))),
+            }
+        )
+        versions = dimensions.with_validity(candidates.where("place = 1"))
+
+        # New versions have no stored key and so sort first, which gives them the next free keys.
+        keyed = surrogate_keys(versions, ["stored_key", *SELLER_KEY_ORDER], "next_key", first=highest_key + 1)
+        self.table.upsert(keyed.withColumn("seller_key", F.expr("int(coalesce(stored_key, next_key))")), ["seller_key"])
 
     def read(self) -> DataFrame:
         """The dimension as it stands."""

@@ -17,8 +17,16 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it is there already."""
+    """Create an empty marker file, and the folders it is in, unless it is there already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.frames import small_table, union_all
-from orderlens.session import materialize
 from orderlens.sources import files
 
 DEFAULT_BUCKETS = 8
@@ -35,12 +35,12 @@ class PartitionedTable:
     schema: str
     partition_value: Column
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The table's columns, without the partition column."""
         return StructType.fromDDL(self.schema).names[:-1]
 
-    @property
+    @cached_property
     def partition(self) -> str:
         """The name of the partition column."""
         return StructType.fromDDL(self.schema).names[-1]
@@ -74,41 +74,45 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | str = "true") -> None:
         """Put ``changes``, one row per ``key``, in place of the stored rows. A change that fails ``keep`` deletes.
 
-        Spark swaps partitions one by one, so a stop in between could lose rows that no input can bring
-        back. The new partitions are therefore staged in full first, and ``recover`` finishes the swap.
+        ``changes`` is read several times, so it should be materialized. Spark swaps partitions one by one,
+        and a stop in between could lose rows that no input can bring back. The new partitions are
+        therefore staged in full first, so that ``recover`` can always finish the swap.
         """
         self.recover()
-        changes = materialize(changes, self.spark)
         if not files.exists(self.spark, self.path):
             self.overwrite(changes.where(keep))
             return
 
-        stored, changed_keys = self.read(), changes.selectExpr(*(f"{column} AS changed_{column}" for column in key))
+        changed_keys = changes.selectExpr(*(f"{column} AS changed_{column}" for column in key), "true AS is_changed")
         same_key = F.expr(" AND ".join(f"{column} <=> changed_{column}" for column in key))
-        kept = self._with_partition(changes.where(keep))
-        outdated = stored.join(changed_keys, same_key, "left_semi")
-        touched = [row[0] for row in union_all([kept, outdated]).select(self.partition).distinct().collect()]
-        if not touched:
-            return
-
-        unchanged = stored.where(F.col(self.partition).isin(touched)).join(changed_keys, same_key, "left_anti")
-        # One placeholder per touched partition records those that end up with no rows.
-        placeholders = self.spark.range(0, 1, 1, 1).select(
-            F.explode(F.lit(touched)).alias(self.partition), F.lit(True).alias("is_placeholder")
-        )
-        union_all([unchanged, kept, placeholders]).write.mode("overwrite").parquet(self._staging)
-        files.touch(self.spark, f"{self._staging}/_STAGED")
-        self.recover()
+        old = self.read().join(changed_keys, same_key, "left").selectExpr("*", "is_changed IS NULL AS stays")
+        new = self._with_partition(changes.where(keep)).selectExpr("*", "true AS is_changed", "true AS stays")
+        rows = union_all([old, new])
+
+        # Only the key columns are read to find the partitions that change.
+        partitions = rows.groupBy(self.partition).agg(F.bool_or("stays"), F.bool_or("is_changed").alias("is_changed"))
+        has_rows = {value: stays for value, stays, _ in partitions.where("is_changed").collect()}
+        if has_rows:
+            replacement = rows.where(F.col("stays") & F.col(self.partition).isin(list(has_rows)))
+            self._stage(replacement, emptied=[value for value in has_rows if not has_rows[value]])
+            self.recover()
 
     def recover(self) -> None:
         """Publish the partitions that an upsert has staged, if it hasn't. Call this before reading to update."""
-        staging = self._staging
-        if not files.exists(self.spark, f"{staging}/_STAGED") or files.exists(self.spark, f"{staging}/_PUBLISHED"):
-            return
-        staged = self.spark.read.schema(f"{self.schema}, is_placeholder boolean").parquet(f"{staging}/part-*")
-        emptied = staged.groupBy(self.partition).count().where("count = 1").collect()
-        self.replace_partitions(staged.where("is_placeholder IS NULL"), [row[0] for row in emptied])
-        files.touch(self.spark, f"{staging}/_PUBLISHED")
+        markers = files.names_in(self.spark, f"{self._staging}/_markers")
+        if "staged" in markers and "published" not in markers:
+            staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
+            self.replace_partitions(staged, [name.partition("=")[2] for name in markers if name.startswith("emptied=")])
+            self._mark("published")
+
+    def _stage(self, rows: DataFrame, emptied: Sequence) -> None:
+        self._with_partition(rows).write.mode("overwrite").parquet(self._staging)
+        for value in emptied:
+            self._mark(f"emptied={value}")
+        self._mark("staged")
+
+    def _mark(self, marker: str) -> None:
+        files.touch(self.spark, f"{self._staging}/_markers/{marker}")
 
     @property
     def _staging(self) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.dates import month_of, seconds_between
+from orderlens.functions.dates import month_of
 from orderlens.functions.parsing import is_malformed
 from orderlens.functions.rules import on_time_flag
 from orderlens.operators.frames import labelled_union
@@ -64,8 +64,7 @@ class OrderState:
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of updates as delivered."""
-        states = order_states(FEED.typed(updates))
-        return runner.start(states, lambda batch, _: self.table.upsert(batch, ["order_id"]), self.root, interval)
+        return runner.start_upserts(order_states(FEED.typed(updates)), self.table, ["order_id"], self.root, interval)
 
     def read(self) -> DataFrame:
         """One current row per order."""
@@ -85,7 +84,7 @@ class StatusWindows:
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of updates as delivered."""
         key = ["window_start", "order_status"]
-        return runner.start(status_windows(updates), lambda batch, _: self.table.upsert(batch, key), self.root, interval)
+        return runner.start_upserts(status_windows(updates), self.table, key, self.root, interval)
 
     def read(self) -> DataFrame:
         """One row per hour and status."""
@@ -94,7 +93,7 @@ class StatusWindows:
 
 def order_states(updates: DataFrame) -> DataFrame:
     """Per order in a typed batch or stream: what its newest update says, and how many updates it has had."""
-    on_time = on_time_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
+    on_time = on_time_flag("order_delivered_customer_date", "order_estimated_delivery_date")
     return (
         updates.select("order_id", *UPDATE_RECENCY, "order_status", on_time.alias("is_on_time"))
         .dropDuplicates(["update_id"])
@@ -121,6 +120,6 @@ def status_windows(updates: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("update_cnt"),
             F.expr("count_if(received_at >= hour.end) AS late_cnt"),
-            F.max(seconds_between("updated_at", "received_at")).alias("max_lag_seconds"),
+            F.expr("max(cast(received_at - updated_at AS bigint)) AS max_lag_seconds"),
         )
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import apply_defaults
+from orderlens.session import apply_defaults, materialize
 from orderlens.sources.catalog import SOURCES
+from orderlens.sources.partitioned import PartitionedTable
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -32,3 +33,10 @@ def start(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(apply_batch).start()
+
+
+def start_upserts(
+    stream: DataFrame, table: PartitionedTable, key: Sequence[str], root: str, interval: str | None, keep: str = "true"
+) -> StreamingQuery:
+    """Mirror a streaming aggregate in ``table``, by upserting the rows that each batch changes."""
+    return start(stream, lambda batch, _: table.upsert(materialize(batch, table.spark), key, keep), root, interval)

@@ -67,9 +67,7 @@ class PaymentMatching:
     def start(self, items: DataFrame, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on streams of items and payments as delivered. Either side may come first."""
         issues = settlement_issues(ITEMS.typed(items), PAYMENTS.typed(payments))
-        return runner.start(
-            issues, lambda batch, _: self.table.upsert(batch, ["order_id"], keep="issue IS NOT NULL"), self.root, interval
-        )
+        return runner.start_upserts(issues, self.table, ["order_id"], self.root, interval, keep="issue IS NOT NULL")
 
     def read(self) -> DataFrame:
         """One row per order that is not settled."""
