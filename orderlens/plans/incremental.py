@@ -34,8 +34,9 @@ class SellerDimension:
         self.table = PartitionedTable(spark, path, schema, hash_bucket("seller_id", buckets))
         self.market = market
 
-    def build(self, moves: DataFrame) -> None:
-        """Store the history that the typed ``moves`` give."""
+    def build(self, moves: DataFrame | None = None) -> None:
+        """Store the history that the typed ``moves`` give; by default, the whole feed."""
+        moves = self.market.seller_moves if moves is None else moves
         versions = dimensions.seller_versions(self.market.sellers, moves, self.market.period.history_start)
         self.table.overwrite(dimensions.with_seller_keys(dimensions.with_validity(versions)))
 

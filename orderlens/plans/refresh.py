@@ -117,6 +117,11 @@ def refresh_warehouse(
     return RefreshResult(results)
 
 
+def source_baseline(spark: SparkSession, market: Marketplace) -> Figures:
+    """The figures that the two later gates expect, worked out from the sources without any stored table."""
+    return measure_baseline(spark, market.unkeyed, [*detail_checks(), *rollup_checks(market.period)])
+
+
 def _run_step(run: _Run, step: str) -> StepResult:
     try:
         outcome = getattr(run, step)()
@@ -149,9 +154,7 @@ class _Run:
 
     @cached_property
     def baseline(self) -> Figures:
-        if self.given_baseline is not None:
-            return self.given_baseline
-        return measure_baseline(self.spark, self.landed.unkeyed, [*detail_checks(), *rollup_checks(self.period)])
+        return source_baseline(self.spark, self.landed) if self.given_baseline is None else self.given_baseline
 
     def land_sources(self) -> dict[str, int]:
         return layers.land_sources(self.drop, self.warehouse.landing, self.dt)

@@ -1,5 +1,26 @@
-"""Ready-made queries. Each takes ``(spark, data_dir)``, a folder of ``<table>.parquet`` sources, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of ``<table>.parquet`` sources, and returns a DataFrame.
 
 A query that stores tables keeps them in a scratch folder under ``spark.checkpoint.dir``. To keep them for
 good, call the job that it wraps with a root of your own.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("tables", "metrics", "reports", "profiling", "quality", "layers", "incremental", "streams", "estimates")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -30,6 +30,15 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that can only be chosen before a session starts. They shorten the time between its many small jobs.
+STARTUP_SETTINGS = {
+    # Don't record the Python call site of every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, many of them alike; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Turn on the settings that the jobs count on, leaving alone those the session already sets."""
@@ -41,10 +50,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this package; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("orderlens").config(
-        # Recording the Python call site of every column expression triples the time to build a plan.
-        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("orderlens").config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlens.session import build_session
+from tests.shop import Shop, awkward_shop
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which the optimising JIT compiler would only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -33,3 +39,15 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> str:
     """The folder that holds the generated tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Source tables in which every kind of odd row occurs."""
+    return awkward_shop().write_parquet(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def shop() -> Shop:
+    """Source tables for a test to fill, which so far hold only the seller ``s1`` and the product ``p1``."""
+    return Shop().seller("s1").product("p1")
