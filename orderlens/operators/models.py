@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import RFormula, VectorAssembler
+from pyspark.ml.feature import RFormula, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +112,7 @@ def delivery_days_forecast(orders: DataFrame, customers: DataFrame, cutoff: date
     purchase_day, delivery_day = F.col(PURCHASED).cast("date"), F.col(DELIVERED).cast("date")
     model = fit_delivery_model(known.where((purchase_day < cutoff) & (delivery_day < cutoff)))
     upcoming = known.where(purchase_day >= cutoff)
-    scored = model.transform(upcoming) if model else upcoming.withColumn("prediction", F.col("log_promised_days"))
+    scored = model.transform(upcoming) if model else upcoming.withColumn("prediction", F.col("log_promise"))
     return scored.selectExpr("order_id", "actual_days", "greatest(expm1(prediction), 0) AS predicted_days")
 
 
@@ -126,8 +126,7 @@ def delivery_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.when(is_delivered(), days_between(PURCHASED, DELIVERED)).alias("actual_days"),
         F.concat(F.lit("state "), or_unknown("customer_state")).alias("destination"),
         F.expr(f"dayname(date({PURCHASED})) AS weekday"),
-        F.expr(f"log1p(least(greatest({promise}, 0), {LONGEST_PROMISE_DAYS})) AS log_promised_days"),
-        F.expr("int(order_estimated_delivery_date IS NULL) AS no_promise"),
+        F.expr(f"nvl2({promise}, log1p(least(greatest({promise}, 0), {LONGEST_PROMISE_DAYS})), NULL) AS log_promise"),
     )
 
 
@@ -137,16 +136,20 @@ def fit_delivery_model(features: DataFrame) -> PipelineModel | None:
     Delivery times have a long tail, and the mean of their logarithm stays close to the median. Orders
     with equal features are averaged first, which gives the same fit from a table that doesn't grow.
     """
-    inputs = ["destination", "weekday", "log_promised_days", "no_promise"]
     cells = materialize(
         features.where("actual_days IS NOT NULL")
-        .groupBy(*inputs)
+        .groupBy("destination", "weekday", "log_promise")
         .agg(F.expr("avg(log1p(greatest(actual_days, 0))) AS log_days"), F.count("*").alias("order_cnt"))
     )
-    if cells.isEmpty():
+    cell_cnt, usual_promise = cells.selectExpr("count(*)", "nvl(percentile(log_promise, 0.5, order_cnt), 0)").first()
+    if not cell_cnt:
         return None
-    formula = RFormula(formula=f"log_days ~ {' + '.join(inputs)}", handleInvalid="keep")
-    return Pipeline(stages=[formula, LinearRegression(weightCol="order_cnt", regParam=1e-3)]).fit(cells)
+    stages = [
+        SQLTransformer(statement=f"SELECT *, nvl(log_promise, {usual_promise!r}D) AS promise FROM __THIS__"),
+        RFormula(formula="log_days ~ destination + weekday + promise", handleInvalid="keep"),
+        LinearRegression(weightCol="order_cnt", regParam=1e-3),
+    ]
+    return Pipeline(stages=stages).fit(cells)
 
 
 def _terms(features: Sequence[str], coefficients: Sequence[float | None]) -> list[tuple[str, float | None]]:

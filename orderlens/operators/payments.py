@@ -21,15 +21,19 @@ def order_balances(items: DataFrame, payments: DataFrame) -> DataFrame:
     Both sides are stacked and summed instead of joined, so an order's items never multiply its
     payments, and the inputs may also be streams. An amount with nothing to add is null.
     """
+    ordered = items.withColumn("ordered", cents("price", "freight_value"))
+    paid = payments.withColumn("paid", cents("payment_value"))
     entries = union_all(
         [
-            items.select("order_id", F.lit(True).alias("is_item"), cents("price", "freight_value").alias("ordered")),
-            payments.select("order_id", cents("payment_value").alias("paid"), "payment_installments"),
+            ordered.selectExpr("order_id", "1 AS item_rows", "0 AS pay_rows", "ordered"),
+            paid.selectExpr("order_id", "0 AS item_rows", "1 AS pay_rows", "paid", "payment_installments"),
         ]
     )
+    # Rows are summed, not counted. In a stream batch that has only one side, Spark folds a count of
+    # constants away, and the state that it then stores no longer fits the next batch.
     return entries.groupBy("order_id").agg(
-        F.expr("count(is_item) AS item_cnt"),
-        F.expr("count(*) - count(is_item) AS pay_cnt"),
+        F.expr("sum(item_rows) AS item_cnt"),
+        F.expr("sum(pay_rows) AS pay_cnt"),
         F.expr("sum(ordered) AS ordered_cents"),
         F.expr("sum(paid) AS paid_cents"),
         F.expr("sum(paid) - sum(ordered) AS excess_cents"),

@@ -14,20 +14,28 @@ _USES = "-- uses:"
 
 
 def sql_definition(name: str, *more_folders: Path) -> str:
-    """The statement for ``name``, made self-contained with one common table expression per file it needs."""
+    """The self-contained statement for the query ``name``."""
+    return with_definitions(f"{_USES} {name}\nSELECT * FROM {name}", *more_folders)
+
+
+def with_definitions(statement: str, *more_folders: Path) -> str:
+    """Put in front of a statement one common table expression for each file that it needs."""
     bodies: dict[str, str] = {}
 
-    def add(table: str) -> None:
-        if table in bodies:
-            return
-        candidates = [folder / f"{table}.sql" for folder in (*more_folders, SQL_FOLDER)]
-        body = next(filter(Path.exists, candidates), candidates[-1]).read_text(encoding="utf-8")
-        for line in body.splitlines():
-            if line.startswith(_USES):
-                for used in line.removeprefix(_USES).split(","):
-                    add(used.strip())
-        bodies[table] = body
-
-    add(name)
-    tables = ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    def add_inputs_of(text: str) -> None:
+        for line in text.splitlines():
+            for table in line.removeprefix(_USES).replace(",", " ").split() if line.startswith(_USES) else ():
+                if table not in bodies:
+                    body = _read(table, [*more_folders, SQL_FOLDER])
+                    add_inputs_of(body)
+                    bodies[table] = body
+
+    add_inputs_of(statement)
+    return "WITH " + ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items()) + f"\n{statement}"
+
+
+def _read(name: str, folders: list[Path]) -> str:
+    for folder in folders:
+        if (file := folder / f"{name}.sql").exists():
+            return file.read_text(encoding="utf-8")
+    raise KeyError(f"{name} has no SQL definition")

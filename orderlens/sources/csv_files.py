@@ -36,7 +36,8 @@ def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
 
     if files.total_bytes(spark, path) > whole_file_bytes:
         lines = _with_quote_parity(lines)
-        has_line_breaks, largest_file = lines.agg(F.max("odd"), F.max("file_size")).first()
+        is_broken = r"odd = 1 OR instr(value, '\r') NOT IN (0, length(value))"
+        has_line_breaks, largest_file = lines.selectExpr(f"bool_or({is_broken})", "max(file_size)").first()
         if not has_line_breaks:
             return reader.schema(_text_schema(columns)).csv(path)
         if largest_file > whole_file_bytes:

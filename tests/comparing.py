@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows(df), in_order(expected.fetchall()))
 
 
+def data_files(folder: Path) -> list[Path]:
+    """The Parquet files below a folder. Each write gives them new names, so an equal list means no rewrite."""
+    return sorted(folder.rglob("part-*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
