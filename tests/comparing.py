@@ -52,6 +52,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows(df), in_order(expected.fetchall()))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that adaptive execution ended up with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path) -> list[Path]:
     """The Parquet files below a folder. Each write gives them new names, so an equal list means no rewrite."""
     return sorted(folder.rglob("part-*.parquet"))

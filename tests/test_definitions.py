@@ -1,7 +1,8 @@
-"""Every query with a SQL definition gives what that definition gives, on usual and on awkward tables."""
+"""Every query against its SQL definition, on usual and on awkward tables, and every query on empty ones."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,31 +11,46 @@ import pytest
 from orderlens.plans.layers import MalformedSourceError
 from orderlens.queries import named_queries
 from orderlens.queries.definitions import SQL_FOLDER, sql_definition
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+from tests.shop import Shop
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start all selected comparisons at once; one tiny query alone would leave most cores idle."""
-    folders = {"usual": f"{data_root}/sf0.001", "awkward": awkward_dir}
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-
-    def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_definition(name), folders[tables])
 
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+@pytest.fixture(scope="module")
+def runs(request, spark, data_root, awkward_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start all selected cases at once; one tiny query alone would leave most cores idle."""
+    empty_dir = Shop().write_parquet(tmp_path_factory.mktemp("empty"))
+    folders = {"usual": f"{data_root}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+
+    def run(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        assert not UNSCALABLE_STEPS.search(plan_of(result))
+        if tables == "empty":
+            result.collect()
+        else:
+            assert_matches_sql(result, sql_definition(name), folders[tables])
+
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("tables", ["usual", "awkward"])
-def test_query_matches_its_definition(comparisons, name, tables):
+def test_query_matches_its_definition(runs, name, tables):
     if (name, tables) == ("build_detail_layer", "awkward"):
         with pytest.raises(MalformedSourceError):
-            comparisons[name, tables].result()
+            runs[name, tables].result()
     else:
-        comparisons[name, tables].result()
+        runs[name, tables].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_runs_without_rows(runs, name, tables):
+    runs[name, tables].result()
