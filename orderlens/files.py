@@ -11,10 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the file, or any file in the folder, has more than ``size`` bytes."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    if file_system.getContentSummary(location).getLength() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

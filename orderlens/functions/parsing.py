@@ -45,11 +45,15 @@ def parse(column: str, kind: Kind) -> Column:
 def parse_sql(column: str, kind: Kind) -> str:
     """``parse`` as SQL text."""
     form, sql_type = kind.value
-    text = quoted(column)
-    value = f"try_cast({text} AS {sql_type})"
+    value = f"try_cast({quoted(column)} AS {sql_type})"
     if kind is Kind.MONEY:
         value = f"cast({value} AS double)"
-    return rf"if({text} RLIKE r'^ *{form} *\z', {value}, NULL)"
+    return f"if({has_form(column, form)}, {value}, NULL)"
+
+
+def has_form(column: str, form: str) -> str:
+    """SQL for whether the whole text, but for spaces around it, matches the regular expression ``form``."""
+    return rf"{quoted(column)} RLIKE r'^ *{form} *\z'"
 
 
 def has_text(column: str) -> Column:

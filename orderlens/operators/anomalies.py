@@ -1,13 +1,16 @@
-"""Source rows that make no business sense, and orders that lack their items or payments."""
+"""Source rows that make no business sense, and orders that lack their items or payments.
+
+``balances`` are the rows of ``payments.order_balances``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import rows_per, share_of_total, union_all
 from orderlens.functions.money import amount, or_zero
-from orderlens.operators.frames import rows_per, share_of_total, union_all
-from orderlens.operators.payments import is_mismatch, order_balances
+from orderlens.operators.payments import is_mismatch
 
 ITEM_RULES = {"negative_amount": "price < 0 OR freight_value < 0", "zero_price": "price = 0"}
 ORDER_RULES = {
@@ -16,46 +19,40 @@ ORDER_RULES = {
 }
 
 
-def rule_violations(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def rule_violations(items: DataFrame, orders: DataFrame, balances: DataFrame) -> DataFrame:
     """The rows that break each business rule; for ``amount_mismatch``, the orders."""
     counts = [
         items.selectExpr(*(f"count_if({broken}) AS {rule}" for rule, broken in ITEM_RULES.items())),
         orders.selectExpr(*(f"count_if({broken}) AS {rule}" for rule, broken in ORDER_RULES.items())),
-        order_balances(items, payments).agg(F.count_if(is_mismatch()).alias("amount_mismatch")),
+        balances.agg(F.count_if(is_mismatch()).alias("amount_mismatch")),
     ]
     return union_all(df.unpivot([], None, "rule", "violation_cnt") for df in counts)
 
 
-def incomplete_orders_by_status(orders: DataFrame, **parts: DataFrame) -> DataFrame:
-    """Per status, the orders that have no row in each of the named ``parts``, such as items and payments.
+def incomplete_orders_by_status(orders: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per status, the orders that are ``missing`` their items or their payments.
 
     Canceled orders without items are normal; delivered ones mean that data was lost.
     """
-    present = union_all(df.selectExpr("order_id", f"true AS has_{name}") for name, df in parts.items())
-    per_order = present.groupBy("order_id").agg(*(F.expr(f"max(has_{name}) AS has_{name}") for name in parts))
-    gaps = ", ".join(f"if(has_{name}, NULL, '{name}')" for name in parts)
-    incomplete = (
-        orders.join(per_order, "order_id", "left")
-        .selectExpr(f"explode(array({gaps})) AS missing", "order_status")
-        .where("missing IS NOT NULL")
-    )
-    counts = rows_per(incomplete, "missing", "order_status", name="order_cnt")
+    gaps = "array(if(item_cnt > 0, NULL, 'items'), if(pay_cnt > 0, NULL, 'payments'))"
+    marked = orders.join(balances, "order_id", "left").selectExpr(f"explode({gaps}) AS missing", "order_status")
+    counts = rows_per(marked.where("missing IS NOT NULL"), "missing", "order_status", name="order_cnt")
     return counts.withColumn("pct", share_of_total("order_cnt", "missing"))
 
 
 def unpaid_orders_by_status(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders without a payment, per status."""
-    return incomplete_orders_by_status(orders, payments=payments).drop("missing")
+    return _statuses_of_orders_not_in(orders, payments)
 
 
 def itemless_orders_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders without items, per status."""
-    return incomplete_orders_by_status(orders, items=items).drop("missing")
+    return _statuses_of_orders_not_in(orders, items)
 
 
-def itemless_order_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def itemless_order_payments(orders: DataFrame, balances: DataFrame) -> DataFrame:
     """The known orders that were paid although they have no items, with their payments and money."""
-    itemless = order_balances(items, payments).where("item_cnt = 0").join(orders, "order_id", "left_semi")
+    itemless = balances.where("item_cnt = 0").join(orders, "order_id")
     return itemless.agg(
         F.count("*").alias("itemless_paid_orders"),
         or_zero(F.sum("pay_cnt")).alias("itemless_payments"),
@@ -63,9 +60,9 @@ def itemless_order_payments(orders: DataFrame, items: DataFrame, payments: DataF
     )
 
 
-def unpaid_orders_with_items(items: DataFrame, payments: DataFrame) -> DataFrame:
+def unpaid_orders_with_items(balances: DataFrame) -> DataFrame:
     """The number of orders, known or not, that have items but no payment."""
-    return order_balances(items, payments).selectExpr("count_if(pay_cnt = 0) AS unpaid_orders_with_items")
+    return balances.selectExpr("count_if(pay_cnt = 0) AS unpaid_orders_with_items")
 
 
 def translation_coverage(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -76,3 +73,8 @@ def translation_coverage(products: DataFrame, translation: DataFrame) -> DataFra
         "count(DISTINCT product_category_name_english) AS translated_names",
         "coalesce(sum(row_cnt) FILTER (WHERE product_category_name IS NULL), 0) AS null_category_products",
     )
+
+
+def _statuses_of_orders_not_in(orders: DataFrame, table: DataFrame) -> DataFrame:
+    absent = orders.join(table.select("order_id").distinct(), "order_id", "left_anti")
+    return rows_per(absent, "order_status", name="order_cnt").withColumn("pct", share_of_total("order_cnt"))

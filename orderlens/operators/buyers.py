@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import lookup, rows_per, share_of_total
 from orderlens.functions.money import cents, or_zero, total
 from orderlens.operators.components import connected_members
-from orderlens.operators.frames import lookup, rows_per, share_of_total
 from orderlens.operators.marts import rfm_segment
 from orderlens.operators.summaries import user_summary
 from orderlens.session import map_concurrently

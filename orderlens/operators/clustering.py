@@ -1,13 +1,14 @@
 """Buyer clusters learned by k-means, starting from the rule-based RFM segments.
 
 Starting there makes the result repeatable and never looser than the segments, since every k-means
-step lowers the squared error. MLlib's DataFrame k-means takes no initial centres, so the steps are
-written as aggregates: each is one scan, and only the cluster means are collected.
+step lowers the squared error. MLlib's DataFrame k-means takes no initial centres, so a step is written
+as an aggregate: one scan, from which only the cluster means are collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.marts import RFM_SEGMENTS
@@ -16,6 +17,11 @@ from orderlens.session import materialize
 CLUSTERS = len(RFM_SEGMENTS)
 FEATURES = {"recency": "double(recency_days)", "frequency": "ln(order_cnt)", "spend": "log1p(greatest(monetary, 0))"}
 
+# The warm start's grid: cells of a quarter of a standard deviation, 16 to either side of the mean. Buyers
+# further out share the outermost cells, so there are at most 33 ** 3 cells per segment.
+CELL_WIDTH = 0.25
+CELLS_PER_SIDE = 16
+
 Centres = list[tuple[float, ...]]
 
 
@@ -25,29 +31,50 @@ def buyer_clusters(rfm: DataFrame, moving_share: float = 0.01, max_steps: int =
     The search ends once a further step would move at most ``moving_share`` of the buyers.
     """
     points = _standardised(rfm.where("recency_days IS NOT NULL"))
-    centres = _means(points.groupBy(F.col("rfm_segment").alias("cluster")).agg(_mean_point()).collect())
+    centres = _warm_start(points, max_steps)
     cluster = _nearest(_k_means(points, centres, moving_share, max_steps)) if centres else F.lit(0)
     return points.select("customer_unique_id", "rfm_segment", cluster.alias("cluster"))
 
 
 def _standardised(buyers: DataFrame) -> DataFrame:
     """The features at mean 0 and variance 1; a constant one is 0."""
-    raw = buyers.selectExpr("customer_unique_id", "rfm_segment", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
-    moments = raw.selectExpr(*(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in FEATURES)).first()
+    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
+    raw = buyers.selectExpr("customer_unique_id", "rfm_segment", *features)
+    moments = raw.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
     scaled = {
-        name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments.asDict().items()
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     }
     return materialize(raw.withColumns(scaled))
 
 
+def _warm_start(points: DataFrame, steps: int) -> Centres:
+    """Move the segments' means most of the way on a histogram of the buyers, which saves most of the scans."""
+    cell = (
+        F.expr(f"least(greatest(floor({name} / {CELL_WIDTH}), -{CELLS_PER_SIDE}), {CELLS_PER_SIDE})")
+        for name in FEATURES
+    )
+    grid = points.groupBy("rfm_segment", *cell).agg(_mean_point(), F.count("*").alias("size"))
+    cells = sorted(grid.select("rfm_segment", "mean", "size").collect())
+    if not cells:
+        return []
+    labels, positions, sizes = map(np.array, zip(*cells, strict=True))
+    for _ in range(steps):
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(positions[chosen], axis=0, weights=sizes[chosen]) for chosen in members])
+        labels = np.square(positions[:, None] - centres).sum(axis=2).argmin(axis=1)
+    return list(map(tuple, centres.tolist()))
+
+
 def _k_means(points: DataFrame, centres: Centres, moving_share: float, max_steps: int) -> Centres:
+    """Take k-means steps over all buyers. Each also counts how many the step before it has moved."""
     previous = None
     for _ in range(max_steps):
         filled = _fill_up(points, centres)
         if filled != centres:
             previous, centres = None, filled
         moved = F.col("cluster") != _nearest(previous) if previous else F.lit(True)
-        clusters = (
+        clusters = sorted(
             points.withColumn("cluster", _nearest(centres))
             .groupBy("cluster")
             .agg(_mean_point(), F.count("*").alias("size"), F.count_if(moved).alias("moved"))
@@ -55,7 +82,7 @@ def _k_means(points: DataFrame, centres: Centres, moving_share: float, max_steps
         )
         if previous and sum(row.moved for row in clusters) <= moving_share * sum(row.size for row in clusters):
             return previous
-        previous, centres = centres, _means(clusters)
+        previous, centres = centres, [tuple(row.mean) for row in clusters]
     return centres
 
 
@@ -86,7 +113,3 @@ def _distances(centres: Centres) -> str:
 
 def _mean_point() -> Column:
     return F.array(*map(F.avg, FEATURES)).alias("mean")
-
-
-def _means(clusters: list[Row]) -> Centres:
-    return [tuple(row.mean) for row in sorted(clusters, key=lambda row: row.cluster)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import lookup
+from orderlens.frames import lookup
 from orderlens.session import materialize
 
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import latest_per_key
 from orderlens.functions.dates import day_key, key_to_month
 from orderlens.functions.parsing import has_text
 from orderlens.functions.rules import UNCATEGORIZED, or_unknown
-from orderlens.operators.frames import latest_per_key
 from orderlens.operators.ranking import surrogate_keys
 
 SELLER_ADDRESS = ("seller_city", "seller_state")
@@ -77,14 +77,14 @@ def with_seller_keys(versions: DataFrame) -> DataFrame:
     return keyed.withColumn("seller_key", F.col("seller_key").cast("int"))
 
 
-def dim_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each buyer who has ordered, once, with the address on their latest order (type 1)."""
-    return latest_addresses(customers, orders).drop(*ADDRESS_RECENCY)
+def dim_customer(placed: DataFrame) -> DataFrame:
+    """Each buyer of the ``placed_orders``, once, with the address on their latest order (type 1)."""
+    return latest_addresses(placed).drop(*ADDRESS_RECENCY)
 
 
-def latest_addresses(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def latest_addresses(placed: DataFrame) -> DataFrame:
     """The rows of ``dim_customer`` with the purchase time and customer id that made each address win."""
-    addressed = orders.join(customers, "customer_id").select("customer_unique_id", *CUSTOMER_ADDRESS, *ADDRESS_RECENCY)
+    addressed = placed.select("customer_unique_id", *CUSTOMER_ADDRESS, *ADDRESS_RECENCY)
     return latest_per_key(addressed, ["customer_unique_id"], ADDRESS_RECENCY)
 
 

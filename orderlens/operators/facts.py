@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import lookup, where_parsed
 from orderlens.functions.dates import day_key, days_between
 from orderlens.functions.parsing import has_text
 from orderlens.functions.rules import flag, is_valid, on_time_flag
-from orderlens.operators.frames import lookup, where_parsed
 
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -32,24 +32,27 @@ DURATIONS = {
 }
 
 
-def fact_order_item(items: DataFrame, orders: DataFrame, customers: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def placed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders whose customer is known, each with its buyer and address. Every fact starts from these."""
+    return orders.join(customers, "customer_id")
+
+
+def fact_order_item(items: DataFrame, placed: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Every unit ordered, with its day, buyer, zip and the seller version valid on the purchase day."""
-    ordered = _with_purchase(items, _purchases(orders, customers)).drop("customer_state")
+    ordered = _with_purchase(items, placed).drop("customer_state")
     return with_seller_version(ordered, dim_seller).select(
         *("seller_key" if column == "seller_id" else column for column in ordered.columns)
     )
 
 
-def sales_items(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, history_start: date
-) -> DataFrame:
+def sales_items(items: DataFrame, placed: DataFrame, sellers: DataFrame, history_start: date) -> DataFrame:
     """The rows of ``fact_order_item`` with ``seller_id`` in place of ``seller_key``, and ``customer_state``.
 
     A known seller has exactly one version on every day of the history, so a report that doesn't ask
     where the seller was can do without the seller dimension.
     """
-    purchases = _purchases(where_parsed(orders, PURCHASED, f">= TIMESTAMP_NTZ '{history_start}'"), customers)
-    return _with_purchase(items, purchases).join(sellers, "seller_id", "left_semi")
+    within_history = where_parsed(placed, PURCHASED, f">= TIMESTAMP_NTZ '{history_start}'")
+    return _with_purchase(items, within_history).join(sellers, "seller_id", "left_semi")
 
 
 def with_seller_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -65,11 +68,9 @@ def with_seller_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(rows, ranges, "seller_id").where(valid).drop("valid_from", "valid_until")
 
 
-def fact_payment(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_payment(payments: DataFrame, placed: DataFrame) -> DataFrame:
     """Every payment, dated by its order's approval, with the buyer and the order's status."""
-    approvals = orders.join(customers, "customer_id").select(
-        "order_id", day_key(APPROVED).alias("date_key"), _buyer(), "order_status"
-    )
+    approvals = placed.select("order_id", day_key(APPROVED).alias("date_key"), _buyer(), "order_status")
     return payments.join(approvals, "order_id").select(
         "order_id",
         "payment_sequential",
@@ -83,9 +84,9 @@ def fact_payment(payments: DataFrame, orders: DataFrame, customers: DataFrame) -
     )
 
 
-def fact_review(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_review(reviews: DataFrame, placed: DataFrame) -> DataFrame:
     """Every link between a review and an order, flagging comments and ids that are on several orders."""
-    buyers = orders.join(customers, "customer_id").select("order_id", _buyer())
+    buyers = placed.select("order_id", _buyer())
     links = reviews.select(
         "review_id",
         "order_id",
@@ -105,19 +106,19 @@ def fact_review(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
     )
 
 
-def fact_delivery(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def fact_delivery(placed: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order: its milestones, stage durations and flags for punctuality, payment and validity."""
     paid = payments.select("order_id").distinct().withColumn("is_paid", F.lit(True))
     return _milestones(
-        orders.join(customers, "customer_id").join(paid, "order_id", "left"),
+        placed.join(paid, "order_id", "left"),
         flag(F.isnull("is_paid")).alias("is_payment_missing"),
         flag(is_valid()).alias("is_valid_order"),
     )
 
 
-def order_milestones(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_milestones(placed: DataFrame) -> DataFrame:
     """The rows of ``fact_delivery`` up to ``is_on_time``, for reports that have no need of payments."""
-    return _milestones(orders.join(customers, "customer_id"))
+    return _milestones(placed)
 
 
 def _milestones(placed: DataFrame, *flags: Column) -> DataFrame:
@@ -140,8 +141,8 @@ def _milestones(placed: DataFrame, *flags: Column) -> DataFrame:
     )
 
 
-def _purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return orders.join(customers, "customer_id").select(
+def _with_purchase(items: DataFrame, placed: DataFrame) -> DataFrame:
+    purchases = placed.select(
         "order_id",
         day_key(PURCHASED).alias("date_key"),
         _buyer(),
@@ -150,9 +151,6 @@ def _purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "order_status",
         flag(is_valid()).alias("is_valid_order"),
     )
-
-
-def _with_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
     return items.join(purchases, "order_id").selectExpr(
         "order_id",
         "order_item_id",

@@ -1,16 +1,18 @@
-"""How orders get to their buyers: punctuality, stages, delivery times and what buyers make of them."""
+"""How orders get to their buyers: punctuality, stages, delivery times and what buyers make of them.
+
+``balances`` are the rows of ``payments.order_balances``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import share_of_total, side_by_side
 from orderlens.functions.dates import SECONDS_PER_DAY, key_to_date, key_to_month, mean_days, seconds_between
 from orderlens.functions.money import or_zero, percent, ratio, total
 from orderlens.functions.rules import BAD_SCORE, is_delivered, is_invalid
 from orderlens.operators.facts import APPROVED, DELIVERED, DURATIONS, PROMISED, PURCHASED, SHIPPED
-from orderlens.operators.frames import share_of_total, side_by_side
-from orderlens.operators.payments import order_balances
 from orderlens.operators.quantiles import middle_values
 
 # The stages after an order is placed, each with the time that shows it was reached.
@@ -104,14 +106,14 @@ def review_score_by_delay(fact_review: DataFrame, fact_delivery: DataFrame) -> D
     )
 
 
-def cancellation_stages(fact_delivery: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def cancellation_stages(fact_delivery: DataFrame, balances: DataFrame) -> DataFrame:
     """How far invalid orders had got, how many never had items, and what had been paid for them."""
     furthest_first = " ".join(f"WHEN {time} IS NOT NULL THEN '{stage}'" for stage, time in reversed(STAGES.items()))
     stopped = fact_delivery.where(is_invalid()).selectExpr(
         "order_id", "order_status", f"CASE {furthest_first} ELSE 'placed' END AS last_stage"
     )
     return (
-        stopped.join(order_balances(items, payments), "order_id", "left")
+        stopped.join(balances, "order_id", "left")
         .groupBy("order_status", "last_stage")
         .agg(
             F.count("*").alias("order_cnt"),
@@ -121,13 +123,13 @@ def cancellation_stages(fact_delivery: DataFrame, items: DataFrame, payments: Da
     )
 
 
-def daily_quality_monitor(fact_delivery: DataFrame, items: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:
+def daily_quality_monitor(fact_delivery: DataFrame, balances: DataFrame, days: int = 7) -> DataFrame:
     """Unpaid and incompletely delivered orders per purchase day, beside the unpaid share of the ``days`` before.
 
     A feed that loses payments shows as a day whose share jumps above that of the days before it.
     """
     daily = (
-        fact_delivery.join(order_balances(items, payments), "order_id", "left")
+        fact_delivery.join(balances, "order_id", "left")
         .where("purchase_date_key IS NOT NULL")
         .groupBy(key_to_date("purchase_date_key").alias("full_date"))
         .agg(

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import rows_per
 from orderlens.functions.money import amount, amount_per, cents, percent, ratio
 from orderlens.functions.rules import is_repeat_buyer
 from orderlens.operators.facts import PURCHASED
-from orderlens.operators.frames import rows_per
 from orderlens.operators.ranking import with_ntile
 from orderlens.period import ROLLING_WINDOW_DAYS, Period
 

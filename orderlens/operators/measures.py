@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import rows_per, side_by_side
+from orderlens.frames import rows_per, side_by_side
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import rows_per, small_table
 from orderlens.functions.dates import days_between
 from orderlens.functions.rules import BAD_SCORE, is_delivered, or_unknown
 from orderlens.operators.facts import DELIVERED, PURCHASED, with_seller_version
-from orderlens.operators.frames import rows_per, small_table
 from orderlens.session import materialize
 
 REVIEW_FEATURES = ("is_late", "delivery_days", "product_cnt", "mean_photos")
@@ -92,7 +92,8 @@ def least_squares(examples: DataFrame, features: Sequence[str], label: str) -> D
     if moments.n:
         cov = np.reshape(moments.cov, (len(columns), len(columns)))
         spread = np.sqrt(np.diag(cov)[:-1])
-        scale = np.where(spread > 0, spread, 1.0)
+        varies = spread > 1e-12 * np.abs(moments.means[:-1])
+        scale = np.where(varies, spread, np.inf)
         slopes = np.linalg.lstsq(cov[:-1, :-1] / np.outer(scale, scale), cov[:-1, -1] / scale, rcond=1e-12)[0] / scale
         coefficients = [*slopes.tolist(), float(moments.means[-1] - slopes @ moments.means[:-1])]
         r_squared = float(slopes @ cov[:-1, -1] / cov[-1, -1]) if cov[-1, -1] > 0 else None
@@ -103,12 +104,12 @@ def least_squares(examples: DataFrame, features: Sequence[str], label: str) -> D
     )
 
 
-def delivery_days_forecast(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def delivery_days_forecast(placed: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the orders delivered before ``cutoff``, and predict the days to deliver of those placed since.
 
     Without any past delivery to learn from, the forecast is the promise.
     """
-    known = delivery_features(orders, customers)
+    known = delivery_features(placed)
     purchase_day, delivery_day = F.col(PURCHASED).cast("date"), F.col(DELIVERED).cast("date")
     model = fit_delivery_model(known.where((purchase_day < cutoff) & (delivery_day < cutoff)))
     upcoming = known.where(purchase_day >= cutoff)
@@ -116,10 +117,10 @@ def delivery_days_forecast(orders: DataFrame, customers: DataFrame, cutoff: date
     return scored.selectExpr("order_id", "actual_days", "greatest(expm1(prediction), 0) AS predicted_days")
 
 
-def delivery_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def delivery_features(placed: DataFrame) -> DataFrame:
     """What is known about each order when it is placed, beside the ``actual_days`` that it took."""
     promise = f"datediff(date(order_estimated_delivery_date), date({PURCHASED}))"
-    return orders.join(customers, "customer_id").select(
+    return placed.select(
         "order_id",
         PURCHASED,
         DELIVERED,

@@ -1,19 +1,21 @@
-"""What was paid, and how it compares with what was ordered."""
+"""What was paid, and how it compares with what was ordered. ``balances`` are the rows of ``order_balances``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import union_all
 from orderlens.functions.dates import key_to_month
 from orderlens.functions.money import amount, amount_per, cents, or_zero, percent, ratio, total
 from orderlens.functions.rules import SETTLED_WITHIN_CENTS, is_delivered, is_invalid, is_valid
-from orderlens.operators.frames import union_all
 from orderlens.operators.ranking import top_k
 
 # Gap buckets, each with the percentage of the ordered amount that the gap stays under.
 GAP_BUCKETS = {"1_under_5pct": 5, "2_under_20pct": 20}
 
+_HAS_BOTH_SIDES = "item_cnt > 0 AND pay_cnt > 0"
+
 
 def order_balances(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order id in either table: its rows, and the cents ordered, paid and ``excess_cents`` paid.
@@ -46,10 +48,10 @@ def is_mismatch() -> Column:
     return F.expr(f"abs(excess_cents) > {SETTLED_WITHIN_CENTS}")
 
 
-def amount_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+def amount_reconciliation(balances: DataFrame) -> DataFrame:
     """How many orders with both items and payments don't add up, and the mean gap over all of them."""
     matched, mismatches = F.count("*"), F.count_if(is_mismatch())
-    return _matched_orders(items, payments).agg(
+    return balances.where(_HAS_BOTH_SIDES).agg(
         matched.alias("matched_orders"),
         mismatches.alias("mismatch_cnt"),
         percent(mismatches, matched).alias("mismatch_pct"),
@@ -57,9 +59,9 @@ def amount_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def top_amount_mismatches(items: DataFrame, payments: DataFrame, k: int = 15) -> DataFrame:
+def top_amount_mismatches(balances: DataFrame, payments: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` orders with the largest gap between ordered and paid, and how they were paid."""
-    mismatches = order_balances(items, payments).where(is_mismatch())
+    mismatches = balances.where(is_mismatch())
     worst = top_k(mismatches, [F.abs("excess_cents").desc(), "order_id"], k).select(
         "rank",
         "order_id",
@@ -73,7 +75,7 @@ def top_amount_mismatches(items: DataFrame, payments: DataFrame, k: int = 15) ->
     return payments.join(F.broadcast(worst), "order_id").groupBy(*worst.columns).agg(types.alias("pay_types"))
 
 
-def amount_gap_buckets(items: DataFrame, payments: DataFrame) -> DataFrame:
+def amount_gap_buckets(balances: DataFrame) -> DataFrame:
     """Orders by the relative size of their gap, with their instalments, to see whether interest explains it."""
     bucket = F.when(~is_mismatch(), "0_equal")
     for label, limit in GAP_BUCKETS.items():
@@ -82,7 +84,7 @@ def amount_gap_buckets(items: DataFrame, payments: DataFrame) -> DataFrame:
             F.expr(f"sign(ordered_cents) * (100 * abs(excess_cents) - {limit} * ordered_cents) < 0"), label
         )
     return (
-        _matched_orders(items, payments)
+        balances.where(_HAS_BOTH_SIDES)
         .groupBy(bucket.otherwise("3_larger").alias("diff_bucket"))
         .agg(F.count("*").alias("order_cnt"), _mean("max_installments").alias("avg_installments"))
     )
@@ -132,9 +134,5 @@ def gmv_to_payment_bridge(fact_delivery: DataFrame, fact_item: DataFrame, fact_p
     )
 
 
-def _matched_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
-    return order_balances(items, payments).where("item_cnt > 0 AND pay_cnt > 0")
-
-
 def _mean(column: str) -> Column:
     return ratio(F.sum(column), F.count(column))

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import labelled_union, rows_per, small_table, union_all
 from orderlens.functions.money import percent, ratio
 from orderlens.functions.parsing import Kind, is_malformed, quoted
-from orderlens.operators.frames import labelled_union, rows_per, small_table, union_all
 from orderlens.operators.ranking import top_k
 
 Tables = Mapping[str, DataFrame]

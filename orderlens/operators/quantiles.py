@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import rows_per
+from orderlens.frames import rows_per
 
 _BAND_BITS = 12
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import lookup, rows_per
 from orderlens.functions.dates import key_to_month
 from orderlens.functions.money import amount, amount_per, cents, or_zero, percent, ratio, total
 from orderlens.functions.rules import (
@@ -18,7 +19,6 @@ from orderlens.functions.rules import (
     or_unknown,
 )
 from orderlens.operators.facts import with_seller_version
-from orderlens.operators.frames import lookup, rows_per
 from orderlens.operators.measures import measure_tables
 from orderlens.operators.metrics import DELIVERED_ITEM_ORDERS, DELIVERED_ORDERS
 from orderlens.operators.ranking import top_k

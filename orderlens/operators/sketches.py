@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import rows_per
 from orderlens.functions.dates import days_between
 from orderlens.functions.rules import is_delivered
 from orderlens.operators.facts import DELIVERED, PURCHASED
-from orderlens.operators.frames import rows_per
 from orderlens.operators.profiling import per_column
 
 # HyperLogLog sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
@@ -32,14 +32,12 @@ def approx_active_buyers(fact_delivery: DataFrame, windows: Sequence[int] = (1,
     return _trailing_estimates(days, windows).groupBy("full_date", "order_cnt").agg(*estimates)
 
 
-def approx_delivery_percentiles(
-    orders: DataFrame, customers: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
-    """Estimated percentiles of the days to deliver, per state that the order went to."""
-    durations = orders.where(is_delivered()).select("customer_id", days_between(PURCHASED, DELIVERED).alias("days"))
+def approx_delivery_percentiles(placed: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Estimated percentiles of the days to deliver the ``placed_orders``, per state that they went to."""
     estimates = F.percentile_approx("days", [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
     states = (
-        durations.join(customers, "customer_id")
+        placed.where(is_delivered())
+        .withColumn("days", days_between(PURCHASED, DELIVERED))
         .groupBy("customer_state")
         .agg(F.count("days").alias("order_cnt"), estimates.alias("estimates"))
     )

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import lookup, union_all
 from orderlens.functions.dates import key_to_date
 from orderlens.functions.money import amount, cents, or_zero, ratio, total
 from orderlens.functions.rules import flag, gmv_cents, is_delivered, is_invalid, is_repeat_buyer, is_valid
-from orderlens.operators.frames import lookup, union_all
 
 
 def trade_daily(fact_item: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlens.operators.frames import latest_per_key
+from orderlens.frames import latest_per_key
 
 # An order's newest update is the last by these columns, whenever it arrived.
 UPDATE_RECENCY = ("updated_at", "update_id")

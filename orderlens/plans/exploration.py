@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import side_by_side, small_table, union_all
 from orderlens.functions.dates import day_key
 from orderlens.operators import anomalies, payments, profiling
-from orderlens.operators.frames import side_by_side, small_table, union_all
 from orderlens.operators.profiling import Relation
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import map_concurrently
+from orderlens.session import map_concurrently, materialize
 from orderlens.sources.catalog import DAILY_SOURCES
-from orderlens.sources.csv_files import infer_kinds, with_inferred_types
 from orderlens.sources.drop import Drop
+from orderlens.sources.inference import infer_types, with_types
 
 # What one would take for each table's key at first sight; the profile shows whether it is one.
 CANDIDATE_KEYS = {
@@ -35,7 +35,7 @@ def profile_reports(market: Marketplace) -> dict[str, DataFrame]:
         "profile_sources": source_overview(market),
         "items_per_order": items_per_order(market),
         "orphan_counts": profiling.orphan_counts(parent_relations(market)),
-        "rule_violations": anomalies.rule_violations(market.items, market.orders, market.payments),
+        "rule_violations": anomalies.rule_violations(market.items, market.orders, market.order_balances),
         "payment_mix": payments.payment_mix(market.payments),
         "review_scores": profiling.value_distribution(market.reviews, "review_score", "review_cnt"),
     }
@@ -43,15 +43,14 @@ def profile_reports(market: Marketplace) -> dict[str, DataFrame]:
 
 def anomaly_reports(market: Marketplace) -> dict[str, DataFrame]:
     """The follow-up on what the first look usually turns up, as reports by name."""
+    balances = materialize(market.order_balances)
     return {
-        "investigate_anomalies": anomaly_overview(market),
-        "amount_reconciliation": payments.amount_reconciliation(market.items, market.payments),
-        "top_amount_mismatches": payments.top_amount_mismatches(market.items, market.payments),
-        "amount_gap_buckets": payments.amount_gap_buckets(market.items, market.payments),
+        "investigate_anomalies": anomaly_overview(market, balances),
+        "amount_reconciliation": payments.amount_reconciliation(balances),
+        "top_amount_mismatches": payments.top_amount_mismatches(balances, market.payments),
+        "amount_gap_buckets": payments.amount_gap_buckets(balances),
         "repeated_review_ids": repeated_review_ids(market),
-        "incomplete_orders_by_status": anomalies.incomplete_orders_by_status(
-            market.orders, items=market.items, payments=market.payments
-        ),
+        "incomplete_orders_by_status": anomalies.incomplete_orders_by_status(market.orders, balances),
     }
 
 
@@ -91,7 +90,7 @@ def source_overview(market: Marketplace) -> DataFrame:
     return union_all([sizes_and_nulls, keys, *others])
 
 
-def anomaly_overview(market: Marketplace) -> DataFrame:
+def anomaly_overview(market: Marketplace, balances: DataFrame) -> DataFrame:
     """Zip and category coverage, money paid without items, and items never paid for, in one row."""
     zips = profiling.key_coverage({"zips": zip_relation(market)}).selectExpr(
         "left_keys AS customer_zips",
@@ -103,8 +102,8 @@ def anomaly_overview(market: Marketplace) -> DataFrame:
         [
             zips,
             anomalies.translation_coverage(market.products, market.translation),
-            anomalies.itemless_order_payments(market.orders, market.items, market.payments),
-            anomalies.unpaid_orders_with_items(market.items, market.payments),
+            anomalies.itemless_order_payments(market.orders, balances),
+            anomalies.unpaid_orders_with_items(balances),
         ]
     )
 
@@ -154,9 +153,9 @@ def zip_relation(market: Marketplace) -> Relation:
 def register_inferred_sources(drop: Drop, prefix: str = "inferred_") -> DataFrame:
     """Open each export to ``spark.sql`` as ``<prefix><table>`` with inferred types, and report those types."""
     tables = map_concurrently(drop.spark, drop.read, DAILY_SOURCES)
-    inferred = infer_kinds(tables)
+    inferred = infer_types(tables)
     columns = inferred.collect()
     for name, text in tables.items():
-        kinds = {column.column_name: column.kind for column in columns if column.table_name == name}
-        with_inferred_types(text, kinds).createOrReplaceTempView(prefix + name)
-    return small_table(drop.spark, columns, inferred.schema.simpleString())
+        sql_types = {column.column_name: column.sql_type for column in columns if column.table_name == name}
+        with_types(text, sql_types).createOrReplaceTempView(prefix + name)
+    return small_table(drop.spark, columns, inferred.schema.simpleString()).drop("sql_type")

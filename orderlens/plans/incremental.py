@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import union_all
 from orderlens.functions.dates import day_key, key_to_month, month_of
 from orderlens.functions.money import amount, cents, or_zero, total
 from orderlens.functions.rules import gmv_cents
 from orderlens.operators import dimensions, facts, summaries
 from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_KEY_ORDER, SELLER_VERSION
 from orderlens.operators.facts import PURCHASED
-from orderlens.operators.frames import union_all
 from orderlens.operators.ranking import surrogate_keys
 from orderlens.operators.updates import UPDATE_RECENCY, apply_order_updates, newest_updates
 from orderlens.plans.marketplace import Marketplace
@@ -77,7 +77,7 @@ class CustomerDimension:
 
     def build(self) -> None:
         """Store the dimension that the orders export gives."""
-        self.table.overwrite(dimensions.latest_addresses(self.market.customers, self.market.orders))
+        self.table.overwrite(dimensions.latest_addresses(self.market.placed_orders))
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Upsert buyers and addresses from typed order updates.
@@ -86,7 +86,7 @@ class CustomerDimension:
         ``updated`` or ``unchanged``.
         """
         self.table.recover()
-        incoming = dimensions.latest_addresses(self.market.customers, newest_updates(updates))
+        incoming = dimensions.latest_addresses(facts.placed_orders(newest_updates(updates), self.market.customers))
         stored = self.table.rows().select(
             "customer_unique_id",
             F.struct(*ADDRESS_RECENCY).alias("stored_recency"),
@@ -136,7 +136,7 @@ class DeliveryFact:
             .where(F.isnull("applied") | (F.struct(*UPDATE_RECENCY) > F.col("applied")))
         )
         payments = self.market.payments.join(newer, "order_id", "left_semi")
-        rebuilt = facts.fact_delivery(newer, self.market.customers, payments)
+        rebuilt = facts.fact_delivery(facts.placed_orders(newer, self.market.customers), payments)
         self.table.upsert(newer.select("order_id", *UPDATE_RECENCY).join(rebuilt, "order_id", "left"), ["order_id"])
 
     def read(self) -> DataFrame:
@@ -171,7 +171,8 @@ class TradeDaily:
         on_those_days = apply_order_updates(market.orders, updates).join(
             F.broadcast(days), purchase_day == F.col("date_key"), "left_semi"
         )
-        items = facts.sales_items(market.items, on_those_days, market.customers, market.sellers, market.period.history_start)
+        placed = facts.placed_orders(on_those_days, market.customers)
+        items = facts.sales_items(market.items, placed, market.sellers, market.period.history_start)
         row = F.struct(*self.table.columns)
         restated = materialize(
             days.join(summaries.trade_daily(items), "date_key", "left")
@@ -207,8 +208,8 @@ class ItemFact:
     def backfill(self, months: Sequence[str]) -> None:
         """Load the given ``yyyy-MM`` months from the sources. Each replaces its month; no other is rewritten."""
         market = self.market
-        orders = market.orders.where(month_of(PURCHASED).isin(list(months)))
-        rows = materialize(facts.fact_order_item(market.items, orders, market.customers, market.dim_seller))
+        placed = market.placed_orders.where(month_of(PURCHASED).isin(list(months)))
+        rows = materialize(facts.fact_order_item(market.items, placed, market.dim_seller))
         loaded = {month for (month,) in rows.select(key_to_month("date_key")).distinct().collect()}
         self.table.replace_partitions(rows, emptied=sorted(set(months) - loaded))
 

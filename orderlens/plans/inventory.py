@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import labelled_union, union_all
 from orderlens.functions.money import cents, or_zero, total
-from orderlens.operators.frames import labelled_union, union_all
 from orderlens.operators.profiling import per_column
 from orderlens.session import map_concurrently
 from orderlens.sources.snapshots import Layer, batch_date, read_snapshot

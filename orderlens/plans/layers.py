@@ -1,6 +1,6 @@
 """Build the four layers of the warehouse. Each job replaces its tables and returns their row counts.
 
-A job opens and validates all of its inputs before it writes, so bad input leaves the layer as it was.
+A job opens all of its inputs before it writes, so one that is missing leaves the layer as it was.
 """
 
 from __future__ import annotations
@@ -54,13 +54,14 @@ def store_detail_tables(
     marketplace: Marketplace, detail: Layer, dt: date, tables: Collection[str] = tuple(DETAIL_SCHEMAS)
 ) -> dict[str, int]:
     """Store some of the star schema, taking malformed values as null. The item fact brings ``dim_seller`` with it."""
+    marketplace = marketplace.sharing_orders()
 
     def store(name: str) -> dict[str, int]:
         if name != "fact_order_item":
             return {name: detail.write(name, getattr(marketplace, name), dt)}
         # The fact takes its keys from the stored dimension, so the two cannot disagree.
         sellers = store("dim_seller")
-        items = facts.fact_order_item(marketplace.items, marketplace.orders, marketplace.customers, detail.read("dim_seller"))
+        items = facts.fact_order_item(marketplace.items, marketplace.placed_orders, detail.read("dim_seller"))
         return sellers | {name: detail.write(name, items, dt)}
 
     jobs = [name for name in tables if name != "dim_seller" or "fact_order_item" not in tables]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import dimensions, facts, marts, summaries
+from orderlens.operators.payments import order_balances
 from orderlens.period import DEFAULT_PERIOD, Period
-from orderlens.session import apply_defaults
+from orderlens.session import apply_defaults, materialize
 from orderlens.sources.catalog import Sources
 
 
@@ -17,18 +18,23 @@ def _typed(name: str) -> property:
     return property(lambda self: self.sources.typed(name), doc=f"``{name}`` with its numbers and times parsed.")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Marketplace:
     """Says which inputs each table is made from. A table is named after the operator that builds it."""
 
     sources: Sources
     period: Period = DEFAULT_PERIOD
+    shared_orders: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Marketplace:
         """The marketplace whose source tables are ``<data_dir>/<name>.parquet``."""
         return cls(Sources.from_parquet(apply_defaults(spark), data_dir), period)
 
+    def sharing_orders(self) -> Marketplace:
+        """The same marketplace with orders and customers parsed and joined once, for a job that builds many facts."""
+        return replace(self, shared_orders=materialize(self.placed_orders)) if self.shared_orders is None else self
+
     orders = _typed("raw_orders")
     items = _typed("raw_order_items")
     payments = _typed("raw_payments")
@@ -41,6 +47,14 @@ class Marketplace:
     seller_moves = _typed("seller_moves")
     order_updates = _typed("order_updates")
 
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        return facts.placed_orders(self.orders, self.customers) if self.shared_orders is None else self.shared_orders
+
+    @cached_property
+    def order_balances(self) -> DataFrame:
+        return order_balances(self.items, self.payments)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.orders)
@@ -55,7 +69,7 @@ class Marketplace:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.customers, self.orders)
+        return dimensions.dim_customer(self.placed_orders)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -67,27 +81,27 @@ class Marketplace:
 
     @cached_property
     def fact_order_item(self) -> DataFrame:
-        return facts.fact_order_item(self.items, self.orders, self.customers, self.dim_seller)
+        return facts.fact_order_item(self.items, self.placed_orders, self.dim_seller)
 
     @cached_property
     def sales_items(self) -> DataFrame:
-        return facts.sales_items(self.items, self.orders, self.customers, self.sellers, self.period.history_start)
+        return facts.sales_items(self.items, self.placed_orders, self.sellers, self.period.history_start)
 
     @cached_property
     def fact_payment(self) -> DataFrame:
-        return facts.fact_payment(self.payments, self.orders, self.customers)
+        return facts.fact_payment(self.payments, self.placed_orders)
 
     @cached_property
     def fact_review(self) -> DataFrame:
-        return facts.fact_review(self.reviews, self.orders, self.customers)
+        return facts.fact_review(self.reviews, self.placed_orders)
 
     @cached_property
     def fact_delivery(self) -> DataFrame:
-        return facts.fact_delivery(self.orders, self.customers, self.payments)
+        return facts.fact_delivery(self.placed_orders, self.payments)
 
     @cached_property
     def order_milestones(self) -> DataFrame:
-        return facts.order_milestones(self.orders, self.customers)
+        return facts.order_milestones(self.placed_orders)
 
     @cached_property
     def trade_daily(self) -> DataFrame:

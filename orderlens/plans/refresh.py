@@ -11,7 +11,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.period import DEFAULT_PERIOD, Period
 from orderlens.plans import layers
 from orderlens.plans.marketplace import Marketplace
@@ -119,7 +119,7 @@ def refresh_warehouse(
 
 def source_baseline(spark: SparkSession, market: Marketplace) -> Figures:
     """The figures that the two later gates expect, worked out from the sources without any stored table."""
-    return measure_baseline(spark, market.unkeyed, [*detail_checks(), *rollup_checks(market.period)])
+    return measure_baseline(spark, market.sharing_orders().unkeyed, [*detail_checks(), *rollup_checks(market.period)])
 
 
 def _run_step(run: _Run, step: str) -> StepResult:
@@ -150,7 +150,7 @@ class _Run:
 
     @cached_property
     def landed(self) -> Marketplace:
-        return layers.landed_marketplace(self.warehouse.landing, self.drop.seller_moves(), self.period)
+        return layers.landed_marketplace(self.warehouse.landing, self.drop.seller_moves(), self.period).sharing_orders()
 
     @cached_property
     def baseline(self) -> Figures:

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.operators.measures import Measure, aggregate, shared_passes
 from orderlens.session import map_concurrently
 

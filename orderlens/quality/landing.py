@@ -8,9 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.frames import small_table
 from orderlens.functions.money import amount, cents
 from orderlens.functions.parsing import Kind, parse, quoted
-from orderlens.operators.frames import small_table
 from orderlens.quality.checks import ONE_CENT, Figures, OpenTable, is_within, try_figures
 from orderlens.session import map_concurrently
 from orderlens.sources.catalog import DAILY_SOURCES

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import labelled_union, small_table
 from orderlens.functions.money import amount, cents
 from orderlens.functions.rules import is_delivered, item_cents
 from orderlens.operators import marts, metrics, payments, sales
-from orderlens.operators.frames import labelled_union, small_table
 from orderlens.quality.compare import Mode, results_match
 from orderlens.session import map_concurrently, materialize
 

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.frames import union_all
 from orderlens.operators import clustering, models, sketches
-from orderlens.operators.frames import union_all
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.catalog import Sources
 
@@ -28,8 +28,7 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the delivery time per customer state."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return sketches.approx_delivery_percentiles(market.orders, market.customers)
+    return sketches.approx_delivery_percentiles(Marketplace.from_parquet(spark, data_dir).placed_orders)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,7 @@ def bad_review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Predicted and actual delivery days of the orders placed since ``cutoff``, learned from earlier ones."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return models.delivery_days_forecast(market.orders, market.customers, cutoff)
+    return models.delivery_days_forecast(Marketplace.from_parquet(spark, data_dir).placed_orders, cutoff)
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:

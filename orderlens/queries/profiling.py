@@ -94,25 +94,23 @@ def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prices, impossible or late deliveries, and payments that don't match."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return anomalies.rule_violations(market.items, market.orders, market.payments)
+    return anomalies.rule_violations(market.items, market.orders, market.order_balances)
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and by how much, what was paid differs from what was ordered."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return payments.amount_reconciliation(market.items, market.payments)
+    return payments.amount_reconciliation(Marketplace.from_parquet(spark, data_dir).order_balances)
 
 
 def top_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen orders with the largest gap between ordered and paid."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return payments.top_amount_mismatches(market.items, market.payments)
+    return payments.top_amount_mismatches(market.order_balances, market.payments)
 
 
 def amount_gap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by the relative gap between ordered and paid, with their instalments."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return payments.amount_gap_buckets(market.items, market.payments)
+    return payments.amount_gap_buckets(Marketplace.from_parquet(spark, data_dir).order_balances)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +131,7 @@ def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without items and orders without payments, per status."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return anomalies.incomplete_orders_by_status(market.orders, items=market.items, payments=market.payments)
+    return anomalies.incomplete_orders_by_status(market.orders, market.order_balances)
 
 
 def unpaid_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +149,9 @@ def itemless_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemless_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money paid for orders that have no items."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return anomalies.itemless_order_payments(market.orders, market.items, market.payments)
+    return anomalies.itemless_order_payments(market.orders, market.order_balances)
 
 
 def unpaid_orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that have items but no payment."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return anomalies.unpaid_orders_with_items(market.items, market.payments)
+    return anomalies.unpaid_orders_with_items(Marketplace.from_parquet(spark, data_dir).order_balances)

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.frames import labelled_union, union_all
 from orderlens.operators import fulfilment
-from orderlens.operators.frames import labelled_union, union_all
 from orderlens.operators.measures import aggregate, shared_passes
+from orderlens.operators.summaries import trade_daily
 from orderlens.operators.updates import apply_order_updates
 from orderlens.plans import layers
 from orderlens.plans.marketplace import Marketplace
@@ -21,7 +22,7 @@ from orderlens.sources.warehouse import Warehouse
 
 def reconcile_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and run its 44 checks against a baseline worked out from the sources."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = Marketplace.from_parquet(spark, data_dir).sharing_orders(), Warehouse.scratch(spark)
     layers.store_detail_tables(market, warehouse.detail, market.period.anchor)
     checks = detail.detail_checks()
     return run_checks(spark, warehouse.read, checks, measure_baseline(spark, market.unkeyed, checks))
@@ -29,7 +30,7 @@ def reconcile_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_summaries_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts, summaries and marts, and run the 27 checks that they all add up to the sources."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = Marketplace.from_parquet(spark, data_dir).sharing_orders(), Warehouse.scratch(spark)
     dt = market.period.anchor
     layers.store_detail_tables(market, warehouse.detail, dt, layers.SUMMARY_INPUTS)
     layers.build_summary_layer(warehouse.detail, warehouse.summary, dt, market.period)
@@ -62,7 +63,7 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing payments and incomplete deliveries day by day."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return fulfilment.daily_quality_monitor(market.order_milestones, market.items, market.payments)
+    return fulfilment.daily_quality_monitor(market.order_milestones, market.order_balances)
 
 
 def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_equivalence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the plain and the tuned form of seven standard questions give the same answer."""
     market = Marketplace.from_parquet(spark, data_dir)
-    inputs = ["sales_items", "fact_payment", "order_milestones", "trade_daily"]
-    tables = map_concurrently(spark, lambda name: materialize(getattr(market, name)), inputs)
-    return rewrites.equivalence_gate(rewrites.standard_rewrites(*tables.values()))
+    facts = ["sales_items", "fact_payment", "order_milestones"]
+    items, payments, orders = map_concurrently(spark, lambda name: materialize(getattr(market, name)), facts).values()
+    return rewrites.equivalence_gate(rewrites.standard_rewrites(items, payments, orders, materialize(trade_daily(items))))
 
 
 def _actuals(market: Marketplace, checks: Sequence[Check]) -> DataFrame:

@@ -103,7 +103,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which stage invalid orders were stopped, and what had been paid for them."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return fulfilment.cancellation_stages(market.order_milestones, market.items, market.payments)
+    return fulfilment.cancellation_stages(market.order_milestones, market.order_balances)
 
 
 def customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:

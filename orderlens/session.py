@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources import files
+from orderlens import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.parsing import INTEGER_FORM, Kind, parse, parse_sql, quoted
-from orderlens.operators.profiling import per_column
-from orderlens.sources import files
+from orderlens import files
+from orderlens.functions.parsing import quoted
 
 # A file up to this size is parsed by one task. Larger ones are split.
-WHOLE_FILE_BYTES = 64 * 1024**2
+WHOLE_FILE_BYTES = 256 * 1024**2
 
 _DIALECT = {"escape": '"', "mode": "FAILFAST"}
 _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -24,34 +22,24 @@ _ONE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Read a CSV file, or a folder of them, by its header. Every value stays text; empty text is null.
 
-    Spark cannot split a file whose values may hold line breaks. For a large export, a first scan finds
-    out whether any do: if not it is split as usual, and if so its records are pieced together from lines.
+    Spark cannot split a file whose values may hold line breaks. If a file is too large for one task, a
+    first scan finds out whether any do: if not, it is split as usual, and if so, its records are pieced
+    together from its lines.
     """
     lines = spark.read.options(**_SKIP_NOTHING).text(path, lineSep="\n")
-    header = lines.first()
-    if header is None:
+    first_line = lines.first()
+    if first_line is None:
         raise ValueError(f"{path} has no header line")
-    columns = next(csv.reader([header.value]))
+    header = first_line.value
+    columns = next(csv.reader([header]))
     reader = spark.read.options(**_DIALECT, **_SKIP_NOTHING, header=True, enforceSchema=False)
 
-    if files.total_bytes(spark, path) > whole_file_bytes:
-        lines = _with_quote_parity(lines)
-        is_broken = r"odd = 1 OR instr(value, '\r') NOT IN (0, length(value))"
-        has_line_breaks, largest_file = lines.selectExpr(f"bool_or({is_broken})", "max(file_size)").first()
-        if not has_line_breaks:
-            return reader.schema(_text_schema(columns)).csv(path)
-        if largest_file > whole_file_bytes:
-            return _parse_records(_records(lines, header.value), columns)
-
-    # Told that lines end in CRLF, the parser would turn CRLF inside values into LF. So lines always end
-    # in LF here, and the CR that this leaves on an unquoted last field is taken off afterwards.
-    ends_in_crlf = header.value.endswith("\r")
-    leftover = "\r" if ends_in_crlf and not header.value.endswith('"\r') else ""
-    schema = _text_schema([*columns[:-1], columns[-1] + leftover])
-    rows = reader.schema(schema).csv(path, multiLine=True, lineSep="\n").toDF(*columns)
-    if ends_in_crlf:
-        rows = rows.withColumn(columns[-1], F.expr(rf"nullif(regexp_replace({quoted(columns[-1])}, r'\r\z', ''), '')"))
-    return rows
+    if not files.has_file_over(spark, path, whole_file_bytes):
+        return _read_whole_files(reader, path, header, columns)
+    lines = _with_quote_parity(lines)
+    if lines.where(r"odd = 1 OR instr(value, '\r') NOT IN (0, length(value))").isEmpty():
+        return reader.schema(_text_schema(columns)).csv(path)
+    return _parse_records(_records(lines, header), columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -59,49 +47,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def infer_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each text column, the first of ``integer``, ``number``, ``timestamp`` and ``text`` that fits all values.
+def _read_whole_files(reader: DataFrameReader, path: str, header: str, columns: list[str]) -> DataFrame:
+    """Parse each file in one task.
 
-    Every row counts, so one stray value makes a column text; so does having no values.
+    Told that lines end in CRLF, the parser would turn CRLF inside values into LF. So lines always end in
+    LF here, and the CR that this leaves on an unquoted last field is taken off afterwards.
     """
-    kinds = ("integer", "number", "timestamp", "text")
-
-    def kind_bits(df: DataFrame) -> DataFrame:
-        """Replace each value with one bit for each kind that it fits."""
-        return df.selectExpr(
-            *(
-                rf"CASE WHEN {quoted(name)} IS NULL THEN NULL"
-                rf" WHEN {quoted(name)} RLIKE r'^ *{INTEGER_FORM} *\z' THEN 1 + 2"
-                rf" WHEN {parse_sql(name, Kind.NUMBER)} IS NOT NULL THEN 2"
-                rf" WHEN {parse_sql(name, Kind.TIME)} IS NOT NULL THEN 4"
-                rf" ELSE 0 END AS {quoted(name)}"
-                for name in df.columns
-            )
-        )
-
-    fitting = " ".join(f"WHEN getbit(bit_and({{column}}), {bit}) = 1 THEN '{kind}'" for bit, kind in enumerate(kinds[:-1]))
-    return per_column(
-        {name: kind_bits(df) for name, df in tables.items()},
-        position="{position}",
-        kind=f"CASE {fitting} ELSE '{kinds[-1]}' END",
-        value_cnt="count({column})",
-    )
-
-
-def with_inferred_types(text: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Cast text columns to the kinds that ``infer_kinds`` found for them."""
-    casts = {
-        "integer": lambda name: F.col(quoted(name)).try_cast("decimal(38)"),
-        "number": lambda name: parse(name, Kind.NUMBER),
-        "timestamp": lambda name: parse(name, Kind.TIME),
-    }
-    return text.withColumns({name: casts[kind](name) for name, kind in kinds.items() if kind in casts})
-
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with the types that its values allow."""
-    text = read_raw_csv(spark, path)
-    return with_inferred_types(text, dict(infer_kinds({path: text}).select("column_name", "kind").collect()))
+    ends_in_crlf, last = header.endswith("\r"), columns[-1]
+    leftover = "\r" if ends_in_crlf and not header.endswith('"\r') else ""
+    rows = reader.schema(_text_schema([*columns[:-1], last + leftover])).csv(path, multiLine=True, lineSep="\n")
+    if not ends_in_crlf:
+        return rows
+    return rows.toDF(*columns).withColumn(last, F.expr(rf"nullif(regexp_replace({quoted(last)}, r'\r\z', ''), '')"))
 
 
 def _text_schema(columns: list[str]) -> str:

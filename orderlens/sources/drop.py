@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.frames import small_table
-from orderlens.sources import files
+from orderlens import files
+from orderlens.frames import small_table
 from orderlens.sources.catalog import DAILY_SOURCES, FEEDS
 from orderlens.sources.csv_files import read_raw_csv
 

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.operators.frames import small_table, union_all
-from orderlens.sources import files
+from orderlens import files
+from orderlens.frames import small_table, union_all
 
 DEFAULT_BUCKETS = 8
 
@@ -57,19 +57,15 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(self._with_partition(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self._with_partition(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, emptied: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in, clear the ``emptied`` ones, and leave the rest alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for value in emptied:
-            folder = f"{self.path}/{self.partition}={value}"
-            if files.exists(self.spark, folder):
-                rows.select(self.columns).limit(0).write.mode("overwrite").parquet(folder)
+        self._swap_in(self._with_partition(rows), emptied)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | str = "true") -> None:
         """Put ``changes``, one row per ``key``, in place of the stored rows. A change that fails ``keep`` deletes.
@@ -102,11 +98,11 @@ class PartitionedTable:
         markers = files.names_in(self.spark, f"{self._staging}/_markers")
         if "staged" in markers and "published" not in markers:
             staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
-            self.replace_partitions(staged, [name.partition("=")[2] for name in markers if name.startswith("emptied=")])
+            self._swap_in(staged, [name.partition("=")[2] for name in markers if name.startswith("emptied=")])
             self._mark("published")
 
     def _stage(self, rows: DataFrame, emptied: Sequence) -> None:
-        self._with_partition(rows).write.mode("overwrite").parquet(self._staging)
+        rows.select(*self.columns, self.partition).write.mode("overwrite").parquet(self._staging)
         for value in emptied:
             self._mark(f"emptied={value}")
         self._mark("staged")
@@ -121,6 +117,14 @@ class PartitionedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, self.partition_value.alias(self.partition))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _swap_in(self, rows: DataFrame, emptied: Sequence) -> None:
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for value in emptied:
+            folder = f"{self.path}/{self.partition}={value}"
+            if files.exists(self.spark, folder):
+                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        return self._with_partition(rows).hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer = rows.hint("rebalance", self.partition).write.mode(mode).options(**options)
+        writer.partitionBy(self.partition).parquet(self.path)

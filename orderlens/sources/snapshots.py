@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens import files
 from orderlens.session import map_concurrently
-from orderlens.sources import files
 
 
 def write_snapshot(df: DataFrame, path: str, dt: date) -> int:

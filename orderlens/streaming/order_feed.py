@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.frames import labelled_union
 from orderlens.functions.dates import month_of
 from orderlens.functions.parsing import is_malformed
 from orderlens.functions.rules import on_time_flag
-from orderlens.operators.frames import labelled_union
 from orderlens.operators.updates import UPDATE_RECENCY
 from orderlens.session import materialize
 from orderlens.sources.catalog import FEEDS

@@ -41,7 +41,7 @@ class LiveTradeDaily:
 
     def _apply_batch(self, items: DataFrame, batch_id: int) -> None:
         market, ledger = self.market, f"{self.root}/order_totals"
-        added = order_totals(sales_items(items, market.orders, market.customers, market.sellers, market.period.history_start))
+        added = order_totals(sales_items(items, market.placed_orders, market.sellers, market.period.history_start))
         added.sortWithinPartitions("date_key").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
 
         entries = self.spark.read.schema(f"{added.schema.toDDL()}, batch_id bigint").parquet(ledger)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.catalog import DAILY_SOURCES, SOURCES, Sources
 from orderlens.sources.drop import Drop

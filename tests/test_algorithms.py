@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.frames import small_table
 from orderlens.operators.components import connected_members
-from orderlens.operators.frames import small_table
 from orderlens.operators.quantiles import middle_values
 from orderlens.operators.ranking import surrogate_keys, with_ntile
 from tests.comparing import rows, settings

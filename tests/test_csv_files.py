@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.quality.checks import READ_ERRORS
-from orderlens.sources.csv_files import WHOLE_FILE_BYTES, infer_kinds, read_inferred_csv, read_raw_csv, write_csv
+from orderlens.sources.csv_files import WHOLE_FILE_BYTES, read_raw_csv, write_csv
+from orderlens.sources.inference import infer_types, read_inferred_csv
 from tests.comparing import in_order, rows, settings
 
 ONE_LINE_VALUES = ["007", " padded ", "", "NULL", "#1", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "\t", "é😀", "x" * 20_000]
@@ -94,7 +95,7 @@ def test_every_value_decides_a_columns_kind(spark, tmp_path):
     header = ("zip", "price", "at", "stray", "nothing")
     records = [("01037", "5", "2018-01-01 00:00:00", "1", ""), ("-2", "5.5", "", "2018-01-01 00:00:00", "")]
     path = export(tmp_path / "t.csv", records, header)
-    assert rows(infer_kinds({"t": read_raw_csv(spark, path)}), "position", "kind", "value_cnt") == [
+    assert rows(infer_types({"t": read_raw_csv(spark, path)}), "position", "kind", "value_cnt") == [
         (1, "integer", 2),
         (2, "number", 2),
         (3, "timestamp", 1),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -27,8 +28,12 @@ def runs(request, spark, data_root, awkward_dir, tmp_path_factory) -> Iterator[d
     folders = {"usual": f"{data_root}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
 
+    # A query that registers views must not run beside itself.
+    one_at_a_time = {name: Lock() for name in QUERIES}
+
     def run(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
+        with one_at_a_time[name]:
+            result = QUERIES[name](spark, folders[tables])
         assert not UNSCALABLE_STEPS.search(plan_of(result))
         if tables == "empty":
             result.collect()

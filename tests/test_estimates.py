@@ -8,8 +8,8 @@ from datetime import date
 import numpy as np
 import pytest
 
+from orderlens.frames import small_table
 from orderlens.operators import clustering, models, sketches
-from orderlens.operators.frames import small_table
 from orderlens.queries import estimates
 from orderlens.queries.definitions import with_definitions
 from tests.comparing import database, rows
@@ -199,7 +199,7 @@ def test_the_forecast_does_not_look_at_outcomes_and_copes_with_the_unseen(spark)
     shop.order("slow", purchased="2018-07-02", promised="2018-07-20", delivered="2018-09-30", status="canceled")
     shop.order("unseen", purchased="2018-07-02", address=("1", None, "ZZ")).order("stateless", purchased="2018-07-02", address=("1", None, None))
     market = shop.market(spark)
-    forecast = dict(rows(models.delivery_days_forecast(market.orders, market.customers, date(2018, 6, 1)).drop("actual_days")))
+    forecast = dict(rows(models.delivery_days_forecast(market.placed_orders, date(2018, 6, 1)).drop("actual_days")))
     assert forecast["quick"] == forecast["slow"]
     assert 5 < forecast["unseen"] < 25 and 5 < forecast["stateless"] < 25
 
@@ -209,5 +209,5 @@ def test_the_forecast_with_next_to_no_history(spark, shop, history, expected):
     for number in range(history):
         shop.order(f"past{number}", delivered="2018-01-05")
     market = shop.order("next", purchased="2018-07-01", promised="2018-07-11").market(spark)
-    (forecast,) = models.delivery_days_forecast(market.orders, market.customers, date(2018, 6, 1)).collect()
+    (forecast,) = models.delivery_days_forecast(market.placed_orders, date(2018, 6, 1)).collect()
     assert forecast.predicted_days == pytest.approx(expected)

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from orderlens.frames import small_table
 from orderlens.functions.dates import day_key, key_to_date, key_to_month, seconds_between
 from orderlens.functions.money import cents, ratio, total
 from orderlens.functions.parsing import Kind, is_malformed, parse
-from orderlens.operators.frames import small_table
 from orderlens.period import Period
 
 

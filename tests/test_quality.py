@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.quality.checks import evaluate_checks
 from orderlens.quality.compare import compare_results, results_match
 from orderlens.quality.landing import table_fingerprint

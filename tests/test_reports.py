@@ -6,8 +6,8 @@ from datetime import date, timedelta
 
 import pytest
 
+from orderlens.frames import small_table
 from orderlens.operators import fulfilment, marts, metrics, payments, profiling, summaries
-from orderlens.operators.frames import small_table
 from orderlens.operators.profiling import Relation
 from orderlens.period import DEFAULT_PERIOD
 from tests.comparing import rows
@@ -114,7 +114,7 @@ def test_split_payments_and_one_cent_are_no_mismatch(spark, shop):
     shop.item("split").item("split").payment("split", "5").payment("split", "15")
     shop.item("cent", "100.00").payment("cent", "100.01").item("two_cents", "100.00").payment("two_cents", "99.98")
     market = shop.market(spark)
-    assert rows(payments.amount_reconciliation(market.items, market.payments)) == [(3, 1, 33.33, 0.01)]
+    assert rows(payments.amount_reconciliation(market.order_balances)) == [(3, 1, 33.33, 0.01)]
 
 
 @pytest.mark.parametrize(
@@ -131,7 +131,7 @@ def test_split_payments_and_one_cent_are_no_mismatch(spark, shop):
 )
 def test_gap_bucket_edges(spark, shop, ordered, paid, bucket):
     market = shop.item("o1", ordered).payment("o1", paid).market(spark)
-    assert rows(payments.amount_gap_buckets(market.items, market.payments), "diff_bucket") == [(bucket,)]
+    assert rows(payments.amount_gap_buckets(market.order_balances), "diff_bucket") == [(bucket,)]
 
 
 def test_join_loss_keeps_lost_and_multiplied_rows_apart(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import small_table
+from orderlens.frames import small_table
 from orderlens.session import materialize
 from orderlens.sources.partitioned import PartitionedTable
 from orderlens.sources.snapshots import Layer, batch_date, read_snapshot, write_snapshot
@@ -72,6 +72,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_pat
     assert spark.read.parquet(table.path).count() == 5
 
 
+def test_changing_the_partition_rule_loses_no_rows(spark, table):
+    shifted = PartitionedTable(spark, table.path, table.schema, F.col("shelf") + 3)
+    shifted.upsert(stock(spark, ("a", 2, 5)), ["sku"])
+    assert rows(shifted.rows(), "sku", "units") == [(None, 1), ("a", 5), ("b", 1), ("c", 1), ("e", 1)]
+
+
 def test_an_upsert_can_delete_every_row(spark, table):
     table.upsert(materialize(table.rows()), ["sku"], keep="false")
     assert table.rows().isEmpty()
@@ -83,7 +89,7 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, table, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", stop_with_a_partition_gone)
+        patch.setattr(PartitionedTable, "_swap_in", stop_with_a_partition_gone)
         table.upsert(stock(spark, ("a", 1, 5), ("c", 1, 5)), ["sku"])
 
     table.upsert(stock(spark, ("e", 4, 8)), ["sku"])
