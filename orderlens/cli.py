@@ -202,7 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     querying = command("sql", _sql, warehouse, output)
     querying.add_argument("statement")
     querying.add_argument("--layer", action="append", choices=LAYER_SCHEMAS, help="open only these layers")
-    command("query", _query, data, output).add_argument("name", choices=sorted(named_queries()))
+    ready_made = command("query", _query, data, output)
+    ready_made.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries listed below")
+    ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name:31}{query.__doc__}" for name, query in named_queries().items())
     merging = command("merge", _merge, data, target, period)
     merging.add_argument("name", choices=MERGES)
     merging.add_argument("--build", action="store_true", help="first build the table anew from the sources")

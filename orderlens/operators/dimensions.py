@@ -107,7 +107,10 @@ def dim_geolocation(samples: DataFrame) -> DataFrame:
     """One location per zip prefix, so that a join on the zip cannot multiply rows."""
     # The minimum of a string needs a sort, so the samples are first reduced by hash to their few spellings.
     spellings = samples.groupBy("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state").agg(
-        *(F.expr(f"{fold}(geolocation_{axis}) AS {axis}_{fold}") for axis in ("lat", "lng") for fold in ("sum", "count"))
+        F.expr("sum(geolocation_lat) AS lat_sum"),
+        F.expr("count(geolocation_lat) AS lat_count"),
+        F.expr("sum(geolocation_lng) AS lng_sum"),
+        F.expr("count(geolocation_lng) AS lng_count"),
     )
     return spellings.groupBy(F.expr("geolocation_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("try_divide(sum(lat_sum), sum(lat_count)) AS lat"),

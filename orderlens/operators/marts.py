@@ -119,14 +119,16 @@ def rfm_segment(user_summary: DataFrame, labels: Mapping[tuple[bool, bool, bool]
     Recency and spend are exact quintiles, with ties broken by buyer id so that reruns agree. Most
     buyers order once, so quintiles would say nothing about frequency; it has fixed steps instead.
     """
+    frequency = F.expr("CASE WHEN order_cnt >= 3 THEN 5 WHEN order_cnt = 2 THEN 4 ELSE 2 END")
     buyers = user_summary.select("customer_unique_id", "recency_days", "order_cnt", "monetary")
     buyers = with_ntile(buyers, [F.desc_nulls_last("recency_days"), "customer_unique_id"], 5, "r_score")
-    buyers = buyers.withColumn("f_score", F.expr("CASE WHEN order_cnt >= 3 THEN 5 WHEN order_cnt = 2 THEN 4 ELSE 2 END"))
-    buyers = with_ntile(buyers, ["monetary", "customer_unique_id"], 5, "m_score")
-    combination = F.expr(
-        f"4 * int(r_score >= {HIGH_SCORE}) + 2 * int(f_score >= {HIGH_SCORE}) + int(m_score >= {HIGH_SCORE})"
-    )
-    return buyers.withColumn("rfm_segment", F.get(F.lit([labels[highs] for highs in sorted(RFM_SEGMENTS)]), combination))
+    buyers = with_ntile(buyers.withColumn("f_score", frequency), ["monetary", "customer_unique_id"], 5, "m_score")
+
+    segment = F.lit(None)
+    for highs, label in labels.items():
+        tests = (f"({letter}_score >= {HIGH_SCORE}) = {high}" for letter, high in zip("rfm", highs, strict=True))
+        segment = F.when(F.expr(" AND ".join(tests)), label).otherwise(segment)
+    return buyers.withColumn("rfm_segment", segment)
 
 
 def _order_days(fact_delivery: DataFrame) -> DataFrame:

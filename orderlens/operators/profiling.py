@@ -34,10 +34,8 @@ def row_counts(tables: Tables) -> DataFrame:
 
 def key_uniqueness(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rows against distinct keys for each table in ``keys``; key tuples with nulls count."""
-    counts = {
-        name: rows_per(tables[name], *key).selectExpr("coalesce(sum(row_cnt), 0) AS row_cnt", "count(*) AS distinct_keys")
-        for name, key in keys.items()
-    }
+    figures = ["coalesce(sum(row_cnt), 0) AS row_cnt", "count(*) AS distinct_keys"]
+    counts = {name: rows_per(tables[name], *key).selectExpr(*figures) for name, key in keys.items()}
     return labelled_union(counts, "table_name").selectExpr("*", "row_cnt = distinct_keys AS is_unique")
 
 
@@ -120,11 +118,11 @@ def duplicate_key_rows(df: DataFrame, key: str, k: int = 1) -> DataFrame:
 def malformed_values(tables: Tables, kinds: Mapping[str, Mapping[str, Kind]]) -> DataFrame:
     """Each distinct text that is not a value of its column's kind, with the number of rows that hold it."""
 
-    def malformed(name: str) -> DataFrame:
-        values = (F.when(is_malformed(column, kind), F.col(column)).alias(column) for column, kind in kinds[name].items())
-        return tables[name].select(*values).unpivot([], None, "column_name", "raw_value").where("raw_value IS NOT NULL")
+    def malformed(text: DataFrame, columns: Mapping[str, Kind]) -> DataFrame:
+        values = (F.when(is_malformed(name, kind), F.col(name)).alias(name) for name, kind in columns.items())
+        return text.select(*values).unpivot([], None, "column_name", "raw_value").where("raw_value IS NOT NULL")
 
-    found = labelled_union({name: malformed(name) for name in kinds}, "table_name")
+    found = labelled_union({name: malformed(tables[name], kinds[name]) for name in kinds}, "table_name")
     return rows_per(found, "table_name", "column_name", "raw_value")
 
 
@@ -150,7 +148,8 @@ def orphan_counts(relations: Mapping[str, Relation]) -> DataFrame:
 
 def key_coverage(relations: Mapping[str, Relation]) -> DataFrame:
     """The distinct non-null keys on each side of each relation, and how many of the left ones the right has."""
-    left, shared = F.expr("count_if(left_cnt > 0 AND key IS NOT NULL)"), F.expr("count_if(left_cnt > 0 AND right_cnt > 0)")
+    left = F.expr("count_if(left_cnt > 0 AND key IS NOT NULL)")
+    shared = F.expr("count_if(left_cnt > 0 AND right_cnt > 0)")
     return _per_relation(
         relations,
         left_keys=left,
@@ -169,11 +168,13 @@ def _per_relation(relations: Mapping[str, Relation], **figures: Column) -> DataF
     spark = next(iter(relations.values())).left.sparkSession
     sides = [small_table(spark, [(name, 0, 0) for name in relations], "relation string, on_left int, on_right int")]
     for name, relation in relations.items():
-        label, right_key = f"{_sql_string(name)} AS relation", quoted(relation.right_key or relation.key)
-        left = relation.left.selectExpr(label, f"string({quoted(relation.key)}) AS key", "1 AS on_left", "0 AS on_right")
+        label = f"{_sql_string(name)} AS relation"
+        left_key, right_key = quoted(relation.key), quoted(relation.right_key or relation.key)
+        left = relation.left.selectExpr(label, f"string({left_key}) AS key", "1 AS on_left", "0 AS on_right")
         right = relation.right.selectExpr(label, f"string({right_key}) AS key", "0 AS on_left", "1 AS on_right")
         sides += [left, right.where("key IS NOT NULL")]
-    keys = union_all(sides).groupBy("relation", "key").agg(F.sum("on_left").alias("left_cnt"), F.sum("on_right").alias("right_cnt"))
+    counts = F.sum("on_left").alias("left_cnt"), F.sum("on_right").alias("right_cnt")
+    keys = union_all(sides).groupBy("relation", "key").agg(*counts)
     return keys.groupBy("relation").agg(*(value.alias(name) for name, value in figures.items()))
 
 

@@ -83,11 +83,11 @@ def source_overview(market: Marketplace) -> DataFrame:
         "buyers": buyers.selectExpr("distinct_keys AS `distinct`", "mean_rows"),
         "zips": zips.selectExpr("distinct_keys AS `distinct`", "mean_rows", "max_rows"),
         "purchase_days": days.select(
-            F.expr("double(active_days) AS `distinct`"), day_key("first_day").alias("first"), day_key("last_day").alias("last")
+            F.expr("active_days AS `distinct`"), day_key("first_day").alias("first"), day_key("last_day").alias("last")
         ),
     }
-    others = (df.unpivot([], None, "measure", "value").withColumn("subject", F.lit(name)) for name, df in subjects.items())
-    return union_all([sizes_and_nulls, keys, *others])
+    others = {subject: row.unpivot([], None, "measure", "value") for subject, row in subjects.items()}
+    return union_all([sizes_and_nulls, keys, labelled_union(others, "subject")])
 
 
 def anomaly_overview(market: Marketplace, balances: DataFrame) -> DataFrame:

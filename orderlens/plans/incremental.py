@@ -233,4 +233,5 @@ class ItemFact:
 
 def trade_daily_table(spark: SparkSession, path: str) -> PartitionedTable:
     """An updatable ``trade_daily``, by year: it has only one row per day."""
-    return PartitionedTable(spark, path, f"{SUMMARY_SCHEMAS['trade_daily']}, year int", F.expr("int(date_key div 10000)"))
+    schema = f"{SUMMARY_SCHEMAS['trade_daily']}, year int"
+    return PartitionedTable(spark, path, schema, F.expr("int(date_key div 10000)"))

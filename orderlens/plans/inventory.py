@@ -33,17 +33,18 @@ MART_TOTALS = {
 
 def landing_inventory(landing: Layer) -> DataFrame:
     """Rows, nulls and bytes of every landed column, to set against the exports."""
-    tables = map_concurrently(landing.spark, lambda name: read_snapshot(landing.spark, landing.path(name)), landing.schemas)
-    return union_all(
-        per_column(
+
+    def measured(name: str) -> DataFrame:
+        table = read_snapshot(landing.spark, landing.path(name))
+        return per_column(
             {name: table.drop("dt")},
             dt=f"DATE '{batch_date(table)}'",
             row_cnt="count(*)",
             null_cnt="count_if({column} IS NULL)",
             byte_cnt="coalesce(sum(octet_length({column})), 0)",
         )
-        for name, table in tables.items()
-    )
+
+    return union_all(map_concurrently(landing.spark, measured, landing.schemas).values())
 
 
 def detail_inventory(detail: Layer) -> DataFrame:

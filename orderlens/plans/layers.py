@@ -44,24 +44,24 @@ def landed_marketplace(landing: Layer, seller_moves: DataFrame, period: Period =
     return Marketplace(Sources(tables.__getitem__), period)
 
 
-def build_detail_layer(marketplace: Marketplace, detail: Layer, dt: date) -> dict[str, int]:
+def build_detail_layer(market: Marketplace, detail: Layer, dt: date) -> dict[str, int]:
     """Store the typed star schema. A malformed number or time anywhere in the daily tables fails the job."""
-    require_well_formed(marketplace.sources)
-    return store_detail_tables(marketplace, detail, dt)
+    require_well_formed(market.sources)
+    return store_detail_tables(market, detail, dt)
 
 
 def store_detail_tables(
-    marketplace: Marketplace, detail: Layer, dt: date, tables: Collection[str] = tuple(DETAIL_SCHEMAS)
+    market: Marketplace, detail: Layer, dt: date, tables: Collection[str] = tuple(DETAIL_SCHEMAS)
 ) -> dict[str, int]:
     """Store some of the star schema, taking malformed values as null. The item fact brings ``dim_seller`` with it."""
-    marketplace = marketplace.sharing_orders()
+    market = market.sharing_orders()
 
     def store(name: str) -> dict[str, int]:
         if name != "fact_order_item":
-            return {name: detail.write(name, getattr(marketplace, name), dt)}
+            return {name: detail.write(name, getattr(market, name), dt)}
         # The fact takes its keys from the stored dimension, so the two cannot disagree.
         sellers = store("dim_seller")
-        items = facts.fact_order_item(marketplace.items, marketplace.placed_orders, detail.read("dim_seller"))
+        items = facts.fact_order_item(market.items, market.placed_orders, detail.read("dim_seller"))
         return sellers | {name: detail.write(name, items, dt)}
 
     jobs = [name for name in tables if name != "dim_seller" or "fact_order_item" not in tables]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -27,13 +27,14 @@ def compare_results(a: DataFrame, b: DataFrame, key: Sequence[str], tolerance: f
     keys = [quoted(column) for column in key]
     row = f"struct({', '.join(map(quoted, a.columns))}) AS _row"
     stacked = a.selectExpr(*keys, row, "true AS _in_a").unionByName(b.selectExpr(*keys, row, "false AS _in_a"))
-    pairs = stacked.groupBy(*keys).agg(
+    # The constant keeps two empty results without a key from making a row.
+    pairs = stacked.groupBy(F.lit(True), *keys).agg(
         F.expr("any_value(_row) FILTER (WHERE _in_a) AS _a"),
         F.expr("any_value(_row) FILTER (WHERE NOT _in_a) AS _b"),
         F.expr("greatest(count_if(_in_a), count_if(NOT _in_a)) > 1 AS _repeated"),
     )
 
-    def name_if_changed(column: str):
+    def name_if_changed(column: str) -> Column:
         left, right = F.col("_a")[column], F.col("_b")[column]
         same = left.eqNullSafe(right)
         if isinstance(a.schema[column].dataType, NumericType):
@@ -42,14 +43,15 @@ def compare_results(a: DataFrame, b: DataFrame, key: Sequence[str], tolerance: f
 
     changed = F.concat_ws(",", *(name_if_changed(column) for column in sorted(set(a.columns) - set(key))))
     difference = F.expr(
-        "CASE WHEN _repeated THEN 'repeated' WHEN _a IS NULL AND _b IS NOT NULL THEN 'only_b'"
-        " WHEN _b IS NULL AND _a IS NOT NULL THEN 'only_a' WHEN _changed != '' THEN 'changed' END"
+        "CASE WHEN _repeated THEN 'repeated' WHEN _a IS NULL THEN 'only_b' WHEN _b IS NULL THEN 'only_a'"
+        " WHEN _changed != '' THEN 'changed' END"
     )
     return (
         pairs.withColumn("_changed", changed)
         .withColumn("difference", difference)
         .where("difference IS NOT NULL")
-        .selectExpr(*keys, "difference", "if(difference = 'changed', _changed, NULL) AS changed_columns", "_a AS a", "_b AS b")
+        .withColumn("changed_columns", F.expr("if(difference = 'changed', _changed, NULL)"))
+        .selectExpr(*keys, "difference", "changed_columns", "_a AS a", "_b AS b")
     )
 
 

@@ -56,9 +56,8 @@ def reconcile_landing(
         for name, source in DAILY_SOURCES.items()
         for measure in _measure_names(source.key, source.amounts)
     ]
-    report = small_table(
-        spark, rows, "table_name string, measure string, source_value double, landed_value double, expected_value double"
-    )
+    schema = "table_name string, measure string, source_value double, landed_value double, expected_value double"
+    report = small_table(spark, rows, schema)
     as_expected = F.expr("expected_value IS NULL OR expected_value <=> source_value")
     return report.withColumn("passed", is_within("source_value", "landed_value", ONE_CENT) & as_expected)
 

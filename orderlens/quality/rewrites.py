@@ -41,9 +41,8 @@ def equivalence_gate(rewrites: Mapping[str, Rewrite]) -> DataFrame:
     """Run both forms of every rewrite, and report their rows, their totals and whether the whole results match."""
     spark = next(iter(rewrites.values())).plain.sparkSession
     verdicts = map_concurrently(spark, lambda name: (name, *_verdict(rewrites[name])), rewrites)
-    return small_table(
-        spark, verdicts.values(), "case_id string, rows_a bigint, rows_b bigint, total_a double, total_b double, passed boolean"
-    )
+    schema = "case_id string, rows_a bigint, rows_b bigint, total_a double, total_b double, passed boolean"
+    return small_table(spark, verdicts.values(), schema)
 
 
 def standard_rewrites(
@@ -57,8 +56,10 @@ def standard_rewrites(
     """
     orders = fact_delivery.select("order_id", "customer_key", "order_status")
     paid = orders.join(fact_payment.select("order_id", "payment_value"), "order_id")
+    ordered = fact_item.drop("order_status").join(orders, "order_id")
     order_count, item_total = F.countDistinct("order_id"), amount(F.sum(item_cents()))
-    per_class = {name: fact_item.where(holds).agg(item_total.alias("amt")) for name, holds in sales.status_classes().items()}
+    classes = sales.status_classes()
+    per_class = {name: fact_item.where(holds).agg(item_total.alias("amt")) for name, holds in classes.items()}
     return {
         "C1": Rewrite(fact_item, sales.item_amounts(fact_item), total="item_price", mode="row_count"),
         "C2": Rewrite(
@@ -93,7 +94,7 @@ def standard_rewrites(
             reshape=lambda wide: wide.unpivot([], None, "status_class", "amt"),
         ),
         "C7": Rewrite(
-            fact_item.drop("order_status").join(orders, "order_id").where(is_delivered()).agg(item_total.alias("delivered_amt")),
+            ordered.where(is_delivered()).agg(item_total.alias("delivered_amt")),
             sales.delivered_amount_via_join(fact_item, fact_delivery),
             total="delivered_amt",
         ),

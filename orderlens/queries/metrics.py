@@ -17,7 +17,8 @@ from orderlens.plans.marketplace import Marketplace
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures for the whole period, in one row."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return metrics.headline_metrics(market.sales_items, market.fact_payment, market.order_milestones, market.fact_review)
+    facts = market.sales_items, market.fact_payment, market.order_milestones, market.fact_review
+    return metrics.headline_metrics(*facts)
 
 
 def gmv(spark: SparkSession, data_dir: str) -> DataFrame:

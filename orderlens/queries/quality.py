@@ -53,10 +53,10 @@ def detail_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct keys and money totals of each source table, for a sender to ship with an export."""
     sources = Sources.from_parquet(spark, data_dir)
-    fingerprints = {
-        name: landing.table_fingerprint(sources.text(name), source.key, source.amounts).unpivot([], None, "measure", "value")
-        for name, source in DAILY_SOURCES.items()
-    }
+    fingerprints = {}
+    for name, source in DAILY_SOURCES.items():
+        fingerprint = landing.table_fingerprint(sources.text(name), source.key, source.amounts)
+        fingerprints[name] = fingerprint.unpivot([], None, "measure", "value")
     return labelled_union(fingerprints, "table_name")
 
 
@@ -82,7 +82,9 @@ def rewrite_equivalence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace.from_parquet(spark, data_dir)
     facts = ["sales_items", "fact_payment", "order_milestones"]
     items, payments, orders = map_concurrently(spark, lambda name: materialize(getattr(market, name)), facts).values()
-    return rewrites.equivalence_gate(rewrites.standard_rewrites(items, payments, orders, materialize(trade_daily(items))))
+    return rewrites.equivalence_gate(
+        rewrites.standard_rewrites(items, payments, orders, materialize(trade_daily(items)))
+    )
 
 
 def _actuals(market: Marketplace, checks: Sequence[Check]) -> DataFrame:

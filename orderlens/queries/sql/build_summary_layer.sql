@@ -5,5 +5,6 @@ FROM (
     SELECT 'trade_daily', count(*), sum(order_cnt), sum(round(gmv * 100)) FROM trade_daily
     UNION ALL SELECT 'payment_daily', count(*), sum(paid_order_cnt), sum(round(payment_flow * 100)) FROM payment_daily
     UNION ALL SELECT 'user_summary', count(*), sum(order_cnt), sum(round(monetary * 100)) FROM user_summary
-    UNION ALL SELECT 'product_summary', count(*), sum(sold_order_cnt), sum(round(product_gmv * 100)) FROM product_summary
+    UNION ALL SELECT 'product_summary', count(*), sum(sold_order_cnt), sum(round(product_gmv * 100))
+           FROM product_summary
 ) tables (table_name, row_cnt, order_sum, cents)

@@ -17,5 +17,6 @@ WITH b AS (
                 WHEN unequal <> '' THEN 'changed' END AS difference
     FROM user_summary a FULL JOIN b USING (customer_unique_id)
 )
-SELECT customer_unique_id, difference, if(difference = 'changed', unequal, NULL) AS changed_columns, monetary_a, monetary_b
+SELECT customer_unique_id, difference, if(difference = 'changed', unequal, NULL) AS changed_columns,
+       monetary_a, monetary_b
 FROM pairs WHERE difference NOTNULL

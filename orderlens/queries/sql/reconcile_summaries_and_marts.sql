@@ -20,7 +20,8 @@ FROM headline_metrics h, LATERAL (VALUES
     ('B10', (FROM product_summary SELECT count(*)), (FROM raw_products SELECT count(*))),
     ('B11', (FROM product_summary SELECT sum(product_gmv)), h.gmv),
     ('C1', (FROM trade_trend SELECT count(*)), (FROM trade_daily SELECT count(*))),
-    ('C2', (FROM trade_trend t SELECT round(sum(round(t.gmv * 100)) / nullif(sum(delivered_order_cnt), 0)) / 100), h.aov),
+    ('C2', (FROM trade_trend t SELECT round(sum(round(t.gmv * 100)) / nullif(sum(delivered_order_cnt), 0)) / 100),
+           h.aov),
     ('C3', (FROM repurchase_all_period SELECT user_cnt), h.buyers),
     ('C4', (FROM repurchase_all_period SELECT repurchase_user_cnt), h.repeat_buyers),
     ('C5', (FROM repurchase_all_period t SELECT t.repurchase_pct),

@@ -1,7 +1,8 @@
 -- uses: rfm_segment, placed_orders, sold_items
 WITH buyers_then AS (
     SELECT buyer, count(*) > 1 AS frequent, max(day) AS latest,
-           (SELECT ifnull(sum(sale), 0) FROM sold_items i WHERE i.buyer = o.buyer AND i.day < DATE '2018-07-20') AS spend
+           (SELECT ifnull(sum(sale), 0) FROM sold_items i
+            WHERE i.buyer = o.buyer AND i.day < DATE '2018-07-20') AS spend
     FROM placed_orders o WHERE day < DATE '2018-07-20' GROUP BY buyer
 ), segments_then AS (
     SELECT buyer, spend, if(ntile(5) OVER (ORDER BY spend, buyer) > 3, 'key_', 'general_')

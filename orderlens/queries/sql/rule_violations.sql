@@ -5,7 +5,8 @@ UNPIVOT (
           FROM typed_items)
     POSITIONAL JOIN (
         SELECT count(*) FILTER (order_purchase_timestamp > order_delivered_customer_date) AS delivered_before_purchase,
-               count(*) FILTER (order_estimated_delivery_date < order_delivered_customer_date) AS delivered_after_promise
+               count(*) FILTER (order_estimated_delivery_date < order_delivered_customer_date)
+                      AS delivered_after_promise
         FROM typed_orders)
     POSITIONAL JOIN (SELECT count(*) FILTER (gap > 0.01) AS amount_mismatch FROM order_amounts)
 ) ON COLUMNS(*) INTO NAME rule VALUE violation_cnt

@@ -4,7 +4,8 @@ WITH texts AS (
 ), first_bad AS (
     SELECT update_id, order_id, received_at::DATE AS dt,
            [place FOR place IN range(1, 6) IF times[place] IS NULL AND trim(texts[place], ' ') <> ''][1] AS place
-    FROM (SELECT *, [*COLUMNS('^order_.*_(timestamp|at|date)$')] AS times FROM typed_updates) JOIN texts USING (update_id)
+    FROM (SELECT *, [*COLUMNS('^order_.*_(timestamp|at|date)$')] AS times FROM typed_updates)
+    JOIN texts USING (update_id)
 )
 SELECT update_id, order_id, dt, if(place IS NULL, 'landed', 'quarantine') AS destination,
        ['order_purchase_timestamp', 'order_approved_at', 'order_delivered_carrier_date',

@@ -7,5 +7,6 @@ WITH latest AS (
            ifnull(sum(freight_value) FILTER (is_sale), 0)::DOUBLE AS freight_amt
     FROM restated_items GROUP BY day
 )
-SELECT latest.*, round(latest.gmv - ifnull(earlier.gmv, 0), 2) AS gmv_change, latest IS DISTINCT FROM earlier AS is_restated
+SELECT latest.*, round(latest.gmv - ifnull(earlier.gmv, 0), 2) AS gmv_change,
+       latest IS DISTINCT FROM earlier AS is_restated
 FROM latest LEFT JOIN trade_daily earlier ON latest.date_key = earlier.date_key

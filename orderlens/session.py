@@ -21,8 +21,6 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     # Split a hot join key even when the next aggregate could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hash instead of sorting both sides, wherever the measured partitions of one side are this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams keep state per order and per update, which has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +28,11 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Join by hash instead of sorting both sides, wherever the measured partitions of one side are this small. A hash
+# table cannot spill, so this is only a default for executors with the given memory per core.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+HASH_JOIN_MB_PER_CORE = 2048
+
 # Settings that can only be chosen before a session starts. They shorten the time between its many small jobs.
 STARTUP_SETTINGS = {
     # Don't record the Python call site of every column expression.
@@ -42,7 +45,8 @@ STARTUP_SETTINGS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Turn on the settings that the jobs count on, leaving alone those the session already sets."""
-    for key, value in SESSION_DEFAULTS.items():
+    has_room = _memory_mb_per_core(spark) >= HASH_JOIN_MB_PER_CORE
+    for key, value in (SESSION_DEFAULTS | (HASH_JOINS if has_room else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -92,7 +96,20 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
     return context.getCheckpointDir()
+
+
+def _memory_mb_per_core(spark: SparkSession) -> float:
+    """An executor's heap per core, or 0 if the cluster doesn't say how many cores an executor has."""
+    conf = spark._jsc.getConf()
+    if _is_local(spark):
+        return conf.getSizeAsMb("spark.driver.memory", "1g") / spark.sparkContext.defaultParallelism
+    cores = conf.getInt("spark.executor.cores", 0)
+    return conf.getSizeAsMb("spark.executor.memory", "1g") / cores if cores else 0
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -13,10 +13,11 @@ from orderlens.functions.parsing import quoted
 # A file up to this size is parsed by one task. Larger ones are split.
 WHOLE_FILE_BYTES = 256 * 1024**2
 
-_DIALECT = {"escape": '"', "mode": "FAILFAST"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-_ONE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+# A line of whole fields, and then one more whose opening quote is not closed.
+_OPENS_A_VALUE = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -27,7 +28,7 @@ def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     together from its lines.
     """
     lines = spark.read.options(**_SKIP_NOTHING).text(path, lineSep="\n")
-    first_line = lines.first()
+    first_line = lines.where("_metadata.file_block_start = 0").first()
     if first_line is None:
         raise ValueError(f"{path} has no header line")
     header = first_line.value
@@ -44,7 +45,7 @@ def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_raw_csv`` reads back unchanged."""
-    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df.write.options(**_DIALECT).csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _read_whole_files(reader: DataFrameReader, path: str, header: str, columns: list[str]) -> DataFrame:
@@ -70,7 +71,6 @@ def _with_quote_parity(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         "value",
         "_metadata.file_path AS file",
-        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_no",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
@@ -90,8 +90,13 @@ def _records(lines: DataFrame, header: str) -> DataFrame:
             "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
         }
     )
-    same_header = F.when(F.col("value") == header, False).otherwise(F.raise_error(F.expr("'other header in ' || file")))
-    body = counted.where(F.when(F.col("is_header"), same_header).otherwise(True))
+    # A stray quote would join everything up to the next one into a single record, so it fails the read instead.
+    is_stray = F.expr("odd = 1 AND odd_so_far % 2 = 1") & ~F.col("value").rlike(_OPENS_A_VALUE)
+    body = counted.where(
+        F.when(is_stray, F.expr("raise_error('unbalanced quotes in ' || file)"))
+        .when(F.col("is_header") & (F.col("value") != header), F.expr("raise_error('another header in ' || file)"))
+        .otherwise(~F.col("is_header"))
+    )
 
     stands_alone = F.expr("odd = 0 AND odd_so_far % 2 = 0")
     pieced = (
@@ -99,9 +104,7 @@ def _records(lines: DataFrame, header: str) -> DataFrame:
         .groupBy("file", F.expr("(odd_so_far + 1) div 2"))
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, value))).value, '\n') AS value"))
     )
-    checked = F.when(F.col("value").rlike(_ONE_RECORD), F.col("value"))
-    checked = checked.otherwise(F.raise_error(F.expr("'unbalanced quotes in ' || file")))
-    return body.where(stands_alone).select("value").union(pieced.select(checked))
+    return body.where(stands_alone).select("value").union(pieced.select("value"))
 
 
 def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,11 +45,14 @@ class PartitionedTable:
         """The name of the partition column."""
         return StructType.fromDDL(self.schema).names[-1]
 
-    def read(self) -> DataFrame:
-        """The stored rows with their partition column; none before the first write."""
-        if not files.exists(self.spark, self.path):
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The stored rows with their partition column. Naming ``partitions`` saves listing the others' files."""
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("ignoreCorruptFiles", False).parquet(self.path)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
+        return reader.parquet(*folders)
 
     def rows(self) -> DataFrame:
         """The stored rows without their partition column."""
@@ -114,13 +117,15 @@ class PartitionedTable:
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
+    def _folder(self, partition_value: object) -> str:
+        return f"{self.path}/{self.partition}={partition_value}"
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, self.partition_value.alias(self.partition))
 
     def _swap_in(self, rows: DataFrame, emptied: Sequence) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for value in emptied:
-            folder = f"{self.path}/{self.partition}={value}"
+        for folder in map(self._folder, emptied):
             if files.exists(self.spark, folder):
                 rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
 

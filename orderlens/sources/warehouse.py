@@ -113,7 +113,8 @@ class Warehouse:
 
     def write(self, tables: Mapping[str, DataFrame], dt: date) -> dict[str, int]:
         """Replace tables of any layers at the same time, and count their rows."""
-        return map_concurrently(self.detail.spark, lambda name: self._layer_of(name).write(name, tables[name], dt), tables)
+        spark = self.detail.spark
+        return map_concurrently(spark, lambda name: self._layer_of(name).write(name, tables[name], dt), tables)
 
     def _layer_of(self, table: str) -> Layer:
         return {name: layer for layer in self.layers.values() for name in layer.schemas}[table]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,15 +29,17 @@ class UpdateLanding:
         self.spark, self.root = spark, root
         arrival_day = F.expr("date(received_at)")
         self.landed = PartitionedTable(spark, f"{root}/landed", f"{FEED.schema}, dt date", arrival_day)
-        self.quarantine = PartitionedTable(spark, f"{root}/quarantine", f"{FEED.schema}, bad_column string, dt date", arrival_day)
+        with_reason = f"{FEED.schema}, bad_column string, dt date"
+        self.quarantine = PartitionedTable(spark, f"{root}/quarantine", with_reason, arrival_day)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of updates as delivered."""
         return runner.start(updates, lambda batch, _: self._append_unseen(batch), self.root, interval)
 
-    def read(self) -> DataFrame:
-        """Every stored update with its ``destination``, ``landed`` or ``quarantine``, and any ``bad_column``."""
-        return labelled_union({"landed": self.landed.read(), "quarantine": self.quarantine.read()}, "destination")
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The stored updates of some or all days, each with its ``destination`` and any ``bad_column``."""
+        destinations = {"landed": self.landed.read(days), "quarantine": self.quarantine.read(days)}
+        return labelled_union(destinations, "destination")
 
     def _append_unseen(self, batch: DataFrame) -> None:
         """Store the updates that are not stored yet.
@@ -44,7 +49,7 @@ class UpdateLanding:
         just more copies.
         """
         days = [day for (day,) in batch.selectExpr("date(received_at)").distinct().collect()]
-        seen = self.read().where(F.col("dt").isin(days))
+        seen = self.read(days)
         first_malformed = F.coalesce(*(F.when(is_malformed(name, kind), name) for name, kind in FEED.kinds.items()))
         unseen = batch.distinct().join(seen, "update_id", "left_anti").withColumn("bad_column", first_malformed)
         unseen = materialize(unseen, self.spark)
@@ -94,11 +99,12 @@ class StatusWindows:
 def order_states(updates: DataFrame) -> DataFrame:
     """Per order in a typed batch or stream: what its newest update says, and how many updates it has had."""
     on_time = on_time_flag("order_delivered_customer_date", "order_estimated_delivery_date")
+    newest = F.max(F.struct(*UPDATE_RECENCY, "order_status", "is_on_time"))
     return (
         updates.select("order_id", *UPDATE_RECENCY, "order_status", on_time.alias("is_on_time"))
         .dropDuplicates(["update_id"])
         .groupBy("order_id")
-        .agg(F.max(F.struct(*UPDATE_RECENCY, "order_status", "is_on_time")).alias("newest"), F.count("*").alias("update_cnt"))
+        .agg(newest.alias("newest"), F.count("*").alias("update_cnt"))
         .selectExpr(
             "order_id",
             "newest.update_id AS last_update_id",
@@ -111,7 +117,7 @@ def order_states(updates: DataFrame) -> DataFrame:
 
 
 def status_windows(updates: DataFrame) -> DataFrame:
-    """Per clock hour and status in a batch or stream: the updates, those that came after the hour, and the worst lag."""
+    """Per clock hour and status in a batch or stream: updates, those received after the hour, and the worst lag."""
     return (
         updates.select("update_id", "updated_at", "received_at", "order_status")
         .dropDuplicates(["update_id"])

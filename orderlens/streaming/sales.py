@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.frames import union_all
+from orderlens.functions.dates import key_to_month
 from orderlens.functions.money import amount
 from orderlens.operators.facts import sales_items
 from orderlens.operators.payments import is_mismatch, order_balances
 from orderlens.operators.summaries import order_totals, trade_days
 from orderlens.plans.incremental import trade_daily_table
 from orderlens.plans.marketplace import Marketplace
+from orderlens.session import materialize
 from orderlens.sources.catalog import DAILY_SOURCES
 from orderlens.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, hash_bucket
 from orderlens.streaming import runner
@@ -19,6 +22,8 @@ from orderlens.streaming import runner
 ITEMS = DAILY_SOURCES["raw_order_items"]
 PAYMENTS = DAILY_SOURCES["raw_payments"]
 
+_TOTALS = ("item_cnt", "gmv_cents", "price_cents", "freight_cents")
+
 
 class LiveTradeDaily:
     """Keeps ``trade_daily`` current from a stream of items, against the static orders, customers and sellers.
@@ -30,6 +35,9 @@ class LiveTradeDaily:
     def __init__(self, spark: SparkSession, root: str, market: Marketplace):
         self.spark, self.root, self.market = spark, root, market
         self.table = trade_daily_table(spark, f"{root}/trade_daily")
+        totals = ", ".join(f"{name} bigint" for name in _TOTALS)
+        schema = f"date_key int, order_id string, delivered boolean, {totals}, batch_id bigint, purchase_month string"
+        self.ledger = PartitionedTable(spark, f"{root}/order_totals", schema, key_to_month("date_key"))
 
     def start(self, items: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of items as delivered."""
@@ -40,18 +48,22 @@ class LiveTradeDaily:
         return self.table.rows()
 
     def _apply_batch(self, items: DataFrame, batch_id: int) -> None:
-        market, ledger = self.market, f"{self.root}/order_totals"
-        added = order_totals(sales_items(items, market.placed_orders, market.sellers, market.period.history_start))
-        added.sortWithinPartitions("date_key").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
-
-        entries = self.spark.read.schema(f"{added.schema.toDDL()}, batch_id bigint").parquet(ledger)
-        days = [day for (day,) in entries.where(f"batch_id = {batch_id}").select("date_key").distinct().collect()]
+        """Record what the batch adds, then sum its days anew from everything recorded for them."""
+        market = self.market
+        sold = sales_items(items, market.placed_orders, market.sellers, market.period.history_start)
+        added = materialize(order_totals(sold).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.spark)
+        days = dict(added.select("date_key", self.ledger.partition_value).distinct().collect())
         if not days:
             return
-        order, figures = added.columns[:3], added.columns[3:]
-        on_those_days = entries.where(f"date_key IN ({', '.join(map(str, days))})")
-        orders = on_those_days.groupBy(*order).agg(*(F.sum(figure).alias(figure) for figure in figures))
-        self.table.upsert(trade_days(orders), ["date_key"])
+
+        # A batch that is run again may find some or all of its entries already there.
+        recorded = self.ledger.read(set(days.values())).where(f"date_key IN ({', '.join(map(str, days))})")
+        self.ledger.append(added.join(recorded.where(f"batch_id = {batch_id}"), "order_id", "left_anti"))
+        entries = union_all([recorded.where(f"batch_id < {batch_id}"), added])
+        orders = entries.groupBy("date_key", "order_id", "delivered").agg(
+            *(F.sum(name).alias(name) for name in _TOTALS)
+        )
+        self.table.upsert(materialize(trade_days(orders)), ["date_key"])
 
 
 class PaymentMatching:

@@ -47,7 +47,9 @@ class Shop:
         return self.add("raw_order_items", order_id, position, product, seller, price, freight)
 
     def payment(self, order_id, value="10.00", kind="credit_card", installments="1") -> Shop:
-        return self.add("raw_payments", order_id, self._next_position("raw_payments", order_id), kind, installments, value)
+        return self.add(
+            "raw_payments", order_id, self._next_position("raw_payments", order_id), kind, installments, value
+        )
 
     def review(self, review_id, order_id, score="5", comment=None, created="2018-02-01") -> Shop:
         return self.add("raw_reviews", review_id, order_id, score, comment, _time(created), None)
@@ -118,7 +120,9 @@ def tidy_shop(orders: int = 240, seed: int = 7) -> Shop:
         sizes = [str(chance.randint(5, 40)) for _ in range(3)]
         shop.product(f"p{number}", f"cat{number % 7}", str(chance.randint(1, 5)), str(chance.randint(50, 9000)), sizes)
     for number in range(40):
-        shop.location(f"{number % 9:05}", f"{chance.uniform(-30, 0):.6f}", "-45.5", f"town{number % 4}", chance.choice(states))
+        shop.location(
+            f"{number % 9:05}", f"{chance.uniform(-30, 0):.6f}", "-45.5", f"town{number % 4}", chance.choice(states)
+        )
         effective, recorded = str(some_time(start, 760).date()), str(some_time(start, 760))
         shop.move(number, f"s{chance.randrange(8)}", effective, f"town{number}", chance.choice(states), recorded)
     for number in range(orders):
@@ -128,20 +132,42 @@ def tidy_shop(orders: int = 240, seed: int = 7) -> Shop:
         cents = 0
         for _ in range(chance.choice([1, 1, 2, 3])):
             price, freight = int(10 ** chance.uniform(2, 5)), chance.randint(0, 3000)
-            shop.item(order_id, f"{price / 100:.2f}", f"{freight / 100:.2f}", f"p{chance.randrange(11)}", f"s{chance.randrange(11)}")
+            shop.item(
+                order_id,
+                f"{price / 100:.2f}",
+                f"{freight / 100:.2f}",
+                f"p{chance.randrange(11)}",
+                f"s{chance.randrange(11)}",
+            )
             cents += price + freight
         if chance.random() < 0.2:
             shop.payment(order_id, "5.00", "voucher")
             cents -= 500
         paid = round(cents * chance.choice([1] * 6 + [1.03, 1.1, 0.5])) + chance.choice([0, 0, 0, 1])
-        shop.payment(order_id, f"{paid / 100:.2f}", chance.choice(["credit_card", "boleto"]), str(chance.randint(1, 10)))
+        shop.payment(
+            order_id, f"{paid / 100:.2f}", chance.choice(["credit_card", "boleto"]), str(chance.randint(1, 10))
+        )
         review_id = f"r{chance.randrange(orders) if chance.random() < 0.15 else number}"
-        shop.review(review_id, order_id, str(chance.randint(1, 5)), chance.choice([None, "ok"]), str(some_time(start, 773).date()))
+        shop.review(
+            review_id,
+            order_id,
+            str(chance.randint(1, 5)),
+            chance.choice([None, "ok"]),
+            str(some_time(start, 773).date()),
+        )
     for number in range(orders // 2):
         updated = some_time(datetime(2018, 9, 28), 6)
         order_id, received = f"o{chance.randrange(orders - 40, orders + 10)}", some_time(updated, 1)
         times = milestones(some_time(datetime(2018, 9, 1), 50))
-        shop.update(number, order_id, str(updated), str(received), f"c-o{chance.randrange(orders)}", chance.choice(statuses), **times)
+        shop.update(
+            number,
+            order_id,
+            str(updated),
+            str(received),
+            f"c-o{chance.randrange(orders)}",
+            chance.choice(statuses),
+            **times,
+        )
     return shop
 
 
@@ -172,7 +198,8 @@ def awkward_shop(seed: int = 11) -> Shop:
     """The tidy shop with values spoiled, rows lost and rows repeated, as far as the exports' promises allow."""
     chance, shop = random.Random(seed), tidy_shop(seed=seed)
     for name, source in SOURCES.items():
-        fixed = {*source.envelope, *(column for column in source.columns if column.endswith("_id") and column not in source.kinds)}
+        ids = [column for column, kind in source.columns.items() if column.endswith("_id") and not kind]
+        fixed = {*source.envelope, *ids}
         if name == "raw_category_translation":
             fixed.add("product_category_name")
         spoiled = []
@@ -189,7 +216,9 @@ def awkward_shop(seed: int = 11) -> Shop:
     return shop
 
 
-def _order_row(order_id, customer_id, status, purchased="2018-01-01", approved=None, shipped=None, delivered=None, promised=None):
+def _order_row(
+    order_id, customer_id, status, purchased="2018-01-01", approved=None, shipped=None, delivered=None, promised=None
+):
     return order_id, customer_id, status, *map(_time, (purchased, approved, shipped, delivered, promised))
 
 

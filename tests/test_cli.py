@@ -10,7 +10,8 @@ from tests.comparing import rows
 
 @pytest.fixture
 def data_dir(shop, tmp_path) -> str:
-    shop.order("o1", purchased="2015-03-01").item("o1").order("o2").item("o2").update(1, "o2", "2018-10-01", status="canceled")
+    shop.order("o1", purchased="2015-03-01").item("o1").order("o2").item("o2")
+    shop.update(1, "o2", "2018-10-01", status="canceled")
     return shop.write_parquet(tmp_path / "sources")
 
 

@@ -16,7 +16,8 @@ from orderlens.sources.csv_files import WHOLE_FILE_BYTES, read_raw_csv, write_cs
 from orderlens.sources.inference import infer_types, read_inferred_csv
 from tests.comparing import in_order, rows, settings
 
-ONE_LINE_VALUES = ["007", " padded ", "", "NULL", "#1", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "\t", "é😀", "x" * 20_000]
+PLAIN_VALUES = ["007", " padded ", "", "NULL", "#1", "\\", "\t", "é😀", "x" * 20_000]
+ONE_LINE_VALUES = [*PLAIN_VALUES, "a,b", '"', '""', 'say "hi"', '\\"', '\0"\0\0,']
 MULTI_LINE_VALUES = ["a\nb", "a\r\nb", "\n", "\n\n", '"\n"', 'id,text\n1,"2"', "ends\r\n", "a\rb"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
 
@@ -34,7 +35,11 @@ def with_nulls(records) -> list[tuple]:
 
 
 @either_way
-@pytest.mark.parametrize("values", [ONE_LINE_VALUES, [*ONE_LINE_VALUES, "a\rb"], ONE_LINE_VALUES + MULTI_LINE_VALUES], ids=["flat", "cr", "lf"])
+@pytest.mark.parametrize(
+    "values",
+    [ONE_LINE_VALUES, [*ONE_LINE_VALUES, "a\rb"], ONE_LINE_VALUES + MULTI_LINE_VALUES],
+    ids=["flat", "cr", "lf"],
+)
 @pytest.mark.parametrize(
     "dialect",
     [

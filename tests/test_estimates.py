@@ -46,7 +46,8 @@ def test_active_buyers(spark, data_dir):
 
 def test_active_buyers_when_the_sketches_are_full(spark):
     orders = spark.range(600_000).selectExpr(
-        "string(id) AS customer_key", "make_timestamp_ntz(2018, 1, 1 + int(id % 20), 0, 0, 0) AS order_purchase_timestamp"
+        "string(id) AS customer_key",
+        "make_timestamp_ntz(2018, 1, 1 + int(id % 20), 0, 0, 0) AS order_purchase_timestamp",
     )
     for day, _, one_day, week in rows(sketches.approx_active_buyers(orders, windows=(1, 7))):
         assert near(one_day, 30_000) and near(week, 30_000 * min(day.day, 7))
@@ -92,7 +93,9 @@ def test_hot_keys(spark, data_dir):
 
 
 def test_a_key_on_exactly_the_share_is_found_among_unique_ones(spark):
-    keys = spark.range(0, 50_000, 1, 7).selectExpr("CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 101 = 0 THEN 'warm' ELSE string(id) END AS key")
+    keys = spark.range(0, 50_000, 1, 7).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 101 = 0 THEN 'warm' ELSE string(id) END AS key"
+    )
     assert rows(sketches.hot_keys(keys, ["key"])) == [("key", "hot", 50_000, 500)]
 
 
@@ -120,7 +123,9 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir):
 
 @pytest.mark.parametrize("distinct_points", [0, 1, 3, 8])
 def test_few_distinct_buyers_each_get_their_own_cluster(spark, distinct_points):
-    buyers = [(f"{point}-{copy}", 2**point, 3, 9.99, "key_value") for point in range(distinct_points) for copy in range(3)]
+    buyers = [
+        (f"{point}-{copy}", 2**point, 3, 9.99, "key_value") for point in range(distinct_points) for copy in range(3)
+    ]
     schema = "customer_unique_id string, recency_days bigint, order_cnt bigint, monetary double, rfm_segment string"
     found = rows(clustering.buyer_clusters(small_table(spark, buyers, schema)))
     assert len({(buyer[0], cluster) for buyer, _, cluster in found}) == distinct_points
@@ -189,7 +194,8 @@ def test_the_forecast_beats_the_median_on_later_orders(spark, data_root):
                count(*) FILTER (purchased >= '2018-06-01')
         FROM placed_orders""",
     )
-    actual, predicted = np.array(rows(estimates.delivery_days_forecast(spark, data_dir).drop("order_id")), dtype=float).T
+    forecast = estimates.delivery_days_forecast(spark, data_dir)
+    actual, predicted = np.array(rows(forecast.drop("order_id")), dtype=float).T
     assert len(predicted) == later_orders and np.isfinite(predicted).all()
     assert np.nanmean(abs(actual - predicted)) <= 0.8 * np.nanmean(abs(actual - median))
 
@@ -197,7 +203,8 @@ def test_the_forecast_beats_the_median_on_later_orders(spark, data_root):
 def test_the_forecast_does_not_look_at_outcomes_and_copes_with_the_unseen(spark):
     shop = tidy_shop().order("quick", purchased="2018-07-02", promised="2018-07-20", delivered="2018-07-03")
     shop.order("slow", purchased="2018-07-02", promised="2018-07-20", delivered="2018-09-30", status="canceled")
-    shop.order("unseen", purchased="2018-07-02", address=("1", None, "ZZ")).order("stateless", purchased="2018-07-02", address=("1", None, None))
+    shop.order("unseen", purchased="2018-07-02", address=("1", None, "ZZ"))
+    shop.order("stateless", purchased="2018-07-02", address=("1", None, None))
     market = shop.market(spark)
     forecast = dict(rows(models.delivery_days_forecast(market.placed_orders, date(2018, 6, 1)).drop("actual_days")))
     assert forecast["quick"] == forecast["slow"]

@@ -61,7 +61,8 @@ def test_malformed_text_is_null(spark, kind, text):
 def test_ratio_rounds_the_exact_quotient_half_up(spark, pairs):
     pairs = [*pairs, (201, 200), (-201, 200), (1, 0), (49_999_999_999, 10**13)]
     expected = [float((Decimal(n) / d).quantize(Decimal("0.01"), ROUND_HALF_UP)) if d else None for n, d in pairs]
-    assert [row[0] for row in small_table(spark, pairs, "n bigint, d bigint").select(ratio("n", "d")).collect()] == expected
+    ratios = small_table(spark, pairs, "n bigint, d bigint").select(ratio("n", "d"))
+    assert [value for (value,) in ratios.collect()] == expected
 
 
 def test_money_adds_up_exactly(spark):

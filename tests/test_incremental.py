@@ -20,7 +20,8 @@ def test_merging_by_quarter_gives_the_versions_of_a_full_build(spark, awkward_di
 
 def test_seller_keys_survive_corrections_and_backdated_moves(spark, shop, tmp_path):
     shop.move(5, "s1", "2018-03-01", "typo").move(6, "s1", "2018-06-01", "kept")
-    shop.move(7, "s1", "2018-03-01", "corrected").move(8, "s1", "2017-01-01", "backdated").move(1, "s1", "2018-06-01", "stale")
+    shop.move(7, "s1", "2018-03-01", "corrected").move(8, "s1", "2017-01-01", "backdated")
+    shop.move(1, "s1", "2018-06-01", "stale")
     market = shop.move(9, "stranger", "2018-01-01").market(spark)
     dimension = SellerDimension(spark, str(tmp_path), market)
     dimension.build(market.seller_moves.where("move_id IN (5, 6)"))
@@ -36,8 +37,10 @@ def test_seller_keys_survive_corrections_and_backdated_moves(spark, shop, tmp_pa
 
 def test_an_update_to_an_older_order_keeps_the_newer_address(spark, shop, tmp_path):
     shop.order("old", "stays", "2017-01-01", address=("1", "before")).order("new", "stays", address=("2", "now"))
-    shop.order("first", "moves", address=("3", "before")).customer("c-second", "moves", "4", None).customer("c-third", "joins")
-    shop.update(1, "old", "2018-10-01", purchased="2017-01-01").update(2, "second", "2018-10-01", purchased="2018-10-01")
+    shop.order("first", "moves", address=("3", "before")).customer("c-second", "moves", "4", None)
+    shop.customer("c-third", "joins")
+    shop.update(1, "old", "2018-10-01", purchased="2017-01-01")
+    shop.update(2, "second", "2018-10-01", purchased="2018-10-01")
     market = shop.update(3, "third", "2018-10-01", purchased=None).market(spark)
     dimension = CustomerDimension(spark, str(tmp_path), market)
     dimension.build()
@@ -55,7 +58,8 @@ def test_an_update_to_an_older_order_keeps_the_newer_address(spark, shop, tmp_pa
 def test_an_older_update_never_undoes_a_newer_one(spark, shop, tmp_path):
     shop.order("settled", purchased="2017-01-01").order("moved", status="shipped").order("withdrawn")
     shop.update(1, "moved", "2018-10-01", status="invoiced").update(2, "withdrawn", "2018-10-01")
-    shop.update(3, "moved", "2018-10-01", purchased="2018-02-02").update(4, "withdrawn", "2018-10-02", customer="unknown")
+    shop.update(3, "moved", "2018-10-01", purchased="2018-02-02")
+    shop.update(4, "withdrawn", "2018-10-02", customer="unknown")
     market = shop.market(spark)
     fact = DeliveryFact(spark, str(tmp_path), market)
     fact.build()

@@ -39,7 +39,9 @@ def test_the_status_filter_reaches_the_scan(query_plan):
     assert "EqualTo(order_status,delivered)" in query_plan("sales_by_geography")
 
 
-@pytest.mark.parametrize("name", ["rfm_segment", "dim_seller", "fact_order_item", "fact_review", "user_summary", "seller_scorecard"])
+@pytest.mark.parametrize(
+    "name", ["rfm_segment", "dim_seller", "fact_order_item", "fact_review", "user_summary", "seller_scorecard"]
+)
 def test_large_results_never_pass_through_one_partition(query_plan, name):
     assert "SinglePartition" not in query_plan(name)
 
@@ -72,7 +74,12 @@ def generated_market(spark, hot_column: str) -> Marketplace:
         ("review_id", lambda market: market.fact_review),
         ("order_id", lambda market: summaries.order_totals(market.sales_items)),
         ("order_id", lambda market: market.product_summary),
-        ("order_id", lambda market: sales.seller_scorecard(market.sellers, market.sales_items, market.order_milestones, market.reviews)),
+        (
+            "order_id",
+            lambda market: sales.seller_scorecard(
+                market.sellers, market.sales_items, market.order_milestones, market.reviews
+            ),
+        ),
     ],
     ids=["item_fact", "seller_version", "review_fact", "order_totals", "product_summary", "seller_scorecard"],
 )

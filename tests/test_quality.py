@@ -21,20 +21,36 @@ def test_a_gap_of_exactly_the_tolerance_passes_and_nulls_fail(spark):
     expected = [("cent", 100.0), ("over", 100.0), ("null", None), ("unset", None), ("absent", 0.0)]
     report = evaluate_checks(
         small_table(spark, actuals, "check_name string, actual double"),
-        small_table(spark, [(*row, 0.01) for row in expected], "check_name string, expected double, allowed_gap double"),
+        small_table(
+            spark, [(*row, 0.01) for row in expected], "check_name string, expected double, allowed_gap double"
+        ),
     )
-    assert dict(rows(report, "check_name", "passed")) == {"cent": True, "over": False, "null": False, "unset": False, "absent": False}
+    assert dict(rows(report, "check_name", "passed")) == {
+        "cent": True,
+        "over": False,
+        "null": False,
+        "unset": False,
+        "absent": False,
+    }
 
 
 def test_a_fingerprint_counts_keys_with_nulls_and_skips_bad_money(spark):
     records = [("a", None, "0.10"), ("a", "", "0.20"), ("a", "1", "n/a"), ("a", "01", None)]
     text = small_table(spark, records, "id string, position string, price string")
-    assert table_fingerprint(text, ["id", "position"], ["price"]).first().asDict() == {"rows": 4, "distinct_keys": 3, "sum_price": 0.3}
+    assert table_fingerprint(text, ["id", "position"], ["price"]).first().asDict() == {
+        "rows": 4,
+        "distinct_keys": 3,
+        "sum_price": 0.3,
+    }
 
 
 def test_the_diff_names_rows_and_columns(spark):
-    a = results(spark, (None, 1.0, None), ("near", 1.0, "x"), ("far", 1.0, "x"), ("nulled", 1.0, "x"), ("gone", 1.0, "x"))
-    b = results(spark, (None, 1.0, None), ("near", 1.01, "x"), ("far", 1.02, "y"), ("nulled", None, "x"), ("new", None, None))
+    a = results(
+        spark, (None, 1.0, None), ("near", 1.0, "x"), ("far", 1.0, "x"), ("nulled", 1.0, "x"), ("gone", 1.0, "x")
+    )
+    b = results(
+        spark, (None, 1.0, None), ("near", 1.01, "x"), ("far", 1.02, "y"), ("nulled", None, "x"), ("new", None, None)
+    )
     assert rows(compare_results(a, b, ["id"]), "id", "difference", "changed_columns") == [
         ("far", "changed", "label,total"),
         ("gone", "only_a", None),
@@ -58,7 +74,12 @@ def test_comparison_modes(spark, other, matching_modes):
     assert {mode for mode in ("exact", "tolerance", "row_count") if results_match(a, b, mode, ["id"])} == matching_modes
 
 
+def test_two_empty_results_match_in_every_mode(spark):
+    assert all(results_match(results(spark), results(spark), mode) for mode in ("exact", "tolerance", "row_count"))
+
+
 def test_a_rewrite_with_the_right_total_but_wrong_rows_fails(spark):
-    plain, swapped = results(spark, ("a", 1.0, None), ("b", 2.0, None)), results(spark, ("a", 2.0, None), ("b", 1.0, None))
+    plain = results(spark, ("a", 1.0, None), ("b", 2.0, None))
+    swapped = results(spark, ("a", 2.0, None), ("b", 1.0, None))
     cases = {"swapped": Rewrite(plain, swapped, "total", ["id"]), "true": Rewrite(plain, plain, "total", ["id"])}
     assert rows(equivalence_gate(cases)) == [("swapped", 2, 2, 3.0, 3.0, False), ("true", 2, 2, 3.0, 3.0, True)]

@@ -80,7 +80,10 @@ def test_a_rerun_heals_what_a_killed_run_left(drop, root, warehouse, data_dir):
     damaged.write_bytes(damaged.read_bytes()[:100])
     shutil.rmtree(root / "landing" / "raw_reviews")
     leftovers = set(data_files(root))
-    assert failing(refresh_warehouse(drop, warehouse, TODAY, steps=["reconcile_landing"])) == {"raw_order_items", "raw_reviews"}
+    assert failing(refresh_warehouse(drop, warehouse, TODAY, steps=["reconcile_landing"])) == {
+        "raw_order_items",
+        "raw_reviews",
+    }
 
     assert statuses(refresh_warehouse(drop, warehouse, TOMORROW)) == ["ok"] * 7
     assert not leftovers & set(data_files(root))
@@ -110,7 +113,8 @@ def test_malformed_text_lands_unchanged_and_stops_the_detail_build(spark, root,
     for name in DAILY_SOURCES:
         assert rows(warehouse.read(name)) == in_order([value or None for value in row] for row in shop.rows[name])
     comments = [row[3] for row in shop.rows["raw_reviews"]]
-    assert rows(landing_inventory(warehouse.landing).where("column_name = 'review_comment_message'"), "null_cnt", "byte_cnt") == [
+    measured = landing_inventory(warehouse.landing).where("column_name = 'review_comment_message'")
+    assert rows(measured, "null_cnt", "byte_cnt") == [
         (sum(not comment for comment in comments), sum(len(comment.encode()) for comment in comments if comment))
     ]
 
@@ -121,7 +125,9 @@ def test_a_malformed_value_stops_the_build_even_on_a_row_that_no_fact_keeps(spar
     assert "raw_order_items.price = 'free'" in result.steps[1].error
 
 
-@pytest.mark.parametrize(("file_name", "complaint"), [("absent.csv", "is missing"), ("raw_orders.csv", "lacks the columns")])
+@pytest.mark.parametrize(
+    ("file_name", "complaint"), [("absent.csv", "is missing"), ("raw_orders.csv", "lacks the columns")]
+)
 def test_a_missing_or_wrong_export_leaves_the_warehouse_alone(spark, drop, root, warehouse, file_name, complaint):
     before = data_files(root)
     result = refresh_warehouse(Drop(spark, drop.folder, {"raw_sellers": file_name}), warehouse, TOMORROW)
@@ -145,11 +151,20 @@ def test_the_detail_gate_finds_each_kind_of_damage(drop, root, warehouse, baseli
     warehouse.write({name: materialize(spoil(warehouse.read(name))) for name, spoil in damage.items()}, TODAY)
     shutil.rmtree(root / "detail" / "dim_product")
     result = refresh_warehouse(drop, warehouse, TODAY, baseline=baseline, steps=["reconcile_detail_layer"])
-    assert failing(result) == {"rows_dim_date", "calendar_last", "seller_current", "gmv", "undefined_payments", "rows_dim_product"}
+    assert failing(result) == {
+        "rows_dim_date",
+        "calendar_last",
+        "seller_current",
+        "gmv",
+        "undefined_payments",
+        "rows_dim_product",
+    }
 
 
 def test_the_last_gate_finds_lost_rows_and_unreadable_tables(drop, root, warehouse, baseline):
-    warehouse.write({"rfm_segment": materialize(warehouse.read("rfm_segment").where("rfm_segment != 'key_value'"))}, TODAY)
+    warehouse.write(
+        {"rfm_segment": materialize(warehouse.read("rfm_segment").where("rfm_segment != 'key_value'"))}, TODAY
+    )
     for table in ("summary/trade_daily", "mart/trade_trend"):
         shutil.rmtree(root / table)
     result = refresh_warehouse(drop, warehouse, TODAY, baseline=baseline, steps=["reconcile_summaries_and_marts"])

@@ -49,7 +49,8 @@ def test_moving_averages_by_rows_and_by_calendar_differ_over_gaps(spark, shop):
 def test_the_rolling_window_ends_on_its_last_day(spark, shop, days):
     month_end = date(2018, 3, 31)
     for buyer, days_before in {"inside": days - 1, "outside": days}.items():
-        shop.order(f"{buyer}1", buyer, str(month_end - timedelta(days=days_before))).order(f"{buyer}2", buyer, str(month_end))
+        shop.order(f"{buyer}1", buyer, str(month_end - timedelta(days=days_before)))
+        shop.order(f"{buyer}2", buyer, str(month_end))
     windows = marts.repurchase_rolling(shop.market(spark).order_milestones, DEFAULT_PERIOD, days)
     assert rows(windows)[-1] == (f"rolling_{days}d", month_end, 2, 1, 50.0)
 
@@ -74,7 +75,9 @@ def test_rfm_splits_ties_in_buyer_order_and_takes_other_labels(spark, shop):
         shop.order(buyer, buyer)
     shop.order("again", "g")
     labels = {highs: "".join("+" if high else "-" for high in highs) for highs in marts.RFM_SEGMENTS}
-    scored = rows(marts.rfm_segment(shop.market(spark).user_summary, labels), "customer_unique_id", "m_score", "rfm_segment")
+    scored = rows(
+        marts.rfm_segment(shop.market(spark).user_summary, labels), "customer_unique_id", "m_score", "rfm_segment"
+    )
     assert [score for _, score, _ in scored] == [1, 1, 2, 2, 3, 4, 5]
     assert [label for *_, label in scored[-3:]] == ["---", "+-+", "+++"]
 
@@ -88,7 +91,8 @@ def test_on_time_share_with_and_without_undelivered_orders(spark, shop):
 
 
 def test_headline_metrics_can_be_split_by_a_shared_column(spark, shop):
-    shop.order("o1", "a").item("o1", "10").payment("o1", "11").order("o2", "a").order("o3", "b").review("r", "o3", comment="hi")
+    shop.order("o1", "a").item("o1", "10").payment("o1", "11").order("o2", "a").order("o3", "b")
+    shop.review("r", "o3", comment="hi")
     market = shop.market(spark)
     facts = market.sales_items, market.fact_payment, market.fact_delivery, market.fact_review
     figures = metrics.headline_metrics(*facts, by=["customer_key"])

@@ -41,7 +41,12 @@ def test_seller_versions_and_their_keys(spark):
 
 def test_an_item_takes_the_seller_version_of_its_purchase_day(spark, shop):
     shop.move(1, "s1", "2018-01-10")
-    purchases = {"before": "2018-01-09 23:59:59", "on": "2018-01-10", "too_early": "2016-08-31 23:59:59", "untimed": None}
+    purchases = {
+        "before": "2018-01-09 23:59:59",
+        "on": "2018-01-10",
+        "too_early": "2016-08-31 23:59:59",
+        "untimed": None,
+    }
     for order_id, time in purchases.items():
         shop.order(order_id, purchased=time).item(order_id, product="not_listed")
     shop.item("on", seller="stranger").item("no_such_order").order("no_customer", buyer=None).item("no_customer")
@@ -66,7 +71,8 @@ def test_product_categories_fall_back(spark):
 
 
 def test_a_zip_gets_mean_coordinates_and_its_smallest_names(spark, shop):
-    shop.location("01037", "1", None, "a", "Z").location("01037", "1", None, "a", "Z").location("1037", "4", "8", "b", "Y")
+    shop.location("01037", "1", None, "a", "Z").location("01037", "1", None, "a", "Z")
+    shop.location("1037", "4", "8", "b", "Y")
     shop.location("n/a", "far", None, None, None)
     assert rows(shop.market(spark).dim_geolocation) == [(None,) * 5, (1037, 2.0, 8.0, "a", "Y")]
 
@@ -82,7 +88,8 @@ def test_payments_are_dated_by_approval(spark, shop):
 
 def test_a_review_id_is_reused_only_across_orders(spark, shop):
     shop.order("o1").order("o2").review("across", "o1", comment="\t").review("across", "o2", comment="  ")
-    shop.review("repeated", "o1").review("repeated", "o1").review("with_dropped", "o1").review("with_dropped", "unknown")
+    shop.review("repeated", "o1").review("repeated", "o1").review("with_dropped", "o1")
+    shop.review("with_dropped", "unknown")
     assert rows(shop.market(spark).fact_review, "review_id", "has_comment", "is_review_id_reused") == [
         ("across", 0, 1),
         ("across", 1, 1),
@@ -97,4 +104,8 @@ def test_punctuality_is_judged_to_the_second(spark, shop):
     shop.order("2", promised="2018-01-10", delivered="2018-01-10 12:00:00", status="canceled")
     shop.order("3", promised="2018-01-10", status=None)
     columns = ["order_id", "is_on_time", "days_actual_vs_estimated", "is_payment_missing", "is_valid_order"]
-    assert rows(shop.market(spark).fact_delivery, *columns) == [("1", 1, 0.0, 0, 1), ("2", 0, 0.5, 1, 0), ("3", None, None, 1, 0)]
+    assert rows(shop.market(spark).fact_delivery, *columns) == [
+        ("1", 1, 0.0, 0, 1),
+        ("2", 0, 0.5, 1, 0),
+        ("3", None, None, 1, 0),
+    ]

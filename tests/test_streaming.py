@@ -26,10 +26,14 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
     def run(job, sources: list[str], stop_after: str) -> None:
         def deliver(piece: int) -> None:
             for name in sources:
-                write_rows(name, awkward_shop().rows[name][piece::PIECES], tmp_path / f"{name}.parquet" / f"{piece}.parquet")
+                write_rows(
+                    name, awkward_shop().rows[name][piece::PIECES], tmp_path / f"{name}.parquet" / f"{piece}.parquet"
+                )
 
         def catch_up() -> None:
-            job.start(*(read_stream(spark, str(tmp_path), name, files_per_batch=1) for name in sources)).awaitTermination()
+            job.start(
+                *(read_stream(spark, str(tmp_path), name, files_per_batch=1) for name in sources)
+            ).awaitTermination()
 
         def write_then_stop(*arguments, write=getattr(PartitionedTable, stop_after)) -> None:
             write(*arguments)
@@ -72,9 +76,10 @@ def test_status_windows(spark, root, run_in_pieces, awkward_dir):
     assert_matches_sql(job.read(), sql_definition("stream_status_windows"), awkward_dir)
 
 
-def test_live_trade_daily(spark, root, run_in_pieces, awkward_dir):
+@pytest.mark.parametrize("stop_after", ["append", "upsert"])
+def test_live_trade_daily(spark, root, run_in_pieces, awkward_dir, stop_after):
     job = LiveTradeDaily(spark, root, Marketplace.from_parquet(spark, awkward_dir))
-    run_in_pieces(job, ["raw_order_items"], stop_after="upsert")
+    run_in_pieces(job, ["raw_order_items"], stop_after)
     assert_matches_sql(job.read(), sql_definition("trade_daily"), awkward_dir)
 
 
@@ -108,6 +113,7 @@ def test_a_running_job_settles_and_reopens_an_order(spark, root, tmp_path, shop)
 
 
 def test_an_update_is_late_from_the_end_of_its_hour(spark, shop):
-    shop.update(1, "o1", "2017-10-15 00:59:59.900", "2017-10-15 01:00:00").update(2, "o2", "2017-10-15 00:00:00", "2017-10-15 00:59:59.900")
+    shop.update(1, "o1", "2017-10-15 00:59:59.900", "2017-10-15 01:00:00")
+    shop.update(2, "o2", "2017-10-15 00:00:00", "2017-10-15 00:59:59.900")
     (window,) = rows(status_windows(shop.market(spark).order_updates))
     assert (str(window[0]), *window[1:]) == ("2017-10-15 00:00:00", "delivered", 2, 1, 3599)
