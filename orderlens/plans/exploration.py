@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import side_by_side, small_table, union_all
+from orderlens.frames import labelled_union, side_by_side, small_table, union_all
 from orderlens.functions.dates import day_key
 from orderlens.operators import anomalies, payments, profiling
 from orderlens.operators.profiling import Relation
