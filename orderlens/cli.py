@@ -120,7 +120,8 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Load purchase months into the item fact, replacing each."""
-    incremental.ItemFact(spark, arguments.path, _marketplace(spark, arguments)).backfill(arguments.months)
+    dim_seller = spark.read.parquet(arguments.dim_seller) if arguments.dim_seller else None
+    incremental.ItemFact(spark, arguments.path, _marketplace(spark, arguments), dim_seller).backfill(arguments.months)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -209,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     merging = command("merge", _merge, data, target, period)
     merging.add_argument("name", choices=MERGES)
     merging.add_argument("--build", action="store_true", help="first build the table anew from the sources")
-    command("backfill", _backfill, data, target, period).add_argument("months", nargs="+", metavar="YYYY-MM")
+    backfilling = command("backfill", _backfill, data, target, period)
+    backfilling.add_argument("months", nargs="+", metavar="YYYY-MM")
+    backfilling.add_argument("--dim-seller", metavar="PATH", help="the stored seller dimension to take the keys from")
     streaming = command("stream", _stream, data, target, period)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--interval", help="time between batches, such as '1 minute'; without it, catch up and end")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and the folders it is in, unless it is there already."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def make_temporary_dir(spark: SparkSession, path: str) -> None:

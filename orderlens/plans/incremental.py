@@ -6,6 +6,7 @@ a batch again changes nothing, so a job that was stopped is simply run again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,8 +43,7 @@ class SellerDimension:
 
     def merge(self, moves: DataFrame) -> None:
         """Apply more moves. A backdated one splits the version it falls in, and no version changes its key."""
-        self.table.recover()
-        stored = self.table.rows()
+        stored = self.table.rows_to_update()
         (highest_key,) = stored.agg(or_zero(F.max("seller_key"))).first()
         incoming = dimensions.effective_moves(stored.where("is_current"), moves, self.market.period.history_start)
         history = stored.join(moves.select("seller_id").distinct(), "seller_id", "left_semi")
@@ -85,9 +85,8 @@ class CustomerDimension:
         Returns the dimension afterwards, with what happened to each buyer in ``change``: ``inserted``,
         ``updated`` or ``unchanged``.
         """
-        self.table.recover()
         incoming = dimensions.latest_addresses(facts.placed_orders(newest_updates(updates), self.market.customers))
-        stored = self.table.rows().select(
+        stored = self.table.rows_to_update().select(
             "customer_unique_id",
             F.struct(*ADDRESS_RECENCY).alias("stored_recency"),
             F.struct(*CUSTOMER_ADDRESS).alias("stored_address"),
@@ -127,8 +126,7 @@ class DeliveryFact:
 
     def merge(self, updates: DataFrame) -> None:
         """Rebuild the rows of the orders for which the typed ``updates`` bring something newer."""
-        self.table.recover()
-        applied = self.table.rows().where("update_id IS NOT NULL")
+        applied = self.table.rows_to_update().where("update_id IS NOT NULL")
         applied = applied.select("order_id", F.struct(*UPDATE_RECENCY).alias("applied"))
         newer = materialize(
             newest_updates(updates)
@@ -161,8 +159,7 @@ class TradeDaily:
 
         Returns the summary afterwards, with each day's ``gmv_change`` and whether it ``is_restated``.
         """
-        self.table.recover()
-        market, purchase_day = self.market, day_key(PURCHASED)
+        market, stored, purchase_day = self.market, self.table.rows_to_update(), day_key(PURCHASED)
         # An update can move an order to another day, so the days it was on before count as touched too.
         touched_orders = union_all([market.orders.join(updates.select("order_id").distinct(), "order_id"), updates])
         days = materialize(touched_orders.select(purchase_day.alias("date_key")).dropna().distinct())
@@ -176,7 +173,7 @@ class TradeDaily:
         row = F.struct(*self.table.columns)
         restated = materialize(
             days.join(summaries.trade_daily(items), "date_key", "left")
-            .join(self.read().select("date_key", row.alias("before")), "date_key", "left")
+            .join(stored.select("date_key", row.alias("before")), "date_key", "left")
             .select(
                 *self.table.columns,
                 amount(cents("gmv") - or_zero(cents("before.gmv"))).alias("gmv_change"),
@@ -193,12 +190,17 @@ class TradeDaily:
 
 
 class ItemFact:
-    """The stored ``fact_order_item``, by purchase month, so that any months can be loaded again."""
+    """The stored ``fact_order_item``, by purchase month, so that any months can be loaded again.
 
-    def __init__(self, spark: SparkSession, path: str, market: Marketplace):
+    All months must take their keys from the same ``dim_seller``. Pass the stored dimension if moves
+    have arrived since the first load; by default it is built from the sources.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, market: Marketplace, dim_seller: DataFrame | None = None):
         schema = f"{DETAIL_SCHEMAS['fact_order_item']}, purchase_month string"
         self.table = PartitionedTable(spark, path, schema, key_to_month("date_key"))
         self.market = market
+        self.dim_seller = market.dim_seller if dim_seller is None else dim_seller
 
     def months(self) -> list[str]:
         """The ``yyyy-MM`` months in which the sources have purchases, in order."""
@@ -207,9 +209,10 @@ class ItemFact:
 
     def backfill(self, months: Sequence[str]) -> None:
         """Load the given ``yyyy-MM`` months from the sources. Each replaces its month; no other is rewritten."""
-        market = self.market
-        placed = market.placed_orders.where(month_of(PURCHASED).isin(list(months)))
-        rows = materialize(facts.fact_order_item(market.items, placed, market.dim_seller))
+        if not all(re.fullmatch(r"[0-9]{4}-[0-9]{2}", month) for month in months):
+            raise ValueError(f"months must be written yyyy-MM: {months}")
+        placed = self.market.placed_orders.where(month_of(PURCHASED).isin(list(months)))
+        rows = materialize(facts.fact_order_item(self.market.items, placed, self.dim_seller))
         loaded = {month for (month,) in rows.select(key_to_month("date_key")).distinct().collect()}
         self.table.replace_partitions(rows, emptied=sorted(set(months) - loaded))
 

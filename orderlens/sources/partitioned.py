@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +16,10 @@ from orderlens.frames import small_table, union_all
 
 DEFAULT_BUCKETS = 8
 
+# Readers of the table skip this folder because of its leading underscore.
+_STAGED_ROWS = "_staging/rows"
+_PENDING_NOTE = "_staging/pending.json"
+
 
 def hash_bucket(column: str, buckets: int) -> Column:
     """A partition value for tables that have no time to be partitioned by."""
@@ -58,6 +63,13 @@ class PartitionedTable:
         """The stored rows without their partition column."""
         return self.read().drop(self.partition)
 
+    def rows_to_update(self) -> DataFrame:
+        """The rows of a table that must exist, once any upsert that was stopped halfway has been finished."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        self._publish()
+        return self.rows()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._with_partition(rows), "overwrite", partitionOverwriteMode="static")
@@ -75,9 +87,9 @@ class PartitionedTable:
 
         ``changes`` is read several times, so it should be materialized. Spark swaps partitions one by one,
         and a stop in between could lose rows that no input can bring back. The new partitions are
-        therefore staged in full first, so that ``recover`` can always finish the swap.
+        therefore staged in full first, so that the next update can always finish the swap.
         """
-        self.recover()
+        self._publish()
         if not files.exists(self.spark, self.path):
             self.overwrite(changes.where(keep))
             return
@@ -94,28 +106,20 @@ class PartitionedTable:
         if has_rows:
             replacement = rows.where(F.col("stays") & F.col(self.partition).isin(list(has_rows)))
             self._stage(replacement, emptied=[value for value in has_rows if not has_rows[value]])
-            self.recover()
-
-    def recover(self) -> None:
-        """Publish the partitions that an upsert has staged, if it hasn't. Call this before reading to update."""
-        markers = files.names_in(self.spark, f"{self._staging}/_markers")
-        if "staged" in markers and "published" not in markers:
-            staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
-            self._swap_in(staged, [name.partition("=")[2] for name in markers if name.startswith("emptied=")])
-            self._mark("published")
+            self._publish()
 
     def _stage(self, rows: DataFrame, emptied: Sequence) -> None:
-        rows.select(*self.columns, self.partition).write.mode("overwrite").parquet(self._staging)
-        for value in emptied:
-            self._mark(f"emptied={value}")
-        self._mark("staged")
-
-    def _mark(self, marker: str) -> None:
-        files.touch(self.spark, f"{self._staging}/_markers/{marker}")
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
+        """Write the new partitions aside, and only then note that they are waiting."""
+        rows.select(*self.columns, self.partition).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
+        files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", json.dumps({"emptied": emptied}, default=str))
+
+    def _publish(self) -> None:
+        """Swap in the staged partitions, if any are waiting. Doing it twice does no harm."""
+        note = files.read_text(self.spark, f"{self.path}/{_PENDING_NOTE}")
+        if note:
+            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED_ROWS}")
+            self._swap_in(staged, json.loads(note)["emptied"])
+            files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", "")
 
     def _folder(self, partition_value: object) -> str:
         return f"{self.path}/{self.partition}={partition_value}"

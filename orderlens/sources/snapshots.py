@@ -28,10 +28,10 @@ def write_snapshot(df: DataFrame, path: str, dt: date) -> int:
 
 def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The table at ``path`` with its ``dt``. A missing table or a damaged file is an error, never skipped."""
-    reader = spark.read.options(basePath=path, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    if schema:
-        reader = reader.schema(f"{schema}, dt date")
-    return reader.parquet(f"{path}/dt=*")
+    if not any(name.startswith("dt=") for name in files.names_in(spark, path)):
+        raise FileNotFoundError(f"no snapshot has been written to {path}")
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return (reader.schema(f"{schema}, dt date") if schema else reader).parquet(path)
 
 
 def batch_date(snapshot: DataFrame) -> date:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from orderlens.plans.incremental import CustomerDimension, DeliveryFact, ItemFact, SellerDimension, TradeDaily
 from orderlens.plans.marketplace import Marketplace
 from orderlens.queries.incremental import dim_seller_merge
@@ -94,6 +96,12 @@ def test_restated_days_appear_change_and_vanish(spark, shop, tmp_path):
     assert data_files(tmp_path) == stored
 
 
+def test_a_merge_needs_the_table_to_be_built(spark, shop, tmp_path):
+    market = shop.update(1, "o1", "2018-10-01").market(spark)
+    with pytest.raises(FileNotFoundError):
+        DeliveryFact(spark, str(tmp_path / "mistyped"), market).merge(market.order_updates)
+
+
 def test_a_backfill_replaces_its_months_and_no_others(spark, shop, tmp_path):
     for month in ("2018-01", "2018-02", "2018-03"):
         shop.order(month, purchased=f"{month}-15").item(month)
@@ -108,3 +116,12 @@ def test_a_backfill_replaces_its_months_and_no_others(spark, shop, tmp_path):
         assert rows(corrected.inventory(), "purchase_month", "row_cnt") == [("2018-01", 1), ("2018-02", 2)]
     assert rows(corrected.read()) == rows(corrected.market.fact_order_item)
     assert data_files(tmp_path / "purchase_month=2018-01") == january
+
+
+def test_a_backfill_takes_its_keys_from_the_given_dimension_and_only_real_months(spark, shop, tmp_path):
+    market = shop.order("o1").item("o1").market(spark)
+    fact = ItemFact(spark, str(tmp_path), market, market.dim_seller.replace(1, 77, "seller_key"))
+    fact.backfill(["2018-01"])
+    assert rows(fact.read(), "seller_key") == [(77,)]
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        fact.backfill(["2018-01/.."])

@@ -6,7 +6,6 @@ import shutil
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
@@ -30,7 +29,7 @@ def test_an_empty_snapshot_differs_from_a_missing_one(spark, tmp_path):
     empty = read_snapshot(spark, str(tmp_path / "empty"))
     assert (empty.columns, empty.count(), batch_date(empty)) == (["id", "dt"], 0, MONDAY)
     (tmp_path / "killed" / "_temporary").mkdir(parents=True)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_snapshot(spark, str(tmp_path / "killed"), "id bigint")
 
 
