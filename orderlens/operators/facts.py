@@ -15,6 +15,7 @@ from orderlens.frames import lookup, where_parsed
 from orderlens.functions.dates import day_key, days_between
 from orderlens.functions.parsing import has_text
 from orderlens.functions.rules import flag, is_valid, on_time_flag
+from orderlens.operators.history import with_seller_version
 
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -55,19 +56,6 @@ def sales_items(items: DataFrame, placed: DataFrame, sellers: DataFrame, history
     return _with_purchase(items, within_history).join(sellers, "seller_id", "left_semi")
 
 
-def with_seller_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Attach to rows with ``seller_id`` and ``date_key`` the version valid that day; on a move's day, the new one.
-
-    The join is on the seller, with the validity range as a residual condition. Rows without a valid
-    version are dropped.
-    """
-    ranges = versions.withColumns(
-        {"valid_from": day_key("effective_start_date"), "valid_until": day_key("effective_end_date")}
-    )
-    valid = "date_key >= valid_from AND (valid_until IS NULL OR date_key < valid_until)"
-    return lookup(rows, ranges, "seller_id").where(valid).drop("valid_from", "valid_until")
-
-
 def fact_payment(payments: DataFrame, placed: DataFrame) -> DataFrame:
     """Every payment, dated by its order's approval, with the buyer and the order's status."""
     approvals = placed.select("order_id", day_key(APPROVED).alias("date_key"), _buyer(), "order_status")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from orderlens.frames import rows_per, small_table
 from orderlens.functions.dates import days_between
 from orderlens.functions.rules import BAD_SCORE, is_delivered, or_unknown
-from orderlens.operators.facts import DELIVERED, PURCHASED, with_seller_version
+from orderlens.operators.facts import DELIVERED, PURCHASED
+from orderlens.operators.history import with_seller_version
 from orderlens.session import materialize
 
 REVIEW_FEATURES = ("is_late", "delivery_days", "product_cnt", "mean_photos")

@@ -18,7 +18,7 @@ from orderlens.functions.rules import (
     item_cents,
     or_unknown,
 )
-from orderlens.operators.facts import with_seller_version
+from orderlens.operators.history import with_seller_version
 from orderlens.operators.measures import measure_tables
 from orderlens.operators.metrics import DELIVERED_ITEM_ORDERS, DELIVERED_ORDERS
 from orderlens.operators.ranking import top_k

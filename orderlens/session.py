@@ -21,6 +21,8 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     # Split a hot join key even when the next aggregate could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split a join partition as soon as it is larger than a task should be, not only from 256 MB on.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams keep state per order and per update, which has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,18 +1,21 @@
-"""The distributed ranks, median and components against brute-force versions."""
+"""The distributed ranks, median, components and version lookup against brute-force versions."""
 
 from __future__ import annotations
 
 import random
 import statistics
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
+from orderlens.operators import history
 from orderlens.operators.components import connected_members
 from orderlens.operators.quantiles import middle_values
 from orderlens.operators.ranking import surrogate_keys, with_ntile
+from orderlens.period import DEFAULT_PERIOD
 from tests.comparing import rows, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
@@ -72,3 +75,24 @@ def test_components_of_chains_a_crowd_and_random_groups(spark):
     ]
     found = connected_members(small_table(spark, memberships, "review string, buyer int"), "review", "buyer")
     assert rows(found) == merged_sets(memberships)
+
+
+@pytest.mark.parametrize("most_restless", [1, 1000])
+def test_versions_of_sellers_who_move_all_the_time(spark, shop, monkeypatch, most_restless):
+    chance, start = random.Random(9), DEFAULT_PERIOD.history_start
+    shop.seller("daily").seller("often")
+    moves = {"s1": [400], "daily": [*range(1, 200), 1500, 900_000], "often": sorted(chance.sample(range(1, 2500), 30))}
+    for seller, offsets in moves.items():
+        for offset in offsets:
+            shop.move(len(shop.rows["seller_moves"]), seller, str(start + timedelta(days=offset)))
+    asked = [(seller, offset) for seller in moves for offset in range(-3, 3000)]
+    days = [(seller, offset, int(f"{start + timedelta(days=offset):%Y%m%d}")) for seller, offset in asked]
+
+    monkeypatch.setattr(history, "MAX_RESTLESS_SELLERS", most_restless)
+    sales = small_table(spark, [*days, ("daily", None, None)], "seller_id string, offset int, date_key int")
+    found = history.with_seller_version(sales, shop.market(spark).seller_history)
+    assert rows(found, "seller_id", "offset", "effective_start_date") == sorted(
+        (seller, offset, start + timedelta(days=max(move for move in [0, *moves[seller]] if move <= offset)))
+        for seller, offset in asked
+        if offset >= 0
+    )

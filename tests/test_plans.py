@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from orderlens.operators import facts, sales, summaries
+from orderlens.operators import history, sales, summaries
 from orderlens.plans.marketplace import Marketplace
 from orderlens.queries import named_queries
 from orderlens.sources.catalog import SOURCES, Sources
@@ -70,7 +70,7 @@ def generated_market(spark, hot_column: str) -> Marketplace:
     ("hot_column", "operator"),
     [
         ("seller_id", lambda market: market.fact_order_item),
-        ("seller_id", lambda market: facts.with_seller_version(market.sales_items, market.seller_history)),
+        ("seller_id", lambda market: history.with_seller_version(market.sales_items, market.seller_history)),
         ("review_id", lambda market: market.fact_review),
         ("order_id", lambda market: summaries.order_totals(market.sales_items)),
         ("order_id", lambda market: market.product_summary),
