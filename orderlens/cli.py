@@ -76,7 +76,7 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 def _baseline(spark: SparkSession, arguments: Arguments) -> None:
     """Print, as JSON, the figures that the gates expect of the landed data."""
     landed = layers.landed_marketplace(_warehouse(spark, arguments).landing, _drop(spark, arguments).seller_moves())
-    market = replace(landed, period=_period(arguments, landed.sources))
+    market = Marketplace(landed.sources, _period(arguments, landed.sources))
     print(json.dumps(refresh.source_baseline(spark, market), indent=2, sort_keys=True))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +47,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def make_temporary_dir(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, and have it removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_dir(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder with a new name under ``parent``, and have it removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove it again at the end of the block."""
+    folder = make_temporary_dir(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -58,9 +58,13 @@ def has_form(column: str, form: str) -> str:
 
 def has_text(column: str) -> Column:
     """Whether the value holds anything but spaces; false for null."""
-    return F.expr(f"coalesce(trim({quoted(column)}) != '', false)")
+    return F.expr(_has_text_sql(column))
 
 
 def is_malformed(column: str, kind: Kind) -> Column:
     """Whether the column holds text that is not a value of its kind."""
-    return has_text(column) & F.isnull(parse(column, kind))
+    return F.expr(f"{parse_sql(column, kind)} IS NULL AND {_has_text_sql(column)}")
+
+
+def _has_text_sql(column: str) -> str:
+    return f"coalesce(trim({quoted(column)}) != '', false)"

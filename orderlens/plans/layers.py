@@ -15,7 +15,7 @@ from orderlens.operators import facts, marts, summaries
 from orderlens.operators.profiling import malformed_values
 from orderlens.period import DEFAULT_PERIOD, Period
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import map_concurrently
+from orderlens.session import map_concurrently, run_together
 from orderlens.sources.catalog import DAILY_SOURCES, Sources
 from orderlens.sources.drop import Drop
 from orderlens.sources.snapshots import Layer, write_snapshot
@@ -46,27 +46,30 @@ def landed_marketplace(landing: Layer, seller_moves: DataFrame, period: Period =
 
 def build_detail_layer(market: Marketplace, detail: Layer, dt: date) -> dict[str, int]:
     """Store the typed star schema. A malformed number or time anywhere in the daily tables fails the job."""
-    require_well_formed(market.sources)
+    # What the tables share is worked out, in scratch space, while the values are being checked.
+    run_together(
+        detail.spark, lambda: require_well_formed(market.sources), market.share_orders, lambda: market.dim_seller
+    )
     return store_detail_tables(market, detail, dt)
 
 
 def store_detail_tables(
     market: Marketplace, detail: Layer, dt: date, tables: Collection[str] = tuple(DETAIL_SCHEMAS)
 ) -> dict[str, int]:
-    """Store some of the star schema, taking malformed values as null. The item fact brings ``dim_seller`` with it."""
-    market = market.sharing_orders()
-
-    def store(name: str) -> dict[str, int]:
-        if name != "fact_order_item":
-            return {name: detail.write(name, getattr(market, name), dt)}
-        # The fact takes its keys from the stored dimension, so the two cannot disagree.
-        sellers = store("dim_seller")
-        items = facts.fact_order_item(market.items, market.placed_orders, detail.read("dim_seller"))
-        return sellers | {name: detail.write(name, items, dt)}
-
-    jobs = [name for name in tables if name != "dim_seller" or "fact_order_item" not in tables]
-    stored = map_concurrently(detail.spark, store, jobs)
-    return {name: rows for counts in stored.values() for name, rows in counts.items()}
+    """Store ``dim_seller`` and then any other ``tables`` of the star schema, taking malformed values as null."""
+
+    def build(name: str) -> DataFrame:
+        if name == "fact_order_item":
+            # The fact takes its keys from the stored dimension, so the two cannot disagree.
+            return facts.fact_order_item(market.items, market.placed_orders, detail.read("dim_seller"))
+        return getattr(market, name)
+
+    def store(name: str) -> int:
+        return detail.write(name, build(name), dt)
+
+    seller_rows, _ = run_together(detail.spark, lambda: store("dim_seller"), market.share_orders)
+    others = [name for name in tables if name != "dim_seller"]
+    return {"dim_seller": seller_rows} | map_concurrently(detail.spark, store, others)
 
 
 def require_well_formed(sources: Sources, examples: int = 5) -> None:

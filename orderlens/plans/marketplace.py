@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +17,23 @@ def _typed(name: str) -> property:
     return property(lambda self: self.sources.typed(name), doc=f"``{name}`` with its numbers and times parsed.")
 
 
-@dataclass(frozen=True, eq=False)
 class Marketplace:
     """Says which inputs each table is made from. A table is named after the operator that builds it."""
 
-    sources: Sources
-    period: Period = DEFAULT_PERIOD
-    shared_orders: DataFrame | None = None
+    def __init__(self, sources: Sources, period: Period = DEFAULT_PERIOD):
+        self.sources = sources
+        self.period = period
+        self._shares_orders = False
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Marketplace:
         """The marketplace whose source tables are ``<data_dir>/<name>.parquet``."""
         return cls(Sources.from_parquet(apply_defaults(spark), data_dir), period)
 
-    def sharing_orders(self) -> Marketplace:
-        """The same marketplace with orders and customers parsed and joined once, for a job that builds many facts."""
-        return replace(self, shared_orders=materialize(self.placed_orders)) if self.shared_orders is None else self
+    def share_orders(self) -> None:
+        """Parse and join orders and customers once, for all the tables that are asked for from now on."""
+        if not self._shares_orders:
+            self.placed_orders, self._shares_orders = materialize(self.placed_orders), True
 
     orders = _typed("raw_orders")
     items = _typed("raw_order_items")
@@ -49,7 +49,7 @@ class Marketplace:
 
     @cached_property
     def placed_orders(self) -> DataFrame:
-        return facts.placed_orders(self.orders, self.customers) if self.shared_orders is None else self.shared_orders
+        return facts.placed_orders(self.orders, self.customers)
 
     @cached_property
     def order_balances(self) -> DataFrame:

@@ -119,7 +119,8 @@ def refresh_warehouse(
 
 def source_baseline(spark: SparkSession, market: Marketplace) -> Figures:
     """The figures that the two later gates expect, worked out from the sources without any stored table."""
-    return measure_baseline(spark, market.sharing_orders().unkeyed, [*detail_checks(), *rollup_checks(market.period)])
+    market.share_orders()
+    return measure_baseline(spark, market.unkeyed, [*detail_checks(), *rollup_checks(market.period)])
 
 
 def _run_step(run: _Run, step: str) -> StepResult:
@@ -150,7 +151,7 @@ class _Run:
 
     @cached_property
     def landed(self) -> Marketplace:
-        return layers.landed_marketplace(self.warehouse.landing, self.drop.seller_moves(), self.period).sharing_orders()
+        return layers.landed_marketplace(self.warehouse.landing, self.drop.seller_moves(), self.period)
 
     @cached_property
     def baseline(self) -> Figures:

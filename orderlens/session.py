@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,21 +64,26 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_temporary_dir(spark, path)
-    return path
+    return files.make_temporary_dir(spark, _checkpoint_root(spark), label)
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once and continue from the written rows, in its own session unless given another.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from the written rows.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and gives later joins
     a true size to plan with.
     """
-    spark = spark or df.sparkSession
-    path = f"{scratch_dir(spark, 'table')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, df.sparkSession, scratch_dir(df.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream doesn't leave a copy of every batch behind.
+
+    The copy is read through ``spark``, because a stream's own session may have adaptive execution off.
+    """
+    with files.temporary_dir(spark, _checkpoint_root(spark), "batch") as folder:
+        yield _written(df, spark, folder)
 
 
 def map_concurrently(
@@ -93,6 +98,16 @@ def map_concurrently(
     return {item: future.result() for item, future in running.items()}
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, as ``map_concurrently`` does, and return their results in order."""
+    return list(map_concurrently(spark, lambda number: jobs[number](), range(len(jobs))).values())
+
+
+def _written(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

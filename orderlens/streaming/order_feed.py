@@ -14,7 +14,7 @@ from orderlens.functions.dates import month_of
 from orderlens.functions.parsing import is_malformed
 from orderlens.functions.rules import on_time_flag
 from orderlens.operators.updates import UPDATE_RECENCY
-from orderlens.session import materialize
+from orderlens.session import materialized
 from orderlens.sources.catalog import FEEDS
 from orderlens.sources.partitioned import PartitionedTable
 from orderlens.streaming import runner
@@ -51,10 +51,10 @@ class UpdateLanding:
         days = [day for (day,) in batch.selectExpr("date(received_at)").distinct().collect()]
         seen = self.read(days)
         first_malformed = F.coalesce(*(F.when(is_malformed(name, kind), name) for name, kind in FEED.kinds.items()))
-        unseen = batch.distinct().join(seen, "update_id", "left_anti").withColumn("bad_column", first_malformed)
-        unseen = materialize(unseen, self.spark)
-        self.landed.append(unseen.where("bad_column IS NULL"))
-        self.quarantine.append(unseen.where("bad_column IS NOT NULL"))
+        unseen = batch.distinct().join(seen, "update_id", "left_anti")
+        with materialized(unseen.withColumn("bad_column", first_malformed), self.spark) as checked:
+            self.landed.append(checked.where("bad_column IS NULL"))
+            self.quarantine.append(checked.where("bad_column IS NOT NULL"))
 
 
 class OrderState:

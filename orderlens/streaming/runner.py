@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import apply_defaults, materialize
+from orderlens.session import apply_defaults, materialized
 from orderlens.sources.catalog import SOURCES
 from orderlens.sources.partitioned import PartitionedTable
 
@@ -39,4 +39,9 @@ def start_upserts(
     stream: DataFrame, table: PartitionedTable, key: Sequence[str], root: str, interval: str | None, keep: str = "true"
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in ``table``, by upserting the rows that each batch changes."""
-    return start(stream, lambda batch, _: table.upsert(materialize(batch, table.spark), key, keep), root, interval)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        with materialized(batch, table.spark) as changes:
+            table.upsert(changes, key, keep)
+
+    return start(stream, upsert, root, interval)

@@ -14,7 +14,7 @@ from orderlens.operators.payments import is_mismatch, order_balances
 from orderlens.operators.summaries import order_totals, trade_days
 from orderlens.plans.incremental import trade_daily_table
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import materialize
+from orderlens.session import materialized
 from orderlens.sources.catalog import DAILY_SOURCES
 from orderlens.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, hash_bucket
 from orderlens.streaming import runner
@@ -48,10 +48,13 @@ class LiveTradeDaily:
         return self.table.rows()
 
     def _apply_batch(self, items: DataFrame, batch_id: int) -> None:
-        """Record what the batch adds, then sum its days anew from everything recorded for them."""
         market = self.market
         sold = sales_items(items, market.placed_orders, market.sellers, market.period.history_start)
-        added = materialize(order_totals(sold).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.spark)
+        with materialized(order_totals(sold).selectExpr("*", f"{batch_id}L AS batch_id"), self.spark) as added:
+            self._record(added, batch_id)
+
+    def _record(self, added: DataFrame, batch_id: int) -> None:
+        """Record what a batch adds to each order, then sum its days anew from everything recorded for them."""
         days = dict(added.select("date_key", self.ledger.partition_value).distinct().collect())
         if not days:
             return
@@ -60,10 +63,10 @@ class LiveTradeDaily:
         recorded = self.ledger.read(set(days.values())).where(f"date_key IN ({', '.join(map(str, days))})")
         self.ledger.append(added.join(recorded.where(f"batch_id = {batch_id}"), "order_id", "left_anti"))
         entries = union_all([recorded.where(f"batch_id < {batch_id}"), added])
-        orders = entries.groupBy("date_key", "order_id", "delivered").agg(
-            *(F.sum(name).alias(name) for name in _TOTALS)
-        )
-        self.table.upsert(materialize(trade_days(orders)), ["date_key"])
+        sums = (F.sum(name).alias(name) for name in _TOTALS)
+        orders = entries.groupBy("date_key", "order_id", "delivered").agg(*sums)
+        with materialized(trade_days(orders), self.spark) as restated:
+            self.table.upsert(restated, ["date_key"])
 
 
 class PaymentMatching:

@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import files
 from orderlens.frames import small_table
-from orderlens.session import materialize
+from orderlens.session import materialize, materialized
 from orderlens.sources.partitioned import PartitionedTable
 from orderlens.sources.snapshots import Layer, batch_date, read_snapshot, write_snapshot
 from tests.comparing import data_files, rows, settings
@@ -49,6 +50,12 @@ def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     assert rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_batch_copy_is_gone_after_its_block(spark):
+    with materialized(spark.range(3), spark) as copy:
+        assert copy.count() == 3
+    assert not any(files.exists(spark, file) for file in copy.inputFiles())
+
+
 def stock(spark, *records):
     return small_table(spark, records, "sku string, shelf int, units int")
 
