@@ -11,6 +11,19 @@ from pyspark.sql import SparkSession
 from orderlens.session import build_session
 from tests.shop import Shop, awkward_shop
 
+# The tests run thousands of tiny jobs, so these settings cut the fixed cost of a job.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -21,13 +34,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which the optimising JIT compiler would only slow down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_SMALL_JOBS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
