@@ -25,7 +25,7 @@ def compare_results(a: DataFrame, b: DataFrame, key: Sequence[str], tolerance: f
     structs ``a`` and ``b``. Numbers within ``tolerance`` are equal, and null equals only null.
     """
     keys = [quoted(column) for column in key]
-    row = f"struct({', '.join(map(quoted, a.columns))}) AS _row"
+    row = f"struct({', '.join(_shared_columns(a, b))}) AS _row"
     stacked = a.selectExpr(*keys, row, "true AS _in_a").unionByName(b.selectExpr(*keys, row, "false AS _in_a"))
     # The constant keeps two empty results without a key from making a row.
     pairs = stacked.groupBy(F.lit(True), *keys).agg(
@@ -63,6 +63,13 @@ def results_match(
         return compare_results(a, b, key, tolerance).isEmpty()
     if mode not in ("exact", "row_count"):
         raise ValueError(f"unknown comparison mode: {mode}")
-    columns = list(map(quoted, a.columns)) if mode == "exact" else []
+    columns = _shared_columns(a, b) if mode == "exact" else []
     signed = a.selectExpr(*columns, "1 AS _sign").unionByName(b.selectExpr(*columns, "-1 AS _sign"))
     return signed.groupBy(*columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus != 0").isEmpty()
+
+
+def _shared_columns(a: DataFrame, b: DataFrame) -> list[str]:
+    unmatched = set(a.columns) ^ set(b.columns)
+    if unmatched:
+        raise ValueError(f"only one of the results has the columns {', '.join(sorted(unmatched))}")
+    return list(map(quoted, a.columns))

@@ -16,6 +16,7 @@ from orderlens.sources.csv_files import WHOLE_FILE_BYTES, read_raw_csv, write_cs
 from orderlens.sources.inference import infer_types, read_inferred_csv
 from tests.comparing import in_order, rows, settings
 
+# These values, and the broken files further down, are made up for the tests.
 PLAIN_VALUES = ["007", " padded ", "", "NULL", "#1", "\\", "\t", "é😀", "x" * 20_000]
 ONE_LINE_VALUES = [*PLAIN_VALUES, "a,b", '"', '""', 'say "hi"', '\\"', '\0"\0\0,']
 MULTI_LINE_VALUES = ["a\nb", "a\r\nb", "\n", "\n\n", '"\n"', 'id,text\n1,"2"', "ends\r\n", "a\rb"]

@@ -41,6 +41,7 @@ def test_well_formed_and_blank_text(spark, kind, text, value):
     assert parsed(spark, text, kind) == (value, False)
 
 
+# The corrupt values are made up for the test.
 @pytest.mark.parametrize(
     ("kind", "text"),
     [

@@ -74,6 +74,12 @@ def test_comparison_modes(spark, other, matching_modes):
     assert {mode for mode in ("exact", "tolerance", "row_count") if results_match(a, b, mode, ["id"])} == matching_modes
 
 
+@pytest.mark.parametrize("mode", ["exact", "tolerance"])
+def test_an_extra_column_is_not_overlooked(spark, mode):
+    with pytest.raises(ValueError, match="label"):
+        results_match(results(spark).drop("label"), results(spark), mode, ["id"])
+
+
 def test_two_empty_results_match_in_every_mode(spark):
     assert all(results_match(results(spark), results(spark), mode) for mode in ("exact", "tolerance", "row_count"))
 

@@ -76,6 +76,7 @@ def test_a_good_drop_passes_all_91_checks(spark, first_run):
 
 
 def test_a_rerun_heals_what_a_killed_run_left(drop, root, warehouse, data_dir):
+    # The damage is made up for the test: one file cut short and one table never written.
     damaged = data_files(root / "landing" / "raw_order_items")[0]
     damaged.write_bytes(damaged.read_bytes()[:100])
     shutil.rmtree(root / "landing" / "raw_reviews")
