@@ -23,6 +23,12 @@ def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders in ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -41,10 +47,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Set the content of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def make_temporary_dir(spark: SparkSession, parent: str, label: str) -> str:

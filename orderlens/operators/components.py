@@ -19,7 +19,16 @@ def connected_members(memberships: DataFrame, group: str, member: str) -> DataFr
     Returns ``node`` and ``root``, the smallest member of its component, for every member that is
     connected to another one. A group is wired as a star around its smallest member, not as all pairs.
     """
-    edges = materialize(_star_edges(memberships.selectExpr(f"{group} AS hub", f"{member} AS node")))
+    edges = _star_edges(memberships.selectExpr(f"{group} AS hub", f"{member} AS node"))
+    return connected_components(materialize(edges))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node that has an edge.
+
+    ``edges`` holds the larger end of each edge as ``node`` and the smaller as ``root``. It is read several
+    times, so it should be a stored table.
+    """
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
