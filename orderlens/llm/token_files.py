@@ -69,6 +69,8 @@ def write_token_files(
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
     folder = files.qualified(spark, folder)
+    if any(name.endswith(".parquet") for name in files.names_in(spark, f"{folder}/manifest")):
+        raise FileExistsError(f"{folder} already holds token files")
     if not 0 <= end_id < 2**31:
         raise ValueError(f"{end_id} is not a token id")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -82,7 +84,8 @@ def write_token_files(
         "name string, id_bytes long, n_documents long, n_tokens long",
     )
     so_far = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts.withColumn("base", F.sum("n_tokens").over(so_far) - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
+    manifest = parts.withColumn("base", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
+    manifest.write.mode("append").parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
