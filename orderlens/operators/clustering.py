@@ -7,6 +7,8 @@ as an aggregate: one scan, from which only the cluster means are collected.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ Centres = list[tuple[float, ...]]
 def buyer_clusters(rfm: DataFrame, moving_share: float = 0.01, max_steps: int = 100) -> DataFrame:
     """Put each buyer who has a recency into one of eight clusters, beside their segment.
 
-    The search ends once a further step would move at most ``moving_share`` of the buyers.
+    The search ends once a further step would move at most ``moving_share`` of the buyers, or with a warning
+    after ``max_steps``.
     """
     points = _standardised(rfm.where("recency_days IS NOT NULL"))
     centres = _warm_start(points, max_steps)
@@ -83,6 +86,7 @@ def _k_means(points: DataFrame, centres: Centres, moving_share: float, max_steps
         if previous and sum(row.moved for row in clusters) <= moving_share * sum(row.size for row in clusters):
             return previous
         previous, centres = centres, [tuple(row.mean) for row in clusters]
+    warnings.warn(f"the buyer clusters have not settled after {max_steps} steps", RuntimeWarning, stacklevel=3)
     return centres
 
 

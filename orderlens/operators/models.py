@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import date
 
@@ -28,12 +29,12 @@ LONGEST_PROMISE_DAYS = 365
 
 
 def bad_review_drivers(
-    fact_review: DataFrame, fact_delivery: DataFrame, items: DataFrame, products: DataFrame
+    fact_review: DataFrame, fact_delivery: DataFrame, items: DataFrame, products: DataFrame, max_steps: int = 200
 ) -> DataFrame:
     """Logistic regression of bad reviews on lateness, delivery time, basket size and listing photos.
 
     Coefficients are unpenalised and in the features' own units. They are null unless there are both
-    good and bad reviews to learn from.
+    good and bad reviews to learn from. A fit that has not converged after ``max_steps`` gives a warning.
     """
     baskets = (
         items.join(products, "product_id", "left")
@@ -54,7 +55,9 @@ def bad_review_drivers(
     coefficients = [None] * (len(REVIEW_FEATURES) + 1)
     if 0 < bad_cnt < example_cnt:
         vectors = VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features").transform(examples)
-        model = LogisticRegression(weightCol="weight", regParam=0.0, tol=1e-12, maxIter=200).fit(vectors)
+        model = LogisticRegression(weightCol="weight", regParam=0.0, tol=1e-12, maxIter=max_steps).fit(vectors)
+        if model.summary.totalIterations >= max_steps:
+            warnings.warn(f"the regression has not converged after {max_steps} steps", RuntimeWarning, stacklevel=2)
         coefficients = [*model.coefficients.toArray().tolist(), model.intercept]
     return small_table(
         examples.sparkSession,

@@ -31,9 +31,8 @@ SESSION_DEFAULTS = {
 }
 
 # Join by hash instead of sorting both sides, wherever the measured partitions of one side are this small. A hash
-# table cannot spill, so this is only a default for executors with the given memory per core.
+# table cannot spill, so ask for this only with some 2 GB of heap per core.
 HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
-HASH_JOIN_MB_PER_CORE = 2048
 
 # Settings that can only be chosen before a session starts. They shorten the time between its many small jobs.
 STARTUP_SETTINGS = {
@@ -47,8 +46,7 @@ STARTUP_SETTINGS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Turn on the settings that the jobs count on, leaving alone those the session already sets."""
-    has_room = _memory_mb_per_core(spark) >= HASH_JOIN_MB_PER_CORE
-    for key, value in (SESSION_DEFAULTS | (HASH_JOINS if has_room else {})).items():
+    for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -119,14 +117,5 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _memory_mb_per_core(spark: SparkSession) -> float:
-    """An executor's heap per core, or 0 if the cluster doesn't say how many cores an executor has."""
-    conf = spark._jsc.getConf()
-    if _is_local(spark):
-        return conf.getSizeAsMb("spark.driver.memory", "1g") / spark.sparkContext.defaultParallelism
-    cores = conf.getInt("spark.executor.cores", 0)
-    return conf.getSizeAsMb("spark.executor.memory", "1g") / cores if cores else 0
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -18,11 +18,9 @@ def test_defaults_fill_gaps_but_leave_the_users_settings(spark):
     assert session.apply_defaults(decided).conf.get(SKEW_SETTING) == "false"
 
 
-@pytest.mark.parametrize(("needed_mb", "turned_on"), [(1, True), (10**6, False)])
-def test_hash_joins_need_enough_memory(spark, monkeypatch, needed_mb, turned_on):
-    monkeypatch.setattr(session, "HASH_JOIN_MB_PER_CORE", needed_mb)
+def test_hash_joins_are_never_a_default(spark):
     conf = session.apply_defaults(spark.newSession()).conf
-    assert all(bool(conf.get(key, None)) == turned_on for key in session.HASH_JOINS)
+    assert not any(conf.get(key, None) for key in session.HASH_JOINS)
 
 
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
