@@ -12,9 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The form of each kind of value. The cast does the rest, such as refusing 30 February or "1.2.3".
-# The limits on a number's length and exponent keep it finite as a double.
 INTEGER_FORM = r"[+-]?\d++"
-NUMBER_FORM = r"[-+.\d]{1,200}+(?:[eE][+-]?0?\d\d?)?"
+NUMBER_FORM = r"[-+.\d]++(?:[eE][+-]?\d++)?"
 DATE_FORM = r"\d\d\d\d-\d\d-\d\d"
 TIME_FORM = rf"{DATE_FORM} \d\d:\d\d:\d\d"
 
@@ -37,7 +36,8 @@ def quoted(column: str) -> str:
 def parse(column: str, kind: Kind) -> Column:
     """The typed value of a text column; null, blank and malformed text give null.
 
-    Money is taken to the cent as a decimal and then held as a double.
+    A number must be finite as a double. Money is taken to the cent as a decimal and then held as a double. From
+    10^16 on it is out of range and null, since its cents could not be added up in 64 bits.
     """
     return F.expr(parse_sql(column, kind))
 
@@ -46,8 +46,12 @@ def parse_sql(column: str, kind: Kind) -> str:
     """``parse`` as SQL text."""
     form, sql_type = kind.value
     value = f"try_cast({quoted(column)} AS {sql_type})"
+    if kind is Kind.NUMBER:
+        value = f"nullif(nullif({value}, double('inf')), double('-inf'))"
     if kind is Kind.MONEY:
-        value = f"cast({value} AS double)"
+        # Rounding a decimal such as 1e-999999999 would take for ever.
+        is_tiny = f"contains({quoted(column)}, '-') AND abs(try_cast({quoted(column)} AS double)) < 0.001"
+        value = f"if({is_tiny}, 0D, cast({value} AS double))"
     return f"if({has_form(column, form)}, {value}, NULL)"
 
 
@@ -62,7 +66,12 @@ def has_text(column: str) -> Column:
 
 
 def is_malformed(column: str, kind: Kind) -> Column:
-    """Whether the column holds text that is not a value of its kind."""
+    """Whether the column holds text that is not a value of its kind. Money that is out of range is one."""
+    return is_lost(column, Kind.NUMBER if kind is Kind.MONEY else kind)
+
+
+def is_lost(column: str, kind: Kind) -> Column:
+    """Whether ``parse`` turns the column's text into null: it is malformed, or money that is out of range."""
     return F.expr(f"{parse_sql(column, kind)} IS NULL AND {_has_text_sql(column)}")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,11 +115,13 @@ def duplicate_key_rows(df: DataFrame, key: str, k: int = 1) -> DataFrame:
     return rows.select("rank", key, "dup_cnt", *(column for column in df.columns if column != key))
 
 
-def malformed_values(tables: Tables, kinds: Mapping[str, Mapping[str, Kind]]) -> DataFrame:
-    """Each distinct text that is not a value of its column's kind, with the number of rows that hold it."""
+def malformed_values(
+    tables: Tables, kinds: Mapping[str, Mapping[str, Kind]], fails: Callable[[str, Kind], Column] = is_malformed
+) -> DataFrame:
+    """Each distinct text that is not a value of its column's kind, or that ``fails``, with the rows that hold it."""
 
     def malformed(text: DataFrame, columns: Mapping[str, Kind]) -> DataFrame:
-        values = (F.when(is_malformed(name, kind), F.col(name)).alias(name) for name, kind in columns.items())
+        values = (F.when(fails(name, kind), F.col(name)).alias(name) for name, kind in columns.items())
         return text.select(*values).unpivot([], None, "column_name", "raw_value").where("raw_value IS NOT NULL")
 
     found = labelled_union({name: malformed(tables[name], kinds[name]) for name in kinds}, "table_name")

@@ -12,7 +12,14 @@ from orderlens.operators.profiling import per_column
 from orderlens.sources.csv_files import read_raw_csv
 
 # The types a column can take, in order of preference, each with the kind that it is reported as.
-KINDS = {"bigint": "integer", "decimal(38)": "integer", "double": "number", "timestamp_ntz": "timestamp"}
+# Integers of more than 38 digits stay text, since a double would lose some.
+KINDS = {
+    "bigint": "integer",
+    "decimal(38)": "integer",
+    "string": "integer",
+    "double": "number",
+    "timestamp_ntz": "timestamp",
+}
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -51,11 +58,13 @@ def _fitting_types(column: str) -> str:
     def bits(*sql_types: str) -> int:
         return sum(1 << list(KINDS).index(sql_type) for sql_type in sql_types)
 
-    text, whole_number = quoted(column), bits("decimal(38)", "double")
+    text, number = quoted(column), parse_sql(column, Kind.NUMBER)
     return f"""
         CASE WHEN {text} IS NULL THEN NULL
-             WHEN {has_form(column, INTEGER_FORM)}
-                 THEN {whole_number} + nvl2(try_cast({text} AS bigint), {bits("bigint")}, 0)
+             WHEN {has_form(column, INTEGER_FORM)} THEN {bits("string")} + CASE
+                 WHEN try_cast({text} AS bigint) IS NOT NULL THEN {bits("bigint", "decimal(38)", "double")}
+                 WHEN try_cast({text} AS decimal(38)) IS NOT NULL THEN {bits("decimal(38)", "double")}
+                 ELSE nvl2({number}, {bits("double")}, 0) END
              WHEN {parse_sql(column, Kind.TIME)} IS NOT NULL THEN {bits("timestamp_ntz")}
-             WHEN {parse_sql(column, Kind.NUMBER)} IS NOT NULL THEN {bits("double")}
+             WHEN {number} IS NOT NULL THEN {bits("double")}
              ELSE 0 END AS {text}"""

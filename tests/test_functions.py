@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.frames import small_table
 from orderlens.functions.dates import day_key, key_to_date, key_to_month, seconds_between
 from orderlens.functions.money import cents, ratio, total
-from orderlens.functions.parsing import Kind, is_malformed, parse
+from orderlens.functions.parsing import Kind, is_lost, is_malformed, parse
 from orderlens.period import Period
 
 
@@ -30,6 +30,10 @@ def parsed(spark, text, kind):
         (Kind.INT, "+2147483647", 2147483647),
         (Kind.NUMBER, "-.5", -0.5),
         (Kind.NUMBER, "1e-05", 0.00001),
+        (Kind.NUMBER, "1e100", 1e100),
+        pytest.param(Kind.NUMBER, "0" * 300 + "7.5", 7.5, id="long number"),
+        pytest.param(Kind.MONEY, "2." + "4" * 300, 2.44, id="long money"),
+        (Kind.MONEY, "1e-999999999", 0.0),
         (Kind.MONEY, "1.005", 1.01),
         (Kind.MONEY, "-1.005", -1.01),
         (Kind.TIME, " 2017-10-15 00:30:00", datetime(2017, 10, 15, 0, 30)),
@@ -47,7 +51,7 @@ def test_well_formed_and_blank_text(spark, kind, text, value):
     [
         *((Kind.INT, text) for text in ("1.5", "2147483648", "\t1", "1\n", "1 2", "١")),
         *((Kind.NUMBER, text) for text in ("NaN", "Infinity", "1e999", "1.2.3", "2d", "0x1p3", ".", "-")),
-        *((Kind.MONEY, text) for text in ("1,50", "1e-999999999", "+-1")),
+        *((Kind.MONEY, text) for text in ("1,50", "1e999999999", "+-1")),
         *((Kind.TIME, text) for text in ("2018-01-01", "2018-02-30 00:00:00", "2018-01-01 24:00:00")),
         *((Kind.TIME, text) for text in ("2018-01-01T10:00:00", "2018-01-01 10:00:00.5", "2018-01-01 23:59:60")),
         *((Kind.DATE, text) for text in ("2018", "2018-1-5", "2017-02-29", "0000-00-00")),
@@ -57,6 +61,11 @@ def test_malformed_text_is_null(spark, kind, text):
     assert parsed(spark, text, kind) == (None, True)
 
 
+def test_money_that_is_out_of_range_is_lost_but_not_malformed(spark):
+    assert parsed(spark, "1e16", Kind.MONEY) == (None, False)
+    assert spark.sql("SELECT '1e16' AS price").select(is_lost("price", Kind.MONEY)).first()[0]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(pairs=st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(-2000, 2000)), max_size=50))
 def test_ratio_rounds_the_exact_quotient_half_up(spark, pairs):
