@@ -1,4 +1,4 @@
-"""The marketplace's exports: nine daily tables of text and two change feeds."""
+"""The marketplace's exports: nine daily tables of text, two change feeds and another loader's seller history."""
 
 from __future__ import annotations
 
@@ -18,11 +18,13 @@ class Source:
         columns: its text columns in order, each with the kind of value it stands for, if any.
         key: the columns meant to identify a row. Gates check this; nothing relies on it.
         envelope: the already typed columns that a feed puts in front of the text.
+        has_free_text: whether its values usually hold line breaks, which makes its CSV file dearer to read.
     """
 
     columns: Mapping[str, Kind | None]
     key: tuple[str, ...] = ()
     envelope: Mapping[str, str] = field(default_factory=dict)
+    has_free_text: bool = False
 
     @property
     def kinds(self) -> dict[str, Kind]:
@@ -40,6 +42,13 @@ class Source:
         types = {**self.envelope, **dict.fromkeys(self.columns, "string")}
         return ", ".join(f"{column} {sql_type}" for column, sql_type in types.items())
 
+    @property
+    def typed_schema(self) -> str:
+        """The table once it is ``typed``, in DDL."""
+        parsed = {column: "double" if kind is Kind.MONEY else kind.value[1] for column, kind in self.kinds.items()}
+        types = {**self.envelope, **dict.fromkeys(self.columns, "string"), **parsed}
+        return ", ".join(f"{column} {sql_type}" for column, sql_type in types.items())
+
     def typed(self, text: DataFrame) -> DataFrame:
         """Parse the numbers and times of the delivered table; malformed values become null."""
         return text.withColumns({column: parse(column, kind) for column, kind in self.kinds.items()})
@@ -89,6 +98,7 @@ DAILY_SOURCES = {
             "review_answer_timestamp": Kind.TIME,
         },
         key=("review_id", "order_id"),
+        has_free_text=True,
     ),
     "raw_customers": Source(
         {
@@ -141,7 +151,17 @@ FEEDS = {
     ),
 }
 
-SOURCES = {**DAILY_SOURCES, **FEEDS}
+_SELLER_HISTORY = {
+    "seller_key": "bigint",
+    "seller_id": "string",
+    "seller_city": "string",
+    "seller_state": "string",
+    "effective_start_date": "date",
+    "effective_end_date": "date",
+    "is_current": "boolean",
+}
+
+SOURCES = {**DAILY_SOURCES, **FEEDS, "seller_history": Source({}, key=("seller_key",), envelope=_SELLER_HISTORY)}
 
 
 class Sources:

@@ -1,104 +1,107 @@
-"""CSV exports: UTF-8, a header line, inner quotes doubled, and line breaks allowed inside quotes."""
+"""CSV exports: UTF-8, a header line, inner quotes doubled, and line breaks allowed inside quotes.
+
+One grammar holds at every size. A record ends at an LF or CRLF outside quotes, and has as many fields as the header.
+A line of nothing but spaces and control characters is no record. Anything else is an error, and so is a quote without
+a partner, as in ``5" disk``: where it stands, no task could tell on its own where the records begin.
+"""
 
 from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlens import files
-from orderlens.functions.parsing import quoted
-
-# A file up to this size is parsed by one task. Larger ones are split.
-WHOLE_FILE_BYTES = 256 * 1024**2
+# What the error says when a file that was read without line breaks has a line that ends inside quotes.
+OPEN_QUOTE = "unbalanced quotes on a line"
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
+# With Unicode noncharacters as separator and quote, Spark's CSV reader only checks and skips each file's header.
+_WHOLE_LINES = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1", "lineSep": "\n", "mode": "FAILFAST"}
+
+# One field with the comma after it.
+_FIELD = r'\G((?:"[^"]*+")++|(?!")[^,\n]*+),'
 # A line of whole fields, and then one more whose opening quote is not closed.
-_OPENS_A_VALUE = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+_OPENS_A_VALUE = r'\A(?:(?:(?:"[^"]*+")++|(?!")[^,]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+# A line that starts inside a value, and either stays inside or closes it at the end of a field.
+_CONTINUES_A_VALUE = r'\A(?:[^"]++|"")*+(?:\z|"(?:,|\r?\z))'
+_HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
-def read_raw_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of them, by its header. Every value stays text; empty text is null.
 
-    Spark cannot split a file whose values may hold line breaks. If a file is too large for one task, a
-    first scan finds out whether any do: if not, it is split as usual, and if so, its records are pieced
-    together from its lines.
+    Large files are split either way. Values with ``line_breaks`` cost a second scan, which counts the quotes before
+    each split. Without, a value that has one is an error.
     """
     lines = spark.read.options(**_SKIP_NOTHING).text(path, lineSep="\n")
     first_line = lines.where("_metadata.file_block_start = 0").first()
     if first_line is None:
         raise ValueError(f"{path} has no header line")
     header = first_line.value
-    columns = next(csv.reader([header]))
-    reader = spark.read.options(**_DIALECT, **_SKIP_NOTHING, header=True, enforceSchema=False)
-
-    if not files.has_file_over(spark, path, whole_file_bytes):
-        return _read_whole_files(reader, path, header, columns)
-    lines = _with_quote_parity(lines)
-    if lines.where(r"odd = 1 OR instr(value, '\r') NOT IN (0, length(value))").isEmpty():
-        return reader.schema(_text_schema(columns)).csv(path)
-    return _parse_records(_records(lines, header), columns)
+    if line_breaks:
+        records = _records(lines, header)
+    else:
+        reader = spark.read.options(**_SKIP_NOTHING, **_WHOLE_LINES, header=True, enforceSchema=False)
+        records = reader.schema(StructType().add(header, "string")).csv(path).toDF("value")
+        records = records.where(f"if({_HAS_ODD_QUOTES} = 1, raise_error('{OPEN_QUOTE}'), true)")
+    return _parse_records(records, next(csv.reader([header])), path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_raw_csv`` reads back unchanged."""
-    df.write.options(**_DIALECT).csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = df.write.options(escape='"', charToEscapeQuoteEscaping='"')
+    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _read_whole_files(reader: DataFrameReader, path: str, header: str, columns: list[str]) -> DataFrame:
-    """Parse each file in one task.
+def _records(lines: DataFrame, header: str) -> DataFrame:
+    """Join lines into records. A line with an ``odd`` number of quotes opens or closes a record of several lines.
 
-    Told that lines end in CRLF, the parser would turn CRLF inside values into LF. So lines always end in
-    LF here, and the CR that this leaves on an unquoted last field is taken off afterwards.
+    Only the splits that hold such a record, or a header, are shuffled. What is broadcast has one row per split.
     """
-    ends_in_crlf, last = header.endswith("\r"), columns[-1]
-    leftover = "\r" if ends_in_crlf and not header.endswith('"\r') else ""
-    rows = reader.schema(_text_schema([*columns[:-1], last + leftover])).csv(path, multiLine=True, lineSep="\n")
-    if not ends_in_crlf:
-        return rows
-    return rows.toDF(*columns).withColumn(last, F.expr(rf"nullif(regexp_replace({quoted(last)}, r'\r\z', ''), '')"))
-
-
-def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{quoted(column)} string" for column in columns)
-
-
-def _with_quote_parity(lines: DataFrame) -> DataFrame:
-    """Place each line in its file. A line with an ``odd`` number of quotes opens or closes a multi-line record."""
-    return lines.selectExpr(
+    lines = lines.selectExpr(
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_no",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"{_HAS_ODD_QUOTES} AS odd",
     )
+    in_file = Window.partitionBy("file")
+    odd_before = F.when(F.sum("odd").over(in_file) % 2 == 1, F.expr("raise_error('unbalanced quotes in ' || file)"))
+    odd_before = odd_before.otherwise(F.sum("odd").over(in_file.orderBy("block")) - F.col("odd"))
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd")).withColumn("odd_before", odd_before)
+    is_plain = F.expr("block > 0 AND odd = 0 AND odd_before % 2 = 0")
 
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        return lines.join(F.broadcast(chosen.drop("odd")), ["file", "block"])
+
+    return lines_of(blocks.where(is_plain)).select("value").union(_pieced(lines_of(blocks.where(~is_plain)), header))
 
-def _records(lines: DataFrame, header: str) -> DataFrame:
-    """Join lines into records: the odd lines number 2k - 1 and 2k of a file enclose its k-th multi-line record."""
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
-    offsets = blocks.select("file", "block", (F.sum("odd").over(earlier_blocks) - F.col("odd")).alias("odd_before"))
 
+def _pieced(lines: DataFrame, header: str) -> DataFrame:
+    """The odd lines number 2k - 1 and 2k of a file enclose its k-th record of several lines."""
     in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.join(offsets, ["file", "block"]).withColumns(
+    counted = lines.withColumns(
         {
             "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
             "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
         }
     )
-    # A stray quote would join everything up to the next one into a single record, so it fails the read instead.
-    is_stray = F.expr("odd = 1 AND odd_so_far % 2 = 1") & ~F.col("value").rlike(_OPENS_A_VALUE)
+    # Two stray quotes would enclose all lines between them, so they fail the read before any are gathered.
+    value, starts_inside = F.col("value"), F.expr("(odd_so_far - odd) % 2 = 1")
+    is_sound = F.when(starts_inside, value.rlike(_CONTINUES_A_VALUE))
+    is_sound = is_sound.otherwise(F.expr("odd = 0") | value.rlike(_OPENS_A_VALUE))
+    is_other_header = F.col("is_header") & (F.lower(value) != header.lower())
     body = counted.where(
-        F.when(is_stray, F.expr("raise_error('unbalanced quotes in ' || file)"))
-        .when(F.col("is_header") & (F.col("value") != header), F.expr("raise_error('another header in ' || file)"))
+        F.when(~is_sound, F.expr("raise_error('unbalanced quotes in ' || file)"))
+        .when((value != header) & is_other_header, F.expr("raise_error('another header in ' || file)"))
         .otherwise(~F.col("is_header"))
     )
 
-    stands_alone = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    # Written as a sum, since Spark would take a plain "odd = 0" for granted in the checks above.
+    stands_alone = F.expr("odd + odd_so_far % 2 = 0")
     pieced = (
         body.where(~stands_alone)
         .groupBy("file", F.expr("(odd_so_far + 1) div 2"))
@@ -107,6 +110,16 @@ def _records(lines: DataFrame, header: str) -> DataFrame:
     return body.where(stands_alone).select("value").union(pieced.select("value"))
 
 
-def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
-    text = records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("trim(value) != ''")
-    return text.select(F.from_csv("value", _text_schema(columns), _DIALECT).alias("row")).select("row.*")
+def _parse_records(records: DataFrame, columns: list[str], path: str) -> DataFrame:
+    text = records.where(r"value RLIKE r'[^\x00-\x20]'").selectExpr(
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS value"
+    )
+    # Cut at a plain comma, a record without quotes gives the same fields, only sooner.
+    fields = f"""if(contains(value, '"'), regexp_extract_all(value || ',', r'{_FIELD}'), split(value, ','))"""
+    is_whole = F.expr(f"size(fields) = {len(columns)} AND array_join(fields, ',') = value")
+    error = F.raise_error(F.concat(F.lit(f"not a record of {len(columns)} fields in {path}: "), F.expr("left(value, 80)")))
+    # Nothing is pushed through the explode, so each record is cut only once.
+    checked = text.selectExpr("value", f"explode(array({fields})) AS fields").where(F.when(is_whole, True).otherwise(error))
+    unquoted = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
+    values = (f"""if({{0}} IN ('', '""'), NULL, {unquoted})""".format(f"fields[{at}]") for at in range(len(columns)))
+    return checked.selectExpr(*values).toDF(*columns)

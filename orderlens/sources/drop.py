@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import files
 from orderlens.frames import small_table
 from orderlens.sources.catalog import DAILY_SOURCES, FEEDS
-from orderlens.sources.csv_files import read_raw_csv
+from orderlens.sources.csv_files import OPEN_QUOTE, read_raw_csv
+
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -29,16 +37,29 @@ class Drop:
         default = f"{name}.parquet" if name in FEEDS else f"{name}.csv"
         return f"{self.folder}/{self.file_names.get(name, default)}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, line_breaks: bool = True) -> DataFrame:
         """A daily table as text, with all of the file's columns. A missing file or column is an error."""
         if not files.exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"the export of {name} is missing: {self.path(name)}")
-        table = read_raw_csv(self.spark, self.path(name))
+        table = read_raw_csv(self.spark, self.path(name), line_breaks)
         absent = [column for column in DAILY_SOURCES[name].columns if column not in table.columns]
         if absent:
             raise ValueError(f"the export of {name} lacks the columns {', '.join(absent)}")
         return table
 
+    def consume(self, name: str, job: Callable[[DataFrame], Result]) -> Result:
+        """Run a job on a daily table, in a single scan unless the table is declared to have free text.
+
+        If a value has a line break after all, the job is started again, so it must be safe to repeat.
+        """
+        try:
+            return job(self.read(name, DAILY_SOURCES[name].has_free_text))
+        except (PySparkException, Py4JJavaError) as error:
+            if OPEN_QUOTE not in str(error):
+                raise
+        log.warning("%s has a line that ends inside quotes, so it is read again with line breaks", name)
+        return job(self.read(name))
+
     def seller_moves(self) -> DataFrame:
         """The address changes that came with the drop; none if it has no such feed."""
         path, schema = self.path("seller_moves"), FEEDS["seller_moves"].schema

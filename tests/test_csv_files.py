@@ -6,15 +6,15 @@ import csv
 from datetime import datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import Phase, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from orderlens.frames import small_table
 from orderlens.quality.checks import READ_ERRORS
-from orderlens.sources.csv_files import WHOLE_FILE_BYTES, read_raw_csv, write_csv
+from orderlens.sources.csv_files import read_raw_csv, write_csv
 from orderlens.sources.inference import infer_types, read_inferred_csv
-from tests.comparing import in_order, rows, settings
+from tests.comparing import in_order, plan_of, rows, settings
 
 # These values, and the broken files further down, are made up for the tests.
 PLAIN_VALUES = ["007", " padded ", "", "NULL", "#1", "\\", "\t", "é😀", "x" * 20_000]
@@ -22,7 +22,7 @@ ONE_LINE_VALUES = [*PLAIN_VALUES, "a,b", '"', '""', 'say "hi"', '\\"', '\0"\0\0,
 MULTI_LINE_VALUES = ["a\nb", "a\r\nb", "\n", "\n\n", '"\n"', 'id,text\n1,"2"', "ends\r\n", "a\rb"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
 
-either_way = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+either_way = pytest.mark.parametrize("line_breaks", [True, False], ids=["with line breaks", "without"])
 
 
 def export(path, records, header=("first", "id", "last"), encoding="utf-8", **dialect) -> str:
@@ -36,11 +36,6 @@ def with_nulls(records) -> list[tuple]:
 
 
 @either_way
-@pytest.mark.parametrize(
-    "values",
-    [ONE_LINE_VALUES, [*ONE_LINE_VALUES, "a\rb"], ONE_LINE_VALUES + MULTI_LINE_VALUES],
-    ids=["flat", "cr", "lf"],
-)
 @pytest.mark.parametrize(
     "dialect",
     [
@@ -50,51 +45,86 @@ def with_nulls(records) -> list[tuple]:
     ],
     ids=["unix", "windows", "quoted"],
 )
-def test_values_arrive_unchanged(spark, tmp_path, whole_file_bytes, values, dialect):
+def test_values_arrive_unchanged(spark, tmp_path, line_breaks, dialect):
+    values = ONE_LINE_VALUES + (MULTI_LINE_VALUES if line_breaks else ["a\rb"])
     records = [(value, str(number), value) for number, value in enumerate(values)]
     with settings(spark, SMALL_SPLITS):
-        table = read_raw_csv(spark, export(tmp_path / "t.csv", records, **dialect), whole_file_bytes)
+        table = read_raw_csv(spark, export(tmp_path / "t.csv", records, **dialect), line_breaks)
         assert table.columns == ["first", "id", "last"]
         assert rows(table) == with_nulls(records)
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None)
+@hypothesis_settings(max_examples=5, deadline=None, database=None, phases=[Phase.generate])
 @given(texts=st.lists(st.text('a,"\n\r\\ é', max_size=30), min_size=60, max_size=120))
 def test_records_that_cross_splits_are_pieced_together(spark, tmp_path_factory, texts):
     records = [(text, str(number), "end") for number, text in enumerate([*texts, "line\n" * 300])]
     path = export(tmp_path_factory.mktemp("csv") / "t.csv", records)
     with settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert rows(read_raw_csv(spark, path, whole_file_bytes=0)) == with_nulls(records)
+        assert rows(read_raw_csv(spark, path)) == with_nulls(records)
 
 
 @either_way
-def test_a_written_folder_reads_back(spark, tmp_path, whole_file_bytes):
-    records = [(value, value) for value in [*ONE_LINE_VALUES, *MULTI_LINE_VALUES, None] * 2]
+def test_a_written_folder_reads_back(spark, tmp_path, line_breaks):
+    records = [(value, value) for value in [*ONE_LINE_VALUES, *MULTI_LINE_VALUES * line_breaks, None] * 2]
     write_csv(small_table(spark, records, "a string, b string").repartition(3), str(tmp_path / "t"))
-    assert rows(read_raw_csv(spark, str(tmp_path / "t"), whole_file_bytes)) == with_nulls(records)
+    assert rows(read_raw_csv(spark, str(tmp_path / "t"), line_breaks)) == with_nulls(records)
 
 
-@either_way
-@pytest.mark.parametrize("text", ["one line", "two\nlines"])
-def test_a_record_of_the_wrong_length_is_an_error(spark, tmp_path, whole_file_bytes, text):
+@pytest.mark.parametrize(("line_breaks", "text"), [(False, "one line"), (True, "one line"), (True, "two\nlines")])
+def test_a_record_of_the_wrong_length_is_an_error(spark, tmp_path, line_breaks, text):
     path = export(tmp_path / "t.csv", [(text, "1", "z"), ("too", "short")])
     with pytest.raises(READ_ERRORS):
-        read_raw_csv(spark, path, whole_file_bytes).collect()
+        read_raw_csv(spark, path, line_breaks).collect()
 
 
-@either_way
-@pytest.mark.parametrize("text", ["one line", "two\nlines"])
-def test_files_with_different_headers_are_an_error(spark, tmp_path, whole_file_bytes, text):
+@pytest.mark.parametrize(("line_breaks", "text"), [(False, "one line"), (True, "one line"), (True, "two\nlines")])
+def test_files_with_different_headers_are_an_error(spark, tmp_path, line_breaks, text):
     export(tmp_path / "1.csv", [(text, "1")], header=("a", "b"))
     export(tmp_path / "2.csv", [(text, "2")], header=("b", "a"))
     with pytest.raises(READ_ERRORS):
-        read_raw_csv(spark, str(tmp_path), whole_file_bytes).collect()
+        read_raw_csv(spark, str(tmp_path), line_breaks).collect()
 
 
-def test_stray_quotes_never_merge_records_silently(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('id,size\n1,5" disk\n2,plain\n3,7" tablet\n')
-    with pytest.raises(READ_ERRORS, match="unbalanced quotes"):
-        read_raw_csv(spark, str(tmp_path / "t.csv"), whole_file_bytes=0).collect()
+@either_way
+@pytest.mark.parametrize("split_bytes", ["7", "1000000"])
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ('id,x\r\n1,"abc\r"\r\n2,"\r"\r\n', [("1", "abc\r"), ("2", "\r")]),
+        ("id,x\n1,a\r\n2,\r\n   \n\r\nid,x", [("1", "a"), ("2", None), ("id", "x")]),
+        ('id,x\n1,5" disk\n', "unbalanced quotes"),
+        ('id,x\n1,5" disk\n2,plain\n3,7" tablet\n', "unbalanced quotes"),
+        ('id,x\n1,"open\n2,plain\n3,"again\n', "unbalanced quotes"),
+        ('id,x\n1,"closed"early\n', "not a record of 2 fields"),
+    ],
+    ids=["quoted cr", "mixed endings", "stray quote", "two stray quotes", "two open quotes", "text after a quote"],
+)
+def test_one_answer_however_a_file_is_split(spark, tmp_path, line_breaks, split_bytes, content, expected):
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    with settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = read_raw_csv(spark, str(tmp_path / "t.csv"), line_breaks)
+        if isinstance(expected, str):
+            with pytest.raises(READ_ERRORS, match=expected):
+                table.collect()
+        else:
+            assert rows(table) == expected
+
+
+def test_a_file_without_line_breaks_is_split_and_scanned_once(spark, tmp_path):
+    with settings(spark, SMALL_SPLITS):
+        table = read_raw_csv(spark, export(tmp_path / "t.csv", [("a", "b", "c")] * 3000), line_breaks=False)
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert plan_of(table).count("FileScan") == 1 and "Exchange" not in plan_of(table)
+
+
+def test_integers_too_long_for_any_type_stay_text(spark, tmp_path):
+    path = export(tmp_path / "t.csv", [("9" * 40, "9" * 30, "9" * 40), ("1", "1", "1.5")])
+    assert rows(infer_types({"t": read_raw_csv(spark, path)}), "position", "kind", "sql_type") == [
+        (1, "integer", "string"),
+        (2, "integer", "decimal(38)"),
+        (3, "number", "double"),
+    ]
+    assert rows(read_inferred_csv(spark, path))[1] == ("9" * 40, int("9" * 30), 1e40)
 
 
 def test_every_value_decides_a_columns_kind(spark, tmp_path):
