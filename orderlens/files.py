@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file, or any file in the folder, has more than ``size`` bytes."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+    return file_system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -58,6 +57,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What the last complete ``write_note`` to ``path`` wrote; empty if there was none."""
+    return _latest_note(spark, path)[1]
+
+
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Keep a little JSON so that a stop cannot lose it: two files take turns, and the newer complete one counts."""
+    version = _latest_note(spark, path)[0] + 1
+    write_text(spark, f"{path}.{version % 2}.json", json.dumps([version, content]))
+
+
 def make_temporary_dir(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new name under ``parent``, and have it removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -79,6 +89,14 @@ def temporary_dir(spark: SparkSession, parent: str, label: str) -> Iterator[str]
         file_system.cancelDeleteOnExit(location)
 
 
+def _latest_note(spark: SparkSession, path: str) -> list:
+    notes = [[0, {}]]
+    for turn in (0, 1):
+        with suppress(json.JSONDecodeError):
+            notes.append(json.loads(read_text(spark, f"{path}.{turn}.json")))
+    return max(notes)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

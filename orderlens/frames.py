@@ -27,6 +27,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.coalesce(_ALL_PARTITIONS), on, how)
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns, or with ``left_anti`` the others; nulls agree."""
+    wanted = keys.toDF(*(f"_wanted_{column}" for column in keys.columns)).coalesce(_ALL_PARTITIONS)
+    return rows.join(wanted, F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in keys.columns)), how)
+
+
 def where_parsed(df: DataFrame, column: str, test: str) -> DataFrame:
     """Keep the rows whose ``column``, which is parsed from text, passes a SQL ``test`` such as ``> 0``.
 

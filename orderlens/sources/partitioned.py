@@ -1,8 +1,7 @@
-"""Parquet tables that are kept current in place, by rewriting only the partitions that change."""
+"""Parquet tables that are kept current in place, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,13 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens import files
-from orderlens.frames import small_table, union_all
+from orderlens.frames import matching, small_table
+from orderlens.sources.changes import ChangeLog
 
 DEFAULT_BUCKETS = 8
 
+# This many waiting batches are folded into one, or into the table if they have reached the given share of its size.
+MAX_WAITING_BATCHES = 8
+REWRITE_FROM_SHARE = 0.25
+
 # Readers of the table skip this folder because of its leading underscore.
 _STAGED_ROWS = "_staging/rows"
-_PENDING_NOTE = "_staging/pending.json"
+_PENDING_NOTE = "_staging/pending"
 
 
 def hash_bucket(column: str, buckets: int) -> Column:
@@ -28,7 +32,9 @@ def hash_bucket(column: str, buckets: int) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """A partitioned Parquet folder with one writer at a time.
+    """A partitioned Parquet folder with one writer at a time. A folder that is partitioned otherwise is refused.
+
+    Changes wait in a ``ChangeLog``. ``read`` shows them at once; other readers of the folder see them after ``compact``.
 
     Attributes:
         schema: the table's columns in DDL; the last one is the partition column.
@@ -43,83 +49,122 @@ class PartitionedTable:
     @cached_property
     def columns(self) -> list[str]:
         """The table's columns, without the partition column."""
-        return StructType.fromDDL(self.schema).names[:-1]
+        return self._struct.names[:-1]
 
     @cached_property
     def partition(self) -> str:
         """The name of the partition column."""
-        return StructType.fromDDL(self.schema).names[-1]
+        return self._struct.names[-1]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The stored rows with their partition column. Naming ``partitions`` saves listing the others' files."""
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
-        return reader.parquet(*folders)
+        """The rows with their partition column. Naming ``partitions`` saves listing the others' files."""
+        if partitions is None:
+            return self._changes.applied_to(self._filed([self.path]))
+        partitions = list(partitions)
+        current = self._changes.applied_to(self._filed(map(self._folder, partitions)))
+        return current.where(F.col(self.partition).isin(partitions))
 
     def rows(self) -> DataFrame:
-        """The stored rows without their partition column."""
+        """The rows without their partition column."""
         return self.read().drop(self.partition)
 
-    def rows_to_update(self) -> DataFrame:
-        """The rows of a table that must exist, once any upsert that was stopped halfway has been finished."""
-        if not files.exists(self.spark, self.path):
+    def rows_to_update(self, must_exist: bool = True) -> DataFrame:
+        """The rows, once any compaction that was stopped halfway has been finished."""
+        if must_exist and not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        self._publish()
+        self._prepare()
         return self.rows()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._require_own_layout()
         self._write(self._with_partition(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
+        self.compact()
         self._write(self._with_partition(rows), "append")
 
-    def replace_partitions(self, rows: DataFrame, emptied: Sequence = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, clear the ``emptied`` ones, and leave the rest alone."""
-        self._swap_in(self._with_partition(rows), emptied)
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
+        """Make ``rows``, which must all fall in ``partitions``, all that those hold. The rest are left alone."""
+        self.compact()
+        before = {value: set(files.names_in(self.spark, self._folder(value))) for value in partitions}
+        self._swap_in(self._with_partition(rows))
+        # Every write gives its files new names, so a partition that has the same ones got no rows.
+        self._empty(value for value in partitions if before[value] == set(files.names_in(self.spark, self._folder(value))))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | str = "true") -> None:
-        """Put ``changes``, one row per ``key``, in place of the stored rows. A change that fails ``keep`` deletes.
+        """Put ``changes`` in place of the stored rows of their ``key``. A change that fails ``keep`` deletes.
 
-        ``changes`` is read several times, so it should be materialized. Spark swaps partitions one by one,
-        and a stop in between could lose rows that no input can bring back. The new partitions are
-        therefore staged in full first, so that the next update can always finish the swap.
+        ``changes`` is read several times, so it should be materialized.
         """
-        self._publish()
+        if not changes.isEmpty():
+            self.replace_keys(changes.select(*key), changes.where(keep))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table has for the ``keys``, among which null is a value. It is all or nothing."""
+        self._prepare()
         if not files.exists(self.spark, self.path):
-            self.overwrite(changes.where(keep))
+            self.overwrite(rows)
             return
+        self._changes.record(keys, self._with_partition(rows).to(self._struct))
+        if len(self._changes.slots()) >= MAX_WAITING_BATCHES:
+            size = sum(files.size(self.spark, f"{self.path}/{name}") for name in self._entries())
+            if self._changes.size() >= REWRITE_FROM_SHARE * size:
+                self.compact()
+            else:
+                self._changes.fold(self._struct)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have waiting changes.
+
+        Spark swaps partitions one by one, and a stop in between could lose rows that no input can bring back. The
+        new partitions are therefore staged in full first, so that the next update can always finish the swap.
+        """
+        self._prepare()
+        if not self._changes.slots():
+            return
+        keys = self._changes.keys(self._struct)
+        touched = matching(self._filed([self.path]), keys).union(matching(self.read(), keys))
+        partitions = {value for (value,) in touched.select(self.partition).distinct().collect()}
+        self.read(partitions).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
+        filled = {value for (value,) in self._staged().select(self.partition).distinct().collect()}
+        files.write_note(self.spark, f"{self.path}/{_PENDING_NOTE}", {"emptied": list(map(str, partitions - filled))})
+        self._prepare()
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def _changes(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.path)
+
+    def _prepare(self) -> None:
+        """Check the layout, and swap in the staged partitions if any are waiting. Doing it twice does no harm."""
+        self._require_own_layout()
+        if pending := files.read_note(self.spark, f"{self.path}/{_PENDING_NOTE}"):
+            self._swap_in(self._staged())
+            self._empty(pending["emptied"])
+            self._changes.clear()
+            files.write_note(self.spark, f"{self.path}/{_PENDING_NOTE}", {})
+
+    def _require_own_layout(self) -> None:
+        if foreign := [name for name in self._entries() if not name.startswith(f"{self.partition}=")]:
+            raise ValueError(f"{self.path} is not partitioned by {self.partition}: it holds {min(foreign)}")
+
+    def _entries(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self.path) if not name.startswith(("_", "."))]
+
+    def _filed(self, folders: Iterable[str]) -> DataFrame:
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
+        return reader.parquet(*folders)
 
-        changed_keys = changes.selectExpr(*(f"{column} AS changed_{column}" for column in key), "true AS is_changed")
-        same_key = F.expr(" AND ".join(f"{column} <=> changed_{column}" for column in key))
-        old = self.read().join(changed_keys, same_key, "left").selectExpr("*", "is_changed IS NULL AS stays")
-        new = self._with_partition(changes.where(keep)).selectExpr("*", "true AS is_changed", "true AS stays")
-        rows = union_all([old, new])
-
-        # Only the key columns are read to find the partitions that change.
-        partitions = rows.groupBy(self.partition).agg(F.bool_or("stays"), F.bool_or("is_changed").alias("is_changed"))
-        has_rows = {value: stays for value, stays, _ in partitions.where("is_changed").collect()}
-        if has_rows:
-            replacement = rows.where(F.col("stays") & F.col(self.partition).isin(list(has_rows)))
-            self._stage(replacement, emptied=[value for value in has_rows if not has_rows[value]])
-            self._publish()
-
-    def _stage(self, rows: DataFrame, emptied: Sequence) -> None:
-        """Write the new partitions aside, and only then note that they are waiting."""
-        rows.select(*self.columns, self.partition).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
-        files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", json.dumps({"emptied": emptied}, default=str))
-
-    def _publish(self) -> None:
-        """Swap in the staged partitions, if any are waiting. Doing it twice does no harm."""
-        note = files.read_text(self.spark, f"{self.path}/{_PENDING_NOTE}")
-        if note:
-            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED_ROWS}")
-            self._swap_in(staged, json.loads(note)["emptied"])
-            files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", "")
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED_ROWS}")
 
     def _folder(self, partition_value: object) -> str:
         return f"{self.path}/{self.partition}={partition_value}"
@@ -127,11 +172,13 @@ class PartitionedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, self.partition_value.alias(self.partition))
 
-    def _swap_in(self, rows: DataFrame, emptied: Sequence) -> None:
+    def _swap_in(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for folder in map(self._folder, emptied):
+
+    def _empty(self, partitions: Iterable) -> None:
+        for folder in map(self._folder, partitions):
             if files.exists(self.spark, folder):
-                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
+                self._filed([]).drop(self.partition).write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.

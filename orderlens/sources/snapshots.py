@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from orderlens import files
 from orderlens.session import map_concurrently
+from orderlens.sources.changes import CHANGES_FOLDER, ChangeLog
+from orderlens.sources.partitioned import PartitionedTable
 
 
 def write_snapshot(df: DataFrame, path: str, dt: date) -> int:
@@ -27,16 +29,19 @@ def write_snapshot(df: DataFrame, path: str, dt: date) -> int:
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The table at ``path`` with its ``dt``. A missing table or a damaged file is an error, never skipped."""
-    if not any(name.startswith("dt=") for name in files.names_in(spark, path)):
+    """The table at ``path`` with its ``dt`` and any changes since. A missing table or a damaged file is an error."""
+    names = files.names_in(spark, path)
+    if not any(name.startswith("dt=") for name in names):
         raise FileNotFoundError(f"no snapshot has been written to {path}")
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return (reader.schema(f"{schema}, dt date") if schema else reader).parquet(path)
+    written = (reader.schema(f"{schema}, dt date") if schema else reader).parquet(path)
+    return ChangeLog(spark, path).applied_to(written) if CHANGES_FOLDER in names else written
 
 
 def batch_date(snapshot: DataFrame) -> date:
     """The latest ``dt`` in a snapshot's folder names, which an empty table has too."""
-    return max(date.fromisoformat(file.split("/")[-2].removeprefix("dt=")) for file in snapshot.inputFiles())
+    folders = {file.split("/")[-2] for file in snapshot.inputFiles()}
+    return max(date.fromisoformat(folder.removeprefix("dt=")) for folder in folders if folder.startswith("dt="))
 
 
 def register_layer(spark: SparkSession, root: str, tables: Iterable[str]) -> None:
@@ -65,9 +70,18 @@ class Layer:
         return read_snapshot(self.spark, self.path(name), self.schemas[name])
 
     def read(self, name: str) -> DataFrame:
-        """The stored table as it was built."""
+        """The stored table without its ``dt``."""
         return self.snapshot(name).drop("dt")
 
+    def batch_date(self, name: str) -> date:
+        """The ``dt`` of a stored table."""
+        return batch_date(self.snapshot(name))
+
+    def updatable(self, name: str) -> PartitionedTable:
+        """A stored table as one that takes changes. They keep its ``dt``, and last until it is written anew."""
+        schema = f"{self.schemas[name]}, dt date"
+        return PartitionedTable(self.spark, self.path(name), schema, F.lit(self.batch_date(name)))
+
     def write(self, name: str, df: DataFrame, dt: date) -> int:
         """Replace one table and count its rows. A frame without the declared schema is refused."""
         declared, given = StructType.fromDDL(self.schemas[name]).simpleString(), df.schema.simpleString()

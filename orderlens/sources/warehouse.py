@@ -79,6 +79,8 @@ MART_SCHEMAS = {
         r_score int, f_score int, m_score int, rfm_segment string""",
 }
 
+MODELLED_TABLES = (*DETAIL_SCHEMAS, *SUMMARY_SCHEMAS, *MART_SCHEMAS)
+
 LAYER_SCHEMAS = {"landing": LANDING_SCHEMAS, "detail": DETAIL_SCHEMAS, "summary": SUMMARY_SCHEMAS, "mart": MART_SCHEMAS}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens import files
 from orderlens.frames import small_table
 from orderlens.session import materialize, materialized
+from orderlens.sources import partitioned
 from orderlens.sources.partitioned import PartitionedTable
 from orderlens.sources.snapshots import Layer, batch_date, read_snapshot, write_snapshot
 from tests.comparing import data_files, rows, settings
@@ -68,14 +69,48 @@ def table(spark, tmp_path) -> PartitionedTable:
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    untouched = data_files(tmp_path / "t" / "part=4")
+def test_an_upsert_rewrites_nothing_and_compaction_only_what_it_touched(spark, table, tmp_path):
+    before, untouched = set(data_files(tmp_path)), data_files(tmp_path / "t" / "part=4")
     changes = stock(spark, ("a", 1, 0), ("c", 5, 7), (None, 3, 9), ("new", 1, 2))
+    expected = [(None, 3, 9), ("b", 1, 1), ("c", 5, 7), ("e", 4, 1), ("new", 1, 2)]
     for _ in range(2):
         table.upsert(changes, ["sku"], keep="units > 0")
-        assert rows(table.rows()) == [(None, 3, 9), ("b", 1, 1), ("c", 5, 7), ("e", 4, 1), ("new", 1, 2)]
+        assert rows(table.rows()) == expected
+    assert {file for file in data_files(tmp_path) if "_changes" not in file.parts} == before
+    assert rows(table.read([2, 5])) == [("c", 5, 7, 5)]
+
+    table.compact()
     assert data_files(tmp_path / "t" / "part=4") == untouched
-    assert spark.read.parquet(table.path).count() == 5
+    assert rows(spark.read.parquet(table.path).drop("part")) == rows(table.rows()) == expected
+
+
+@pytest.mark.parametrize(("size", "rewritten"), [(50_000, False), (10, True)])
+def test_many_batches_are_folded_and_rewrite_only_a_table_they_outgrow(spark, table, tmp_path, monkeypatch, size, rewritten):
+    monkeypatch.setattr(partitioned, "MAX_WAITING_BATCHES", 3)
+    table.overwrite(spark.range(size).selectExpr("string(id) AS sku", "1 AS shelf", "0 AS units"))
+    before = data_files(tmp_path / "t" / "part=1")
+    for units in range(1, 6):
+        table.upsert(stock(spark, ("0", 1, units), (str(units), 1, units)), ["sku"], keep="sku != '2'")
+    assert rows(table.rows().where("int(sku) < 5"), "sku", "units") == [("0", 5), ("1", 1), ("3", 3), ("4", 4)]
+    assert (data_files(tmp_path / "t" / "part=1") != before) == rewritten
+    assert len(list(tmp_path.glob("t/_changes/[0-9]*"))) <= 4
+
+
+def test_a_batch_whose_index_was_cut_short_is_as_if_never_written(spark, table, tmp_path):
+    for units in (5, 6):
+        table.upsert(stock(spark, ("a", 1, units)), ["sku"])
+    files.write_text(spark, str(tmp_path / "t" / "_changes" / "index.0.json"), '[2, {"ke')
+    assert rows(table.rows().where("sku = 'a'")) == [("a", 1, 5)]
+
+
+def test_a_folder_with_another_layout_is_refused_before_any_write(spark, table, tmp_path):
+    changes = stock(spark, ("a", 1, 1))
+    write_snapshot(changes, table.path, MONDAY)
+    before = sorted(tmp_path.rglob("*"))
+    for write, *more in [(table.upsert, ["sku"]), (table.replace_partitions, [1]), (table.append,), (table.overwrite,)]:
+        with pytest.raises(ValueError, match="not partitioned by part: it holds dt="):
+            write(changes, *more)
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_changing_the_partition_rule_loses_no_rows(spark, table):
@@ -87,6 +122,8 @@ def test_changing_the_partition_rule_loses_no_rows(spark, table):
 def test_an_upsert_can_delete_every_row(spark, table):
     table.upsert(materialize(table.rows()), ["sku"], keep="false")
     assert table.rows().isEmpty()
+    table.compact()
+    assert table.rows().isEmpty()
 
 
 def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, table, tmp_path, monkeypatch):
@@ -97,6 +134,7 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, table, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_swap_in", stop_with_a_partition_gone)
         table.upsert(stock(spark, ("a", 1, 5), ("c", 1, 5)), ["sku"])
+        table.compact()
 
     table.upsert(stock(spark, ("e", 4, 8)), ["sku"])
     assert rows(table.rows()) == [(None, 3, 1), ("a", 1, 5), ("b", 1, 1), ("c", 1, 5), ("e", 4, 8)]
