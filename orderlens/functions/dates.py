@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,12 @@ def month_of(column: str) -> Column:
     return F.expr(f"left(string(date({column})), 7)")
 
 
+def require_months(months: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless each month is written ``yyyy-MM``."""
+    if not all(re.fullmatch(r"[0-9]{4}-[0-9]{2}", month) for month in months):
+        raise ValueError(f"months must be written yyyy-MM: {months}")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Signed seconds between two zone-less timestamps, with any fraction dropped from both.
 

@@ -77,6 +77,13 @@ def with_seller_keys(versions: DataFrame) -> DataFrame:
     return keyed.withColumn("seller_key", F.col("seller_key").cast("int"))
 
 
+def with_further_keys(versions: DataFrame, highest_key: int) -> DataFrame:
+    """Give seller versions their ``stored_key`` as ``seller_key``, and those without one the next free keys."""
+    # Nulls sort first, so the new versions take the first numbers.
+    keyed = surrogate_keys(versions, ["stored_key", *SELLER_KEY_ORDER], "next_key", first=highest_key + 1)
+    return keyed.withColumn("seller_key", F.expr("int(coalesce(stored_key, next_key))")).drop("stored_key", "next_key")
+
+
 def dim_customer(placed: DataFrame) -> DataFrame:
     """Each buyer of the ``placed_orders``, once, with the address on their latest order (type 1)."""
     return latest_addresses(placed).drop(*ADDRESS_RECENCY)

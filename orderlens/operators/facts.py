@@ -23,6 +23,16 @@ SHIPPED = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_ts"
 
+# What an item needs to know of its placed order.
+PURCHASE_COLUMNS = (
+    "order_id",
+    PURCHASED,
+    "order_status",
+    "customer_unique_id",
+    "customer_zip_code_prefix",
+    "customer_state",
+)
+
 # The durations of an order, each from its first milestone to its second.
 DURATIONS = {
     "purchase_to_approve": (PURCHASED, APPROVED),
@@ -52,8 +62,12 @@ def sales_items(items: DataFrame, placed: DataFrame, sellers: DataFrame, history
     A known seller has exactly one version on every day of the history, so a report that doesn't ask
     where the seller was can do without the seller dimension.
     """
-    within_history = where_parsed(placed, PURCHASED, f">= TIMESTAMP_NTZ '{history_start}'")
-    return _with_purchase(items, within_history).join(sellers, "seller_id", "left_semi")
+    return _with_purchase(items, within_history(placed, history_start)).join(sellers, "seller_id", "left_semi")
+
+
+def within_history(placed: DataFrame, history_start: date) -> DataFrame:
+    """The orders that can have item facts: those purchased since the seller history starts."""
+    return where_parsed(placed, PURCHASED, f">= TIMESTAMP_NTZ '{history_start}'")
 
 
 def fact_payment(payments: DataFrame, placed: DataFrame) -> DataFrame:

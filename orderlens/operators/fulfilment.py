@@ -14,6 +14,7 @@ from orderlens.functions.money import or_zero, percent, ratio, total
 from orderlens.functions.rules import BAD_SCORE, is_delivered, is_invalid
 from orderlens.operators.facts import APPROVED, DELIVERED, DURATIONS, PROMISED, PURCHASED, SHIPPED
 from orderlens.operators.quantiles import middle_values
+from orderlens.session import materialize
 
 # The stages after an order is placed, each with the time that shows it was reached.
 STAGES = {"approved": APPROVED, "shipped": SHIPPED, "delivered": DELIVERED}
@@ -52,12 +53,11 @@ def fulfilment_funnel(fact_delivery: DataFrame) -> DataFrame:
 
 def delivery_time_stats(fact_delivery: DataFrame) -> DataFrame:
     """Mean and exact median days to deliver, and the mean of each stage, per purchase month and overall."""
-    delivered = fact_delivery.where(is_delivered()).withColumn("seconds", seconds_between(PURCHASED, DELIVERED))
-    stage_means = {
-        f"avg_{name}": mean_days(seconds_between(*ends))
-        for name, ends in DURATIONS.items()
-        if ends != (PURCHASED, DELIVERED)
-    }
+    durations = (seconds_between(*ends).alias(name) for name, ends in DURATIONS.items())
+    delivered = fact_delivery.where(is_delivered()).select("purchase_date_key", *durations)
+    # The means and the two passes of the median read these six numbers, so the orders are parsed and joined once.
+    delivered = materialize(delivered.withColumnRenamed("purchase_to_delivered", "seconds"))
+    stage_means = {f"avg_{name}": mean_days(F.col(name)) for name in DURATIONS if name in delivered.columns}
     means = _per_period(
         delivered,
         "purchase_date_key",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlens.frames import lookup, rows_per
 from orderlens.functions.dates import day_key, key_to_date
+from orderlens.functions.money import or_zero
 
-# Sellers with more versions than this are looked up week by week, up to the given number of sellers.
+# Sellers with more versions than this are looked up week by week.
 MANY_VERSIONS = 16
-MAX_RESTLESS_SELLERS = 1000
 
 # Weeks are numbered in a cycle of this length, so that a version without an end covers only so many.
 WEEKS_PER_CYCLE = 128
@@ -19,31 +19,41 @@ WEEKS_PER_CYCLE = 128
 def with_seller_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Attach to rows with ``seller_id`` and ``date_key`` the version valid that day; on a move's day, the new one.
 
-    Rows without a valid version are dropped. The join is on the seller, and the validity range picks
-    among that seller's few versions. For a seller with many, the week is part of the key as well: a row
-    then meets only the versions of its week, and the seller's rows spread over many tasks.
+    Rows without a valid version are dropped.
     """
-    counts = rows_per(versions, "seller_id").where(f"row_cnt > {MANY_VERSIONS}")
-    restless = [row.seller_id for row in counts.orderBy(F.desc("row_cnt")).take(MAX_RESTLESS_SELLERS)]
-    key = ["seller_id"]
-    if restless:
-        rows, versions, key = *_with_weeks(rows, versions, restless), [*key, "week"]
-
-    ranges = versions.withColumns(
-        {"valid_from": day_key("effective_start_date"), "valid_until": day_key("effective_end_date")}
-    )
+    ranges = {"valid_from": day_key("effective_start_date"), "valid_until": day_key("effective_end_date")}
     valid = "date_key >= valid_from AND (valid_until IS NULL OR date_key < valid_until)"
-    return lookup(rows, ranges, key).where(valid).drop("valid_from", "valid_until", "week")
+    return candidate_versions(rows, versions.withColumns(ranges)).where(valid).drop(*ranges)
+
 
+def candidate_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Pair each row with a few versions of its seller, among them the valid one.
 
-def _with_weeks(rows: DataFrame, versions: DataFrame, sellers: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Give these sellers' rows their ``week``, and repeat their versions for each week they cover; 0 for the rest."""
-    is_chosen = F.col("seller_id").isin(sellers)
+    The join is on the seller and a week. That is 0 for most sellers, whose rows meet all of their few versions. For
+    a seller with many, a row meets only the versions of its week, and the seller's rows spread over many tasks.
+    """
+    restless = rows_per(versions, "seller_id", name="many_versions").where(f"many_versions > {MANY_VERSIONS}")
+    is_restless = F.isnotnull("many_versions")
     week = F.pmod(F.floor(F.unix_date(key_to_date("date_key")) / 7), F.lit(WEEKS_PER_CYCLE))
     first, last = "floor(unix_date(effective_start_date) / 7)", "floor(unix_date(effective_end_date) / 7)"
-    covered = f"sequence({first}, least({last}, {first} + {WEEKS_PER_CYCLE - 1}))"
-    weeks = F.when(is_chosen, F.expr(covered)).otherwise(F.expr("array(0L)"))
-    return (
-        rows.withColumn("week", F.when(is_chosen, F.coalesce(week, F.lit(0))).otherwise(0)),
-        versions.withColumn("week", F.explode(weeks)).withColumn("week", F.pmod("week", F.lit(WEEKS_PER_CYCLE))),
+    covered = F.expr(f"sequence({first}, least({last}, {first} + {WEEKS_PER_CYCLE - 1}))")
+
+    rows = lookup(rows, restless, "seller_id", "left").withColumn("week", or_zero(F.when(is_restless, week)))
+    versions = (
+        versions.join(restless, "seller_id", "left")
+        .withColumn("week", F.explode(F.when(is_restless, covered).otherwise(F.expr("array(0L)"))))
+        .withColumn("week", F.pmod("week", F.lit(WEEKS_PER_CYCLE)))
     )
+    return lookup(rows, versions, ["seller_id", "week"]).drop("week", "many_versions")
+
+
+def items_past_their_version(fact_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """The items whose seller version ends on or before their purchase day, as it does after a backdated move."""
+    ends = dim_seller.where("NOT is_current").select("seller_key", day_key("effective_end_date").alias("valid_until"))
+    return fact_item.join(ends, "seller_key").where("date_key >= valid_until").select(fact_item.columns)
+
+
+def rekeyed(fact_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """The items with the key of the version that ``dim_seller`` now has for their seller and day."""
+    sold = fact_item.join(dim_seller.select("seller_key", "seller_id"), "seller_key").drop("seller_key")
+    return with_seller_version(sold, dim_seller).select(fact_item.columns)

@@ -13,6 +13,7 @@ from orderlens.functions.rules import is_repeat_buyer
 from orderlens.operators.facts import PURCHASED
 from orderlens.operators.ranking import with_ntile
 from orderlens.period import ROLLING_WINDOW_DAYS, Period
+from orderlens.session import materialize
 
 RETENTION_OFFSETS = (7, 30, 90)
 SHORTEST_MONTH = 28
@@ -120,7 +121,8 @@ def rfm_segment(user_summary: DataFrame, labels: Mapping[tuple[bool, bool, bool]
     buyers order once, so quintiles would say nothing about frequency; it has fixed steps instead.
     """
     frequency = F.expr("CASE WHEN order_cnt >= 3 THEN 5 WHEN order_cnt = 2 THEN 4 ELSE 2 END")
-    buyers = user_summary.select("customer_unique_id", "recency_days", "order_cnt", "monetary")
+    # Ranking samples its input before it reads it, which would work out an unstored summary twice.
+    buyers = materialize(user_summary.select("customer_unique_id", "recency_days", "order_cnt", "monetary"))
     buyers = with_ntile(buyers, [F.desc_nulls_last("recency_days"), "customer_unique_id"], 5, "r_score")
     buyers = with_ntile(buyers.withColumn("f_score", frequency), ["monetary", "customer_unique_id"], 5, "m_score")
 

@@ -7,12 +7,15 @@ sum, mean or ratio of nothing is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import mean_days, seconds_between
-from orderlens.functions.money import amount, amount_per, cents, percent
+from orderlens.frames import union_all
+from orderlens.functions.dates import SECONDS_PER_DAY, mean_days, seconds_between
+from orderlens.functions.money import amount, amount_per, cents, or_zero, percent, ratio
+from orderlens.functions.parsing import has_text
 from orderlens.functions.rules import gmv_cents, is_delivered, is_invalid, is_repeat_buyer, is_valid
 from orderlens.operators.facts import DELIVERED, PURCHASED
 from orderlens.operators.measures import Measure, aggregate, measure_tables
@@ -88,9 +91,64 @@ def headline_metrics(
     return measure_tables(facts, HEADLINE, by)
 
 
+def headline_from_sources(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, history_start: date
+) -> DataFrame:
+    """The row of ``headline_metrics`` without building the facts, which would join the orders once each.
+
+    ``orders`` are the rows of ``order_milestones``, and ``items`` those of known sellers. Items, payments and reviews
+    are added up per order together, joined to the orders once, and then added up per buyer.
+    """
+    children = union_all(
+        [
+            items.select("order_id", F.lit(1).alias("items"), cents("price", "freight_value").alias("ordered")),
+            payments.select("order_id", cents("payment_value").alias("paid")),
+            reviews.select("order_id", has_text("review_comment_message").cast("int").alias("comments")),
+        ]
+    )
+    sums = (F.sum(name).alias(name) for name in ("items", "ordered", "paid", "comments"))
+    totals = children.groupBy("order_id").agg(*sums, F.count("comments").alias("reviews"))
+    is_sale = is_delivered() & F.expr(f"{PURCHASED} >= TIMESTAMP_NTZ '{history_start}' AND items > 0")
+    seconds = F.when(is_delivered(), seconds_between(PURCHASED, DELIVERED))
+    per_buyer = {
+        "orders": F.count("*"),
+        "gmv": F.sum(F.when(is_sale, F.col("ordered"))),
+        "sales": F.count_if(is_sale),
+        "paid": F.sum("paid"),
+        "invalid": F.sum(F.when(is_invalid(), F.col("paid"))),
+        "income": F.sum(F.when(is_valid(), F.col("paid"))),
+        "delivered": F.count_if(is_delivered()),
+        "on_time": F.sum("is_on_time"),
+        "promised": F.count("is_on_time"),
+        "seconds": F.sum(seconds),
+        "timed": F.count(seconds),
+        "comments": F.sum("comments"),
+        "reviews": F.sum("reviews"),
+    }
+    buyers = orders.join(totals, "order_id", "left").groupBy(*_BUYER)
+    repeaters = F.count_if(is_repeat_buyer("orders"))
+    figures = {
+        GMV: amount(F.sum("gmv")),
+        DELIVERED_ITEM_ORDERS: or_zero(F.sum("sales")),
+        AOV: amount_per(F.sum("gmv"), F.sum("sales")),
+        PAYMENT_FLOW: amount(F.sum("paid")),
+        INVALID_PAYMENT: amount(F.sum("invalid")),
+        PLATFORM_INCOME: amount(F.sum("income")),
+        DELIVERED_ORDERS: or_zero(F.sum("delivered")),
+        BUYERS: F.count("*"),
+        REPEAT_BUYERS: repeaters,
+        REPURCHASE_PCT: percent(repeaters, F.count("*")),
+        ON_TIME_PCT: percent(F.sum("on_time"), F.sum("promised")),
+        AVG_DELIVERY_DAYS: ratio(F.sum("seconds"), F.sum("timed") * SECONDS_PER_DAY),
+        COMMENT_PCT: percent(F.sum("comments"), F.sum("reviews")),
+    }
+    buyers = buyers.agg(*(value.alias(name) for name, value in per_buyer.items()))
+    return buyers.agg(*(figures[measure].alias(measure.name) for measure in HEADLINE))
+
+
 def gmv(fact_item: DataFrame, by: By = ()) -> DataFrame:
-    """Gross merchandise value: price plus freight of delivered items."""
-    return aggregate(fact_item, [GMV], by)
+    """Gross merchandise value: price plus freight of delivered items. A group without any has no row."""
+    return aggregate(fact_item.where(is_delivered()), [GMV], by)
 
 
 def payment_flow(fact_payment: DataFrame, by: By = ()) -> DataFrame:

@@ -118,9 +118,10 @@ def seller_scorecard(
     """Per seller: orders, buyers, cancellations, GMV, punctuality and review score.
 
     Items are reduced to one row per seller and order, and reviews to one per order, before they meet,
-    so nothing counts twice. An order shared by several sellers counts for each.
+    so nothing counts twice. An order shared by several sellers counts for each. Only the seller, order and
+    amounts of an item are used, so the items need not have been joined to their orders.
     """
-    seller_orders = sales_items.groupBy("seller_id", "order_id").agg(F.sum(gmv_cents()).alias("gmv_cents"))
+    seller_orders = sales_items.groupBy("seller_id", "order_id").agg(F.sum(item_cents()).alias("item_cents"))
     outcomes = fact_delivery.join(order_reviews(fact_review), "order_id", "left")
     scores = (
         lookup(seller_orders, outcomes, "order_id")
@@ -129,7 +130,7 @@ def seller_scorecard(
             F.count("*").alias("order_cnt"),
             F.countDistinct("customer_key").alias("buyer_cnt"),
             F.count_if(is_invalid()).alias("invalid_order_cnt"),
-            total("gmv_cents").alias("gmv"),
+            total(F.when(is_delivered(), F.col("item_cents"))).alias("gmv"),
             percent(F.sum("is_on_time"), F.count("is_on_time")).alias("on_time_pct"),
             F.sum("review_cnt").alias("review_cnt"),
             ratio(F.sum("score_sum"), F.sum("score_cnt"), 4).alias("avg_score"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.frames import latest_per_key
+from orderlens.functions.money import amount, cents, or_zero
 
 # An order's newest update is the last by these columns, whenever it arrived.
 UPDATE_RECENCY = ("updated_at", "update_id")
@@ -19,3 +21,13 @@ def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders after each one's newest update has replaced its row or added it; both as text or both typed."""
     untouched = orders.join(updates.select("order_id").distinct(), "order_id", "left_anti")
     return untouched.unionByName(newest_updates(updates).select(orders.columns))
+
+
+def with_restatement(summary: DataFrame, before: DataFrame, key: str, money: str) -> DataFrame:
+    """Add to each row of a summary ``<money>_change``, and whether it ``is_restated``: new, or other than before."""
+    row = F.struct(*summary.columns)
+    return summary.join(before.select(key, row.alias("before")), key, "left").select(
+        *summary.columns,
+        amount(cents(money) - or_zero(cents(f"before.{money}"))).alias(f"{money}_change"),
+        (~row.eqNullSafe(F.col("before"))).alias("is_restated"),
+    )

@@ -15,7 +15,7 @@ from orderlens.operators import history
 from orderlens.operators.components import connected_members
 from orderlens.operators.quantiles import middle_values
 from orderlens.operators.ranking import surrogate_keys, with_ntile
-from orderlens.period import DEFAULT_PERIOD
+from orderlens.queries.inputs import PUBLISHED_PERIOD
 from tests.comparing import rows, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
@@ -77,9 +77,8 @@ def test_components_of_chains_a_crowd_and_random_groups(spark):
     assert rows(found) == merged_sets(memberships)
 
 
-@pytest.mark.parametrize("most_restless", [1, 1000])
-def test_versions_of_sellers_who_move_all_the_time(spark, shop, monkeypatch, most_restless):
-    chance, start = random.Random(9), DEFAULT_PERIOD.history_start
+def test_versions_of_sellers_who_move_all_the_time(spark, shop):
+    chance, start = random.Random(9), PUBLISHED_PERIOD.history_start
     shop.seller("daily").seller("often")
     moves = {"s1": [400], "daily": [*range(1, 200), 1500, 900_000], "often": sorted(chance.sample(range(1, 2500), 30))}
     for seller, offsets in moves.items():
@@ -88,7 +87,6 @@ def test_versions_of_sellers_who_move_all_the_time(spark, shop, monkeypatch, mos
     asked = [(seller, offset) for seller in moves for offset in range(-3, 3000)]
     days = [(seller, offset, int(f"{start + timedelta(days=offset):%Y%m%d}")) for seller, offset in asked]
 
-    monkeypatch.setattr(history, "MAX_RESTLESS_SELLERS", most_restless)
     sales = small_table(spark, [*days, ("daily", None, None)], "seller_id string, offset int, date_key int")
     found = history.with_seller_version(sales, shop.market(spark).seller_history)
     assert rows(found, "seller_id", "offset", "effective_start_date") == sorted(
@@ -96,3 +94,16 @@ def test_versions_of_sellers_who_move_all_the_time(spark, shop, monkeypatch, mos
         for seller, offset in asked
         if offset >= 0
     )
+
+
+def test_a_sale_meets_few_versions_however_many_sellers_move_often(spark):
+    versions = spark.range(1500 * 40).selectExpr(
+        "string(id div 40) AS seller_id",
+        "date_add(DATE '2017-01-01', int(id % 40) * 10) AS effective_start_date",
+        "if(id % 40 = 39, NULL, date_add(effective_start_date, 10)) AS effective_end_date",
+    )
+    sales = spark.range(1500 * 12).selectExpr("string(id div 12) AS seller_id", "int(20170115 + id % 12 * 100) AS date_key")
+    assert history.candidate_versions(sales, versions).count() <= 2 * sales.count()
+    assert history.with_seller_version(sales, versions).count() == sales.count()
+    # Planning the join reads nothing, or this would raise.
+    history.with_seller_version(sales, versions.where("raise_error('read too early') IS NULL"))

@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from orderlens import session
 from orderlens.operators import history, sales, summaries
 from orderlens.plans.marketplace import Marketplace
 from orderlens.queries import named_queries
+from orderlens.queries.inputs import PUBLISHED_PERIOD
 from orderlens.sources.catalog import SOURCES, Sources
 from tests.comparing import plan_of, settings
 
@@ -35,8 +37,16 @@ def test_daily_sales_read_only_their_columns_and_parse_each_once(query_plan):
     assert sorted(re.findall(r"RLIKE\((\w+)#", plan)) == ["freight_value", "order_purchase_timestamp", "price"]
 
 
-def test_the_status_filter_reaches_the_scan(query_plan):
-    assert "EqualTo(order_status,delivered)" in query_plan("sales_by_geography")
+@pytest.mark.parametrize("name", ["sales_by_geography", "gmv"])
+def test_the_status_filter_reaches_the_scan(query_plan, name):
+    assert "EqualTo(order_status,delivered)" in query_plan(name)
+
+
+@pytest.mark.parametrize("name", ["headline_metrics", "delivery_time_stats", "seller_scorecard"])
+def test_the_orders_are_scanned_once(query_plan, monkeypatch, name):
+    stored, write = [], session._written
+    monkeypatch.setattr(session, "_written", lambda df, *rest: stored.append(plan_of(df)) or write(df, *rest))
+    assert "".join([query_plan(name), *stored]).count("raw_orders.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -63,7 +73,7 @@ def generated_market(spark, hot_column: str) -> Marketplace:
         columns = [f"{value(column)} AS {column}" for column in SOURCES[name].columns]
         return spark.range(0, 60_000, 1, 8).selectExpr(*columns, *(["id AS move_id"] if name == "seller_moves" else []))
 
-    return Marketplace(Sources(table))
+    return Marketplace(Sources(table), PUBLISHED_PERIOD)
 
 
 @pytest.mark.parametrize(
