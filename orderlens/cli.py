@@ -13,12 +13,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.period import DEFAULT_PERIOD, Period
-from orderlens.plans import exploration, incremental, layers, refresh
+from orderlens.period import Period
+from orderlens.plans import audit, exploration, incremental, layers, refresh
+from orderlens.plans.live import LiveWarehouse
 from orderlens.plans.marketplace import Marketplace
+from orderlens.quality.history import seller_history_checks
 from orderlens.queries import named_queries
-from orderlens.session import build_session
+from orderlens.queries.inputs import PERIOD_SETTING
+from orderlens.session import HASH_JOINS, build_session
 from orderlens.sources.catalog import Sources
+from orderlens.sources.changes import ChangeLog
 from orderlens.sources.drop import Drop
 from orderlens.sources.warehouse import LAYER_SCHEMAS, Warehouse
 from orderlens.streaming import order_feed, sales
@@ -32,6 +36,7 @@ MERGES = {
     "dim_customer": (incremental.CustomerDimension, "order_updates"),
     "fact_delivery": (incremental.DeliveryFact, "order_updates"),
     "trade_daily": (incremental.TradeDaily, "order_updates"),
+    "user_summary": (incremental.UserSummary, "order_updates"),
 }
 
 # The streaming jobs, each with the sources that it reads as streams.
@@ -50,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
-        arguments.run(build_session(arguments.master), arguments)
+        arguments.run(build_session(arguments.master, HASH_JOINS if arguments.hash_joins else None), arguments)
     except refresh.RefreshError as error:
         print(error, file=sys.stderr)
         return 1
@@ -69,6 +74,7 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
         arguments.baseline,
         arguments.step or refresh.STEPS,
     )
+    result.tables(spark).show(100, truncate=False)
     result.report(spark).show(truncate=False)
     result.raise_on_failure()
 
@@ -80,6 +86,29 @@ def _baseline(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(refresh.source_baseline(spark, market), indent=2, sort_keys=True))
 
 
+def _freeze(spark: SparkSession, arguments: Arguments) -> None:
+    """Store what a warehouse built from a CSV drop must hold, for later audits."""
+    drop = _drop(spark, arguments)
+    sources = Sources(drop.read).replacing(seller_moves=drop.seller_moves())
+    audit.freeze_baseline(spark, sources, arguments.baseline, _period(arguments, sources))
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Hold all layers against a frozen baseline, without changing any."""
+    report = audit.audit_warehouse(_drop(spark, arguments), _warehouse(spark, arguments), arguments.baseline)
+    _deliver({"audit": report}, arguments)
+    if failed := report.where("NOT passed").count():
+        raise refresh.RefreshError(f"the audit failed: {failed} checks did not pass")
+
+
+def _check_history(spark: SparkSession, arguments: Arguments) -> None:
+    """Look for overlaps, gaps and wrong current flags in a stored seller dimension."""
+    findings = seller_history_checks(_stored(spark, arguments.path))
+    _deliver({"seller_history_checks": findings}, arguments)
+    if not findings.isEmpty():
+        raise refresh.RefreshError(f"the seller history at {arguments.path} is not sound")
+
+
 def _profile(spark: SparkSession, arguments: Arguments) -> None:
     """Take a first look at a CSV drop."""
     _deliver(exploration.profile_reports(Marketplace(Sources(_drop(spark, arguments).read))), arguments)
@@ -105,23 +134,39 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on Parquet sources."""
-    _deliver({arguments.name: named_queries()[arguments.name](spark, arguments.data)}, arguments)
+    session = spark.newSession()
+    session.conf.set(PERIOD_SETTING, json.dumps(_marketplace(spark, arguments).period.to_dict()))
+    _deliver({arguments.name: named_queries()[arguments.name](session, arguments.data)}, arguments)
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge a feed into a stored table."""
+    """Merge a feed into a stored table, or into a warehouse."""
     table_class, feed = MERGES[arguments.name]
     market = _marketplace(spark, arguments)
-    stored = table_class(spark, arguments.path, market)
-    if arguments.build:
-        stored.build()
-    stored.merge(market.sources.typed(feed))
+    if arguments.warehouse:
+        kept = LiveWarehouse(_warehouse(spark, arguments))
+        apply = kept.apply_seller_moves if feed == "seller_moves" else kept.apply_order_updates
+    else:
+        single = table_class(spark, arguments.path, market)
+        kept, apply = single.table, single.merge
+        if arguments.build:
+            single.build()
+    apply(market.sources.typed(feed))
+    if arguments.compact:
+        kept.compact()
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
-    """Load purchase months into the item fact, replacing each."""
-    dim_seller = spark.read.parquet(arguments.dim_seller) if arguments.dim_seller else None
-    incremental.ItemFact(spark, arguments.path, _marketplace(spark, arguments), dim_seller).backfill(arguments.months)
+    """Load purchase months into an item fact, or into a warehouse, replacing each."""
+    market = _marketplace(spark, arguments)
+    if arguments.warehouse:
+        live = LiveWarehouse(_warehouse(spark, arguments), market.sources)
+        live.backfill(arguments.months)
+        if arguments.compact:
+            live.compact()
+    else:
+        dim_seller = _stored(spark, arguments.dim_seller) if arguments.dim_seller else None
+        incremental.ItemFact(spark, arguments.path, market, dim_seller).backfill(arguments.months)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -145,10 +190,15 @@ def _marketplace(spark: SparkSession, arguments: Arguments) -> Marketplace:
     return Marketplace(sources, _period(arguments, sources))
 
 
-def _period(arguments: Arguments, sources: Sources) -> Period:
-    base = Period.covering(sources.typed("raw_orders")) if arguments.period_from_data else DEFAULT_PERIOD
-    days = {field.name: getattr(arguments, field.name) for field in fields(Period)}
-    return replace(base, **{name: day for name, day in days.items() if day})
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return ChangeLog(spark, path).applied_to(spark.read.parquet(path))
+
+
+def _period(arguments: Arguments, sources: Sources) -> Period | None:
+    days = {field.name: day for field in fields(Period) if (day := getattr(arguments, field.name))}
+    if len(days) == len(fields(Period)):
+        return Period(**days)
+    return replace(Period.covering(sources.typed("raw_orders")), **days) if days else None
 
 
 def _deliver(reports: dict[str, DataFrame], arguments: Arguments) -> None:
@@ -167,23 +217,28 @@ def _json_file(path: str) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    drop, warehouse, data, target, period, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    drop, warehouse, data, target, either, period, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     pairs = {"type": _pair, "action": "append", "default": []}
     drop.add_argument("--drop", required=True, help="folder with the nine CSV exports")
     drop.add_argument("--file", **pairs, metavar="TABLE=NAME", help="an export that is not named <table>.csv")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the four layers")
     warehouse.add_argument("--layer-root", **pairs, metavar="LAYER=PATH", help="a layer that is kept elsewhere")
     data.add_argument("--data", required=True, help="folder with the sources as <table>.parquet")
-    target.add_argument("--path", required=True, help="where the job keeps its table")
-    period.add_argument("--period-from-data", action="store_true", help="derive the dates below from the purchases")
+    target.add_argument("--path", required=True, help="where the table is kept")
+    places = either.add_mutually_exclusive_group(required=True)
+    places.add_argument("--path", help="a table that is kept on its own")
+    places.add_argument("--warehouse", help="root folder of a warehouse; all tables that depend on the change follow")
+    either.add_argument("--layer-root", **pairs, metavar="LAYER=PATH", help="a layer that is kept elsewhere")
+    either.add_argument("--compact", action="store_true", help="also rewrite the files, for readers of plain Parquet")
     for field in fields(Period):
-        default = getattr(DEFAULT_PERIOD, field.name)
-        period.add_argument(f"--{field.name.replace('_', '-')}", type=date.fromisoformat, help=f"default {default}")
+        option = f"--{field.name.replace('_', '-')}"
+        period.add_argument(option, type=date.fromisoformat, help="by default derived from the purchases")
     output.add_argument("--out", help="folder to write the whole result to, as Parquet")
     output.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print (default 100)")
 
     parser = argparse.ArgumentParser(prog="orderlens", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--hash-joins", action="store_true", help="join by hash; needs some 2 GB of heap per core")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -197,22 +252,26 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--expected-rows", type=_json_file, metavar="JSON", help="the sender's rows per table")
     refreshing.add_argument("--baseline", type=_json_file, metavar="JSON", help="the figures the gates must find")
     command("baseline", _baseline, drop, warehouse, period)
+    frozen = {"required": True, "metavar": "JSON", "help": "where the baseline is stored"}
+    command("freeze", _freeze, drop, period).add_argument("--baseline", **frozen)
+    command("audit", _audit, drop, warehouse, output).add_argument("--baseline", **frozen)
+    command("check-history", _check_history, target, output)
     command("profile", _profile, drop, output)
     command("investigate", _investigate, drop, output)
     command("infer", _infer, drop, output)
     querying = command("sql", _sql, warehouse, output)
     querying.add_argument("statement")
     querying.add_argument("--layer", action="append", choices=LAYER_SCHEMAS, help="open only these layers")
-    ready_made = command("query", _query, data, output)
+    ready_made = command("query", _query, data, period, output)
     ready_made.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries listed below")
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
     ready_made.epilog = "\n".join(f"{name:31}{query.__doc__}" for name, query in named_queries().items())
-    merging = command("merge", _merge, data, target, period)
+    merging = command("merge", _merge, data, either, period)
     merging.add_argument("name", choices=MERGES)
-    merging.add_argument("--build", action="store_true", help="first build the table anew from the sources")
-    backfilling = command("backfill", _backfill, data, target, period)
+    merging.add_argument("--build", action="store_true", help="with --path: first build the table from the sources")
+    backfilling = command("backfill", _backfill, data, either, period)
     backfilling.add_argument("months", nargs="+", metavar="YYYY-MM")
-    backfilling.add_argument("--dim-seller", metavar="PATH", help="the stored seller dimension to take the keys from")
+    backfilling.add_argument("--dim-seller", metavar="PATH", help="with --path: the dimension to take the keys from")
     streaming = command("stream", _stream, data, target, period)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--interval", help="time between batches, such as '1 minute'; without it, catch up and end")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,9 @@ class Period:
         first_snapshot: first month end with a full rolling repurchase window behind it.
     """
 
-    history_start: date = date(2016, 9, 1)
-    last_day: date = date(2018, 10, 17)
-    first_snapshot: date = date(2016, 12, 31)
+    history_start: date
+    last_day: date
+    first_snapshot: date
 
     @property
     def anchor(self) -> date:
@@ -43,5 +43,16 @@ class Period:
             raise ValueError("no order has a purchase time, so the period cannot be derived")
         return cls(**span.asDict())
 
+    def purchases_outside(self, orders: DataFrame) -> int:
+        """How many of the typed ``orders`` were purchased before or after the period."""
+        day = F.col("order_purchase_timestamp").cast("date")
+        return orders.where(~day.between(self.history_start, self.last_day)).count()
+
+    def to_dict(self) -> dict[str, str]:
+        """The dates as text, by name."""
+        return {name: day.isoformat() for name, day in asdict(self).items()}
 
-DEFAULT_PERIOD = Period()
+    @classmethod
+    def from_dict(cls, days: dict[str, str]) -> Period:
+        """The period that ``to_dict`` described."""
+        return cls(**{name: date.fromisoformat(day) for name, day in days.items()})

@@ -1,28 +1,29 @@
-"""Keep stored dimensions, facts and summaries current from the feeds, without a full rebuild.
+"""Keep single dimensions, facts and summaries current from the feeds, each in a folder of its own.
 
 Each class wraps one table: ``build`` stores its starting state, and ``merge`` applies a batch. Merging
-a batch again changes nothing, so a job that was stopped is simply run again.
+a batch again changes nothing, so a job that was stopped is simply run again. The warehouse's tables have
+another layout and depend on each other; these classes refuse them, and ``plans.live`` keeps them current.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.frames import union_all
-from orderlens.functions.dates import day_key, key_to_month, month_of
-from orderlens.functions.money import amount, cents, or_zero, total
+from orderlens.frames import matching, union_all
+from orderlens.functions.dates import day_key, key_to_month, month_of, require_months
+from orderlens.functions.money import or_zero, total
 from orderlens.functions.rules import gmv_cents
 from orderlens.operators import dimensions, facts, summaries
-from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_KEY_ORDER, SELLER_VERSION
+from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_VERSION
 from orderlens.operators.facts import PURCHASED
-from orderlens.operators.ranking import surrogate_keys
-from orderlens.operators.updates import UPDATE_RECENCY, apply_order_updates, newest_updates
+from orderlens.operators.updates import UPDATE_RECENCY, apply_order_updates, newest_updates, with_restatement
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import materialize
+from orderlens.sources.catalog import DAILY_SOURCES
+from orderlens.sources.feed_log import FeedLog
 from orderlens.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, hash_bucket
 from orderlens.sources.warehouse import DETAIL_SCHEMAS, SUMMARY_SCHEMAS
 
@@ -57,10 +58,7 @@ class SellerDimension:
             }
         )
         versions = dimensions.with_validity(candidates.where("place = 1"))
-
-        # New versions have no stored key and so sort first, which gives them the next free keys.
-        keyed = surrogate_keys(versions, ["stored_key", *SELLER_KEY_ORDER], "next_key", first=highest_key + 1)
-        self.table.upsert(keyed.withColumn("seller_key", F.expr("int(coalesce(stored_key, next_key))")), ["seller_key"])
+        self.table.upsert(dimensions.with_further_keys(versions, highest_key), ["seller_key"])
 
     def read(self) -> DataFrame:
         """The dimension as it stands."""
@@ -147,7 +145,7 @@ class TradeDaily:
     """The stored ``trade_daily``, restated for just the days that updated orders touch."""
 
     def __init__(self, spark: SparkSession, path: str, market: Marketplace):
-        self.table = trade_daily_table(spark, path)
+        self.table, self.log = trade_daily_table(spark, path), FeedLog(spark, path, "order_updates")
         self.market = market
 
     def build(self) -> None:
@@ -155,34 +153,55 @@ class TradeDaily:
         self.table.overwrite(self.market.trade_daily)
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Restate the summary for the typed ``updates``, which are all those received since the export.
+        """Restate the summary for a batch of typed updates. Those of earlier batches stay in force.
 
         Returns the summary afterwards, with each day's ``gmv_change`` and whether it ``is_restated``.
         """
-        market, stored, purchase_day = self.market, self.table.rows_to_update(), day_key(PURCHASED)
-        # An update can move an order to another day, so the days it was on before count as touched too.
-        touched_orders = union_all([market.orders.join(updates.select("order_id").distinct(), "order_id"), updates])
-        days = materialize(touched_orders.select(purchase_day.alias("date_key")).dropna().distinct())
-
-        # The days are bounded by the calendar.
-        on_those_days = apply_order_updates(market.orders, updates).join(
-            F.broadcast(days), purchase_day == F.col("date_key"), "left_semi"
-        )
-        placed = facts.placed_orders(on_those_days, market.customers)
-        items = facts.sales_items(market.items, placed, market.sellers, market.period.history_start)
-        row = F.struct(*self.table.columns)
-        restated = materialize(
-            days.join(summaries.trade_daily(items), "date_key", "left")
-            .join(stored.select("date_key", row.alias("before")), "date_key", "left")
-            .select(
-                *self.table.columns,
-                amount(cents("gmv") - or_zero(cents("before.gmv"))).alias("gmv_change"),
-                (~row.eqNullSafe(F.col("before"))).alias("is_restated"),
-            )
-        )
-        self.table.upsert(restated.where("is_restated"), ["date_key"], keep="order_cnt IS NOT NULL")
-        changes = restated.select("date_key", "gmv_change", "is_restated")
-        return self.read().join(changes, "date_key", "left").fillna({"gmv_change": 0.0, "is_restated": False})
+        market, before = self.market, materialize(self.table.rows_to_update())
+        with self.log.applying(updates) as waiting:
+            if waiting is not None:
+                versions = _all_versions(market.orders, self.log, waiting)
+                days = materialize(versions.select(day_key(PURCHASED).alias("date_key")).dropna().distinct())
+                # The days are bounded by the calendar.
+                on_those_days = apply_order_updates(market.orders, self.log.rows()).join(
+                    F.broadcast(days), day_key(PURCHASED) == F.col("date_key"), "left_semi"
+                )
+                placed = facts.placed_orders(on_those_days, market.customers)
+                items = facts.sales_items(market.items, placed, market.sellers, market.period.history_start)
+                self.table.replace_keys(days, summaries.trade_daily(items))
+        return with_restatement(self.read(), before, "date_key", "gmv")
+
+    def read(self) -> DataFrame:
+        """The summary as it stands."""
+        return self.table.rows()
+
+
+class UserSummary:
+    """The stored ``user_summary``, restated for just the buyers that updated orders touch. Its anchor stays."""
+
+    def __init__(self, spark: SparkSession, path: str, market: Marketplace, buckets: int = DEFAULT_BUCKETS):
+        schema = f"{SUMMARY_SCHEMAS['user_summary']}, bucket int"
+        self.table = PartitionedTable(spark, path, schema, hash_bucket("customer_unique_id", buckets))
+        self.log, self.market = FeedLog(spark, path, "order_updates"), market
+
+    def build(self) -> None:
+        """Store the summary that the orders export gives."""
+        self.table.overwrite(self.market.user_summary)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Restate the summary for a batch of typed updates. Those of earlier batches stay in force."""
+        market = self.market
+        self.table.rows_to_update()
+        with self.log.applying(updates) as waiting:
+            if waiting is None:
+                return
+            versions = facts.placed_orders(_all_versions(market.orders, self.log, waiting), market.customers)
+            buyers = materialize(versions.select("customer_unique_id").distinct())
+            orders = apply_order_updates(market.orders, self.log.rows())
+            placed = materialize(facts.placed_orders(orders, matching(market.customers, buyers)))
+            items = facts.sales_items(market.items, placed, market.sellers, market.period.history_start)
+            restated = summaries.user_summary(facts.order_milestones(placed), items, market.period.anchor)
+            self.table.replace_keys(buyers, restated)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""
@@ -209,12 +228,15 @@ class ItemFact:
 
     def backfill(self, months: Sequence[str]) -> None:
         """Load the given ``yyyy-MM`` months from the sources. Each replaces its month; no other is rewritten."""
-        if not all(re.fullmatch(r"[0-9]{4}-[0-9]{2}", month) for month in months):
-            raise ValueError(f"months must be written yyyy-MM: {months}")
-        placed = self.market.placed_orders.where(month_of(PURCHASED).isin(list(months)))
-        rows = materialize(facts.fact_order_item(self.market.items, placed, self.dim_seller))
-        loaded = {month for (month,) in rows.select(key_to_month("date_key")).distinct().collect()}
-        self.table.replace_partitions(rows, emptied=sorted(set(months) - loaded))
+        require_months(months)
+        if not months:
+            return
+        # This test of the text reaches the scan. A time with spaces in front sorts before "!".
+        text = F.col(PURCHASED)
+        near = self.market.sources.text("raw_orders").where(text.between(min(months), f"{max(months)}~") | (text < "!"))
+        orders = DAILY_SOURCES["raw_orders"].typed(near).where(month_of(PURCHASED).isin(list(months)))
+        placed = facts.placed_orders(orders, self.market.customers)
+        self.table.replace_partitions(facts.fact_order_item(self.market.items, placed, self.dim_seller), months)
 
     def read(self) -> DataFrame:
         """The fact as it stands."""
@@ -238,3 +260,8 @@ def trade_daily_table(spark: SparkSession, path: str) -> PartitionedTable:
     """An updatable ``trade_daily``, by year: it has only one row per day."""
     schema = f"{SUMMARY_SCHEMAS['trade_daily']}, year int"
     return PartitionedTable(spark, path, schema, F.expr("int(date_key div 10000)"))
+
+
+def _all_versions(orders: DataFrame, log: FeedLog, updates: DataFrame) -> DataFrame:
+    """Every version that the updated orders have had: one that moves to another day or buyer touches both."""
+    return matching(union_all([orders, log.rows()]), updates.select("order_id").distinct())

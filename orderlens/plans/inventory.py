@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.frames import labelled_union, union_all
-from orderlens.functions.money import cents, or_zero, total
+from orderlens.functions.money import amount, cents, or_zero, total
 from orderlens.operators.profiling import per_column
 from orderlens.session import map_concurrently
 from orderlens.sources.snapshots import Layer, batch_date, read_snapshot
@@ -30,6 +30,9 @@ MART_TOTALS = {
     "rfm_segment": ("order_cnt", "int(rfm_segment = 'key_value')"),
 }
 
+# A table's changes are reported with the total of whichever of these it has.
+CHANGE_TOTALS = ("gmv", "payment_flow", "product_gmv", "recency_days")
+
 
 def landing_inventory(landing: Layer) -> DataFrame:
     """Rows, nulls and bytes of every landed column, to set against the exports."""
@@ -83,6 +86,24 @@ def warehouse_inventory(warehouse: Warehouse) -> DataFrame:
     return labelled_union(layers, "layer")
 
 
+def change_inventory(warehouse: Warehouse, earlier: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its rows, those added and removed since an earlier copy (a changed row is both), and its total."""
+
+    def measured(name: str) -> DataFrame:
+        now = warehouse.read(name)
+        sides = now.withColumn("is_now", F.lit(True)).unionByName(earlier[name].withColumn("is_now", F.lit(False)))
+        counted = sides.groupBy(now.columns).agg(F.expr("count_if(is_now) AS now"), F.expr("count_if(NOT is_now) AS was"))
+        summed = next((column for column in CHANGE_TOTALS if column in now.columns), "double(NULL)")
+        return counted.agg(
+            F.expr("coalesce(sum(now), 0) AS row_cnt"),
+            F.expr("coalesce(sum(greatest(now - was, 0)), 0) AS added_cnt"),
+            F.expr("coalesce(sum(greatest(was - now, 0)), 0) AS removed_cnt"),
+            amount(F.sum(F.expr("nullif(now, 0)") * cents(summed))).alias("total"),
+        )
+
+    return labelled_union(map_concurrently(warehouse.detail.spark, measured, earlier), "table_name")
+
+
 def _inventory(layer: Layer, figures: Mapping[str, Sequence[Column]]) -> DataFrame:
     def measured(name: str) -> DataFrame:
         table = layer.snapshot(name)

@@ -1,25 +1,30 @@
 """Build the four layers of the warehouse. Each job replaces its tables and returns their row counts.
 
 A job opens all of its inputs before it writes, so one that is missing leaves the layer as it was.
+Without a ``period``, the summaries and marts take that of the detail layer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderlens import files
+from orderlens.functions.parsing import Kind, is_lost, parse
 from orderlens.operators import facts, marts, summaries
 from orderlens.operators.profiling import malformed_values
-from orderlens.period import DEFAULT_PERIOD, Period
+from orderlens.period import Period
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import map_concurrently, run_together
+from orderlens.session import map_concurrently, materialized, run_together
 from orderlens.sources.catalog import DAILY_SOURCES, Sources
 from orderlens.sources.drop import Drop
+from orderlens.sources.feed_log import FeedLog
 from orderlens.sources.snapshots import Layer, write_snapshot
-from orderlens.sources.warehouse import DETAIL_SCHEMAS
+from orderlens.sources.warehouse import DETAIL_SCHEMAS, Warehouse
 
 # No table is built from these columns, so malformed text in them does not stop the build.
 UNUSED_COLUMNS = {"review_answer_timestamp"}
@@ -33,12 +38,17 @@ class MalformedSourceError(ValueError):
 
 
 def land_sources(drop: Drop, landing: Layer, dt: date) -> dict[str, int]:
-    """Store the nine exports unchanged, every column as text."""
-    tables = map_concurrently(landing.spark, drop.read, DAILY_SOURCES)
-    return map_concurrently(landing.spark, lambda name: write_snapshot(tables[name], landing.path(name), dt), tables)
+    """Store the nine exports unchanged, every column as text. No table is replaced until all files have been parsed."""
+    with ExitStack() as copies:
 
+        def stage(table: DataFrame) -> DataFrame:
+            return copies.enter_context(materialized(table, landing.spark))
 
-def landed_marketplace(landing: Layer, seller_moves: DataFrame, period: Period = DEFAULT_PERIOD) -> Marketplace:
+        staged = map_concurrently(landing.spark, lambda name: drop.consume(name, stage), DAILY_SOURCES)
+        return map_concurrently(landing.spark, lambda name: write_snapshot(staged[name], landing.path(name), dt), staged)
+
+
+def landed_marketplace(landing: Layer, seller_moves: DataFrame, period: Period | None = None) -> Marketplace:
     """The marketplace as the landing layer has it. A missing table is an error."""
     tables = {name: landing.read(name) for name in DAILY_SOURCES} | {"seller_moves": seller_moves}
     return Marketplace(Sources(tables.__getitem__), period)
@@ -69,26 +79,60 @@ def store_detail_tables(
 
     seller_rows, _ = run_together(detail.spark, lambda: store("dim_seller"), market.share_orders)
     others = [name for name in tables if name != "dim_seller"]
-    return {"dim_seller": seller_rows} | map_concurrently(detail.spark, store, others)
+    other_rows, _ = run_together(
+        detail.spark,
+        lambda: map_concurrently(detail.spark, store, others),
+        lambda: seller_move_log(detail).start_with(market.seller_moves),
+    )
+    store_period(detail, market.period)
+    return {"dim_seller": seller_rows} | other_rows
+
+
+def store_modelled_tables(market: Marketplace, warehouse: Warehouse, dt: date) -> None:
+    """Store the detail, summary and mart layers without any gate, taking malformed values as null."""
+    store_detail_tables(market, warehouse.detail, dt)
+    build_summary_layer(warehouse.detail, warehouse.summary, dt)
+    build_mart_layer(warehouse.detail, warehouse.summary, warehouse.mart, dt)
+
+
+def seller_move_log(detail: Layer) -> FeedLog:
+    """The moves behind the stored ``dim_seller``, which later ones have to be weighed against."""
+    return FeedLog(detail.spark, detail.path("dim_seller"), "seller_moves")
+
+
+def store_period(detail: Layer, period: Period) -> None:
+    """Note the period of the star schema, for the jobs that build on it."""
+    files.write_note(detail.spark, detail.path("_period"), period.to_dict())
+
+
+def stored_period(detail: Layer) -> Period:
+    """The period that the star schema was built for, or else the one that its orders span."""
+    noted = files.read_note(detail.spark, detail.path("_period"))
+    return Period.from_dict(noted) if noted else Period.covering(detail.read("fact_delivery"))
 
 
 def require_well_formed(sources: Sources, examples: int = 5) -> None:
-    """Raise ``MalformedSourceError``, naming the most frequent offenders, if any used value is malformed."""
+    """Raise ``MalformedSourceError``, naming the most frequent offenders, if any used value would be lost."""
     used = {
         name: {column: kind for column, kind in source.kinds.items() if column not in UNUSED_COLUMNS}
         for name, source in DAILY_SOURCES.items()
         if source.kinds
     }
-    found = malformed_values(sources.daily_text(), used)
+
+    def described(row: Row) -> str:
+        too_large = row.number is not None and used[row.table_name][row.column_name] is Kind.MONEY
+        return f"{row.table_name}.{row.column_name} = {row.raw_value!r} ({'out of range, ' * too_large}{row.row_cnt} rows)"
+
+    found = malformed_values(sources.daily_text(), used, is_lost).withColumn("number", parse("raw_value", Kind.NUMBER))
     offenders = found.orderBy(F.desc("row_cnt"), "table_name", "column_name", "raw_value").take(examples)
     if offenders:
-        listed = (f"{row.table_name}.{row.column_name} = {row.raw_value!r} ({row.row_cnt} rows)" for row in offenders)
-        raise MalformedSourceError(f"malformed values, such as {'; '.join(listed)}")
+        raise MalformedSourceError(f"malformed values, such as {'; '.join(map(described, offenders))}")
 
 
-def build_summary_layer(detail: Layer, summary: Layer, dt: date, period: Period = DEFAULT_PERIOD) -> dict[str, int]:
+def build_summary_layer(detail: Layer, summary: Layer, dt: date, period: Period | None = None) -> dict[str, int]:
     """Store the summaries per purchase day, approval day, buyer and product."""
     items, payments, reviews, orders, products = map(detail.read, SUMMARY_INPUTS)
+    period = period or stored_period(detail)
     builders = {
         "trade_daily": lambda: summaries.trade_daily(items),
         "payment_daily": lambda: summaries.payment_daily(payments),
@@ -99,10 +143,11 @@ def build_summary_layer(detail: Layer, summary: Layer, dt: date, period: Period
 
 
 def build_mart_layer(
-    detail: Layer, summary: Layer, mart: Layer, dt: date, period: Period = DEFAULT_PERIOD
+    detail: Layer, summary: Layer, mart: Layer, dt: date, period: Period | None = None
 ) -> dict[str, int]:
     """Store the sales trend, repurchase, retention and RFM reports."""
     orders, days, buyers = detail.read("fact_delivery"), summary.read("trade_daily"), summary.read("user_summary")
+    period = period or stored_period(detail)
     builders = {
         "trade_trend": lambda: marts.trade_trend(days),
         "repurchase": lambda: marts.repurchase(orders, period),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import dimensions, facts, marts, summaries
 from orderlens.operators.payments import order_balances
-from orderlens.period import DEFAULT_PERIOD, Period
+from orderlens.period import Period
 from orderlens.session import apply_defaults, materialize
 from orderlens.sources.catalog import Sources
 
@@ -18,18 +18,25 @@ def _typed(name: str) -> property:
 
 
 class Marketplace:
-    """Says which inputs each table is made from. A table is named after the operator that builds it."""
+    """Says which inputs each table is made from. A table is named after the operator that builds it.
 
-    def __init__(self, sources: Sources, period: Period = DEFAULT_PERIOD):
+    Without a ``period``, it is the one that the purchases span.
+    """
+
+    def __init__(self, sources: Sources, period: Period | None = None):
         self.sources = sources
-        self.period = period
+        self._given_period = period
         self._shares_orders = False
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Marketplace:
+    def from_parquet(cls, spark: SparkSession, data_dir: str, period: Period | None = None) -> Marketplace:
         """The marketplace whose source tables are ``<data_dir>/<name>.parquet``."""
         return cls(Sources.from_parquet(apply_defaults(spark), data_dir), period)
 
+    @cached_property
+    def period(self) -> Period:
+        return self._given_period or Period.covering(self.orders)
+
     def share_orders(self) -> None:
         """Parse and join orders and customers once, for all the tables that are asked for from now on."""
         if not self._shares_orders:
@@ -116,6 +123,10 @@ class Marketplace:
         # Items have known orders only, so the reviews need not be reduced to their fact first.
         return summaries.product_summary(self.dim_product, self.sales_items, self.reviews)
 
+    @cached_property
+    def retention_cohort(self) -> DataFrame:
+        return marts.retention_cohort(self.order_milestones, self.period)
+
     @cached_property
     def rfm_segment(self) -> DataFrame:
         return marts.rfm_segment(self.user_summary)

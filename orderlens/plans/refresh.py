@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderlens.frames import small_table
-from orderlens.period import DEFAULT_PERIOD, Period
+from orderlens.period import Period
 from orderlens.plans import layers
 from orderlens.plans.marketplace import Marketplace
 from orderlens.quality.checks import Figures, describe, measure_baseline, run_checks
@@ -85,12 +85,17 @@ class RefreshResult:
         schema = "step_no int, step string, status string, rows_written bigint, check_cnt bigint, failed_cnt bigint"
         return small_table(spark, rows, schema)
 
+    def tables(self, spark: SparkSession) -> DataFrame:
+        """One row per table that a step stored, with its rows."""
+        rows = [(result.step, *table) for result in self.steps for table in (result.rows or {}).items()]
+        return small_table(spark, rows, "step string, table_name string, row_cnt bigint")
+
 
 def refresh_warehouse(
     drop: Drop,
     warehouse: Warehouse,
     dt: date,
-    period: Period = DEFAULT_PERIOD,
+    period: Period | None = None,
     expected_rows: Mapping[str, int] | None = None,
     baseline: Figures | None = None,
     steps: Sequence[str] = STEPS,
@@ -101,14 +106,15 @@ def refresh_warehouse(
     run that was killed, gives the same warehouse.
 
     Args:
-        expected_rows: the sender's row count per table, for the landing gate.
-        baseline: the figures that the later gates must find. By default they are worked out from the
-            landing layer, apart from the tables that they are held against.
+        period: by default the one that the purchases span, so that none is left out.
+        expected_rows: the sender's row count of each of the nine tables, for the landing gate.
+        baseline: the figures that the later gates must find. By default they are worked out anew from the
+            landing layer. That shares no rows with the build, but it does share its code.
     """
     unknown = set(steps) - set(STEPS)
     if unknown:
         raise ValueError(f"unknown steps: {', '.join(sorted(unknown))}")
-    run = _Run(apply_defaults(drop.spark), drop, warehouse, dt, period, expected_rows or {}, baseline)
+    run = _Run(apply_defaults(drop.spark), drop, warehouse, dt, period, expected_rows, baseline)
     results: list[StepResult] = []
     for step in (step for step in STEPS if step in steps):
         blocked = any(result.status == "failed" for result in results)
@@ -119,8 +125,9 @@ def refresh_warehouse(
 
 def source_baseline(spark: SparkSession, market: Marketplace) -> Figures:
     """The figures that the two later gates expect, worked out from the sources without any stored table."""
-    market.share_orders()
-    return measure_baseline(spark, market.unkeyed, [*detail_checks(), *rollup_checks(market.period)])
+    fresh = Marketplace(market.sources, market.period)
+    fresh.share_orders()
+    return measure_baseline(spark, fresh.unkeyed, [*detail_checks(), *rollup_checks(fresh.period)])
 
 
 def _run_step(run: _Run, step: str) -> StepResult:
@@ -145,8 +152,8 @@ class _Run:
     drop: Drop
     warehouse: Warehouse
     dt: date
-    period: Period
-    expected_rows: Mapping[str, int]
+    period: Period | None
+    expected_rows: Mapping[str, int] | None
     given_baseline: Figures | None
 
     @cached_property
@@ -161,10 +168,13 @@ class _Run:
         return layers.land_sources(self.drop, self.warehouse.landing, self.dt)
 
     def reconcile_landing(self) -> DataFrame:
-        return reconcile_landing(self.spark, self.drop.read, self.warehouse.landing.read, self.expected_rows)
+        return reconcile_landing(self.drop, self.warehouse.landing.read, self.expected_rows)
 
     def build_detail_layer(self) -> dict[str, int]:
-        return layers.build_detail_layer(self.landed, self.warehouse.detail, self.dt)
+        rows = layers.build_detail_layer(self.landed, self.warehouse.detail, self.dt)
+        if self.period and (outside := self.period.purchases_outside(self.landed.placed_orders)):
+            log.warning("%d purchases lie outside %s to %s", outside, self.period.history_start, self.period.last_day)
+        return rows
 
     def reconcile_detail_layer(self) -> DataFrame:
         return run_checks(self.spark, self.warehouse.read, detail_checks(), self.baseline)
@@ -177,4 +187,5 @@ class _Run:
         return layers.build_mart_layer(stored.detail, stored.summary, stored.mart, self.dt, self.period)
 
     def reconcile_summaries_and_marts(self) -> DataFrame:
-        return run_checks(self.spark, self.warehouse.read, rollup_checks(self.period), self.baseline)
+        checks = rollup_checks(self.period or layers.stored_period(self.warehouse.detail))
+        return run_checks(self.spark, self.warehouse.read, checks, self.baseline)

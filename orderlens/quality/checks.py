@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
@@ -31,21 +31,28 @@ OpenTable = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Check:
-    """A measure, named as the check is, and what it should come to: a number, or a figure of the baseline."""
+    """A measure, named as the check is, and what it should come to: a number, or a figure of the baseline.
+
+    With ``against_stored``, the expected figure is measured on the stored tables too.
+    """
 
     actual: Measure
     expected: float | Measure
     allowed_gap: float = 0.0
+    against_stored: bool = False
 
-    def expected_value(self, baseline: Figures) -> float | None:
-        """The number to meet, or None if the baseline lacks it."""
-        return baseline.get(self.expected.name) if isinstance(self.expected, Measure) else self.expected
+    def expected_value(self, baseline: Figures, stored: Figures) -> float | None:
+        """The number to meet, or None if it is not known."""
+        if not isinstance(self.expected, Measure):
+            return self.expected
+        return (stored if self.against_stored else baseline).get(self.expected.name)
 
 
 def run_checks(spark: SparkSession, open_table: OpenTable, checks: Sequence[Check], baseline: Figures) -> DataFrame:
     """Measure the tables and report ``check_name``, ``actual``, ``expected``, ``allowed_gap`` and ``passed``."""
-    actuals = read_figures(spark, open_table, (check.actual for check in checks))
-    expectations = [(check.actual.name, check.expected_value(baseline), check.allowed_gap) for check in checks]
+    peers = [check.expected for check in checks if check.against_stored]
+    actuals = read_figures(spark, open_table, dict.fromkeys([*(check.actual for check in checks), *peers]))
+    expectations = [(check.actual.name, check.expected_value(baseline, actuals), check.allowed_gap) for check in checks]
     return evaluate_checks(
         small_table(spark, actuals.items(), "check_name string, actual double"),
         small_table(spark, expectations, "check_name string, expected double, allowed_gap double"),
@@ -54,7 +61,8 @@ def run_checks(spark: SparkSession, open_table: OpenTable, checks: Sequence[Chec
 
 def measure_baseline(spark: SparkSession, open_table: OpenTable, checks: Iterable[Check]) -> Figures:
     """Work out the baseline that the checks need, from tables that are trusted."""
-    needed = {check.expected.name: check.expected for check in checks if isinstance(check.expected, Measure)}
+    expected = (check.expected for check in checks if not check.against_stored)
+    needed = {measure.name: measure for measure in expected if isinstance(measure, Measure)}
     return read_figures(spark, open_table, needed.values())
 
 
@@ -79,16 +87,16 @@ def read_figures(spark: SparkSession, open_table: OpenTable, measures: Iterable[
     """Compute measures in as few passes as they allow. Those of an unreadable table are left out."""
 
     def one_pass(group: tuple[Measure, ...]) -> Figures:
-        return try_figures(group[0].table, lambda: aggregate(open_table(group[0].table), group))
+        return try_figures(group[0].table, lambda: aggregate(open_table(group[0].table), group).collect()[0])
 
     passes = map_concurrently(spark, one_pass, shared_passes(measures))
     return {name: value for figures in passes.values() for name, value in figures.items()}
 
 
-def try_figures(table: str, one_row: Callable[[], DataFrame]) -> Figures:
-    """The numbers of a one-row aggregate by column; none, with a logged warning, if the table is unreadable."""
+def try_figures(table: str, measure: Callable[[], Row]) -> Figures:
+    """The numbers of a measured row by column; none, with a logged warning, if the table is unreadable."""
     try:
-        (row,) = one_row().collect()
+        row = measure()
     except READ_ERRORS as error:
         log.warning("cannot read %s: %s", table, describe(error))
         return {}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
@@ -14,6 +15,9 @@ from orderlens.functions.parsing import Kind, parse, quoted
 from orderlens.quality.checks import ONE_CENT, Figures, OpenTable, is_within, try_figures
 from orderlens.session import map_concurrently
 from orderlens.sources.catalog import DAILY_SOURCES
+from orderlens.sources.drop import Drop
+
+log = logging.getLogger(__name__)
 
 
 def table_fingerprint(text: DataFrame, key: Sequence[str] = (), amounts: Sequence[str] = ()) -> DataFrame:
@@ -29,36 +33,42 @@ def table_fingerprint(text: DataFrame, key: Sequence[str] = (), amounts: Sequenc
     return typed.agg(*figures).toDF(*_measure_names(key, amounts))
 
 
-def reconcile_landing(
-    spark: SparkSession, open_source: OpenTable, open_landed: OpenTable, expected_rows: Mapping[str, int]
-) -> DataFrame:
+def reconcile_landing(drop: Drop, open_landed: OpenTable, expected_rows: Mapping[str, int | None] | None) -> DataFrame:
     """Compare the fingerprints of each export and its landed table, one report row per measure.
 
-    Rows must also equal ``expected_rows``, for the tables that it lists. A side that cannot be read is
-    null and fails, and the other tables are still checked.
+    Rows must also equal ``expected_rows``: a table that they omit fails, and a name that is no table is an error.
+    Without any, the gate warns that it cannot see rows that were lost on the way to the drop. A side that cannot be
+    read is null and fails, and the other tables are still checked.
     """
-    sides = {"source": open_source, "landed": open_landed}
+    if expected_rows is None:
+        log.warning("without the sender's row counts, an export that was cut short passes the landing gate")
+    elif unknown := sorted(set(expected_rows) - set(DAILY_SOURCES)):
+        raise ValueError(f"row counts were given for unknown tables: {', '.join(unknown)}")
+    sides = {"source": drop.consume, "landed": lambda name, job: job(open_landed(name))}
 
     def fingerprint(side_and_table: tuple[str, str]) -> Figures:
         side, name = side_and_table
-        source = DAILY_SOURCES[name]
-        return try_figures(f"{side} {name}", lambda: table_fingerprint(sides[side](name), source.key, source.amounts))
 
-    found = map_concurrently(spark, fingerprint, product(sides, DAILY_SOURCES))
+        def measure(text: DataFrame) -> Row:
+            return table_fingerprint(text, DAILY_SOURCES[name].key, DAILY_SOURCES[name].amounts).collect()[0]
+
+        return try_figures(f"{side} {name}", lambda: sides[side](name, measure))
+
+    found = map_concurrently(drop.spark, fingerprint, product(sides, DAILY_SOURCES))
     rows = [
         (
             name,
             measure,
             found["source", name].get(measure),
             found["landed", name].get(measure),
-            expected_rows.get(name) if measure == "rows" else None,
+            expected_rows.get(name) if expected_rows and measure == "rows" else None,
         )
         for name, source in DAILY_SOURCES.items()
         for measure in _measure_names(source.key, source.amounts)
     ]
     schema = "table_name string, measure string, source_value double, landed_value double, expected_value double"
-    report = small_table(spark, rows, schema)
-    as_expected = F.expr("expected_value IS NULL OR expected_value <=> source_value")
+    report = small_table(drop.spark, rows, schema)
+    as_expected = F.expr("measure != 'rows' OR expected_value <=> source_value") | F.lit(expected_rows is None)
     return report.withColumn("passed", is_within("source_value", "landed_value", ONE_CENT) & as_expected)
 
 

@@ -14,7 +14,6 @@ from orderlens.period import Period
 from orderlens.quality.checks import ONE_CENT, Check
 from orderlens.quality.detail import row_count
 
-_SALES_DAYS = Measure("sales_days", "fact_order_item", "count(*)", per=("date_key",))
 _PRECISE_REPURCHASE_PCT = metrics.repurchase_pct(places=4).named("precise_repurchase_pct")
 
 
@@ -58,20 +57,16 @@ def check_marts(period: Period) -> list[Check]:
     def all_period(name: str, column: str) -> Measure:
         return Measure(name, "repurchase", f"sum({column}) FILTER (WHERE window_type = 'all_period')")
 
-    def snapshot_months() -> Column:
-        month_end = F.last_day(key_to_date("purchase_date_key"))
-        return F.countDistinct(F.when(month_end.between(period.first_snapshot, period.last_day), month_end))
-
     unfinished_cohorts = f"count_if(date_add(cohort_date, n) > DATE '{period.last_day}')"
     return [
-        Check(Measure("C1", "trade_trend", "count(*)"), _SALES_DAYS),
+        Check(Measure("C1", "trade_trend", "count(*)"), row_count("trade_daily"), against_stored=True),
         Check(Measure("C2", "trade_trend", metrics.AOV_FROM_DAYS.value), metrics.AOV, ONE_CENT),
         Check(all_period("C3", "user_cnt"), metrics.BUYERS),
         Check(all_period("C4", "repurchase_user_cnt"), metrics.REPEAT_BUYERS),
         Check(all_period("C5", "repurchase_pct"), _PRECISE_REPURCHASE_PCT, 0.001),
         Check(
             Measure("C6", "repurchase", "count_if(window_type != 'all_period')"),
-            Measure("snapshot_months", "fact_delivery", snapshot_months),
+            Measure("snapshot_months", "fact_delivery", lambda: _snapshot_months(period)),
         ),
         Check(Measure("C7", "rfm_segment", "count(*)"), metrics.BUYERS),
         _money_check("C8", "rfm_segment", ["monetary"], metrics.GMV),
@@ -81,5 +76,26 @@ def check_marts(period: Period) -> list[Check]:
     ]
 
 
+def check_rollup_rows(period: Period) -> list[Check]:
+    """Each summary and mart has exactly the rows that the baseline's facts call for."""
+    sales_days = Measure("sales_days", "fact_order_item", "count(*)", per=("date_key",))
+    due = {
+        "trade_daily": sales_days,
+        "payment_daily": Measure("approval_days", "fact_payment", "count(*)", per=("date_key",)),
+        "user_summary": metrics.BUYERS,
+        "product_summary": row_count("dim_product"),
+        "trade_trend": sales_days,
+        "repurchase": Measure("repurchase_windows", "fact_delivery", lambda: _snapshot_months(period) + 1),
+        "retention_cohort": row_count("retention_cohort"),
+        "rfm_segment": metrics.BUYERS,
+    }
+    return [Check(row_count(table), rows) for table, rows in due.items()]
+
+
+def _snapshot_months(period: Period) -> Column:
+    month_end = F.last_day(key_to_date("purchase_date_key"))
+    return F.countDistinct(F.when(month_end.between(period.first_snapshot, period.last_day), month_end))
+
+
 def _money_check(name: str, table: str, terms: list[str], expected: float | Measure) -> Check:
     return Check(Measure(name, table, lambda: amount(F.sum(cents(*terms)))), expected, ONE_CENT)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.frames import union_all
 from orderlens.operators import clustering, models, sketches
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 from orderlens.sources.catalog import Sources
 
 # The join keys in which one value can hold a large share of the rows.
@@ -23,12 +23,12 @@ FORECAST_CUTOFF = date(2018, 6, 1)
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per day and over the trailing 30 and 90 days."""
-    return sketches.approx_active_buyers(Marketplace.from_parquet(spark, data_dir).order_milestones)
+    return sketches.approx_active_buyers(open_market(spark, data_dir).order_milestones)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the delivery time per customer state."""
-    return sketches.approx_delivery_percentiles(Marketplace.from_parquet(spark, data_dir).placed_orders)
+    return sketches.approx_delivery_percentiles(open_market(spark, data_dir).placed_orders)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,21 +44,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight buyer clusters learned from recency, frequency and spend, beside the rule-based segments."""
-    return clustering.buyer_clusters(Marketplace.from_parquet(spark, data_dir).rfm_segment)
+    return clustering.buyer_clusters(open_market(spark, data_dir).rfm_segment)
 
 
 def bad_review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lateness, delivery time, basket size and listing photos add to the odds of a bad review."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return models.bad_review_drivers(market.reviews, market.order_milestones, market.items, market.products)
 
 
 def delivery_days_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Predicted and actual delivery days of the orders placed since ``cutoff``, learned from earlier ones."""
-    return models.delivery_days_forecast(Marketplace.from_parquet(spark, data_dir).placed_orders, cutoff)
+    return models.delivery_days_forecast(open_market(spark, data_dir).placed_orders, cutoff)
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a kilogram, a litre and crossing a state border add to an item's freight."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return models.freight_cost_model(market.sales_items, market.seller_history, market.products)

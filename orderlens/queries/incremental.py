@@ -1,34 +1,68 @@
-"""Store a table from the daily export, bring it up to date from a feed, and return what is stored."""
+"""Store tables from the daily export, bring them up to date from a feed, and return what is stored."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.incremental import CustomerDimension, DeliveryFact, SellerDimension, TradeDaily
+from orderlens.operators.updates import with_restatement
+from orderlens.plans import inventory, layers
+from orderlens.plans.incremental import CustomerDimension, DeliveryFact, SellerDimension, TradeDaily, UserSummary
+from orderlens.plans.live import LiveWarehouse
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import scratch_dir
+from orderlens.queries.inputs import open_market
+from orderlens.session import map_concurrently, materialize, scratch_dir
+from orderlens.sources.warehouse import MODELLED_TABLES, Warehouse
 
 FIRST_MERGED_DAY = date(2018, 1, 1)
 
 
 def dim_seller_merge(spark: SparkSession, data_dir: str, since: date = FIRST_MERGED_DAY) -> DataFrame:
     """The seller history built from the moves recorded before ``since``, with the rest merged quarter by quarter."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     dimension = SellerDimension(spark, scratch_dir(spark, "dim_seller"), market)
-    recorded = F.expr("date(recorded_at)")
-    dimension.build(market.seller_moves.where(recorded < since))
-    later = market.seller_moves.where(recorded >= since).withColumn("quarter", F.trunc(recorded, "quarter"))
-    for (quarter,) in sorted(later.select("quarter").distinct().collect()):
-        dimension.merge(later.where(F.col("quarter") == quarter))
+    is_early = F.expr("date(recorded_at)") < since
+    dimension.build(market.seller_moves.where(is_early))
+    for moves in _batches(market.seller_moves.where(~is_early), "recorded_at", "quarter"):
+        dimension.merge(moves)
     return dimension.read()
 
 
+def item_fact_rekey(spark: SparkSession, data_dir: str, since: date = FIRST_MERGED_DAY) -> DataFrame:
+    """Each stored item's seller key before and after the moves recorded from ``since`` on were merged."""
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
+    is_early = F.expr("date(recorded_at)") < since
+    early = market.sources.replacing(seller_moves=market.sources.text("seller_moves").where(is_early))
+    layers.store_detail_tables(Marketplace(early, market.period), warehouse.detail, market.period.anchor, ["fact_order_item"])
+
+    def items_with_versions() -> DataFrame:
+        return warehouse.read("fact_order_item").join(warehouse.read("dim_seller"), "seller_key")
+
+    old_keys = items_with_versions().selectExpr("seller_id", "date_key", "seller_key AS old_seller_key").distinct()
+    old_keys, live = materialize(old_keys), LiveWarehouse(warehouse, early)
+    for moves in _batches(market.seller_moves.where(~is_early), "recorded_at", "quarter"):
+        live.merge_seller_moves(moves)
+    live.rekey_items()
+    compared = items_with_versions().join(old_keys, ["seller_id", "date_key"])
+    return compared.selectExpr(
+        "order_id",
+        "order_item_id",
+        "date_key",
+        "old_seller_key",
+        "seller_key",
+        "seller_id",
+        "effective_start_date",
+        "seller_state",
+        "seller_key != old_seller_key AS is_rekeyed",
+    )
+
+
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer dimension after new buyers and newer addresses from the order feed were upserted."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     dimension = CustomerDimension(spark, scratch_dir(spark, "dim_customer"), market)
     dimension.build()
     return dimension.merge(market.order_updates)
@@ -36,7 +70,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after the order feed was merged into it."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     fact = DeliveryFact(spark, scratch_dir(spark, "fact_delivery"), market)
     fact.build()
     fact.merge(market.order_updates)
@@ -45,7 +79,36 @@ def fact_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales after the days that the order feed touches were restated."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     summary = TradeDaily(spark, scratch_dir(spark, "trade_daily"), market)
     summary.build()
     return summary.merge(market.order_updates)
+
+
+def user_summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyer summary after the buyers that the order feed touches were restated, month by month."""
+    market = open_market(spark, data_dir)
+    summary = UserSummary(spark, scratch_dir(spark, "user_summary"), market)
+    summary.build()
+    start = materialize(summary.read())
+    for updates in _batches(market.order_updates, "received_at", "month"):
+        summary.merge(updates)
+    return with_restatement(summary.read(), start, "customer_unique_id", "monetary")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 17 modelled tables gained and lost as the order feed went through it, month by month."""
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
+    layers.store_modelled_tables(market, warehouse, market.period.anchor)
+    start = map_concurrently(spark, lambda name: materialize(warehouse.read(name)), MODELLED_TABLES)
+    live = LiveWarehouse(warehouse, market.sources)
+    for updates in _batches(market.order_updates, "received_at", "month"):
+        live.apply_order_updates(updates)
+    return inventory.change_inventory(warehouse, start)
+
+
+def _batches(feed: DataFrame, arrival: str, unit: str) -> Iterator[DataFrame]:
+    """A feed cut into the calendar months or quarters of its arrival, in order."""
+    period = F.trunc(F.expr(f"date({arrival})"), unit)
+    for (start,) in sorted(feed.select(period).distinct().collect()):
+        yield feed.where(period == start)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import inventory, layers
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 from orderlens.sources.warehouse import Warehouse
 
 SALES_SLICE = """
@@ -26,14 +26,14 @@ SALES_SLICE = """
 
 def build_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed star schema, strictly, and report the rows, keys and nulls of its nine tables."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     layers.build_detail_layer(market, warehouse.detail, market.period.anchor)
     return inventory.detail_inventory(warehouse.detail)
 
 
 def build_summary_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, build the four summaries from them, and report the summaries' totals."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     layers.store_detail_tables(market, warehouse.detail, market.period.anchor, layers.SUMMARY_INPUTS)
     layers.build_summary_layer(warehouse.detail, warehouse.summary, market.period.anchor, market.period)
     return inventory.summary_inventory(warehouse.summary)
@@ -41,7 +41,7 @@ def build_summary_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order fact and two summaries, build the four marts from them, and report the marts' totals."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     dt = market.period.anchor
     warehouse.write({name: getattr(market, name) for name in layers.MART_INPUTS}, dt)
     layers.build_mart_layer(warehouse.detail, warehouse.summary, warehouse.mart, dt, market.period)
@@ -50,7 +50,7 @@ def build_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open stored detail tables to SQL, and slice sales by calendar, category and the buyer's current state."""
-    market, detail = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark).detail
+    market, detail = open_market(spark, data_dir), Warehouse.scratch(spark).detail
     tables = ["fact_order_item", "dim_date", "dim_product", "dim_customer"]
     layers.store_detail_tables(market, detail, market.period.anchor, tables)
     detail.register(tables)

@@ -11,34 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.dates import key_to_month
 from orderlens.operators import metrics
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures for the whole period, in one row."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    facts = market.sales_items, market.fact_payment, market.order_milestones, market.fact_review
-    return metrics.headline_metrics(*facts)
+    market = open_market(spark, data_dir)
+    items, start = market.items.join(market.sellers, "seller_id", "left_semi"), market.period.history_start
+    return metrics.headline_from_sources(market.order_milestones, items, market.payments, market.reviews, start)
 
 
 def gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price plus freight of delivered items, per month."""
-    return _monthly(metrics.gmv, Marketplace.from_parquet(spark, data_dir).sales_items)
+    return _monthly(metrics.gmv, open_market(spark, data_dir).sales_items)
 
 
 def payment_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """All money paid, per month."""
-    return _monthly(metrics.payment_flow, Marketplace.from_parquet(spark, data_dir).fact_payment)
+    return _monthly(metrics.payment_flow, open_market(spark, data_dir).fact_payment)
 
 
 def platform_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money paid for orders that are delivered or in progress, per month."""
-    return _monthly(metrics.platform_income, Marketplace.from_parquet(spark, data_dir).fact_payment)
+    return _monthly(metrics.platform_income, open_market(spark, data_dir).fact_payment)
 
 
 def invalid_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money paid for canceled and unavailable orders, per month."""
-    return _monthly(metrics.invalid_payment, Marketplace.from_parquet(spark, data_dir).fact_payment)
+    return _monthly(metrics.invalid_payment, open_market(spark, data_dir).fact_payment)
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV per delivered order, per month."""
-    return _monthly(metrics.average_order_value, Marketplace.from_parquet(spark, data_dir).trade_daily)
+    return _monthly(metrics.average_order_value, open_market(spark, data_dir).trade_daily)
 
 
 def buyer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,11 @@ def avg_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of reviews with text, per month."""
-    return _monthly(metrics.comment_rate, Marketplace.from_parquet(spark, data_dir).fact_review)
+    return _monthly(metrics.comment_rate, open_market(spark, data_dir).fact_review)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.from_parquet(spark, data_dir).order_milestones.withColumnRenamed("purchase_date_key", "date_key")
+    return open_market(spark, data_dir).order_milestones.withColumnRenamed("purchase_date_key", "date_key")
 
 
 def _monthly(metric: Callable[..., DataFrame], table: DataFrame) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import anomalies, payments, profiling
 from orderlens.plans import exploration
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 from orderlens.session import scratch_dir
 from orderlens.sources.catalog import SOURCES, Sources
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first-look reports on a drop, and return their overview of sizes, keys, nulls and spans."""
-    reports = exploration.profile_reports(Marketplace.from_parquet(spark, data_dir))
+    reports = exploration.profile_reports(open_market(spark, data_dir))
     return exploration.deliver(reports, scratch_dir(spark, "profile"))["profile_sources"]
 
 
 def investigate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the follow-up reports on a drop, and return their overview of coverage and unmatched money."""
-    reports = exploration.anomaly_reports(Marketplace.from_parquet(spark, data_dir))
+    reports = exploration.anomaly_reports(open_market(spark, data_dir))
     return exploration.deliver(reports, scratch_dir(spark, "anomalies"))["investigate_anomalies"]
 
 
@@ -47,111 +47,111 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids against buyers."""
-    return profiling.identity_cardinality(Marketplace.from_parquet(spark, data_dir).customers)
+    return profiling.identity_cardinality(open_market(spark, data_dir).customers)
 
 
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times a join to the raw coordinate samples would repeat a row."""
-    return profiling.join_fanout(Marketplace.from_parquet(spark, data_dir).geolocation, "geolocation_zip_code_prefix")
+    return profiling.join_fanout(open_market(spark, data_dir).geolocation, "geolocation_zip_code_prefix")
 
 
 def date_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last purchase day, and the number of days with purchases."""
-    return profiling.date_span(Marketplace.from_parquet(spark, data_dir).orders, "order_purchase_timestamp")
+    return profiling.date_span(open_market(spark, data_dir).orders, "order_purchase_timestamp")
 
 
 def items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have one, two, three or more items."""
-    return exploration.items_per_order(Marketplace.from_parquet(spark, data_dir))
+    return exploration.items_per_order(open_market(spark, data_dir))
 
 
 def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their share per status."""
-    return profiling.value_distribution(Marketplace.from_parquet(spark, data_dir).orders, "order_status", "order_cnt")
+    return profiling.value_distribution(open_market(spark, data_dir).orders, "order_status", "order_cnt")
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose parent is missing, for six relations between the sources."""
-    return profiling.orphan_counts(exploration.parent_relations(Marketplace.from_parquet(spark, data_dir)))
+    return profiling.orphan_counts(exploration.parent_relations(open_market(spark, data_dir)))
 
 
 def join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five common inner joins would silently lose or multiply."""
-    return profiling.join_loss(exploration.analysis_relations(Marketplace.from_parquet(spark, data_dir)))
+    return profiling.join_loss(exploration.analysis_relations(open_market(spark, data_dir)))
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the left table's distinct keys the right one has, for five common joins."""
-    return profiling.key_coverage(exploration.analysis_relations(Marketplace.from_parquet(spark, data_dir)))
+    return profiling.key_coverage(exploration.analysis_relations(open_market(spark, data_dir)))
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories, the English names they reach, and the products without a category."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.translation_coverage(market.products, market.translation)
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prices, impossible or late deliveries, and payments that don't match."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.rule_violations(market.items, market.orders, market.order_balances)
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and by how much, what was paid differs from what was ordered."""
-    return payments.amount_reconciliation(Marketplace.from_parquet(spark, data_dir).order_balances)
+    return payments.amount_reconciliation(open_market(spark, data_dir).order_balances)
 
 
 def top_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen orders with the largest gap between ordered and paid."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return payments.top_amount_mismatches(market.order_balances, market.payments)
 
 
 def amount_gap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by the relative gap between ordered and paid, with their instalments."""
-    return payments.amount_gap_buckets(Marketplace.from_parquet(spark, data_dir).order_balances)
+    return payments.amount_gap_buckets(open_market(spark, data_dir).order_balances)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, mean instalments and total value per payment type."""
-    return payments.payment_mix(Marketplace.from_parquet(spark, data_dir).payments)
+    return payments.payment_mix(open_market(spark, data_dir).payments)
 
 
 def top_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most repeated review ids."""
-    return profiling.top_duplicate_keys(Marketplace.from_parquet(spark, data_dir).reviews, "review_id")
+    return profiling.top_duplicate_keys(open_market(spark, data_dir).reviews, "review_id")
 
 
 def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the ten most repeated review ids."""
-    return exploration.repeated_review_ids(Marketplace.from_parquet(spark, data_dir))
+    return exploration.repeated_review_ids(open_market(spark, data_dir))
 
 
 def incomplete_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without items and orders without payments, per status."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.incomplete_orders_by_status(market.orders, market.order_balances)
 
 
 def unpaid_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without a payment, per status."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.unpaid_orders_by_status(market.orders, market.payments)
 
 
 def itemless_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without items, per status."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.itemless_orders_by_status(market.orders, market.items)
 
 
 def itemless_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money paid for orders that have no items."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return anomalies.itemless_order_payments(market.orders, market.order_balances)
 
 
 def unpaid_orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that have items but no payment."""
-    return anomalies.unpaid_orders_with_items(Marketplace.from_parquet(spark, data_dir).order_balances)
+    return anomalies.unpaid_orders_with_items(open_market(spark, data_dir).order_balances)

@@ -13,8 +13,9 @@ from orderlens.operators.summaries import trade_daily
 from orderlens.operators.updates import apply_order_updates
 from orderlens.plans import layers
 from orderlens.plans.marketplace import Marketplace
-from orderlens.quality import compare, detail, landing, rewrites, rollups
+from orderlens.quality import compare, detail, history, landing, rewrites, rollups
 from orderlens.quality.checks import Check, measure_baseline, run_checks
+from orderlens.queries.inputs import open_market
 from orderlens.session import map_concurrently, materialize
 from orderlens.sources.catalog import DAILY_SOURCES, Sources
 from orderlens.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ from orderlens.sources.warehouse import Warehouse
 
 def reconcile_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and run its 44 checks against a baseline worked out from the sources."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     layers.store_detail_tables(market, warehouse.detail, market.period.anchor)
     checks = detail.detail_checks()
     return run_checks(spark, warehouse.read, checks, measure_baseline(spark, market.unkeyed, checks))
@@ -30,7 +31,7 @@ def reconcile_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_summaries_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts, summaries and marts, and run the 27 checks that they all add up to the sources."""
-    market, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     dt = market.period.anchor
     layers.store_detail_tables(market, warehouse.detail, dt, layers.SUMMARY_INPUTS)
     layers.build_summary_layer(warehouse.detail, warehouse.summary, dt, market.period)
@@ -42,12 +43,17 @@ def reconcile_summaries_and_marts(spark: SparkSession, data_dir: str) -> DataFra
 
 def detail_structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, null foreign keys, seller versions and calendar bounds of the star schema."""
-    return _actuals(Marketplace.from_parquet(spark, data_dir), detail.structure_checks())
+    return _actuals(open_market(spark, data_dir), detail.structure_checks())
 
 
 def detail_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each quality flag of the facts is set."""
-    return _actuals(Marketplace.from_parquet(spark, data_dir), detail.check_flag_counts())
+    return _actuals(open_market(spark, data_dir), detail.check_flag_counts())
+
+
+def seller_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlaps, gaps, bad ranges and wrong current flags in the seller history that another loader stored."""
+    return history.seller_history_checks(Sources.from_parquet(spark, data_dir).text("seller_history"))
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +68,13 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing payments and incomplete deliveries day by day."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return fulfilment.daily_quality_monitor(market.order_milestones, market.order_balances)
 
 
 def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers whose summary changes once the order updates are applied."""
-    before = Marketplace.from_parquet(spark, data_dir)
+    before = open_market(spark, data_dir)
     orders = apply_order_updates(before.sources.text("raw_orders"), before.sources.text("order_updates"))
     after = Marketplace(before.sources.replacing(raw_orders=orders), before.period)
     differences = compare.compare_results(before.user_summary, after.user_summary, ["customer_unique_id"])
@@ -79,8 +85,8 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewrite_equivalence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the plain and the tuned form of seven standard questions give the same answer."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    facts = ["sales_items", "fact_payment", "order_milestones"]
+    market = open_market(spark, data_dir)
+    facts = ["fact_order_item", "fact_payment", "order_milestones"]
     items, payments, orders = map_concurrently(spark, lambda name: materialize(getattr(market, name)), facts).values()
     return rewrites.equivalence_gate(
         rewrites.standard_rewrites(items, payments, orders, materialize(trade_daily(items)))

@@ -4,136 +4,138 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import buyers, fulfilment, marts, payments, sales, summaries
-from orderlens.plans.marketplace import Marketplace
+from orderlens.operators import buyers, facts, fulfilment, marts, payments, sales, summaries
+from orderlens.queries.inputs import open_market
 
 
 def calendar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily GMV over seven calendar days."""
-    return marts.calendar_moving_average(Marketplace.from_parquet(spark, data_dir).trade_daily)
+    return marts.calendar_moving_average(open_market(spark, data_dir).trade_daily)
 
 
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buyers and order value per month, quarter, year and overall."""
-    return sales.sales_calendar_rollup(Marketplace.from_parquet(spark, data_dir).sales_items)
+    return sales.sales_calendar_rollup(open_market(spark, data_dir).sales_items)
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales per state and city of the delivery zip."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return sales.sales_by_geography(market.sales_items, market.dim_geolocation)
 
 
 def sales_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales by where the seller was at purchase and where it is now."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return sales.sales_by_seller_state(market.sales_items, market.seller_history)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cancellations, punctuality and review score per seller."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return sales.seller_scorecard(market.sellers, market.sales_items, market.order_milestones, market.reviews)
+    market = open_market(spark, data_dir)
+    orders = facts.order_milestones(facts.within_history(market.placed_orders, market.period.history_start))
+    items = market.items.withColumnRenamed("price", "item_price")
+    return sales.seller_scorecard(market.sellers, items, orders, market.reviews)
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller with the most item rows."""
-    return sales.top_sellers(Marketplace.from_parquet(spark, data_dir).items)
+    return sales.top_sellers(open_market(spark, data_dir).items)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten real categories with the highest GMV."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return sales.top_categories(summaries.product_sales(market.dim_product, market.sales_items))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each real category."""
-    return sales.top_products_per_category(Marketplace.from_parquet(spark, data_dir).product_summary)
+    return sales.top_products_per_category(open_market(spark, data_dir).product_summary)
 
 
 def amount_by_status_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item amount that is delivered, canceled or still in progress."""
-    return sales.amount_by_status_class(Marketplace.from_parquet(spark, data_dir).sales_items)
+    return sales.amount_by_status_class(open_market(spark, data_dir).sales_items)
 
 
 def item_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, status, price and freight of every item."""
-    return sales.item_amounts(Marketplace.from_parquet(spark, data_dir).sales_items)
+    return sales.item_amounts(open_market(spark, data_dir).sales_items)
 
 
 def delivered_orders_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders as counted from the items and from the orders."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return sales.delivered_orders_by_grain(market.sales_items, market.order_milestones)
 
 
 def delivered_amount_via_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV by the status in the order fact."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return sales.delivered_amount_via_join(market.sales_items, market.order_milestones)
 
 
 def on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders delivered by the promised time, per purchase month and overall."""
-    return fulfilment.on_time_rate(Marketplace.from_parquet(spark, data_dir).order_milestones)
+    return fulfilment.on_time_rate(open_market(spark, data_dir).order_milestones)
 
 
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders placed, approved, shipped and delivered, per purchase month and overall."""
-    return fulfilment.fulfilment_funnel(Marketplace.from_parquet(spark, data_dir).order_milestones)
+    return fulfilment.fulfilment_funnel(open_market(spark, data_dir).order_milestones)
 
 
 def delivery_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median delivery time and the mean of each stage, per purchase month and overall."""
-    return fulfilment.delivery_time_stats(Marketplace.from_parquet(spark, data_dir).order_milestones)
+    return fulfilment.delivery_time_stats(open_market(spark, data_dir).order_milestones)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores and the share of reviews with text, per review month and overall."""
-    return fulfilment.score_distribution(Marketplace.from_parquet(spark, data_dir).fact_review)
+    return fulfilment.score_distribution(open_market(spark, data_dir).fact_review)
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries come later than promised."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return fulfilment.review_score_by_delay(market.reviews, market.order_milestones)
 
 
 def cancellation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which stage invalid orders were stopped, and what had been paid for them."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return fulfilment.cancellation_stages(market.order_milestones, market.order_balances)
 
 
 def customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders and total paid per buyer."""
-    return payments.customer_payments(Marketplace.from_parquet(spark, data_dir).fact_payment)
+    return payments.customer_payments(open_market(spark, data_dir).fact_payment)
 
 
 def paid_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders with at least one payment."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return payments.paid_order_count(market.order_milestones, market.payments)
 
 
 def gmv_to_payment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why GMV, platform income and payment flow differ, per purchase month."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return payments.gmv_to_payment_bridge(market.order_milestones, market.sales_items, market.payments)
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, share of buyers and GMV of each RFM segment."""
-    return buyers.rfm_segment_summary(Marketplace.from_parquet(spark, data_dir).rfm_segment)
+    return buyers.rfm_segment_summary(open_market(spark, data_dir).rfm_segment)
 
 
 def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers moved between RFM segments over the last 90 days."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return buyers.rfm_migration(market.order_milestones, market.sales_items, market.period.anchor)
 
 
 def linked_buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of buyers who are tied together by reused review ids."""
-    return buyers.linked_buyer_groups(Marketplace.from_parquet(spark, data_dir).fact_review)
+    return buyers.linked_buyer_groups(open_market(spark, data_dir).fact_review)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 from orderlens.session import scratch_dir
 from orderlens.streaming.order_feed import OrderState, StatusWindows, UpdateLanding
 from orderlens.streaming.runner import read_stream
@@ -34,7 +34,7 @@ def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales summary, kept from a stream of items."""
-    job = LiveTradeDaily(spark, scratch_dir(spark, "live_trade_daily"), Marketplace.from_parquet(spark, data_dir))
+    job = LiveTradeDaily(spark, scratch_dir(spark, "live_trade_daily"), open_market(spark, data_dir))
     job.start(read_stream(spark, data_dir, "raw_order_items")).awaitTermination()
     return job.read()
 

@@ -5,109 +5,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import marts, ranking, summaries
-from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import open_market
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that all facts share."""
-    return Marketplace.from_parquet(spark, data_dir).dim_date
+    return open_market(spark, data_dir).dim_date
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that each seller has had, with dense and repeatable keys."""
-    return Marketplace.from_parquet(spark, data_dir).dim_seller
+    return open_market(spark, data_dir).dim_seller
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer once, with the address on their latest order."""
-    return Marketplace.from_parquet(spark, data_dir).dim_customer
+    return open_market(spark, data_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its English category and typed sizes."""
-    return Marketplace.from_parquet(spark, data_dir).dim_product
+    return open_market(spark, data_dir).dim_product
 
 
 def dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One location per zip prefix."""
-    return Marketplace.from_parquet(spark, data_dir).dim_geolocation
+    return open_market(spark, data_dir).dim_geolocation
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense integer key for every product, in id order, to stand in for its 32-character id."""
-    products = Marketplace.from_parquet(spark, data_dir).products
+    products = open_market(spark, data_dir).products
     return ranking.surrogate_keys(products.select("product_id"), ["product_id"])
 
 
 def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit ordered, with its day, buyer, zip and the seller version valid at purchase."""
-    return Marketplace.from_parquet(spark, data_dir).fact_order_item
+    return open_market(spark, data_dir).fact_order_item
 
 
 def fact_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment, dated by its order's approval."""
-    return Marketplace.from_parquet(spark, data_dir).fact_payment
+    return open_market(spark, data_dir).fact_payment
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link between a review and an order."""
-    return Marketplace.from_parquet(spark, data_dir).fact_review
+    return open_market(spark, data_dir).fact_review
 
 
 def fact_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its milestones, durations and flags."""
-    return Marketplace.from_parquet(spark, data_dir).fact_delivery
+    return open_market(spark, data_dir).fact_delivery
 
 
 def trade_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, items and delivered GMV per purchase day."""
-    return Marketplace.from_parquet(spark, data_dir).trade_daily
+    return open_market(spark, data_dir).trade_daily
 
 
 def payment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment flow, platform income and invalid payments per approval day."""
-    return summaries.payment_daily(Marketplace.from_parquet(spark, data_dir).fact_payment)
+    return summaries.payment_daily(open_market(spark, data_dir).fact_payment)
 
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, recency and delivered spend per buyer."""
-    return Marketplace.from_parquet(spark, data_dir).user_summary
+    return open_market(spark, data_dir).user_summary
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales and reviews per product."""
-    return Marketplace.from_parquet(spark, data_dir).product_summary
+    return open_market(spark, data_dir).product_summary
 
 
 def trade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales with the order value and seven-row moving averages."""
-    return marts.trade_trend(Marketplace.from_parquet(spark, data_dir).trade_daily)
+    return marts.trade_trend(open_market(spark, data_dir).trade_daily)
 
 
 def repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of buyers who order again, over the whole period and in 90-day windows."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return marts.repurchase(market.order_milestones, market.period)
 
 
 def repurchase_all_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all buyers who have ordered more than once."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return marts.repurchase_all_period(market.order_milestones, market.period)
 
 
 def repurchase_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of buyers who ordered more than once in the 90 days up to each month end."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return marts.repurchase_rolling(market.order_milestones, market.period)
 
 
 def retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-7, day-30 and day-90 retention of each first-order cohort."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = open_market(spark, data_dir)
     return marts.retention_cohort(market.order_milestones, market.period)
 
 
 def rfm_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spend scores, and the segment they give."""
-    return Marketplace.from_parquet(spark, data_dir).rfm_segment
+    return open_market(spark, data_dir).rfm_segment

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,10 +13,17 @@ from pyspark.sql import SparkSession
 
 from orderlens.frames import small_table
 from orderlens.plans.marketplace import Marketplace
+from orderlens.queries.inputs import PUBLISHED_PERIOD
 from orderlens.sources.catalog import DAILY_SOURCES, SOURCES, Sources
 from orderlens.sources.drop import Drop
 
-_ARROW_TYPES = {"bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "boolean": pa.bool_(),
+}
 
 
 class Shop:
@@ -66,13 +73,18 @@ class Shop:
     def move(self, move_id, seller_id, effective, city="away", state="BB", recorded="2018-01-01") -> Shop:
         return self.add("seller_moves", move_id, datetime.fromisoformat(recorded), seller_id, city, state, effective)
 
+    def version(self, seller_id, start, end=None, current=False) -> Shop:
+        """A row of the seller history that another loader stored, from one day of January 2018 to another."""
+        days = (day and date(2018, 1, day) for day in (start, end))
+        return self.add("seller_history", len(self.rows["seller_history"]), seller_id, "home", "AA", *days, current)
+
     def location(self, zip_code, lat="0", lng="0", city="city", state="AA") -> Shop:
         return self.add("raw_geolocation", zip_code, lat, lng, city, state)
 
     def market(self, spark: SparkSession) -> Marketplace:
         """The rows so far as a marketplace."""
         rows = {name: list(table) for name, table in self.rows.items()}
-        return Marketplace(Sources(lambda name: small_table(spark, rows[name], SOURCES[name].schema)))
+        return Marketplace(Sources(lambda name: small_table(spark, rows[name], SOURCES[name].schema)), PUBLISHED_PERIOD)
 
     def write_parquet(self, folder: Path) -> str:
         """Write every table as ``<folder>/<table>.parquet``."""
@@ -168,6 +180,10 @@ def tidy_shop(orders: int = 240, seed: int = 7) -> Shop:
             chance.choice(statuses),
             **times,
         )
+    for _ in range(90):
+        first = chance.randint(1, 20)
+        end = chance.choice([None, first, first + 2, first + 5, first + 9])
+        shop.version(f"s{chance.randrange(25)}", chance.choice([first] * 9 + [None]), end, end is None or None)
     return shop
 
 

@@ -30,11 +30,21 @@ def test_exploring_a_csv_drop(spark, shop, tmp_path, command, reports):
 @pytest.mark.parametrize(
     ("arguments", "table", "days"),
     [
-        (["merge", "trade_daily", "--build"], "", [20180101]),
-        (["backfill", "2015-03", "--period-from-data"], "", [20150301]),
-        (["stream", "trade_daily", "--history-start", "2015-01-01"], "trade_daily", [20150301, 20180101]),
+        (["merge", "trade_daily", "--build", "--compact"], "", [20150301, 20180101]),
+        (["backfill", "2015-03"], "", [20150301]),
+        (["stream", "trade_daily", "--history-start", "2016-01-01"], "trade_daily", [20180101]),
     ],
 )
 def test_jobs_that_keep_a_table(spark, data_dir, tmp_path, arguments, table, days):
     assert cli.main([*arguments, "--data", data_dir, "--path", str(tmp_path / "kept")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "kept" / table)), "date_key") == [(day,) for day in days]
+
+
+def test_a_query_covers_all_purchases(spark, data_dir, tmp_path):
+    assert cli.main(["query", "trade_daily", "--data", data_dir, "--out", str(tmp_path / "out")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "trade_daily")), "date_key") == [(20150301,), (20180101,)]
+
+
+def test_a_seller_history_with_a_gap_fails(shop, tmp_path):
+    shop.version("s1", 1, 5).version("s1", 6, current=True).write_parquet(tmp_path)
+    assert cli.main(["check-history", "--path", str(tmp_path / "seller_history.parquet")]) == 1

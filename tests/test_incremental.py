@@ -6,15 +6,22 @@ from datetime import date
 
 import pytest
 
-from orderlens.plans.incremental import CustomerDimension, DeliveryFact, ItemFact, SellerDimension, TradeDaily
-from orderlens.plans.marketplace import Marketplace
+from orderlens.plans.incremental import (
+    CustomerDimension,
+    DeliveryFact,
+    ItemFact,
+    SellerDimension,
+    TradeDaily,
+    UserSummary,
+)
 from orderlens.queries.incremental import dim_seller_merge
+from orderlens.queries.inputs import open_market
 from tests.comparing import data_files, rows
 
 
 def test_merging_by_quarter_gives_the_versions_of_a_full_build(spark, awkward_dir):
     merged = dim_seller_merge(spark, awkward_dir)
-    rebuilt = Marketplace.from_parquet(spark, awkward_dir).dim_seller
+    rebuilt = open_market(spark, awkward_dir).dim_seller
     assert merged.dtypes == rebuilt.dtypes
     assert rows(merged.drop("seller_key")) == rows(rebuilt.drop("seller_key"))
     assert rows(merged, "seller_key") == rows(rebuilt, "seller_key")
@@ -96,6 +103,26 @@ def test_restated_days_appear_change_and_vanish(spark, shop, tmp_path):
     assert data_files(tmp_path) == stored
 
 
+def test_two_restatements_equal_one(spark, shop, tmp_path):
+    shop.order("o1").item("o1").order("o2").item("o2").update(0, "o1", "2018-09-30")
+    shop.update(1, "o1", "2018-10-01", status="canceled").update(2, "o2", "2018-10-02", status="canceled")
+    market = shop.market(spark)
+    summary = TradeDaily(spark, str(tmp_path), market)
+    summary.build()
+    for update_id, gmv in [(1, 10.0), (2, 0.0), (0, 0.0)]:
+        assert rows(summary.merge(market.order_updates.where(f"update_id = {update_id}")), "gmv") == [(gmv,)]
+
+
+def test_an_order_that_changes_hands_touches_every_buyer_it_had(spark, shop, tmp_path):
+    shop.order("o1", "first").item("o1").order("o2", "other").customer("c2", "second").customer("c3", "third")
+    market = shop.update(1, "o1", "2018-10-01", customer="c2").update(2, "o1", "2018-10-02", customer="c3").market(spark)
+    summary = UserSummary(spark, str(tmp_path), market)
+    summary.build()
+    for update_id, owner in [(1, "second"), (2, "third"), (1, "third")]:
+        summary.merge(market.order_updates.where(f"update_id = {update_id}"))
+        assert rows(summary.read(), "customer_unique_id", "monetary") == [("other", 0.0), (owner, 10.0)]
+
+
 def test_a_merge_needs_the_table_to_be_built(spark, shop, tmp_path):
     market = shop.update(1, "o1", "2018-10-01").market(spark)
     with pytest.raises(FileNotFoundError):
@@ -104,7 +131,7 @@ def test_a_merge_needs_the_table_to_be_built(spark, shop, tmp_path):
 
 def test_a_backfill_replaces_its_months_and_no_others(spark, shop, tmp_path):
     for month in ("2018-01", "2018-02", "2018-03"):
-        shop.order(month, purchased=f"{month}-15").item(month)
+        shop.order(month, purchased=f" {month}-15 00:00:00").item(month)
     fact = ItemFact(spark, str(tmp_path), shop.market(spark))
     fact.backfill(fact.months())
     january = data_files(tmp_path / "purchase_month=2018-01")

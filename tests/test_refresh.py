@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from orderlens import cli
+from orderlens import cli, files
+from orderlens.plans.audit import audit_warehouse
 from orderlens.plans.inventory import landing_inventory, warehouse_inventory
 from orderlens.plans.refresh import RefreshError, refresh_warehouse, source_baseline
 from orderlens.queries.definitions import sql_definition
+from orderlens.queries.inputs import PUBLISHED_PERIOD
 from orderlens.session import materialize
 from orderlens.sources.catalog import DAILY_SOURCES
 from orderlens.sources.drop import Drop
-from orderlens.sources.warehouse import DETAIL_SCHEMAS, MART_SCHEMAS, SUMMARY_SCHEMAS, Warehouse
+from orderlens.sources.warehouse import MODELLED_TABLES, Warehouse
 from tests.comparing import assert_matches_sql, data_files, in_order, rows
 from tests.shop import awkward_shop, tidy_shop
 
 TODAY, TOMORROW = date(2018, 10, 18), date(2018, 10, 19)
-MODELLED_TABLES = [*DETAIL_SCHEMAS, *SUMMARY_SCHEMAS, *MART_SCHEMAS]
+SENT = {name: len(table) for name, table in tidy_shop().rows.items() if name in DAILY_SOURCES}
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +45,7 @@ def baseline(spark):
 @pytest.fixture(scope="module")
 def first_run(spark, drop, tmp_path_factory):
     root = tmp_path_factory.mktemp("warehouse")
-    sent = {name: len(table) for name, table in tidy_shop().rows.items()}
-    return root, refresh_warehouse(drop, Warehouse.at(spark, str(root)), TODAY, expected_rows=sent)
+    return root, refresh_warehouse(drop, Warehouse.at(spark, str(root)), TODAY, PUBLISHED_PERIOD, SENT)
 
 
 @pytest.fixture
@@ -86,7 +88,7 @@ def test_a_rerun_heals_what_a_killed_run_left(drop, root, warehouse, data_dir):
         "raw_reviews",
     }
 
-    assert statuses(refresh_warehouse(drop, warehouse, TOMORROW)) == ["ok"] * 7
+    assert statuses(refresh_warehouse(drop, warehouse, TOMORROW, PUBLISHED_PERIOD)) == ["ok"] * 7
     assert not leftovers & set(data_files(root))
     assert rows(warehouse_inventory(warehouse), "dt") == [(TOMORROW,)] * 26
     for table in MODELLED_TABLES:
@@ -137,9 +139,69 @@ def test_a_missing_or_wrong_export_leaves_the_warehouse_alone(spark, drop, root,
     assert data_files(root) == before
 
 
-def test_the_senders_row_count_is_held_against_both_sides(drop, warehouse):
-    result = refresh_warehouse(drop, warehouse, TODAY, expected_rows={"raw_sellers": 13}, steps=["reconcile_landing"])
-    assert [(check.table_name, check.measure) for check in result.steps[0].failed_checks] == [("raw_sellers", "rows")]
+def test_a_wrong_omitted_or_mistyped_row_count_fails_the_landing_gate(drop, warehouse):
+    counts = {name: rows + (name == "raw_sellers") for name, rows in SENT.items() if name != "raw_orders"}
+    result = refresh_warehouse(drop, warehouse, TODAY, expected_rows=counts, steps=["reconcile_landing"])
+    assert [check[:2] for check in result.steps[0].failed_checks] == [("raw_orders", "rows"), ("raw_sellers", "rows")]
+    result = refresh_warehouse(drop, warehouse, TODAY, expected_rows=SENT | {"orders": 1}, steps=["reconcile_landing"])
+    assert "unknown tables: orders" in result.steps[0].error
+
+
+def test_a_broken_record_leaves_yesterdays_landed_tables(spark, root, warehouse, tmp_path):
+    before, broken = data_files(root), tidy_shop().add("raw_payments", "too", "short").write_drop(spark, tmp_path)
+    assert statuses(refresh_warehouse(broken, warehouse, TOMORROW, steps=["land_sources"])) == ["failed"]
+    assert data_files(root) == before
+
+
+@pytest.mark.parametrize("years", [-4, 4])
+def test_the_default_period_follows_the_orders(spark, first_run, tmp_path, capsys, years):
+    shop, root = tidy_shop(), str(tmp_path / "warehouse")
+    shop.rows["raw_orders"] = [
+        tuple(re.sub(r"^\d{4}(?=-)", lambda year: str(int(year[0]) + years), value) for value in order)
+        for order in shop.rows["raw_orders"]
+    ]
+    builds = [word for step in first_run[1].steps if step.rows for word in ("--step", step.step)]
+    drop = shop.write_drop(spark, tmp_path / "drop")
+    assert cli.main(["refresh", "--drop", drop.folder, "--warehouse", root, "--dt", str(TODAY), *builds]) == 0
+
+    printed = dict(re.findall(r"\|(\w+) *\|(\d+) *\|
+", capsys.readouterr().out))
+    unshifted = dict(rows(first_run[1].tables(spark), "table_name", "row_cnt"))
+    for table in ("fact_order_item", "retention_cohort", "repurchase"):
+        assert int(printed[table]) == unshifted[table]
+    assert min(rows(Warehouse.at(spark, root).read("user_summary"), "recency_days")) == (1,)
+
+
+def test_an_explicit_period_says_how_many_purchases_it_leaves_out(drop, root, caplog):
+    step = ["--dt", str(TODAY), "--step", "build_detail_layer", "--history-start", "2018-01-01"]
+    assert cli.main(["refresh", "--drop", drop.folder, "--warehouse", str(root), *step]) == 0
+    assert f"{sum(order[3] < '2018' for order in tidy_shop().rows['raw_orders'])} purchases lie outside" in caplog.text
+
+
+def test_a_lost_day_without_sales_fails_the_row_parity(drop, warehouse, baseline):
+    warehouse.write({"trade_daily": materialize(warehouse.read("trade_daily").where("gmv > 0"))}, TODAY)
+    result = refresh_warehouse(drop, warehouse, TODAY, baseline=baseline, steps=["reconcile_summaries_and_marts"])
+    assert failing(result) == {"C1"}
+
+
+def test_an_audit_runs_every_gate_against_the_frozen_baseline(spark, drop, root, warehouse, tmp_path):
+    frozen = str(tmp_path / "baseline.json")
+    places = ["--drop", drop.folder, "--baseline", frozen]
+    assert cli.main(["freeze", *places, "--last-day", str(PUBLISHED_PERIOD.last_day)]) == 0
+    assert cli.main(["audit", *places, "--warehouse", str(root)]) == 0
+
+    figures = json.loads(files.read_text(spark, frozen))
+    del figures["raw_sellers.rows"]
+    files.write_text(spark, frozen, json.dumps(figures))
+    shutil.rmtree(root / "detail" / "dim_product")
+    warehouse.write({"retention_cohort": materialize(warehouse.read("retention_cohort").offset(1))}, TODAY)
+    before, report = data_files(root), audit_warehouse(drop, warehouse, frozen)
+    assert report.count() == 99 and data_files(root) == before
+    assert rows(report.where("NOT passed"), "gate", "check_name") == [
+        ("detail", "rows_dim_product"),
+        ("landing", "raw_sellers.rows"),
+        ("summary_mart", "rows_retention_cohort"),
+    ]
 
 
 def test_the_detail_gate_finds_each_kind_of_damage(drop, root, warehouse, baseline):

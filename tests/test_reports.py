@@ -9,7 +9,7 @@ import pytest
 from orderlens.frames import small_table
 from orderlens.operators import fulfilment, marts, metrics, payments, profiling, summaries
 from orderlens.operators.profiling import Relation
-from orderlens.period import DEFAULT_PERIOD
+from orderlens.queries.inputs import PUBLISHED_PERIOD
 from tests.comparing import rows
 
 
@@ -51,14 +51,14 @@ def test_the_rolling_window_ends_on_its_last_day(spark, shop, days):
     for buyer, days_before in {"inside": days - 1, "outside": days}.items():
         shop.order(f"{buyer}1", buyer, str(month_end - timedelta(days=days_before)))
         shop.order(f"{buyer}2", buyer, str(month_end))
-    windows = marts.repurchase_rolling(shop.market(spark).order_milestones, DEFAULT_PERIOD, days)
+    windows = marts.repurchase_rolling(shop.market(spark).order_milestones, PUBLISHED_PERIOD, days)
     assert rows(windows)[-1] == (f"rolling_{days}d", month_end, 2, 1, 50.0)
 
 
 def test_only_finished_months_with_an_order_get_a_snapshot(spark, shop):
     for day in ["2016-11-30", "2018-01-15", "2018-03-15", "2018-10-01"]:
         shop.order(day, purchased=day)
-    windows = marts.repurchase_rolling(shop.market(spark).order_milestones, DEFAULT_PERIOD)
+    windows = marts.repurchase_rolling(shop.market(spark).order_milestones, PUBLISHED_PERIOD)
     assert rows(windows, "snapshot_date") == [(date(2018, 1, 31),), (date(2018, 3, 31),)]
 
 
@@ -66,7 +66,7 @@ def test_retention_counts_the_exact_day_and_only_finished_cohorts(spark, shop):
     for buyer, return_day in {"early": 16, "exact": 17, "late": 18}.items():
         shop.order(f"{buyer}1", buyer, "2018-10-10").order(f"{buyer}2", buyer, f"2018-10-{return_day}")
     shop.order("unfinished", "newcomer", "2018-10-11")
-    cohorts = marts.retention_cohort(shop.market(spark).order_milestones, DEFAULT_PERIOD)
+    cohorts = marts.retention_cohort(shop.market(spark).order_milestones, PUBLISHED_PERIOD)
     assert rows(cohorts) == [(date(2018, 10, 10), 7, 3, 1, 33.3333)]
 
 
