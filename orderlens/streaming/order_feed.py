@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.frames import labelled_union
+from orderlens.frames import labelled_union, union_all
 from orderlens.functions.dates import month_of
 from orderlens.functions.parsing import is_malformed
 from orderlens.functions.rules import on_time_flag
@@ -57,30 +57,67 @@ class UpdateLanding:
             self.quarantine.append(checked.where("bad_column IS NOT NULL"))
 
 
+class SeenUpdates:
+    """Some columns of each update that a job has counted, with the batch that first brought it.
+
+    A copy has its original's event time, so a batch is only held against its own days. That takes the place of a
+    state store that would keep every id for ever, and copies within a batch are reduced before any shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *columns: str):
+        schema = ", ".join(["update_id bigint, updated_at timestamp_ntz", *columns, "batch_id bigint, day date"])
+        self.table = PartitionedTable(spark, f"{root}/seen", schema, F.expr("date(updated_at)"))
+
+    def record(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """Store those of the distinct ``updates`` that are new, and return all that is stored for their days."""
+        days = [day for (day,) in updates.select(self.table.partition_value).distinct().collect()]
+        unseen = updates.join(self.table.read(days), "update_id", "left_anti")
+        self.table.append(unseen.selectExpr("*", f"{batch_id}L AS batch_id"))
+        return self.table.read(days)
+
+
 class OrderState:
     """Keeps every order's current status and punctuality, whatever order its updates arrive in."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+        self.spark, self.root, self.seen = spark, root, SeenUpdates(spark, root)
         schema = """
             order_id string, last_update_id bigint, updated_at timestamp_ntz, order_status string, is_on_time int,
-            update_cnt bigint, updated_month string"""
+            update_cnt bigint, batch_id bigint, updated_month string"""
         self.table = PartitionedTable(spark, f"{root}/orders", schema, month_of("updated_at"))
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of updates as delivered."""
-        return runner.start_upserts(order_states(FEED.typed(updates)), self.table, ["order_id"], self.root, interval)
+        return runner.start(FEED.typed(updates), self._apply_batch, self.root, interval)
 
     def read(self) -> DataFrame:
         """One current row per order."""
-        return self.table.rows()
+        return self.table.rows().drop("batch_id")
+
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the updates that are new in this batch to their orders, but not to one that has had the batch already."""
+        with materialized(batch.distinct(), self.spark) as updates:
+            new = self.seen.record(updates, batch_id).where(f"batch_id = {batch_id}")
+            added = order_states(updates.join(new, "update_id", "left_semi"))
+            stored = self.table.rows_to_update(must_exist=False).join(updates, "order_id", "left_semi")
+            newest = F.max(F.struct("updated_at", "last_update_id", "order_status", "is_on_time")).alias("newest")
+            combined = (
+                union_all([stored, added])
+                .groupBy("order_id")
+                .agg(newest, F.sum("update_cnt").alias("update_cnt"), F.max("batch_id").alias("applied"))
+                .where(f"NOT applied <=> {batch_id}")
+                .selectExpr("order_id", "newest.*", "update_cnt", f"{batch_id}L AS batch_id")
+            )
+            with materialized(combined, self.spark) as changes:
+                self.table.upsert(changes, ["order_id"])
 
 
 class StatusWindows:
     """Keeps an operations board: the orders reaching each status per hour of event time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+        self.spark, self.root = spark, root
+        self.seen = SeenUpdates(spark, root, "received_at timestamp_ntz", "order_status string")
         schema = """
             window_start timestamp_ntz, order_status string, update_cnt bigint, late_cnt bigint,
             max_lag_seconds bigint, window_month string"""
@@ -88,21 +125,28 @@ class StatusWindows:
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of updates as delivered."""
-        key = ["window_start", "order_status"]
-        return runner.start_upserts(status_windows(updates), self.table, key, self.root, interval)
+        return runner.start(updates, self._apply_batch, self.root, interval)
 
     def read(self) -> DataFrame:
         """One row per hour and status."""
         return self.table.rows()
 
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the hours of the batch's days anew, from all updates that they have had."""
+        needed = batch.select("update_id", "updated_at", "received_at", "order_status").distinct()
+        with (
+            materialized(needed, self.spark) as updates,
+            materialized(status_windows(self.seen.record(updates, batch_id)), self.spark) as windows,
+        ):
+            self.table.upsert(windows, ["window_start", "order_status"])
+
 
 def order_states(updates: DataFrame) -> DataFrame:
-    """Per order in a typed batch or stream: what its newest update says, and how many updates it has had."""
+    """Per order among distinct, typed updates: what its newest update says, and how many updates it has had."""
     on_time = on_time_flag("order_delivered_customer_date", "order_estimated_delivery_date")
     newest = F.max(F.struct(*UPDATE_RECENCY, "order_status", "is_on_time"))
     return (
         updates.select("order_id", *UPDATE_RECENCY, "order_status", on_time.alias("is_on_time"))
-        .dropDuplicates(["update_id"])
         .groupBy("order_id")
         .agg(newest.alias("newest"), F.count("*").alias("update_cnt"))
         .selectExpr(
@@ -117,10 +161,9 @@ def order_states(updates: DataFrame) -> DataFrame:
 
 
 def status_windows(updates: DataFrame) -> DataFrame:
-    """Per clock hour and status in a batch or stream: updates, those received after the hour, and the worst lag."""
+    """Per clock hour and status among distinct updates: all, those received after the hour, and the worst lag."""
     return (
         updates.select("update_id", "updated_at", "received_at", "order_status")
-        .dropDuplicates(["update_id"])
         .withColumn("hour", F.window("updated_at", "1 hour"))
         .groupBy(F.expr("hour.start AS window_start"), "order_status")
         .agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.frames import union_all
 from orderlens.functions.dates import key_to_month
 from orderlens.functions.money import amount
-from orderlens.operators.facts import sales_items
+from orderlens.operators.facts import PURCHASE_COLUMNS, sales_items
 from orderlens.operators.payments import is_mismatch, order_balances
 from orderlens.operators.summaries import order_totals, trade_days
 from orderlens.plans.incremental import trade_daily_table
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import materialized
+from orderlens.session import materialize, materialized
 from orderlens.sources.catalog import DAILY_SOURCES
 from orderlens.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, hash_bucket
 from orderlens.streaming import runner
@@ -40,16 +42,16 @@ class LiveTradeDaily:
         self.ledger = PartitionedTable(spark, f"{root}/order_totals", schema, key_to_month("date_key"))
 
     def start(self, items: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, on a stream of items as delivered."""
-        return runner.start(ITEMS.typed(items), self._apply_batch, self.root, interval)
+        """Start, or resume, on a stream of items as delivered. Orders are joined to customers once, for all batches."""
+        purchases = materialize(self.market.placed_orders.select(*PURCHASE_COLUMNS))
+        return runner.start(ITEMS.typed(items), partial(self._apply_batch, purchases), self.root, interval)
 
     def read(self) -> DataFrame:
         """One row per purchase day."""
         return self.table.rows()
 
-    def _apply_batch(self, items: DataFrame, batch_id: int) -> None:
-        market = self.market
-        sold = sales_items(items, market.placed_orders, market.sellers, market.period.history_start)
+    def _apply_batch(self, purchases: DataFrame, items: DataFrame, batch_id: int) -> None:
+        sold = sales_items(items, purchases, self.market.sellers, self.market.period.history_start)
         with materialized(order_totals(sold).selectExpr("*", f"{batch_id}L AS batch_id"), self.spark) as added:
             self._record(added, batch_id)
 

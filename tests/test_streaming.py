@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlens.plans.marketplace import Marketplace
 from orderlens.queries.definitions import sql_definition
+from orderlens.queries.inputs import open_market
 from orderlens.sources.partitioned import PartitionedTable
 from orderlens.streaming.order_feed import OrderState, StatusWindows, UpdateLanding, status_windows
 from orderlens.streaming.runner import read_stream
@@ -64,25 +64,36 @@ def test_updates_land_once_and_unchanged(spark, root, run_in_pieces, awkward_dir
     assert rows(job.read(), *job.landed.columns) == in_order(set(awkward_shop().rows["order_updates"]))
 
 
-def test_order_state(spark, root, run_in_pieces, awkward_dir):
+@pytest.mark.parametrize("stop_after", ["append", "upsert"])
+def test_order_state(spark, root, run_in_pieces, awkward_dir, stop_after):
     job = OrderState(spark, root)
-    run_in_pieces(job, ["order_updates"], stop_after="upsert")
+    run_in_pieces(job, ["order_updates"], stop_after)
+    assert not Path(root, "checkpoint", "state").exists()
     assert_matches_sql(job.read(), sql_definition("stream_order_state"), awkward_dir)
 
 
 def test_status_windows(spark, root, run_in_pieces, awkward_dir):
     job = StatusWindows(spark, root)
     run_in_pieces(job, ["order_updates"], stop_after="upsert")
+    assert not Path(root, "checkpoint", "state").exists()
     assert_matches_sql(job.read(), sql_definition("stream_status_windows"), awkward_dir)
 
 
 @pytest.mark.parametrize("stop_after", ["append", "upsert"])
 def test_live_trade_daily(spark, root, run_in_pieces, awkward_dir, stop_after):
-    job = LiveTradeDaily(spark, root, Marketplace.from_parquet(spark, awkward_dir))
+    job = LiveTradeDaily(spark, root, open_market(spark, awkward_dir))
     run_in_pieces(job, ["raw_order_items"], stop_after)
     assert_matches_sql(job.read(), sql_definition("trade_daily"), awkward_dir)
 
 
+def test_batches_of_items_never_read_the_orders_again(spark, root, awkward_dir, monkeypatch):
+    inputs = []
+    monkeypatch.setattr(LiveTradeDaily, "_apply_batch", lambda _, purchases, *__: inputs.extend(purchases.inputFiles()))
+    job = LiveTradeDaily(spark, root, open_market(spark, awkward_dir))
+    job.start(read_stream(spark, awkward_dir, "raw_order_items")).awaitTermination()
+    assert inputs and not any(awkward_dir in file for file in inputs)
+
+
 def test_payment_matching(spark, root, run_in_pieces, awkward_dir):
     job = PaymentMatching(spark, root)
     run_in_pieces(job, ["raw_order_items", "raw_payments"], stop_after="upsert")
