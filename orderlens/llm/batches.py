@@ -62,7 +62,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the first column of each holds ``SLICE_BYTES`` and one value at most."""
     for batch in batches:
         values = batch.column(0)
-        sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+        holds_ids = pa.types.is_list(values.type)
+        sizes = pc.multiply(pc.list_value_length(values), 4) if holds_ids else pc.binary_length(values)
         starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(batch)]):
             yield batch.slice(first, end - first)

@@ -41,14 +41,15 @@ class GramShuffle:
     n: int
     shards: int
     fan_out: int
-    span: int = 0
+    span: int
 
-    def __post_init__(self) -> None:
-        if not self.span:
-            span = 1
-            while span * self.fan_out < self.shards:
-                span *= self.fan_out
-            object.__setattr__(self, "span", span)
+    @classmethod
+    def first(cls, n: int, shards: int, fan_out: int) -> GramShuffle:
+        """The shuffle that n-grams of any shards can enter."""
+        span = 1
+        while span * fan_out < shards:
+            span *= fan_out
+        return cls(n, shards, fan_out, span)
 
     def blocks(self, grams: np.ndarray) -> pa.RecordBatch:
         """The n-grams as rows of ``BLOCKS``.
@@ -68,7 +69,7 @@ class GramShuffle:
         steps[starts] = grams[0, starts]
         fields = [steps.view(np.uint64), *grams[1:].view(np.uint64)]
         widths = [(int(values.max()).bit_length() + 7) // 8 for values in fields]
-        planes = [(values >> 8 * byte).astype(np.uint8) for values, width in zip(fields, widths) for byte in range(width)]
+        planes = [(field >> 8 * at).astype(np.uint8) for field, width in zip(fields, widths) for at in range(width)]
         compressor, header = zstandard.ZstdCompressor(level=1), bytes([len(widths), *widths])
         contents = [
             header + _compress(compressor, [plane[start:end] for plane in planes])

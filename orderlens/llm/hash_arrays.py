@@ -65,8 +65,8 @@ class HashArrays:
     def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store all of a shard: its distinct hashes, and a column of ``counts`` for each."""
         bits = max(len(hashes) // _KEYS_PER_SLOT, 1).bit_length()
-        slots, keys = hashes >> 64 - bits, hashes.astype(self.key_type)
-        order = np.argsort(slots << 64 - bits | keys)
+        slots, keys = hashes >> (64 - bits), hashes.astype(self.key_type)
+        order = np.argsort((slots << (64 - bits)) | keys)
         directory = offsets_of(np.bincount(slots.view(np.int64), minlength=1 << bits)).astype("<u4")
         distinct = pa.array(hash_columns(counts)).dictionary_encode()
         codes, examples = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
@@ -104,7 +104,8 @@ class HashArrays:
 
 def _search(directory: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bisect the few keys of each hash's slot, all hashes in step."""
-    slots = (hashes >> 65 - (len(directory) - 1).bit_length()).view(np.int64)
+    bits = (len(directory) - 1).bit_length() - 1
+    slots = (hashes >> (64 - bits)).view(np.int64)
     wanted, places, ends = hashes.astype(keys.dtype), directory[slots].astype(np.int64), directory[slots + 1]
     for power in reversed(range(int((ends - places).max()).bit_length())):
         probes = places + (1 << power)

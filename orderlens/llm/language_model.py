@@ -68,8 +68,12 @@ class LanguageModel:
         if not files.exists(spark, f"{folder}/model.json"):
             raise FileNotFoundError(f"{folder} holds no finished model")
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        model = cls(**saved | {"folder": files.qualified(spark, folder)})
-        return replace(model, discounts=tuple(map(tuple, model.discounts)), unigram_context=tuple(model.unigram_context))
+        return replace(
+            cls(**saved),
+            folder=files.qualified(spark, folder),
+            discounts=tuple(map(tuple, saved["discounts"])),
+            unigram_context=tuple(saved["unigram_context"]),
+        )
 
     def words(self) -> HashArrays:
         """The id and the count of each word. Frequent words have small ids."""
@@ -100,7 +104,7 @@ def train_language_model(
     texts = docs.select(column(text).alias("text"))
     model = _with_vocabulary(texts, files.qualified(spark, folder), order, shard_tokens)
 
-    shuffles = {n: GramShuffle(n, model.gram_shards, fan_out) for n in range(order, 0, -1)}
+    shuffles = {n: GramShuffle.first(n, model.gram_shards, fan_out) for n in range(order, 0, -1)}
     blocks = map_batches(texts, partial(_count_grams, model, shuffles[order]), BLOCKS)
     for n, shuffle in shuffles.items():
         finish = partial(_store_grams, model.grams(n), n, shuffles.get(n - 1))
@@ -134,8 +138,8 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
 
 
 def _with_vocabulary(texts: DataFrame, folder: str, order: int, shard_tokens: int) -> LanguageModel:
-    counted = map_batches(texts, _count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    with materialized(counted, texts.sparkSession) as words:
+    counted = map_batches(texts, _count_words, "hash long, count long")
+    with materialized(counted.groupBy("hash").agg(F.sum("count").alias("count")), texts.sparkSession) as words:
         n_documents, (n_distinct, n_words) = texts.count(), words.selectExpr("count(*)", "nvl(sum(count), 0)").first()
         model = LanguageModel(
             folder,
@@ -188,7 +192,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": words.distinct_hashes.view(np.int64), "count": np.bincount(words.codes)})
 
 
-def _count_grams(model: LanguageModel, shuffle: GramShuffle, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    model: LanguageModel, shuffle: GramShuffle, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     vocabulary = model.words()
     for batch in slices(batches):
         ids, _, _ = _tokens(batch["text"], model, vocabulary)

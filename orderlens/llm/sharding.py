@@ -37,7 +37,8 @@ def jump_hash(seed: Column, shards: int) -> Column:
     def jump(now: Column, _: Column) -> Column:
         top_bits = F.call_function("div", now["random"], F.lit(2**33))
         following = (now["next"] + 1) * (float(2**31) / (top_bits + 1))
-        return F.when(now["next"] < shards, state(now["random"] * MULTIPLIER + 1, now["next"], following)).otherwise(now)
+        jumped = state(now["random"] * MULTIPLIER + 1, now["next"], following)
+        return F.when(now["next"] < shards, jumped).otherwise(now)
 
     def landing(now: Column) -> Column:
         return F.when(now["next"] >= shards, now["shard"]).otherwise(F.raise_error("a key jumped too often"))

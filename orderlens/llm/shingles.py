@@ -48,8 +48,10 @@ def fast_sketches(sets: list[np.ndarray], width: int) -> np.ndarray:
         if not len(unfilled):
             break
         hashes = mix(members ^ salt)
-        bins = ((hashes >> _VALUE_BITS) * width >> 64 - _VALUE_BITS).view(np.int64) if number < width else number - width
-        np.minimum.at(sketches.ravel(), rows + bins, hashes & (1 << _VALUE_BITS) - 1 | number << _VALUE_BITS)
+        # The upper bits of a hash choose the bin. The pass number then takes their place, so that earlier passes win.
+        drawn = ((hashes >> _VALUE_BITS) * width) >> (64 - _VALUE_BITS)
+        bins = drawn.view(np.int64) if number < width else number - width
+        np.minimum.at(sketches.ravel(), rows + bins, (number << _VALUE_BITS) | (hashes & (2**_VALUE_BITS - 1)))
         has_gap = sketches[unfilled].max(axis=1) == _EMPTY
         if not has_gap.all():
             stays = np.repeat(has_gap, sizes[unfilled])
@@ -68,7 +70,7 @@ def band_hashes(sketches: np.ndarray, bands: int) -> np.ndarray:
 def parity_map(members: np.ndarray) -> bytes:
     """A bit for each of a power of two of bins: whether an odd number of the set's members fall into it."""
     bits = int(np.clip(1 << (3 * len(members)).bit_length(), *_PARITY_BITS))
-    return np.packbits(np.bincount((members & bits - 1).view(np.int64), minlength=bits) & 1).tobytes()
+    return np.packbits(np.bincount((members & (bits - 1)).view(np.int64), minlength=bits) & 1).tobytes()
 
 
 def folded(maps: list[bytes], size: int) -> np.ndarray:

@@ -58,7 +58,7 @@ def write_token_files(
     text: str = "text",
     part_tokens: int = 1 << 26,
 ) -> DataFrame:
-    """Encode all texts, each followed by ``end_id``, write them in the order of an integer key, and return the manifest.
+    """Write the ids of all texts, each ending in ``end_id``, in the order of an integer key. Returns the manifest.
 
     Each task writes its own range of keys, and starts a new part when one has reached ``part_tokens``. It needs
     nothing from the others, since the bases are prefix sums over the finished parts. A task that runs again

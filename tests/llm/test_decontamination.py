@@ -49,7 +49,7 @@ def test_nothing_is_missed_or_invented(spark, settings, short_items):
     items = [None, "?!", prose(60, 1), "la " * 12, *(babble(size) for size in (10, 11, 25))]
     items += ["One", "école İstanbul", *(babble(size) for size in (4, 5, 7, 9))] if short_items else []
     quoted = items[2].split()
-    quotes = [f"{prose(n, n)} {' '.join(quoted[n : n + size])} {prose(n % 3, n)}" for n in range(45) for size in (9, 10)]
+    quotes = [" ".join([prose(n, n), *quoted[n : n + size], prose(n % 3, n)]) for n in range(45) for size in (9, 10)]
     texts = [*ODD_TEXTS, *quotes, *items, *(babble(size) for size in range(60)), f"{prose(40_000)} {items[2]}"]
     found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), settings)
     assert rows(found) == [(number, *every_window(text, items)) for number, text in enumerate(texts)]

@@ -76,7 +76,8 @@ def test_scores_are_the_textbooks(spark, tmp_path, order, layout):
     for text, (_, n_tokens, n_known, base_score, score, perplexity) in zip(texts, scored, strict=True):
         seen = [counts[gram[-1]] for gram in textbook.grams(text)]
         assert (n_tokens, n_known) == (len(seen), np.count_nonzero(seen))
-        assert base_score == pytest.approx(np.log10((np.array(seen) + 0.5) / (counts.total() + len(counts) / 2 + 0.5)).sum())
+        shares = (np.array(seen) + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
+        assert base_score == pytest.approx(np.log10(shares).sum())
         assert score == pytest.approx(textbook.score(text), rel=1e-9)
         assert perplexity == pytest.approx(10 ** (-score / n_tokens))
     if order > 1:

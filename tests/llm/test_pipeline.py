@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -29,7 +28,7 @@ def data_dir(spark, tmp_path) -> str:
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     remaining = [*CLEAN.items(), (40, PRIVATE), *(pair for pairs in PLANTED.values() for pair in pairs)]
-    docs = keyed(spark, remaining).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    docs = keyed(spark, remaining).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     docs = with_clashes(docs, "kept", "n_replaced", "n_tokens", "contaminated")
     types = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -20,6 +20,7 @@ from tests.comparing import in_order, plan_of, rows, settings
 from tests.llm.corpus import passes_luhn, tokenizer_path
 
 PYTHON_STEPS = re.compile("Python|Pandas|Arrow")
+PRIVATE = re.compile(r"\S+@\S+\w|\b[2-6]\d{15}\b|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|(?:password=|token = .)\w+")
 
 
 @pytest.fixture(scope="module")
@@ -95,12 +96,11 @@ def test_the_bands_reject_no_document_that_is_labelled_good(spark, data_dir, qua
 
 
 def test_no_address_or_number_survives_and_other_texts_do(spark, data_dir, texts):
-    private = re.compile(r"\S+@\S+\w|\b[2-6]\d{15}\b|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|(?:password=|token = .)\w+")
     with settings(spark, {queries.SECRET_SETTING: "made up for the test"}):
         result = queries.pseudonymised_documents(spark, data_dir)
     assert not PYTHON_STEPS.search(plan_of(result))
     for (key, text, count), original in zip(rows(result), texts.values(), strict=True):
-        values = [value for value in private.findall(original) if not value.isdigit() or passes_luhn(value)]
+        values = [value for value in PRIVATE.findall(original) if not value.isdigit() or passes_luhn(value)]
         assert count == len(values) and (text == original) == (not values), key
         assert not any(value in text for value in values)
 
