@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all of its columns, or with ``left_anti`` the others; nulls agree."""
+    """The rows that equal a row of ``keys`` in its columns, nulls too; with ``left_anti``, the others."""
     wanted = keys.toDF(*(f"_wanted_{column}" for column in keys.columns)).coalesce(_ALL_PARTITIONS)
     return rows.join(wanted, F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in keys.columns)), how)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.frames import lookup
-from orderlens.session import materialize
+from orderlens.session import materialize, materialized
 
 
 def connected_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     times, so it should be a stored table.
     """
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        with materialized(_large_star(edges), edges.sparkSession) as halfway:
+            edges = materialize(_small_star(halfway))
     return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
 
 

@@ -12,7 +12,7 @@ from orderlens.frames import share_of_total, side_by_side
 from orderlens.functions.dates import SECONDS_PER_DAY, key_to_date, key_to_month, mean_days, seconds_between
 from orderlens.functions.money import or_zero, percent, ratio, total
 from orderlens.functions.rules import BAD_SCORE, is_delivered, is_invalid
-from orderlens.operators.facts import APPROVED, DELIVERED, DURATIONS, PROMISED, PURCHASED, SHIPPED
+from orderlens.operators.facts import APPROVED, DELIVERED, DURATIONS, PROMISED, SHIPPED
 from orderlens.operators.quantiles import middle_values
 from orderlens.session import materialize
 

@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.frames import lookup, rows_per
 from orderlens.functions.dates import key_to_month
 from orderlens.functions.money import amount, amount_per, cents, or_zero, percent, ratio, total
-from orderlens.functions.rules import (
-    UNCATEGORIZED,
-    UNKNOWN,
-    gmv_cents,
-    is_delivered,
-    is_invalid,
-    is_valid,
-    item_cents,
-    or_unknown,
-)
+from orderlens.functions.rules import UNCATEGORIZED, UNKNOWN, is_delivered, is_invalid, is_valid, item_cents, or_unknown
 from orderlens.operators.history import with_seller_version
 from orderlens.operators.measures import measure_tables
 from orderlens.operators.metrics import DELIVERED_ITEM_ORDERS, DELIVERED_ORDERS

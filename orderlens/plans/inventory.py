@@ -92,7 +92,8 @@ def change_inventory(warehouse: Warehouse, earlier: Mapping[str, DataFrame]) ->
     def measured(name: str) -> DataFrame:
         now = warehouse.read(name)
         sides = now.withColumn("is_now", F.lit(True)).unionByName(earlier[name].withColumn("is_now", F.lit(False)))
-        counted = sides.groupBy(now.columns).agg(F.expr("count_if(is_now) AS now"), F.expr("count_if(NOT is_now) AS was"))
+        copies = F.expr("count_if(is_now) AS now"), F.expr("count_if(NOT is_now) AS was")
+        counted = sides.groupBy(now.columns).agg(*copies)
         summed = next((column for column in CHANGE_TOTALS if column in now.columns), "double(NULL)")
         return counted.agg(
             F.expr("coalesce(sum(now), 0) AS row_cnt"),

@@ -39,13 +39,14 @@ class MalformedSourceError(ValueError):
 
 def land_sources(drop: Drop, landing: Layer, dt: date) -> dict[str, int]:
     """Store the nine exports unchanged, every column as text. No table is replaced until all files have been parsed."""
+    spark = landing.spark
     with ExitStack() as copies:
 
         def stage(table: DataFrame) -> DataFrame:
-            return copies.enter_context(materialized(table, landing.spark))
+            return copies.enter_context(materialized(table, spark))
 
-        staged = map_concurrently(landing.spark, lambda name: drop.consume(name, stage), DAILY_SOURCES)
-        return map_concurrently(landing.spark, lambda name: write_snapshot(staged[name], landing.path(name), dt), staged)
+        staged = map_concurrently(spark, lambda name: drop.consume(name, stage), DAILY_SOURCES)
+        return map_concurrently(spark, lambda name: write_snapshot(staged[name], landing.path(name), dt), staged)
 
 
 def landed_marketplace(landing: Layer, seller_moves: DataFrame, period: Period | None = None) -> Marketplace:
@@ -121,7 +122,8 @@ def require_well_formed(sources: Sources, examples: int = 5) -> None:
 
     def described(row: Row) -> str:
         too_large = row.number is not None and used[row.table_name][row.column_name] is Kind.MONEY
-        return f"{row.table_name}.{row.column_name} = {row.raw_value!r} ({'out of range, ' * too_large}{row.row_cnt} rows)"
+        remark = ", out of range" if too_large else ""
+        return f"{row.table_name}.{row.column_name} = {row.raw_value!r} ({row.row_cnt} rows{remark})"
 
     found = malformed_values(sources.daily_text(), used, is_lost).withColumn("number", parse("raw_value", Kind.NUMBER))
     offenders = found.orderBy(F.desc("row_cnt"), "table_name", "column_name", "raw_value").take(examples)

@@ -39,7 +39,7 @@ class LiveWarehouse:
         self.export = Marketplace(sources or Sources(warehouse.landing.read), layers.stored_period(self.detail))
 
     def apply_order_updates(self, updates: DataFrame) -> None:
-        """Let the newest typed update of each order so far replace or add it. The period ends with the last purchase."""
+        """Let each order's newest typed update so far replace or add it. The period ends with the last purchase."""
         with self._order_log().applying(updates) as waiting:
             if waiting is not None:
                 self._restate(waiting.select("order_id"))
@@ -48,8 +48,9 @@ class LiveWarehouse:
         """Load the orders purchased in the given ``yyyy-MM`` months from the sources again. Updates stay in force."""
         require_months(months)
         stored = self.detail.read("fact_delivery").where(key_to_month("purchase_date_key").isin(list(months)))
-        due = apply_order_updates(self.export.orders, self._order_log().rows())
-        self._restate(stored.select("order_id").union(due.where(month_of(PURCHASED).isin(list(months))).select("order_id")))
+        current = apply_order_updates(self.export.orders, self._order_log().rows())
+        due = current.where(month_of(PURCHASED).isin(list(months)))
+        self._restate(stored.select("order_id").union(due.select("order_id")))
 
     def apply_seller_moves(self, moves: DataFrame) -> None:
         """Merge typed moves into ``dim_seller``, and point the item fact at the versions that were really valid."""

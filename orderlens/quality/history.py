@@ -28,7 +28,8 @@ def seller_history_checks(versions: DataFrame) -> DataFrame:
 
 def _uneven_runs(versions: DataFrame) -> DataFrame:
     """Sweep over the days on which versions start or end. The window sees one row per day, however many there are."""
-    borders = versions.selectExpr("seller_id", "stack(2, effective_start_date, 1, effective_end_date, -1) AS (day, step)")
+    steps = "stack(2, effective_start_date, 1, effective_end_date, -1) AS (day, step)"
+    borders = versions.selectExpr("seller_id", steps)
     days = borders.where("day IS NOT NULL").groupBy("seller_id", "day").agg(F.sum("step").alias("step"))
     in_order = Window.partitionBy("seller_id").orderBy("day")
     runs = (

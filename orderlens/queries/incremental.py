@@ -36,7 +36,8 @@ def item_fact_rekey(spark: SparkSession, data_dir: str, since: date = FIRST_MERG
     market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     is_early = F.expr("date(recorded_at)") < since
     early = market.sources.replacing(seller_moves=market.sources.text("seller_moves").where(is_early))
-    layers.store_detail_tables(Marketplace(early, market.period), warehouse.detail, market.period.anchor, ["fact_order_item"])
+    dt = market.period.anchor
+    layers.store_detail_tables(Marketplace(early, market.period), warehouse.detail, dt, ["fact_order_item"])
 
     def items_with_versions() -> DataFrame:
         return warehouse.read("fact_order_item").join(warehouse.read("dim_seller"), "seller_key")

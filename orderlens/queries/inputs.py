@@ -11,7 +11,9 @@ from orderlens.period import Period
 from orderlens.plans.marketplace import Marketplace
 
 # The dates of the published reports, which must not shift with a stray purchase time in a later export.
-PUBLISHED_PERIOD = Period(history_start=date(2016, 9, 1), last_day=date(2018, 10, 17), first_snapshot=date(2016, 12, 31))
+PUBLISHED_PERIOD = Period(
+    history_start=date(2016, 9, 1), last_day=date(2018, 10, 17), first_snapshot=date(2016, 12, 31)
+)
 
 # A session reports on another period by setting this to the JSON form of ``Period.to_dict``.
 PERIOD_SETTING = "spark.orderlens.period"
@@ -20,4 +22,5 @@ PERIOD_SETTING = "spark.orderlens.period"
 def open_market(spark: SparkSession, data_dir: str) -> Marketplace:
     """The marketplace in ``data_dir``, over the session's period or else the published one."""
     chosen = spark.conf.get(PERIOD_SETTING, None)
-    return Marketplace.from_parquet(spark, data_dir, Period.from_dict(json.loads(chosen)) if chosen else PUBLISHED_PERIOD)
+    period = Period.from_dict(json.loads(chosen)) if chosen else PUBLISHED_PERIOD
+    return Marketplace.from_parquet(spark, data_dir, period)

@@ -82,11 +82,13 @@ class ChangeLog:
     def _batches(self, schema: StructType, slots: list[int]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("_is_row", "boolean"))
         reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return union_all(reader.parquet(self._folder(slot)).withColumn("_age", F.lit(n)) for n, slot in enumerate(slots))
+        batches = (reader.parquet(self._folder(slot)) for slot in slots)
+        return union_all(batch.withColumn("_turn", F.lit(turn)) for turn, batch in enumerate(batches))
 
     def _newest(self, schema: StructType) -> DataFrame:
         index = self._index()
         batches = self._batches(schema, index["slots"])
         if len(index["slots"]) > 1:
-            batches = matching(batches, batches.where("NOT _is_row").groupBy(index["key"]).agg(F.max("_age").alias("_age")))
-        return batches.drop("_age")
+            latest = batches.where("NOT _is_row").groupBy(index["key"]).agg(F.max("_turn").alias("_turn"))
+            batches = matching(batches, latest)
+        return batches.drop("_turn")

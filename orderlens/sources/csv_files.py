@@ -28,6 +28,10 @@ _OPENS_A_VALUE = r'\A(?:(?:(?:"[^"]*+")++|(?!")[^,]*+),)*+(?:"[^"]*+")*+"[^"]*+\
 # A line that starts inside a value, and either stays inside or closes it at the end of a field.
 _CONTINUES_A_VALUE = r'\A(?:[^"]++|"")*+(?:\z|"(?:,|\r?\z))'
 _HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+_FIELD_VALUE = """
+    CASE WHEN {0} IN ('', '""') THEN NULL
+         WHEN startswith({0}, '"') THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
+         ELSE {0} END"""
 
 
 def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
@@ -117,9 +121,8 @@ def _parse_records(records: DataFrame, columns: list[str], path: str) -> DataFra
     # Cut at a plain comma, a record without quotes gives the same fields, only sooner.
     fields = f"""if(contains(value, '"'), regexp_extract_all(value || ',', r'{_FIELD}'), split(value, ','))"""
     is_whole = F.expr(f"size(fields) = {len(columns)} AND array_join(fields, ',') = value")
-    error = F.raise_error(F.concat(F.lit(f"not a record of {len(columns)} fields in {path}: "), F.expr("left(value, 80)")))
+    complaint = F.concat(F.lit(f"not a record of {len(columns)} fields in {path}: "), F.expr("left(value, 80)"))
     # Nothing is pushed through the explode, so each record is cut only once.
-    checked = text.selectExpr("value", f"explode(array({fields})) AS fields").where(F.when(is_whole, True).otherwise(error))
-    unquoted = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
-    values = (f"""if({{0}} IN ('', '""'), NULL, {unquoted})""".format(f"fields[{at}]") for at in range(len(columns)))
-    return checked.selectExpr(*values).toDF(*columns)
+    cut = text.selectExpr("value", f"explode(array({fields})) AS fields")
+    values = (_FIELD_VALUE.format(f"fields[{number}]") for number in range(len(columns)))
+    return cut.where(F.when(is_whole, True).otherwise(F.raise_error(complaint))).selectExpr(*values).toDF(*columns)

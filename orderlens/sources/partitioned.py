@@ -34,7 +34,7 @@ def hash_bucket(column: str, buckets: int) -> Column:
 class PartitionedTable:
     """A partitioned Parquet folder with one writer at a time. A folder that is partitioned otherwise is refused.
 
-    Changes wait in a ``ChangeLog``. ``read`` shows them at once; other readers of the folder see them after ``compact``.
+    Changes wait in a ``ChangeLog``. ``read`` shows them at once; other readers see them after ``compact``.
 
     Attributes:
         schema: the table's columns in DDL; the last one is the partition column.
@@ -88,10 +88,10 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
         """Make ``rows``, which must all fall in ``partitions``, all that those hold. The rest are left alone."""
         self.compact()
-        before = {value: set(files.names_in(self.spark, self._folder(value))) for value in partitions}
+        before = {value: self._file_names(value) for value in partitions}
         self._swap_in(self._with_partition(rows))
         # Every write gives its files new names, so a partition that has the same ones got no rows.
-        self._empty(value for value in partitions if before[value] == set(files.names_in(self.spark, self._folder(value))))
+        self._empty(value for value in partitions if before[value] == self._file_names(value))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | str = "true") -> None:
         """Put ``changes`` in place of the stored rows of their ``key``. A change that fails ``keep`` deletes.
@@ -169,6 +169,9 @@ class PartitionedTable:
     def _folder(self, partition_value: object) -> str:
         return f"{self.path}/{self.partition}={partition_value}"
 
+    def _file_names(self, partition_value: object) -> set[str]:
+        return set(files.names_in(self.spark, self._folder(partition_value)))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, self.partition_value.alias(self.partition))
 

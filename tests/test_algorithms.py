@@ -102,8 +102,10 @@ def test_a_sale_meets_few_versions_however_many_sellers_move_often(spark):
         "date_add(DATE '2017-01-01', int(id % 40) * 10) AS effective_start_date",
         "if(id % 40 = 39, NULL, date_add(effective_start_date, 10)) AS effective_end_date",
     )
-    sales = spark.range(1500 * 12).selectExpr("string(id div 12) AS seller_id", "int(20170115 + id % 12 * 100) AS date_key")
-    assert history.candidate_versions(sales, versions).count() <= 2 * sales.count()
+    mid_month = "int(20170115 + id % 12 * 100) AS date_key"
+    sales = spark.range(1500 * 12).selectExpr("string(id div 12) AS seller_id", mid_month)
+    # Of a seller's 40 versions, two can touch a week, and the one without an end is a candidate in every week.
+    assert history.candidate_versions(sales, versions).count() <= 3 * sales.count()
     assert history.with_seller_version(sales, versions).count() == sales.count()
     # Planning the join reads nothing, or this would raise.
     history.with_seller_version(sales, versions.where("raise_error('read too early') IS NULL"))

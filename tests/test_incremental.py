@@ -115,7 +115,8 @@ def test_two_restatements_equal_one(spark, shop, tmp_path):
 
 def test_an_order_that_changes_hands_touches_every_buyer_it_had(spark, shop, tmp_path):
     shop.order("o1", "first").item("o1").order("o2", "other").customer("c2", "second").customer("c3", "third")
-    market = shop.update(1, "o1", "2018-10-01", customer="c2").update(2, "o1", "2018-10-02", customer="c3").market(spark)
+    shop.update(1, "o1", "2018-10-01", customer="c2").update(2, "o1", "2018-10-02", customer="c3")
+    market = shop.market(spark)
     summary = UserSummary(spark, str(tmp_path), market)
     summary.build()
     for update_id, owner in [(1, "second"), (2, "third"), (1, "third")]:

@@ -32,7 +32,8 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
 
 
 def test_batches_in_any_order_and_a_stop_give_the_tables_of_a_rebuild(spark, awkward_dir, tmp_path, monkeypatch):
-    market, warehouse, rebuilt = open_market(spark, awkward_dir), Warehouse.at(spark, str(tmp_path)), Warehouse.scratch(spark)
+    market = open_market(spark, awkward_dir)
+    warehouse, rebuilt = Warehouse.at(spark, str(tmp_path)), Warehouse.scratch(spark)
     layers.store_modelled_tables(market, warehouse, TODAY)
     start, live = contents(warehouse), LiveWarehouse(warehouse, market.sources)
     independent = [tmp_path / "detail" / name for name in ("dim_seller", "dim_product", "dim_geolocation")]
@@ -56,8 +57,8 @@ def test_batches_in_any_order_and_a_stop_give_the_tables_of_a_rebuild(spark, awk
     for name, expected in contents(rebuilt).items():
         assert_same_rows(final[name], expected)
 
-    earlier = {name: spark.createDataFrame(start[name], warehouse.read(name).schema) for name in ("fact_review", "trade_daily")}
     totals = {"fact_review": None, "trade_daily": round(sum(day[5] for day in final["trade_daily"]), 2)}
+    earlier = {name: spark.createDataFrame(start[name], warehouse.read(name).schema) for name in totals}
     assert rows(change_inventory(warehouse, earlier)) == [
         (name, now.total(), (now - was).total(), (was - now).total(), totals[name])
         for name, now, was in ((name, Counter(final[name]), Counter(start[name])) for name in earlier)
@@ -69,7 +70,8 @@ def test_rekeyed_items_point_at_the_versions_of_a_full_build(spark, awkward_dir)
     early = market.sources.text("seller_moves").where("year(recorded_at) < 2018")
     before = Marketplace(market.sources.replacing(seller_moves=early), market.period).fact_order_item
     item, version = ["order_id", "order_item_id", "date_key"], ["seller_id", "effective_start_date", "seller_state"]
-    assert rows(result, *item, *version) == rows(market.fact_order_item.join(market.dim_seller, "seller_key"), *item, *version)
+    rebuilt = market.fact_order_item.join(market.dim_seller, "seller_key")
+    assert rows(result, *item, *version) == rows(rebuilt, *item, *version)
     assert rows(result, *item, "old_seller_key") == rows(before, *item, "seller_key")
     assert min(rows(result.where("is_rekeyed"), "seller_key")) > max(rows(before, "seller_key"))
 

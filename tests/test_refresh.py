@@ -164,11 +164,13 @@ def test_the_default_period_follows_the_orders(spark, first_run, tmp_path, capsy
     drop = shop.write_drop(spark, tmp_path / "drop")
     assert cli.main(["refresh", "--drop", drop.folder, "--warehouse", root, "--dt", str(TODAY), *builds]) == 0
 
-    printed = dict(re.findall(r"\|(\w+) *\|(\d+) *\|
-", capsys.readouterr().out))
+    printed = dict(re.findall(r"\|(\w+) *\|(\d+) *\|\n", capsys.readouterr().out))
     unshifted = dict(rows(first_run[1].tables(spark), "table_name", "row_cnt"))
-    for table in ("fact_order_item", "retention_cohort", "repurchase"):
+    for table in ("fact_order_item", "repurchase"):
         assert int(printed[table]) == unshifted[table]
+    cohorts = Warehouse.at(spark, str(first_run[0])).read("retention_cohort")
+    last_purchase = max(order[3] for order in tidy_shop().rows["raw_orders"])
+    assert int(printed["retention_cohort"]) == cohorts.where(f"cohort_date + n <= date('{last_purchase}')").count()
     assert min(rows(Warehouse.at(spark, root).read("user_summary"), "recency_days")) == (1,)
 
 

@@ -85,7 +85,7 @@ def test_an_upsert_rewrites_nothing_and_compaction_only_what_it_touched(spark, t
 
 
 @pytest.mark.parametrize(("size", "rewritten"), [(50_000, False), (10, True)])
-def test_many_batches_are_folded_and_rewrite_only_a_table_they_outgrow(spark, table, tmp_path, monkeypatch, size, rewritten):
+def test_batches_rewrite_only_a_table_that_they_outgrow(spark, table, tmp_path, monkeypatch, size, rewritten):
     monkeypatch.setattr(partitioned, "MAX_WAITING_BATCHES", 3)
     table.overwrite(spark.range(size).selectExpr("string(id) AS sku", "1 AS shelf", "0 AS units"))
     before = data_files(tmp_path / "t" / "part=1")

@@ -19,8 +19,10 @@ def answer(spark, shop, tmp_path):
 
 def test_gmv_to_payment_bridge(shop, answer):
     shop.order("over").item("over", "10", "2").payment("over", "12.01").order("even").item("even").payment("even")
-    shop.order("under", purchased="2018-01-31 23:59:59").item("under", "20").item("under", "99", None).payment("under", "15")
-    shop.order("open", status="shipped").item("open").payment("open", "7").order("off", status="canceled").payment("off", "3")
+    shop.order("under", purchased="2018-01-31 23:59:59").item("under", "20").item("under", "99", None)
+    shop.payment("under", "15")
+    shop.order("open", status="shipped").item("open").payment("open", "7")
+    shop.order("off", status="canceled").payment("off", "3")
     shop.order("blank", status=None).payment("blank", "1").payment("blank", None)
     shop.order("undated", purchased=None).item("undated").payment("undated", "4")
     assert answer("gmv_to_payment_bridge") == [
@@ -105,7 +107,8 @@ def test_fulfilment_funnel(shop, answer):
 
 
 def test_score_distribution(shop, answer):
-    shop.order("o1").review("r1", "o1", "5", "\t").review("r1", "o1", "5", "  ").review("r2", "o1", None, "", "2018-02-28")
+    shop.order("o1").review("r1", "o1", "5", "\t").review("r1", "o1", "5", "  ")
+    shop.review("r2", "o1", None, "", "2018-02-28")
     shop.review("r3", "o1", "5", "ok", None).review("r4", "gone", "1")
     assert answer("score_distribution") == [
         ("2018-02", None, 1, 33.33, 0, 0.0),
@@ -129,7 +132,7 @@ def test_top_categories(shop, answer):
     for name in "abcdefghijZ":
         shop.translation(f"local {name}", name).product(name, f"local {name}")
     shop.translation("other j", "j").product("j2", "other j").product("bare", None).order("o1")
-    for product, price in [("j", "1"), ("j2", "2"), ("a", "3"), ("b", None), ("p1", "99"), ("bare", "99"), ("gone", "99")]:
+    for product, price in [("j", "1"), ("j2", "2"), ("a", "3"), ("b", None), ("p1", "9"), ("bare", "9"), ("gone", "9")]:
         shop.item("o1", price, product=product)
     assert answer("top_categories") == [
         (1, "a", 1, 1, 3.0),
@@ -182,7 +185,8 @@ def test_orphan_counts(shop, answer):
 
 def test_star_schema_slice(shop, answer):
     # The buyer's two latest orders tie, so the larger customer id gives the state.
-    shop.translation("casa", "home").order("friday", purchased="2017-06-30 23:59:59").item("friday", "1").item("friday", "2")
+    shop.translation("casa", "home")
+    shop.order("friday", purchased="2017-06-30 23:59:59").item("friday", "1").item("friday", "2")
     shop.order("x", purchased="2017-07-01", address=("1", "city", "XX")).item("x", None)
     shop.order("y", purchased="2017-07-01", address=("1", "city", "YY")).item("y", "4", product="gone")
     shop.order("z", "b2", "2017-07-02", address=("1", "city", None)).item("z", "8")
@@ -225,6 +229,7 @@ def test_seller_history_checks(shop, answer):
 
 def test_the_headline_is_the_same_from_the_sources_and_from_the_facts(spark, awkward_dir):
     market = open_market(spark, awkward_dir)
-    from_facts = metrics.headline_metrics(market.sales_items, market.fact_payment, market.fact_delivery, market.fact_review)
+    facts = market.sales_items, market.fact_payment, market.fact_delivery, market.fact_review
+    from_facts = metrics.headline_metrics(*facts)
     from_sources = named_queries()["headline_metrics"](spark, awkward_dir)
     assert (from_sources.dtypes, rows(from_sources)) == (from_facts.dtypes, rows(from_facts))
