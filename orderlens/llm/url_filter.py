@@ -55,25 +55,31 @@ def judge_urls(
 
     A rule fits its host and all subdomains if the path starts with its own. The longest rule wins; among equally
     long ones, a block and then the last in text order. Rules with a null are ignored. A host is a trusted or a
-    blocked seed if rules allow or block more than half of its pages. Pages without a rule follow their host's scores.
+    blocked seed if rules allow or block more than half of its pages, or its home page if it is only linked to. Pages
+    without a rule follow their host's scores.
 
     A null url, or one without ``://``, has an empty host and path, no rule and no links. A null html has no links.
     Repeated rows are all judged, and each counts as a page.
     """
     located = packed(pages, host=host_of(column(url)), path=path_of(column(url)))
-    fitting = materialize(_rules_per_host(located.select("host").distinct(), rules))
-    best = F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))")
-    ruled = located.join(fitting, "host", "left").withColumn("best", best)
+    links, crawled = materialize(host_links(pages, url=url, html=html)), located.select("host").distinct()
+    only_linked = links.selectExpr("target AS host").distinct().join(crawled, "host", "left_anti")
+    fitting = materialize(_rules_per_host(crawled.union(only_linked), rules))
 
-    shares = ruled.groupBy("host").agg(
+    def ruled(places: DataFrame) -> DataFrame:
+        best = F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))")
+        return places.join(fitting, "host", "left").withColumn("best", best)
+
+    evidence = ruled(located.select("host", "path").union(only_linked.withColumn("path", F.lit("/"))))
+    shares = evidence.groupBy("host").agg(
         F.expr("2 * count_if(best.verdict = 'allow') > count(*) AS trusted"),
         F.expr("2 * count_if(best.verdict = 'block') > count(*) AS blocked"),
     )
-    scores = propagate(host_links(pages, url=url, html=html), shares.where("trusted OR blocked"), settings)
+    scores = propagate(links, shares.where("trusted OR blocked"), settings)
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     is_suspect = (distrust - trust >= settings.margin) | (trust < settings.min_trust)
     return unpacked(
-        lookup(ruled, scores, "host", "left"),
+        lookup(ruled(located), scores, "host", "left"),
         {
             "host": F.col("host"),
             "path": F.col("path"),

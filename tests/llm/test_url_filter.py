@@ -57,10 +57,12 @@ def test_hosts_that_lead_to_a_blocked_one_are_blocked_unless_trusted(spark):
         "feeder.org": linking("farm.org"),
         "victim.org": None,
         "stranger.org": "",
+        "fan.org": linking("never.crawled.bad.net"),
     }
     table = pages(spark, [(f"http://{host}/", html) for host, html in web.items()])
     judged = judge_urls(table, rule_table(spark, [("allow", "good.com"), ("block", "bad.net")]))
-    assert rows(judged.where("verdict = 'block'"), "host") == [("bad.net",), ("farm.org",), ("feeder.org",)]
+    blocked = [host for (host,) in rows(judged.where("verdict = 'block'"), "host")]
+    assert blocked == ["bad.net", "fan.org", "farm.org", "feeder.org"]
 
 
 def test_scores_solve_the_personalised_pagerank_equations(spark):
