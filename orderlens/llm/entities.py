@@ -2,7 +2,7 @@
 
 Addresses, numbers and secrets are known by their form. A person is a known given name followed by a capitalised
 word, or a title followed by a name. Once a text has named a person, each part of that name is a mention wherever
-it stands in that text.
+it stands in that text. So is every known given name, or it could be taken for that person's surrogate.
 """
 
 from __future__ import annotations
@@ -85,8 +85,9 @@ def with_mentions(df: DataFrame) -> DataFrame:
     """
     people = F.array_join(F.regexp_extract_all("text", F.lit(f"{_START}{_PERSON}{_END}"), 0), ",")
     parts = F.array_distinct(F.regexp_extract_all(F.regexp_replace(people, _TITLE, ""), F.lit(_NAME_PART), 0))
-    names = F.array_join(F.transform(F.sort_array(parts, asc=False), lambda part: F.concat(F.lit("|"), part)), "")
-    searched = df.withColumn("pattern", F.concat(F.lit(f"{_START}(?:{_FORMATTED}"), names, F.lit(f"){_END}")))
+    own_names = F.nullif(F.array_join(F.sort_array(parts, asc=False), "|"), F.lit(""))
+    names = F.concat(F.lit("|"), own_names, F.lit("|" + "|".join(ALL_GIVEN_NAMES)))
+    searched = df.withColumn("pattern", F.concat_ws("", F.lit(f"{_START}(?:{_FORMATTED}"), names, F.lit(f"){_END}")))
     mentions = F.transform(F.transform(F.regexp_extract_all("text", F.col("pattern"), 0), _parsed), _identified)
     return searched.withColumns({"mentions": mentions, "gaps": F.split("text", F.col("pattern"))}).drop("pattern")
 
