@@ -3,6 +3,10 @@
 The cheap filter comes first, so that the costly stages see fewer rows. Personal data is replaced only after texts
 have been compared, and before they are encoded. Each stage takes the session, the documents that the stage before
 it kept, and the folder of ``<table>.parquet`` sources. All but the last return the columns that they were given.
+
+In every stage a null text counts as empty, a long text is processed whole, and no rows give no rows. Other columns
+may hold nulls and have any name; only ``n_tokens``, ``token_ids`` and ``decoded`` are replaced, by the last stage.
+Repeated rows are treated alike, except that deduplication keeps one of them.
 """
 
 from __future__ import annotations
@@ -26,7 +30,11 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The smallest ``doc_id`` stays, a null being the largest, and a hash of the text breaks a tie. Texts without words
+    are in no group.
+    """
     apply_defaults(spark)
     return drop_near_duplicates(docs)
 

@@ -6,7 +6,7 @@ A folder holds parts. Each part is three headerless arrays of little-endian inte
 - ``<part>.idx``: where each document starts in the part, and where the last ends, unsigned of 64 bits;
 - ``<part>.keys``: the documents' keys, signed of 64 bits. Documents without a key come first and have no entry.
 
-``manifest/`` is a Parquet table of the parts. Its ``base`` is the number of ids in all earlier parts, so the
+``manifest/`` is a Parquet table of the parts. Its ``base`` is the number of ids in all earlier parts, so their
 ``.bin`` files in the order of their names are one stream. It is written last: a folder without it is incomplete.
 """
 
