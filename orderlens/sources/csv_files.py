@@ -69,17 +69,22 @@ def _records(lines: DataFrame, header: str) -> DataFrame:
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_bytes",
         "monotonically_increasing_id() AS line_no",
         f"{_HAS_ODD_QUOTES} AS odd",
     )
     in_file = Window.partitionBy("file")
     odd_before = F.when(F.sum("odd").over(in_file) % 2 == 1, F.expr("raise_error('unbalanced quotes in ' || file)"))
     odd_before = odd_before.otherwise(F.sum("odd").over(in_file.orderBy("block")) - F.col("odd"))
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd")).withColumn("odd_before", odd_before)
+    blocks = lines.groupBy("file", "block", F.expr("block_bytes AS counted_bytes")).agg(F.sum("odd").alias("odd"))
+    blocks = blocks.withColumn("odd_before", odd_before)
     is_plain = F.expr("block > 0 AND odd = 0 AND odd_before % 2 = 0")
 
     def lines_of(chosen: DataFrame) -> DataFrame:
-        return lines.join(F.broadcast(chosen.drop("odd")), ["file", "block"])
+        # Spark sizes splits by the cores that it has at the time, and the counts would not fit other splits.
+        complaint = "the splits have changed between two scans; fix them with spark.sql.files.minPartitionNum"
+        joined = lines.join(F.broadcast(chosen.drop("odd")), ["file", "block"])
+        return joined.where(f"if(block_bytes = counted_bytes, true, raise_error('{complaint}'))")
 
     return lines_of(blocks.where(is_plain)).select("value").union(_pieced(lines_of(blocks.where(~is_plain)), header))
 

@@ -12,6 +12,7 @@ from orderlens.frames import small_table
 from orderlens.operators import clustering, models, sketches
 from orderlens.queries import estimates
 from orderlens.queries.definitions import with_definitions
+from orderlens.queries.inputs import open_market
 from tests.comparing import database, rows
 from tests.shop import tidy_shop
 
@@ -218,3 +219,11 @@ def test_the_forecast_with_next_to_no_history(spark, shop, history, expected):
     market = shop.order("next", purchased="2018-07-01", promised="2018-07-11").market(spark)
     (forecast,) = models.delivery_days_forecast(market.placed_orders, date(2018, 6, 1)).collect()
     assert forecast.predicted_days == pytest.approx(expected)
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, data_root):
+    market = open_market(spark, f"{data_root}/sf0.001")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        clustering.buyer_clusters(market.rfm_segment, max_steps=1)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        models.bad_review_drivers(market.reviews, market.order_milestones, market.items, market.products, max_steps=1)

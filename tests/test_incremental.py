@@ -16,7 +16,8 @@ from orderlens.plans.incremental import (
 )
 from orderlens.queries.incremental import dim_seller_merge
 from orderlens.queries.inputs import open_market
-from tests.comparing import data_files, rows
+from orderlens.sources.partitioned import PartitionedTable
+from tests.comparing import data_files, plan_of, rows, settings
 
 
 def test_merging_by_quarter_gives_the_versions_of_a_full_build(spark, awkward_dir):
@@ -146,6 +147,14 @@ def test_a_backfill_replaces_its_months_and_no_others(spark, shop, tmp_path):
     assert data_files(tmp_path / "purchase_month=2018-01") == january
 
 
+def test_a_backfill_filters_the_orders_at_the_scan(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda _, items, __: plans.append(plan_of(items)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        ItemFact(spark, str(tmp_path), open_market(spark, awkward_dir)).backfill(["2018-01"])
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2018-01)" in plans[0]
+
+
 def test_a_backfill_takes_its_keys_from_the_given_dimension_and_only_real_months(spark, shop, tmp_path):
     market = shop.order("o1").item("o1").market(spark)
     fact = ItemFact(spark, str(tmp_path), market, market.dim_seller.replace(1, 77, "seller_key"))
