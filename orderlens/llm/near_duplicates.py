@@ -64,9 +64,7 @@ def near_duplicate_groups(
     null text or one without words is linked with nothing. Rows are linked by their texts alone, whatever their
     keys, and repeated rows give repeated results. A null key comes after all others.
     """
-    grouped = _grouped(docs, settings, key, text)
-    smallest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    labelled = lookup(grouped, smallest, "root", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
+    labelled = _grouped(docs, settings, key, text).withColumn("component_id", F.coalesce("first.doc_id", "doc_id"))
     return labelled.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
@@ -74,17 +72,14 @@ def drop_near_duplicates(
     docs: DataFrame, settings: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each group, that with the smallest key, also where rows repeat. All rows without words stay."""
-    grouped = materialize(_grouped(docs, settings, key, text).where("root IS NOT NULL"))
-    first = F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS first")
-    groups = materialize(grouped.groupBy("root").agg(first, F.count("*").alias("rows")).where("rows > 1"))
-    involved = materialize(grouped.join(groups, "root", "left_semi").select("doc_id", "text_hash").distinct())
-    alone = join_documents(docs, involved, "left_anti", key, text)
-    chosen = join_documents(docs, groups.select("root", "first.doc_id", "first.text_hash"), "inner", key, text)
-    return unpacked(alone).union(unpacked(chosen.dropDuplicates(["root"])))
+    involved = materialize(_grouped(docs, settings, key, text).where("first IS NOT NULL"))
+    alone = join_documents(docs, involved.select("doc_id", "text_hash"), "left_anti", key, text)
+    chosen = join_documents(docs, materialize(involved.select("first.*").distinct()), "inner", key, text)
+    return unpacked(alone).union(unpacked(chosen.dropDuplicates(["doc_id", "text_hash"])))
 
 
 def _grouped(docs: DataFrame, settings: Similarity, key: str, text: str) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``root``, a label of the component or null, for each row."""
+    """Each row's ``doc_id``, ``text_hash`` and ``n_shingles`` and, unless alone, its group's ``first`` row."""
     texts = docs.select(column(key), column(text)).toDF("doc_id", "text")
     sketched = materialize(
         add_columns(
@@ -95,18 +90,20 @@ def _grouped(docs: DataFrame, settings: Similarity, key: str, text: str) -> Data
             keep=["doc_id", "text_hash"],
         )
     )
-    examples = sketched.where("n_shingles > 0").dropDuplicates(["digest"])
-    nodes = materialize(examples.withColumn("node", F.monotonically_increasing_id()))
+    sets = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    sets = sets.agg(
+        F.expr("min(struct(doc_id IS NULL AS has_no_id, doc_id, text_hash)) AS first"),
+        F.count("*").alias("rows"),
+        F.first("buckets").alias("buckets"),
+    )
+    nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(_shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket"))))
+    roots = _components(members, _suspects(texts, nodes, members, settings), settings)
 
-    suspects = members.select("node").distinct()
-    suspects = materialize(nodes.join(suspects, "node").select("node", "doc_id", "text_hash", "n_shingles"))
-    fetched = join_documents(texts, suspects, "inner", "doc_id", "text").select("node", "n_shingles", "row.text")
-    suspects = materialize(add_columns(fetched.distinct(), "text", "parity binary", partial(_parity, settings)))
-
-    roots = _components(members, suspects, settings)
-    labels = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
-    return sketched.join(labels, "digest", "left").select("doc_id", "text_hash", "n_shingles", "root")
+    labelled = nodes.join(broadcast_if_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = labelled.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows")).where("rows > 1")
+    firsts = lookup(labelled.select("digest", "root"), groups, "root")
+    return sketched.join(firsts, "digest", "left").select("doc_id", "text_hash", "n_shingles", "first")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -115,32 +112,42 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return lookup(members, heads.where("size > 1").drop("size"), "bucket")
 
 
+def _suspects(texts: DataFrame, nodes: DataFrame, members: DataFrame, settings: Similarity) -> DataFrame:
+    """Store the nodes that share a bucket, with their ``text``, their ``parity`` map and their ``favourite`` head."""
+    votes = members.repartition("node").groupBy("node", "head").count()
+    favourite = f"max_by(head, struct(count, -head)) FILTER (WHERE head != node AND count >= {_MIN_VOTES}) AS favourite"
+    listed = votes.groupBy("node").agg(F.expr(favourite)).join(nodes, "node")
+    listed = materialize(listed.select("node", "favourite", "n_shingles", "first.*"))
+    fetched = join_documents(texts, listed, "inner", "doc_id", "text")
+    once = fetched.select("node", "favourite", "n_shingles", "row.text").distinct()
+    return materialize(add_columns(once, "text", "parity binary", partial(_parity, settings)))
+
+
 def _components(members: DataFrame, suspects: DataFrame, settings: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that shares a bucket."""
-    votes = members.where("node != head").groupBy("node", "head").count().where(F.col("count") >= _MIN_VOTES)
-    favourites = votes.groupBy("node").agg(F.expr("max_by(head, struct(count, -head)) AS partner"))
-    roots = _linked(suspects.selectExpr("node", "node AS root"), materialize(favourites), suspects, settings)
+    pairs = suspects.selectExpr("node", "favourite AS partner", "node AS root", "favourite AS other_root").dropna()
+    roots = _linked(suspects.selectExpr("node", "node AS root"), pairs, suspects, settings)
     for number in count():
-        members = materialize(_undecided(members.select("bucket", "node").join(broadcast_if_few(roots), "node")))
-        if members.isEmpty():
+        labelled = members.join(broadcast_if_few(roots), "node")
+        buckets = materialize(_undecided_buckets(labelled))
+        if buckets.isEmpty():
             return roots
-        pairs = materialize(_proposals(members, suspects, _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**number, settings))
+        searched = labelled.join(broadcast_if_few(buckets), "bucket")
+        pairs = materialize(_proposals(searched, suspects, _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**number, settings))
         roots = _linked(roots, pairs, suspects, settings)
-        left_over = materialize(pairs.where("has_more").select("node").distinct())
-        if left_over.isEmpty():
+        if pairs.where("has_more").isEmpty():
             return roots
-        members = lookup(members, members.join(left_over, "node").select("bucket").distinct(), "bucket")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components. Those outside the largest are the bucket's ``outsiders``."""
+def _undecided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components. Members outside the ``largest`` are ``outsiders``."""
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     buckets = buckets.agg(
         F.expr("max_by(root, struct(count, root)) AS largest"),
         F.expr("sum(count) AS size"),
         F.expr("sum(count) - max(count) AS outsiders"),
     )
-    return lookup(members, buckets.where("outsiders > 0"), "bucket")
+    return buckets.where("outsiders > 0")
 
 
 def _proposals(members: DataFrame, suspects: DataFrame, allowance: int, settings: Similarity) -> DataFrame:
@@ -157,23 +164,22 @@ def _proposals(members: DataFrame, suspects: DataFrame, allowance: int, settings
     )
     entry = "struct(node, root, n_shingles, parity, root != largest AND i = own_row AS asks, j = own_column AS answers)"
     tiles = placed.groupBy("bucket", "i", "j").agg(F.expr(f"collect_list({entry}) AS tile")).select("tile")
-    proposed = map_batches(tiles, partial(_search, settings, allowance), "node long, partner long, has_more boolean")
-    return proposed.groupBy("node", "partner").agg(F.bool_or("has_more").alias("has_more"))
+    schema = "node long, partner long, root long, other_root long, has_more boolean"
+    proposed = map_batches(tiles, partial(_search, settings, allowance), schema)
+    return proposed.groupBy("node", "partner", "root", "other_root").agg(F.bool_or("has_more").alias("has_more"))
 
 
 def _linked(roots: DataFrame, pairs: DataFrame, suspects: DataFrame, settings: Similarity) -> DataFrame:
-    """``roots`` after joining the components of those stored pairs whose full sets are similar."""
+    """``roots`` after joining ``root`` to the smaller ``other_root`` wherever ``node`` and ``partner`` are similar."""
     if pairs.isEmpty():
         return roots
-    pairs = pairs.selectExpr("greatest(node, partner) AS node", "least(node, partner) AS partner").distinct()
-    needed = materialize(pairs.selectExpr("explode(array(node, partner)) AS node").distinct().join(roots, "node"))
-    sides = suspects.join(broadcast_if_few(needed), "node").select("node", "root", "text")
-    both = pairs.join(sides, "node").join(sides.toDF("partner", "other_root", "other_text"), "partner")
-    compared = both.select("text", "other_text", "root", "other_root")
-    links = materialize(map_batches(compared, partial(_confirm, settings), "node long, root long").distinct())
+    pairs, texts = broadcast_if_few(pairs), suspects.select("node", "text")
+    partners = texts.toDF("partner", "other_text").join(pairs, "partner", "left_semi")
+    compared = texts.join(pairs, "node").join(partners, "partner").select("text", "other_text", "root", "other_root")
+    links = materialize(map_batches(compared, partial(_confirm, settings), "node long, root long"))
     if links.isEmpty():
         return roots
-    merged = connected_components(links).selectExpr("node AS root", "root AS merged")
+    merged = broadcast_if_few(connected_components(links).where("node != root").toDF("root", "merged"))
     return materialize(roots.join(merged, "root", "left").selectExpr("node", "coalesce(merged, root) AS root"))
 
 
@@ -193,8 +199,8 @@ def _confirm(settings: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
         left, right = (shingles.shingle_sets(batch[side], settings.shingle_words) for side in ("text", "other_text"))
         shared = np.array(list(map(shingles.overlap, left, right)))
         union = np.array([len(own) + len(other) for own, other in zip(left, right)]) - shared
-        ends = np.array([batch["root"], batch["other_root"]])[:, 100 * shared >= settings.percent * union]
-        yield pa.record_batch({"node": ends.max(axis=0), "root": ends.min(axis=0)})
+        ends = pa.record_batch({"node": batch["root"], "root": batch["other_root"]})
+        yield ends.filter(100 * shared >= settings.percent * union)
 
 
 def _search(settings: Similarity, allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,16 +214,19 @@ def _search(settings: Similarity, allowance: int, batches: Iterator[pa.RecordBat
             if bound.any():
                 likeliest = np.argsort(-bound, axis=1)[:, :allowance]
                 rows, places = np.nonzero(np.take_along_axis(bound, likeliest, axis=1))
+                ends = np.stack([asking[rows], answering[likeliest[rows, places]]])
                 yield pa.record_batch(
                     {
-                        "node": tile["node"][asking[rows]],
-                        "partner": tile["node"][answering[likeliest[rows, places]]],
+                        "node": tile["node"][ends[0]],
+                        "partner": tile["node"][ends[1]],
+                        "root": tile["root"][ends].max(axis=0),
+                        "other_root": tile["root"][ends].min(axis=0),
                         "has_more": np.count_nonzero(bound, axis=1)[rows] > allowance,
                     }
                 )
 
 
-def _similarity_bound(tile: dict[str, np.ndarray], asking: np.ndarray, answering: np.ndarray, percent: int) -> np.ndarray:
+def _similarity_bound(tile: dict, asking: np.ndarray, answering: np.ndarray, percent: int) -> np.ndarray:
     """The most that each pair's similarity can be, or 0 if that is too little or the pair is connected already."""
     sizes, maps = tile["n_shingles"], tile["parity"]
     total = sizes[asking, None] + sizes[answering]

@@ -109,5 +109,17 @@ def test_one_row_stays_despite_repeats_null_keys_and_clashing_columns(spark):
     )
 
 
+def test_null_keys_come_last_and_repeated_rows_are_all_reported(spark):
+    docs = with_clashes(keyed(spark, [(None, "a"), (4, "a"), (4, "a"), (7, "A"), (None, "b"), (7, None)]), "kept")
+    assert rows(near_duplicate_groups(docs)) == [
+        (None, 1, None, True),
+        (None, 1, 4, False),
+        (4, 1, 4, True),
+        (4, 1, 4, True),
+        (7, 0, 7, True),
+        (7, 1, 4, False),
+    ]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
