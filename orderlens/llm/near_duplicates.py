@@ -4,7 +4,9 @@
 2. Nodes that agree in a band of their sketches share a bucket. Only these are ever compared.
 3. Each node is compared with the node that heads most of its buckets. That joins up nearly all of a group of near
    copies, however large, with one comparison per member.
-4. Buckets that still span several components are searched in tiles of bounded size. A bound that never errs rules
+4. A passage that many documents share makes huge buckets of texts that are not similar. Counting the shingles of their
+   members shows which have too many of their own to be linked with any other, and those leave.
+5. Buckets that still span several components are searched in tiles of bounded size. A bound that never errs rules
    out most pairs, and each node proposes its likeliest partners. Passes with a growing allowance follow until
    no node has been left with a partner that it could not propose.
 
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import lookup
+from orderlens.frames import lookup, rows_per
 from orderlens.llm import shingles
 from orderlens.llm.batches import add_columns, map_batches, offsets_of, slices
 from orderlens.llm.relational import broadcast_if_few, column, join_documents, unpacked
@@ -38,6 +40,9 @@ _MIN_VOTES = 2
 # The partners that a node may propose per tile in the first pass, and the factor for each further pass.
 _FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 4, 64
 
+# A bucket that is more tiles wide than this costs more to search than its shingles cost to count.
+_CROWDED_TILES = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -98,7 +103,8 @@ def _grouped(docs: DataFrame, settings: Similarity, key: str, text: str) -> Data
     )
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(_shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket"))))
-    roots = _components(members, _suspects(texts, nodes, members, settings), settings)
+    suspects = _suspects(texts, nodes, members, settings)
+    roots = _components(_thinned(members, suspects, settings), suspects, settings)
 
     labelled = nodes.join(broadcast_if_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = labelled.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows")).where("rows > 1")
@@ -107,9 +113,9 @@ def _grouped(docs: DataFrame, settings: Similarity, key: str, text: str) -> Data
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with the ``head`` of its bucket."""
+    """The members of the buckets that have several, each with the ``head`` and the ``size`` of its bucket."""
     heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-    return lookup(members, heads.where("size > 1").drop("size"), "bucket")
+    return lookup(members, heads.where("size > 1"), "bucket")
 
 
 def _suspects(texts: DataFrame, nodes: DataFrame, members: DataFrame, settings: Similarity) -> DataFrame:
@@ -123,6 +129,29 @@ def _suspects(texts: DataFrame, nodes: DataFrame, members: DataFrame, settings:
     return materialize(add_columns(once, "text", "parity binary", partial(_parity, settings)))
 
 
+def _thinned(members: DataFrame, suspects: DataFrame, settings: Similarity) -> DataFrame:
+    """``bucket`` and ``node`` of all members but those that provably have no link within their crowded bucket.
+
+    A node's ``own`` shingles occur in no other node of a crowded bucket. So they are in none of its intersections
+    there, while the own shingles of both sides are in every union.
+    """
+    is_crowded = F.col("size") > _CROWDED_TILES * settings.tile_nodes
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members.select("bucket", "node")
+    involved = suspects.join(broadcast_if_few(materialize(crowd.select("node").distinct())), "node")
+    sets = add_columns(involved, "text", "shingles array<long>", partial(_shingle_lists, settings), keep=["node"])
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    sizes = involved.select("node", "n_shingles").join(rows_per(sole, "node", name="own"), "node", "left").fillna(0)
+
+    crowd = materialize(crowd.join(sizes, "node"))
+    fewest = crowd.groupBy("bucket").agg(F.min("own").alias("fewest"))
+    may_link = f"100 * (n_shingles - own) >= {settings.percent} * (n_shingles + fewest)"
+    staying = lookup(crowd, fewest, "bucket").where(may_link).select("bucket", "node")
+    return materialize(members.where(~is_crowded).select("bucket", "node").union(staying))
+
+
 def _components(members: DataFrame, suspects: DataFrame, settings: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that shares a bucket."""
     pairs = suspects.selectExpr("node", "favourite AS partner", "node AS root", "favourite AS other_root").dropna()
@@ -190,6 +219,10 @@ def _sketch(settings: Similarity, texts: pa.Array) -> list:
     return [list(map(len, sets)), digests, list(shingles.band_hashes(sketches, settings.bands))]
 
 
+def _shingle_lists(settings: Similarity, texts: pa.Array) -> list:
+    return [[members.view(np.int64) for members in shingles.shingle_sets(texts, settings.shingle_words)]]
+
+
 def _parity(settings: Similarity, texts: pa.Array) -> list:
     return [list(map(shingles.parity_map, shingles.shingle_sets(texts, settings.shingle_words)))]
 

@@ -57,7 +57,7 @@ def test_parity_maps_never_overstate_a_difference(size):
     assert 0.7 * (2 + size // 5) <= np.bitwise_count(left ^ right).sum() <= 2 + size // 5
 
 
-@pytest.mark.parametrize("settings", [Similarity(), Similarity(shingle_words=2, tile_nodes=16)], ids=["five", "two"])
+@pytest.mark.parametrize("settings", [Similarity(), Similarity(shingle_words=2, tile_nodes=3)], ids=["five", "two"])
 def test_groups_are_those_of_all_pairs(spark, settings):
     size, base, passage = settings.shingle_words, prose(200, 1), prose(70, 2)
     texts = [
@@ -98,6 +98,20 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
     assert sum(compared) < 2000
 
 
+def test_texts_that_only_share_a_passage_are_not_searched_pair_by_pair(spark, monkeypatch):
+    searched, components = [], near_duplicates._components
+
+    def counting(members, *rest):
+        searched.extend(size for _, size in members.groupBy("bucket").count().collect())
+        return components(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_components", counting)
+    texts = [f"{numbers(0, 100)} {numbers(first, first + 30)}" for first in range(1000, 61_000, 100)]
+    texts += [f"{texts[7]} more", f"{texts[9]} more"]
+    assert rows(near_duplicate_groups(documents(spark, texts), Similarity(tile_nodes=2))) == all_pairs(texts, 5)
+    assert max(searched) <= 16
+
+
 def test_one_row_stays_despite_repeats_null_keys_and_clashing_columns(spark):
     first, second, third = (prose(100, seed) for seed in range(3))
     pairs = [(None, first), (4, first), (4, first), (5, first + " x"), (4, second), (None, third), (None, third)]
