@@ -38,7 +38,7 @@ from orderlens.session import materialize
 _MIN_VOTES = 2
 
 # The partners that a node may propose per tile in the first pass, and the factor for each further pass.
-_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 4, 64
+_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 1, 256
 
 # A bucket that is more tiles wide than this costs more to search than its shingles cost to count.
 _CROWDED_TILES = 8
@@ -119,14 +119,14 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, nodes: DataFrame, members: DataFrame, settings: Similarity) -> DataFrame:
-    """Store the nodes that share a bucket, with their ``text``, their ``parity`` map and their ``favourite`` head."""
+    """Store the nodes that share a bucket, with their ``text``, ``parity`` map, ``buckets`` and ``favourite`` head."""
     votes = members.repartition("node").groupBy("node", "head").count()
     favourite = f"max_by(head, struct(count, -head)) FILTER (WHERE head != node AND count >= {_MIN_VOTES}) AS favourite"
     listed = votes.groupBy("node").agg(F.expr(favourite)).join(nodes, "node")
     listed = materialize(listed.select("node", "favourite", "n_shingles", "first.*"))
     fetched = join_documents(texts, listed, "inner", "doc_id", "text")
     once = fetched.select("node", "favourite", "n_shingles", "row.text").distinct()
-    return materialize(add_columns(once, "text", "parity binary", partial(_parity, settings)))
+    return materialize(add_columns(once, "text", "parity binary, buckets array<long>", partial(_summaries, settings)))
 
 
 def _thinned(members: DataFrame, suspects: DataFrame, settings: Similarity) -> DataFrame:
@@ -184,14 +184,16 @@ def _proposals(members: DataFrame, suspects: DataFrame, allowance: int, settings
     in_row = "if(root = largest, array(), transform(sequence(0, n_columns - 1), j -> struct(own_row AS i, j AS j)))"
     in_column = "transform(sequence(0, n_rows - 1), i -> struct(i AS i, own_column AS j))"
     placed = (
-        members.join(suspects.select("node", "n_shingles", "parity"), "node")
+        members.join(suspects.select("node", "n_shingles", "parity", "buckets"), "node")
         .withColumn("n_rows", F.ceil(F.col("outsiders") / settings.tile_nodes))
         .withColumn("n_columns", F.ceil(F.col("size") / settings.tile_nodes))
         .withColumn("own_row", F.expr("pmod(xxhash64(node), n_rows)"))
         .withColumn("own_column", F.expr("pmod(xxhash64(node), n_columns)"))
         .selectExpr("*", f"inline(array_distinct(concat({in_row}, {in_column})))")
     )
-    entry = "struct(node, root, n_shingles, parity, root != largest AND i = own_row AS asks, j = own_column AS answers)"
+    roles = "root != largest AND i = own_row AS asks, j = own_column AS answers"
+    earlier = "slice(buckets, 1, int(array_position(buckets, bucket)) - 1) AS earlier_buckets"
+    entry = f"struct(node, root, n_shingles, parity, {roles}, {earlier})"
     tiles = placed.groupBy("bucket", "i", "j").agg(F.expr(f"collect_list({entry}) AS tile")).select("tile")
     schema = "node long, partner long, root long, other_root long, has_more boolean"
     proposed = map_batches(tiles, partial(_search, settings, allowance), schema)
@@ -214,17 +216,21 @@ def _linked(roots: DataFrame, pairs: DataFrame, suspects: DataFrame, settings: S
 
 def _sketch(settings: Similarity, texts: pa.Array) -> list:
     sets = shingles.shingle_sets(texts, settings.shingle_words)
-    sketches = shingles.fast_sketches(sets, settings.bands * settings.band_size)
     digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]
-    return [list(map(len, sets)), digests, list(shingles.band_hashes(sketches, settings.bands))]
+    return [list(map(len, sets)), digests, _buckets(sets, settings)]
 
 
 def _shingle_lists(settings: Similarity, texts: pa.Array) -> list:
     return [[members.view(np.int64) for members in shingles.shingle_sets(texts, settings.shingle_words)]]
 
 
-def _parity(settings: Similarity, texts: pa.Array) -> list:
-    return [list(map(shingles.parity_map, shingles.shingle_sets(texts, settings.shingle_words)))]
+def _summaries(settings: Similarity, texts: pa.Array) -> list:
+    sets = shingles.shingle_sets(texts, settings.shingle_words)
+    return [list(map(shingles.parity_map, sets)), _buckets(sets, settings)]
+
+
+def _buckets(sets: list[np.ndarray], settings: Similarity) -> list[np.ndarray]:
+    return list(shingles.band_hashes(shingles.fast_sketches(sets, settings.bands * settings.band_size), settings.bands))
 
 
 def _confirm(settings: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,21 +248,22 @@ def _search(settings: Similarity, allowance: int, batches: Iterator[pa.RecordBat
         fields = {field.name: entries.field(field.name).to_numpy(zero_copy_only=False) for field in entries.type}
         for start, end in pairwise(offsets_of(batch["tile"].value_lengths().to_numpy()).tolist()):
             tile = {name: values[start:end] for name, values in fields.items()}
-            asking, answering = np.flatnonzero(tile["asks"]), np.flatnonzero(tile["answers"])
-            bound = _similarity_bound(tile, asking, answering, settings.percent)
-            if bound.any():
-                likeliest = np.argsort(-bound, axis=1)[:, :allowance]
-                rows, places = np.nonzero(np.take_along_axis(bound, likeliest, axis=1))
-                ends = np.stack([asking[rows], answering[likeliest[rows, places]]])
-                yield pa.record_batch(
-                    {
-                        "node": tile["node"][ends[0]],
-                        "partner": tile["node"][ends[1]],
-                        "root": tile["root"][ends].max(axis=0),
-                        "other_root": tile["root"][ends].min(axis=0),
-                        "has_more": np.count_nonzero(bound, axis=1)[rows] > allowance,
-                    }
-                )
+            if len(proposed := _likeliest_pairs(tile, allowance, settings.percent)):
+                yield proposed
+
+
+def _likeliest_pairs(tile: dict, allowance: int, percent: int) -> pa.RecordBatch:
+    """What the nodes of a tile propose. Those with room to spare leave a pair to the first bucket that it shares."""
+    asking, answering = np.flatnonzero(tile["asks"]), np.flatnonzero(tile["answers"])
+    bound = _similarity_bound(tile, asking, answering, percent)
+    likeliest = np.argsort(-bound, axis=1)[:, :allowance]
+    rows, places = np.nonzero(np.take_along_axis(bound, likeliest, axis=1))
+    ends = np.stack([asking[rows], answering[likeliest[rows, places]]])
+    has_more = np.count_nonzero(bound, axis=1)[rows] > allowance
+    met_earlier = np.array([(own == other).any() for own, other in zip(*tile["earlier_buckets"][ends])], bool)
+    ends, has_more = ends[:, has_more | ~met_earlier], has_more[has_more | ~met_earlier]
+    (node, partner), (other_root, root) = tile["node"][ends], np.sort(tile["root"][ends], axis=0)
+    return pa.record_batch(dict(node=node, partner=partner, root=root, other_root=other_root, has_more=has_more))
 
 
 def _similarity_bound(tile: dict, asking: np.ndarray, answering: np.ndarray, percent: int) -> np.ndarray:

@@ -76,9 +76,11 @@ def test_groups_are_those_of_all_pairs(spark, settings):
 
 
 def test_tiles_alone_find_every_link_however_loose_the_bound(spark, monkeypatch):
+    def blank_maps(settings, texts) -> list:
+        return [[bytes(32)] * len(texts), near_duplicates._sketch(settings, texts)[-1]]
+
     monkeypatch.setattr(near_duplicates, "_MIN_VOTES", 1000)
-    monkeypatch.setattr(near_duplicates, "_FIRST_ALLOWANCE", 1)
-    monkeypatch.setattr(near_duplicates, "_parity", lambda _, texts: [[bytes(32)] * len(texts)])
+    monkeypatch.setattr(near_duplicates, "_summaries", blank_maps)
     cousins = [edited(prose(400, 1), 5, seed) for seed in range(20)]
     texts = [*cousins, *(edited(cousin, 7, 100 + seed) for seed, cousin in enumerate(cousins))]
     assert rows(near_duplicate_groups(documents(spark, texts))) == all_pairs(texts, 5)
