@@ -25,6 +25,9 @@ from orderlens.session import scratch_dir
 # The arrays made from a text take some twenty times its size, so this is what bounds a worker's memory.
 SLICE_BYTES = 4 << 20
 
+# Spark's own batches are far larger, and the JVM keeps the buffers for them outside its heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -53,19 +56,28 @@ def add_columns(
 
 
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    supply_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this package. Unless the session sizes its batches, they are about a slice."""
+    spark = df.sparkSession
+    supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker outlives the task, and Arrow would hold on to the memory that it has freed.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the first column of each holds ``SLICE_BYTES`` and one value at most."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that the first column of each holds ``size`` bytes and one value at most."""
     for batch in batches:
         values = batch.column(0)
         holds_ids = pa.types.is_list(values.type)
         sizes = pc.multiply(pc.list_value_length(values), 4) if holds_ids else pc.binary_length(values)
         starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(batch)]):
+        for first, end in pairwise([*run_starts(starts // size), len(batch)]):
             yield batch.slice(first, end - first)
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from orderlens.llm.batches import offsets_of
+from orderlens.llm.batches import offsets_of, slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -28,6 +28,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_PIECES = 650_000
 CACHED_PIECE_LENGTH = 48
 
+# As Python objects, pieces take some forty times the size of their text, so only this much is split at a time.
+_SPLIT_BYTES = 1 << 19
+
 # The split pattern of the ByteLevel pre-tokenizer, and the bytes that stand for themselves in its alphabet.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -131,17 +134,21 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
+        parts = slices([pa.record_batch({"text": texts})], _SPLIT_BYTES)
+        encoded = [ids for part in parts for ids in self._packed_ids(part["text"].to_pylist())]
+        return np.frombuffer(b"".join(encoded), "<u4"), offsets_of([len(ids) // 4 for ids in encoded])
+
+    def _packed_ids(self, texts: list[str | None]) -> list[bytes]:
         known = self._known
-        split = [self._splitter.split(text or "") for text in texts.to_pylist()]
+        split = [self._splitter.split(text or "") for text in texts]
         found = [list(map(known.get, pieces)) for pieces in split]
         gaps = [(ids, at, pieces[at]) for ids, pieces in zip(found, split) for at in _missing(ids)]
         new = list({piece for _, _, piece in gaps})
         known.update(zip(new, self._merge(new), strict=True))
         for ids, at, piece in gaps:
             ids[at] = known[piece]
-        encoded = list(map(b"".join, found))
         self._forget(new)
-        return np.frombuffer(b"".join(encoded), "<u4"), offsets_of([len(ids) // 4 for ids in encoded])
+        return list(map(b"".join, found))
 
     def _forget(self, new: list[str]) -> None:
         """Keep the cache in bounds. Frequent pieces turn up early, so the latest ones go."""
