@@ -1,7 +1,8 @@
 """From texts to token ids for a byte-level BPE tokenizer, but for the merging itself.
 
-A tokenizer normalises a text, splits it into pieces (roughly, words) and merges within each piece. A corpus
-repeats its pieces endlessly, so each worker merges a piece once and remembers the ids.
+A tokenizer normalises a text, splits it into pieces and merges within each piece. A corpus repeats itself
+endlessly, so texts are cut into words with array operations, and each worker remembers the ids of the words that it
+has seen. Only a new word is normalised and split, and only its new pieces are merged.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
-from itertools import count, islice
+from itertools import compress, count
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,12 @@ import regex
 from tokenizers import Tokenizer
 
 from orderlens.llm.batches import offsets_of, slices
+from orderlens.llm.memo import Memo, interleaved
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# What a worker remembers: about 100 MB. Any other piece is merged whenever a batch holds it.
-CACHED_PIECES = 650_000
-CACHED_PIECE_LENGTH = 48
+# What a worker spends on remembering words, and again on pieces: enough for some 700,000 of each.
+MEMO_BYTES = 36 << 20
 
 # As Python objects, pieces take some forty times the size of their text, so only this much is split at a time.
 _SPLIT_BYTES = 1 << 19
@@ -35,6 +36,14 @@ _SPLIT_BYTES = 1 << 19
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
+# The split pattern of tokenizers that drop white space and mark the ends of words.
+WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# White space beyond ASCII in any version of Unicode, as the numbers that its two or three UTF-8 bytes spell.
+_WIDE_SPACES = [
+    int.from_bytes(each.encode(), "big") for each in map(chr, range(0x80, 0x3001)) if each.isspace() or each == "\u180e"
+]
+
 _stand_ins = count(0x100)
 BYTE_ALPHABET = "".join(chr(byte if byte in _PRINTABLE else next(_stand_ins)) for byte in range(0x100))
 _BYTE_OF = {ord(character): byte for byte, character in enumerate(BYTE_ALPHABET)}
@@ -79,6 +88,8 @@ class Splitter:
 
     The library tracks the origin of every byte, which makes it ten times slower at this than a regular
     expression. It is asked only about texts with characters on which versions of Unicode disagree.
+
+    ``splits_by_word`` says that a text is known to have the same pieces as its words, in the sense of ``cut_words``.
     """
 
     def __init__(self, definition: str):
@@ -92,6 +103,8 @@ class Splitter:
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pattern = regex.compile(_split_pattern(_steps(config["pre_tokenizer"], "pretokenizers")))
+        spans_words = any(each.isspace() for token in self.added for each in token)
+        self.splits_by_word = self._pattern.pattern in (BYTE_LEVEL_PATTERN, WORD_END_PATTERN) and not spans_words
         self._normalizers = list(self._normalizers_of(_steps(config["normalizer"], "normalizers")))
         without_model = config | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(without_model))
@@ -128,42 +141,62 @@ class Splitter:
 class Encoder:
     """Encodes batches of texts. ``merge`` turns a list of new pieces into their packed ids."""
 
-    def __init__(self, definition: str, merge: Callable[[list[str]], Iterable[bytes]]):
-        self._splitter, self._merge = Splitter(definition), merge
-        self._known: dict[str | int, bytes] = {id_: id_.to_bytes(4, "little") for id_ in self._splitter.added.values()}
+    def __init__(self, definition: str, merge: Callable[[list[str]], Iterable[bytes]], memo_bytes: int = MEMO_BYTES):
+        self._splitter = Splitter(definition)
+        self.word_ids = Memo(self._new_word_ids, memo_bytes)
+        self.piece_ids = Memo(lambda pieces: pa.array(merge(pieces.to_pylist()), pa.binary()), memo_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
-        parts = slices([pa.record_batch({"text": texts})], _SPLIT_BYTES)
-        encoded = [ids for part in parts for ids in self._packed_ids(part["text"].to_pylist())]
-        return np.frombuffer(b"".join(encoded), "<u4"), offsets_of([len(ids) // 4 for ids in encoded])
-
-    def _packed_ids(self, texts: list[str | None]) -> list[bytes]:
-        known = self._known
-        split = [self._splitter.split(text or "") for text in texts]
-        found = [list(map(known.get, pieces)) for pieces in split]
-        gaps = [(ids, at, pieces[at]) for ids, pieces in zip(found, split) for at in _missing(ids)]
-        new = list({piece for _, _, piece in gaps})
-        known.update(zip(new, self._merge(new), strict=True))
-        for ids, at, piece in gaps:
-            ids[at] = known[piece]
-        self._forget(new)
-        return list(map(b"".join, found))
-
-    def _forget(self, new: list[str]) -> None:
-        """Keep the cache in bounds. Frequent pieces turn up early, so the latest ones go."""
-        for piece in new:
-            if len(piece) > CACHED_PIECE_LENGTH:
-                del self._known[piece]
-        if len(self._known) > CACHED_PIECES:
-            self._known = dict(islice(self._known.items(), len(self._splitter.added) + CACHED_PIECES * 3 // 4))
-
-
-def _missing(values: list) -> Iterator[int]:
-    at = -1
-    for _ in range(values.count(None)):
-        at = values.index(None, at + 1)
-        yield at
+        texts = texts.fill_null("").cast(pa.string())
+        words, firsts = cut_words(texts) if self._splitter.splits_by_word else (texts, np.arange(len(texts) + 1))
+        content, offsets = _flat_bytes(self.word_ids(words))
+        return content.view("<u4"), offsets[firsts].astype(np.int64) // 4
+
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"word": words})], _SPLIT_BYTES)
+        return pa.concat_arrays([self._ids_by_piece(part["word"].to_numpy(zero_copy_only=False)) for part in parts])
+
+    def _ids_by_piece(self, words: Iterable[str]) -> pa.Array:
+        pieces, firsts = [], [0]
+        for word in words:
+            pieces += self._splitter.split(word)
+            firsts.append(len(pieces))
+        is_plain = np.array([isinstance(piece, str) for piece in pieces], bool)
+        plain = self.piece_ids(pa.array(compress(pieces, is_plain), pa.string()))
+        added = pa.array([id_.to_bytes(4, "little") for id_ in compress(pieces, ~is_plain)], pa.binary())
+        content, offsets = _flat_bytes(interleaved(is_plain, plain, added))
+        return _cut_bytes(content, offsets[firsts], pa.binary())
+
+
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it; and where each text's words start, and end.
+
+    The cuts are where a run of white space begins with an ASCII character. No byte is lost or copied.
+    """
+    content, offsets = _flat_bytes(texts)
+    is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    starts = np.flatnonzero(is_space[1:] & (content[:-1] > 0x20)) + 1
+    doubtful = starts[content[starts - 1] >= 0x80]
+    tails = sum(content.take(doubtful - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[starts] = True
+    is_cut[doubtful[np.isin(tails, _WIDE_SPACES) | np.isin(tails & 0xFFFF, _WIDE_SPACES)]] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut_bytes(content, cuts, pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the bytes of a string or binary array without nulls, and the offsets between its values."""
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut_bytes(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def _steps(stage: dict | None, field: str) -> list[dict]:

@@ -32,6 +32,11 @@ def utf8(texts: pa.Array) -> np.ndarray:
     return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, which is the same in every batch and process."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(texts)), np.uint64, len(texts))
+
+
 class Words:
     """All words of some texts, in order.
 
@@ -56,8 +61,8 @@ class Words:
 
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, which is the same in every batch."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(self.distinct)), np.uint64, len(self.distinct))
+        """The hash of each distinct word."""
+        return hashes_of(self.distinct)
 
     @cached_property
     def hashes(self) -> np.ndarray:

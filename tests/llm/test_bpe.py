@@ -95,12 +95,32 @@ def test_verification_is_exact_for_rules_that_overlap_or_can_never_apply(seed):
     assert encoded == [library.encode(word).ids for word in words]
 
 
-def test_a_full_cache_changes_no_result(path, merges, library, monkeypatch):
-    monkeypatch.setattr(pieces, "CACHED_PIECES", 20)
-    encoder = Encoder(read_tokenizer(path), merges.encode)
+def test_a_full_memo_changes_no_result(path, merges, library):
+    encoder = Encoder(read_tokenizer(path), merges.encode, memo_bytes=800)
     for text in (f"{prose(200, seed)} <|endoftext|>" for seed in range(3)):
         assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
-        assert len(encoder._known) <= 20
+        assert max(encoder.word_ids.nbytes, encoder.piece_ids.nbytes) <= 800
+
+
+def test_words_are_cut_rightly_at_every_kind_of_white_space(encoder, library):
+    spaces = [each for each in map(chr, range(0x3001)) if each.isspace()] + ["\u180e", "\u200b", "\u0301", "à", ""]
+    texts = [f"{one}{other}x{one}{other}{other}'s{other}{one} " for one, other in product(spaces, repeat=2)]
+    texts = ["left out by the slice", None, *texts, "", None]
+    ids, offsets = encoder.encode(pa.array(texts)[1:])
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
+@pytest.mark.parametrize("change", ["added token", "pattern"])
+def test_texts_stay_whole_if_a_piece_may_span_words(change):
+    config = json.loads(read_tokenizer())
+    if change == "pattern":
+        config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\p{L}+ ?"
+    else:
+        config["added_tokens"].append(config["added_tokens"][-1] | {"id": 49408, "content": "new york"})
+    definition, text = json.dumps(config), "from new york to york"
+    ids, _ = Encoder(definition, Merges(config["model"]).encode).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
 def test_null_and_unknown_ids_are_skipped_and_cut_characters_are_marked(spark):
