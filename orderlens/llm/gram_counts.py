@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_batches, run_starts
-from orderlens.llm.hash_arrays import hash_columns, shard_of
+from orderlens.llm.hash_arrays import HashArrays, hash_columns, shard_of
 
 BLOCKS = "shard long, content binary"
 _BLOCK_SCHEMA = pa.schema({"shard": pa.int64(), "content": pa.binary()})
@@ -77,24 +77,36 @@ class GramShuffle:
         ]
         return pa.record_batch([ranges[starts].view(np.int64), contents], schema=_BLOCK_SCHEMA)
 
-    def reduce(self, blocks: DataFrame, width: int, finish: Callable, schema: str) -> DataFrame:
-        """The batches that ``finish(shard, hashes, grams)`` yields for the sums of each shard, an empty one too."""
+    def store(self, blocks: DataFrame, table: HashArrays, pass_on: Callable) -> DataFrame:
+        """Write the sums of each shard, an empty one too, to ``table``. Returns the blocks of ``pass_on(sums)``.
+
+        A task writes whole files but holds one shard at a time. Nothing is written until the result is computed.
+        """
+        height = self.n + table.width
         if self.span > 1:
             finer = replace(self, span=self.span // self.fan_out)
             spread = blocks.repartition("shard", F.pmod(F.xxhash64("content"), F.lit(self.span)))
 
             def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for _, contents in _by_shard(batches):
-                    yield from map(finer.blocks, _unpacked(contents, self.n + width))
+                    yield from map(finer.blocks, _unpacked(contents, height))
+
+            return finer.store(map_batches(spread.sortWithinPartitions("shard"), relay, BLOCKS), table, pass_on)
 
-            return finer.reduce(map_batches(spread.sortWithinPartitions("shard"), relay, BLOCKS), width, finish, schema)
+        def finish_shard(append: Callable, contents: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            hashes, sums = self._sums(_unpacked(contents, height), table.width)
+            append(hashes, sums[self.n :])
+            yield from pass_on(sums)
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, contents in _by_shard(batches):
-                yield from finish(shard, *self._sums(_unpacked(contents, self.n + width), width))
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, shards in groupby(_by_shard(batches), lambda shard: shard[0] // table.shards_per_file):
+                with table.writing(number) as append:
+                    for _, contents in shards:
+                        yield from finish_shard(append, contents)
 
         roll_call = blocks.sparkSession.range(self.shards, numPartitions=1).selectExpr("id", "binary(NULL)")
-        return map_batches(blocks.union(roll_call).repartition("shard").sortWithinPartitions("shard"), add_up, schema)
+        by_file = blocks.union(roll_call).repartition(F.expr(f"shard div {table.shards_per_file}"))
+        return map_batches(by_file.sortWithinPartitions("shard"), write_files, BLOCKS)
 
     def _sums(self, parts: Iterable[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes, sums = np.zeros(0, np.uint64), np.zeros((self.n + width, 0), np.int64)

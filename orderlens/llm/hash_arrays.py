@@ -1,31 +1,39 @@
 """Read-only tables from 64-bit hashes to rows of counts, kept as sorted arrays that workers map into memory.
 
-A table is cut into shards by hash, and each shard is one file of four arrays:
+A table is cut by hash into shards, which are small enough for a task to build. Each shard is four arrays:
 
 - ``keys``: the low bits of the hashes, sorted by their top bits and then by themselves;
 - ``directory``: where the keys with each value of the top bits start, so that those bits need not be stored;
 - ``rows``: the distinct rows of counts, of which there are few, and ``codes``: the row of each key.
 
+A file holds a run of shards, and ends in a ``_Layout`` for each. All its shards are searched in step, so a search
+costs no more for a table of many shards than for one of as many files.
+
 With 32-bit keys an entry takes about seven bytes, and one search in some 500 million for an absent hash finds
 another entry. With 64-bit keys none does.
 """
 
 from __future__ import annotations
 
-import json
+from collections import namedtuple
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from orderlens.llm.array_files import mapped, publishing
 from orderlens.llm.batches import offsets_of, run_starts
 from orderlens.llm.words import mix
 
-_HEADER_BYTES = 256
 _KEYS_PER_SLOT = 8
 
+# The bytes at which the arrays of a shard start, their sizes, and the shift that turns a hash into its slot.
+_Layout = namedtuple("_Layout", "directory keys codes rows n_keys n_rows code_bytes shift")
+
 
 def hash_columns(columns: np.ndarray) -> np.ndarray:
     """One hash for each entry of some equally long columns of integers, folded from the first column on."""
@@ -47,7 +55,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``shards`` files in ``folder``, with ``width`` counts per hash.
+    """A table of ``shards`` shards in ``folder``, with ``width`` counts per hash.
 
     ``shards`` should be odd, so that a key's shard says nothing about its stored bits.
     """
@@ -56,58 +64,96 @@ class HashArrays:
     shards: int
     width: int
     key_type: str = "<u4"
-    _open: dict[int, list[np.ndarray]] = field(default_factory=dict, compare=False, repr=False)
-
-    def path(self, shard: int) -> str:
-        """The file of a shard."""
-        return f"{self.folder}/{shard:07d}.bin"
-
-    def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store all of a shard: its distinct hashes, and a column of ``counts`` for each."""
-        bits = max(len(hashes) // _KEYS_PER_SLOT, 1).bit_length()
-        slots, keys = hashes >> (64 - bits), hashes.astype(self.key_type)
-        order = np.argsort((slots << (64 - bits)) | keys)
-        directory = offsets_of(np.bincount(slots.view(np.int64), minlength=1 << bits)).astype("<u4")
-        distinct = pa.array(hash_columns(counts)).dictionary_encode()
-        codes, examples = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
-        examples[codes] = np.arange(len(codes))
-        rows = counts[:, examples].T.astype("<i8")
-        arrays = [directory, keys[order], codes[order].astype(np.min_scalar_type(len(rows))), rows.ravel()]
-        with publishing(self.path(shard)) as file:
-            file.write(json.dumps([(array.dtype.str, len(array)) for array in arrays]).encode().ljust(_HEADER_BYTES))
-            for array in arrays:
-                file.write(array.tobytes() + bytes(-array.nbytes % 8))
+    shards_per_file: int = 1
+    _open: dict[int, _MappedFile] = field(default_factory=dict, compare=False, repr=False)
+
+    @contextmanager
+    def writing(self, number: int) -> Iterator[Callable[[np.ndarray, np.ndarray], None]]:
+        """Write one file, through a function that takes the distinct hashes and the counts of each shard in turn."""
+        layouts = []
+        with publishing(self._path(number)) as file:
+            yield lambda hashes, counts: layouts.append(_append_shard(file, hashes, counts, self.key_type))
+            if len(layouts) != self._shards_in(number):
+                raise ValueError(f"file {number} holds {self._shards_in(number)} shards, not {len(layouts)}")
+            file.write(np.array(layouts, "<i8").T.tobytes())
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """A row of counts for each hash; zeros for one that is absent."""
         found = np.zeros((len(hashes), self.width), np.int64)
-        shards = shard_of(hashes, self.shards)
-        order = np.argsort(shards, kind="stable")
-        for start, end in pairwise([*run_starts(shards[order]).tolist(), len(order)]):
+        numbers, places = np.divmod(shard_of(hashes, self.shards), min(self.shards_per_file, self.shards))
+        order = np.argsort(numbers, kind="stable")
+        for start, end in pairwise([*run_starts(numbers[order]).tolist(), len(order)]):
             own = order[start:end]
-            directory, keys, codes, rows = self.arrays(int(shards[own[0]]))
-            if len(keys):
-                places, is_there = _search(directory, keys, hashes[own])
-                found[own[is_there]] = rows.take(codes[places[is_there]], axis=0)
+            hits, rows = self._file(int(numbers[own[0]])).find(places[own].astype(np.intp), hashes[own])
+            found[own[hits]] = rows
         return found
 
-    def arrays(self, shard: int) -> list[np.ndarray]:
-        """The directory, keys, codes and rows of a shard, as views of its mapped file."""
-        if shard not in self._open:
-            content, start, arrays = mapped(self.path(shard), keep_copy=True), _HEADER_BYTES, []
-            for dtype, length in json.loads(content[:_HEADER_BYTES].tobytes()):
-                arrays.append(np.frombuffer(content, dtype, length, start))
-                start += arrays[-1].nbytes + -arrays[-1].nbytes % 8
-            self._open[shard] = [*arrays[:3], arrays[3].reshape(-1, self.width)]
-        return self._open[shard]
-
-
-def _search(directory: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect the few keys of each hash's slot, all hashes in step."""
-    bits = (len(directory) - 1).bit_length() - 1
-    slots = (hashes >> (64 - bits)).view(np.int64)
-    wanted, places, ends = hashes.astype(keys.dtype), directory[slots].astype(np.int64), directory[slots + 1]
-    for power in reversed(range(int((ends - places).max()).bit_length())):
-        probes = places + (1 << power)
-        places = np.where((probes < ends) & (keys.take(probes, mode="clip") <= wanted), probes, places)
-    return places, (places < ends) & (keys.take(places, mode="clip") == wanted)
+    def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of counts of a shard, and the number of hashes that have each."""
+        number, place = divmod(shard, self.shards_per_file)
+        return self._file(number).tally(place)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:07d}.bin"
+
+    def _shards_in(self, number: int) -> int:
+        return min(self.shards_per_file, self.shards - number * self.shards_per_file)
+
+    def _file(self, number: int) -> _MappedFile:
+        if number not in self._open:
+            content = mapped(self._path(number), keep_copy=True)
+            self._open[number] = _MappedFile(content, self._shards_in(number), self.width, self.key_type)
+        return self._open[number]
+
+
+class _MappedFile:
+    """The shards of one file, which are known by their places in it. Nothing is read before it is looked up."""
+
+    def __init__(self, content: np.ndarray, shards: int, width: int, key_type: str):
+        numbers = content.view("<i8")
+        self._layouts = _Layout(*numbers[-shards * len(_Layout._fields) :].reshape(-1, shards))
+        self._directories, self._keys = content.view("<u4"), content.view(key_type)
+        self._code_at_byte = np.ndarray(len(content) - 3, "<u4", content, strides=1)
+        self._row_at_number = sliding_window_view(numbers, width)
+
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the hashes that their shards hold, and their rows. Each bisects the few keys of its slot."""
+        layouts, keys = self._layouts, self._keys
+        slots = (layouts.directory // 4)[shards] + (hashes >> layouts.shift.view(np.uint64)[shards]).view(np.int64)
+        firsts, wanted = (layouts.keys // keys.itemsize)[shards], hashes.astype(keys.dtype)
+        places, ends = firsts + self._directories[slots], firsts + self._directories[slots + 1]
+        for power in reversed(range(int((ends - places).max()).bit_length())):
+            probes = places + (1 << power)
+            places += ((probes < ends) & (keys.take(probes, mode="clip") <= wanted)) * (1 << power)
+        hits = np.flatnonzero((places < ends) & (keys[places] == wanted))
+        shards = shards[hits]
+        return hits, self._rows(shards, self._codes(shards, (places - firsts)[hits]))
+
+    def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a shard, and the number of keys that have each."""
+        entries, codes = np.arange(self._layouts.n_keys[shard]), np.arange(self._layouts.n_rows[shard])
+        return self._rows(shard, codes), np.bincount(self._codes(shard, entries), minlength=len(codes))
+
+    def _codes(self, shards: np.ndarray | int, entries: np.ndarray) -> np.ndarray:
+        sizes = self._layouts.code_bytes[shards]
+        return self._code_at_byte[self._layouts.codes[shards] + entries * sizes] & ((1 << 8 * sizes) - 1)
+
+    def _rows(self, shards: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        return self._row_at_number[(self._layouts.rows // 8)[shards] + codes * self._row_at_number.shape[1]]
+
+
+def _append_shard(file: pa.NativeFile, hashes: np.ndarray, counts: np.ndarray, key_type: str) -> _Layout:
+    """Write the arrays of a shard, each padded to eight bytes. ``counts`` has a column for each hash."""
+    bits = max(len(hashes) // _KEYS_PER_SLOT, 1).bit_length()
+    slots, keys = hashes >> (64 - bits), hashes.astype(key_type)
+    order = np.argsort((slots << (64 - bits)) | keys)
+    directory = offsets_of(np.bincount(slots.view(np.int64), minlength=1 << bits)).astype("<u4")
+    distinct = pa.array(hash_columns(counts)).dictionary_encode()
+    examples = np.zeros(len(distinct.dictionary), np.int64)
+    codes = distinct.indices.to_numpy().astype(np.min_scalar_type(len(examples)).newbyteorder("<"))
+    examples[codes] = np.arange(len(codes))
+    starts = []
+    for array in (directory, keys[order], codes[order], counts[:, examples].T.astype("<i8")):
+        starts.append(file.tell())
+        file.write(array.tobytes() + bytes(-array.nbytes % 8))
+    return _Layout(*starts, len(keys), len(examples), codes.itemsize, 64 - bits)

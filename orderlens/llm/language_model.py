@@ -17,6 +17,7 @@ memory, while the scored text may be of any size.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -59,6 +60,7 @@ class LanguageModel:
     n_documents: int
     word_shards: int
     gram_shards: int
+    max_files: int
     discounts: tuple[tuple[float, ...], ...] = ()
     unigram_context: tuple[int, ...] = ()
 
@@ -84,31 +86,41 @@ class LanguageModel:
 
         Below the highest order, the count is the number of distinct words that came before the n-gram.
         """
-        return HashArrays(f"{self.folder}/{n}-grams", self.gram_shards, width=1 if n == self.order else 5)
+        width, together = 1 if n == self.order else 5, math.ceil(self.gram_shards / self.max_files)
+        return HashArrays(f"{self.folder}/{n}-grams", self.gram_shards, width, shards_per_file=together)
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, *, text: str = "text", shard_tokens: int = 750_000, fan_out: int = 256
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    *,
+    text: str = "text",
+    shard_tokens: int = 750_000,
+    fan_out: int = 256,
+    max_files: int = 256,
 ) -> LanguageModel:
     """Count all texts into a model in ``folder``, which must not hold one yet.
 
-    One task works on the n-grams of about ``shard_tokens`` tokens at a time, at some 300 bytes each. Neither that nor
-    ``fan_out`` (see ``GramShuffle``) changes the scores. Each row counts, repeated ones too, and a null or empty text
-    is one end token. A model of no rows knows only the unknown word, and so gives every text a probability of 1.
+    One task works on the n-grams of about ``shard_tokens`` tokens at a time, at some 300 bytes each. The shards of an
+    order share ``max_files`` files, which bounds the tasks that write them and the steps of a lookup. Neither those
+    nor ``fan_out`` (see ``GramShuffle``) change the scores.
+
+    Each row counts, repeated ones too, and a null or empty text is one end token. A model of no rows knows only the
+    unknown word, and so gives every text a probability of 1.
     """
     spark = docs.sparkSession
-    if order < 1 or fan_out < 2:
-        raise ValueError("the order must be at least 1, and the fan-out at least 2")
+    if order < 1 or max_files < 1 or fan_out < 2:
+        raise ValueError("the order and the number of files must be at least 1, and the fan-out at least 2")
     if files.exists(spark, f"{folder}/model.json"):
         raise FileExistsError(f"{folder} already holds a model")
     texts = docs.select(column(text).alias("text"))
-    model = _with_vocabulary(texts, files.qualified(spark, folder), order, shard_tokens)
+    model = _with_vocabulary(texts, files.qualified(spark, folder), order, shard_tokens, max_files)
 
     shuffles = {n: GramShuffle.first(n, model.gram_shards, fan_out) for n in range(order, 0, -1)}
     blocks = map_batches(texts, partial(_count_grams, model, shuffles[order]), BLOCKS)
     for n, shuffle in shuffles.items():
-        finish = partial(_store_grams, model.grams(n), n, shuffles.get(n - 1))
-        blocks = shuffle.reduce(blocks, model.grams(n).width, finish, BLOCKS)
+        blocks = shuffle.store(blocks, model.grams(n), partial(_for_lower_order, n, shuffles.get(n - 1)))
     blocks.write.format("noop").mode("overwrite").save()
 
     model = _with_discounts(spark, model)
@@ -137,7 +149,7 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _with_vocabulary(texts: DataFrame, folder: str, order: int, shard_tokens: int) -> LanguageModel:
+def _with_vocabulary(texts: DataFrame, folder: str, order: int, shard_tokens: int, max_files: int) -> LanguageModel:
     counted = map_batches(texts, _count_words, "hash long, count long")
     with materialized(counted.groupBy("hash").agg(F.sum("count").alias("count")), texts.sparkSession) as words:
         n_documents, (n_distinct, n_words) = texts.count(), words.selectExpr("count(*)", "nvl(sum(count), 0)").first()
@@ -150,13 +162,15 @@ def _with_vocabulary(texts: DataFrame, folder: str, order: int, shard_tokens: in
             n_documents=n_documents,
             word_shards=n_distinct // shard_tokens | 1,
             gram_shards=(n_words + n_documents) // shard_tokens | 1,
+            max_files=max_files,
         )
 
         def store(key: tuple, shard: pa.Table) -> pa.Table:
             ranked = shard.drop_null().sort_by([("count", "descending"), ("hash", "ascending")])
             ids = FIRST_WORD + key[0].as_py() + model.word_shards * np.arange(len(ranked))
             counts = np.stack([ids, ranked["count"].to_numpy()])
-            model.words().write(key[0].as_py(), ranked["hash"].to_numpy().view(np.uint64), counts)
+            with model.words().writing(key[0].as_py()) as append:
+                append(ranked["hash"].to_numpy().view(np.uint64), counts)
             return pa.table({"words": [len(ranked)]})
 
         roll_call = texts.sparkSession.range(model.word_shards, numPartitions=1).toDF("shard")
@@ -170,8 +184,7 @@ def _with_discounts(spark: SparkSession, model: LanguageModel) -> LanguageModel:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for n in range(1, model.order + 1):
-                _, _, codes, rows = model.grams(n).arrays(shard)
-                grams = np.bincount(codes, minlength=len(rows))
+                rows, grams = model.grams(n).tally(shard)
                 yield pa.record_batch({"n": np.full(len(rows), n), "count": rows[:, 0], "grams": grams})
 
     tallies = map_batches(spark.range(model.gram_shards), tally, "n long, count long, grams long")
@@ -202,10 +215,7 @@ def _count_grams(
         yield shuffle.blocks(np.stack([*(ids[at - back] for back in reversed(range(model.order))), np.ones_like(at)]))
 
 
-def _store_grams(
-    table: HashArrays, n: int, lower: GramShuffle | None, shard: int, hashes: np.ndarray, grams: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    table.write(shard, hashes, grams[n:])
+def _for_lower_order(n: int, lower: GramShuffle | None, grams: np.ndarray) -> Iterator[pa.RecordBatch]:
     if lower:
         *words, counts = grams[: n + 1].compress(grams[n] > 0, axis=1)
         yield lower.blocks(np.stack([*words[1:], np.ones_like(counts)]))

@@ -62,8 +62,13 @@ def phrases(seed: int) -> str:
 
 @pytest.mark.parametrize(
     ("order", "layout"),
-    [(1, {}), (2, {"shard_tokens": 2000, "fan_out": 3}), (3, {"shard_tokens": 700}), (4, {})],
-    ids=["unigrams", "relayed bigrams", "sharded trigrams", "4-grams"],
+    [
+        pytest.param(1, {}, id="unigrams"),
+        pytest.param(2, {"shard_tokens": 2000, "fan_out": 3}, id="relayed bigrams"),
+        pytest.param(3, {"shard_tokens": 700}, id="sharded trigrams"),
+        pytest.param(3, {"shard_tokens": 700, "fan_out": 5, "max_files": 4}, id="trigram shards that share files"),
+        pytest.param(4, {}, id="4-grams"),
+    ],
 )
 def test_scores_are_the_textbooks(spark, tmp_path, order, layout):
     training = [*ODD_TEXTS, *map(phrases, range(60)), *(prose(100, seed) for seed in range(40))]
@@ -96,18 +101,28 @@ def test_discounts_follow_the_counts_of_counts_where_those_allow():
     assert estimate_discounts(5, 0, 1, 0) == estimate_discounts(100, 1, 50, 1) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("size", [0, 1, 30_000])
+@pytest.mark.parametrize("size", [0, 1, 765, 30_000, 196_608])
 @pytest.mark.parametrize("key_type", ["<u4", "<u8"])
-def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, size, key_type):
-    table, hashes = HashArrays(str(tmp_path), 3, 2, key_type), mix(np.arange(size + 5000))
+@pytest.mark.parametrize("files", [[[0], [1], [2]], [[0, 1], [2]], [[0, 1, 2]]], ids=str)
+def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, size, key_type, files):
+    table, hashes = HashArrays(str(tmp_path), 3, 2, key_type, len(files[0])), mix(np.arange(size + 5000))
     counts = np.stack([np.arange(size) % 7 + 1, np.arange(size) * 2**33])
-    for shard in range(3):
-        own = np.flatnonzero(shard_of(hashes[:size], 3) == shard)
-        table.write(shard, hashes[own], counts[:, own])
+    for number, shards in enumerate(files):
+        with table.writing(number) as append:
+            for shard in shards:
+                own = np.flatnonzero(shard_of(hashes[:size], 3) == shard)
+                append(hashes[own], counts[:, own])
     found = table.find(hashes)
     assert (found[:size] == counts.T).all() and not found[size:].any()
 
 
+def test_a_file_that_lacks_a_shard_is_not_published(tmp_path):
+    table = HashArrays(str(tmp_path), 3, 1, shards_per_file=2)
+    with pytest.raises(ValueError, match="holds 2 shards"), table.writing(0) as append:
+        append(np.zeros(1, np.uint64), np.ones((1, 1), np.int64))
+    assert not list(tmp_path.glob("*.bin"))
+
+
 def test_repeated_rows_null_keys_clashing_columns_and_empty_shards(spark, tmp_path):
     docs = with_clashes(keyed(spark, [(None, "a a"), (1, "a a"), (1, "a a"), (2, None)]), "score", "n_tokens")
     model = train_language_model(docs, str(tmp_path), shard_tokens=1)
