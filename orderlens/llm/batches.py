@@ -32,7 +32,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def add_columns(
-    df: DataFrame, source: str, added: str, compute: Callable[[pa.Array], Sequence], keep: Sequence[str] | None = None
+    df: DataFrame,
+    source: str,
+    added: str,
+    compute: Callable[[pa.Array], Sequence],
+    keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns (by default all) of each row, followed by those that the DDL text ``added`` declares.
 
@@ -45,7 +50,7 @@ def add_columns(
     types = [to_arrow_type(field.dataType) for field in fields]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_bytes):
             values, *others = batch.columns
             computed = [_as_arrow(column, kind) for column, kind in zip(compute(values), types, strict=True)]
             yield pa.record_batch([*others, *computed], names)

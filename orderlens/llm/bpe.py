@@ -16,10 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderlens.llm.batches import add_columns, offsets_of
+from orderlens.llm.batches import SLICE_BYTES, add_columns, offsets_of
 from orderlens.llm.merging import Merges
 from orderlens.llm.pieces import Encoder, from_alphabet, id_column, id_type, read_tokenizer
 
+# Ids and decoded texts are several times as large as their source, in the worker and again in the JVM.
+_SLICE_BYTES = SLICE_BYTES // 2
+
 
 def encode(
     docs: DataFrame,
@@ -43,7 +46,7 @@ def encode(
         return [np.diff(offsets), id_column(ids, offsets, packed), *decoded]
 
     added = f"n_tokens long, token_ids {id_type(packed)}" + (", decoded string" if round_trip else "")
-    return add_columns(docs, text, added, compute, keep)
+    return add_columns(docs, text, added, compute, keep, _SLICE_BYTES)
 
 
 def decode(
