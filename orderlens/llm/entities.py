@@ -44,6 +44,14 @@ _COUNTRY_CODE = r"\+(?:[17]|\d\d\d(?=[ .(-])|\d\d)[ .-]?"
 _NATIONAL_NUMBER = r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
 _SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
+# Card numbers. One of a rarer scheme must not go on with a fifth group, or a year would hide the card after it.
+_CARD_NUMBERS = (
+    r"[4-6]\d{16,18}|4\d{12}",  # the longest and the shortest, written without gaps
+    r"(?:2[2-7]|[3-6]\d)\d\d(?:[ -]?\d{4}){3}",  # 16 digits, international schemes
+    r"\d{4}(?:[ -]?\d{4}){3}(?![ -]\d{4}\b)",  # 16 digits, national, fuel and store cards
+    r"3\d{3}[ -]?\d{6}[ -]?\d{4,5}",  # 14 or 15 digits, travel cards
+)
+
 # Where two forms fit at one place, the earlier wins.
 FORMS = (
     Form(
@@ -55,7 +63,7 @@ FORMS = (
     Form("secret", "gh[pousr]_|sk_live_|sk-|xox[abp]-", r"[\w-]{20,}+"),
     Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Form("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"),
-    Form("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    Form("card", "", rf"(?=\d)(?:{'|'.join(_CARD_NUMBERS)})"),
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", "", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Form("ipv6", "", rf"{_HEX}:(?:(?:{_HEX}:){{6}}{_HEX}|(?:{_HEX}:){{1,5}}(?::{_HEX}){{1,5}})"),

@@ -20,7 +20,7 @@ from tests.comparing import in_order, plan_of, rows, settings
 from tests.llm.corpus import passes_luhn, tokenizer_path
 
 PYTHON_STEPS = re.compile("Python|Pandas|Arrow")
-PRIVATE = re.compile(r"\S+@\S+\w|\b[2-6]\d{15}\b|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|(?:password=|token = .)\w+")
+PRIVATE = re.compile(r"\S+@\S+\w|\b\d{16}\b|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|(?:password=|token = .)\w+")
 
 
 @pytest.fixture(scope="module")
