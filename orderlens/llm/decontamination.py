@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.frames import lookup
 from orderlens.llm.relational import column, join_documents, lower_ascii, unpacked
 from orderlens.session import materialize
 
@@ -52,9 +53,14 @@ def find_contamination(
     positions from 0 with the end left out), ``item_ids`` (sorted) and ``contaminated``.
 
     An item with fewer words than a window is one window, and one without words matches nothing. An item with a
-    null id marks words but isn't listed. Rows that agree in key and text give one row; a null key is a key.
+    null id marks words but isn't listed. Every row of ``docs`` gets one row, for its own text, also if its key is
+    null or it is repeated. ``docs`` is read twice, so it must give the same rows each time.
     """
-    return _report(docs, benchmark, settings, key, text).drop("text_hash")
+    # A struct with a null field equals another such struct, so null keys find their rows too.
+    document = F.struct("doc_id", "text_hash").alias("document")
+    rows = docs.select(column(key), F.xxhash64(column(text))).toDF("doc_id", "text_hash").select(document)
+    report = _report(docs, benchmark, settings, key, text).select(document, "*")
+    return lookup(rows, report, "document").drop("document", "text_hash")
 
 
 def drop_contaminated(
@@ -87,6 +93,7 @@ def with_fingerprints(df: DataFrame, windows: dict[int, int]) -> DataFrame:
 
 
 def _report(docs: DataFrame, benchmark: DataFrame, settings: Winnowing, key: str, text: str) -> DataFrame:
+    """The findings for each distinct ``doc_id`` and ``text_hash``."""
     passages = materialize(_passages(benchmark, settings))
     fingerprints = materialize(passages.groupBy("hash").agg(F.expr("collect_set(struct(before, length)) AS reaches")))
     size_of_passage = f"octet_length(passage || cast(item_ids AS string)) + {_ENTRY_BYTES}L * (1 + size(item_ids))"

@@ -71,6 +71,8 @@ def test_repeated_rows_null_keys_and_clashing_columns(spark):
         (None, 12, [3, 7]),
         (1, 0, []),
         (1, 12, [3, 7]),
+        (1, 12, [3, 7]),
+        (2, 0, []),
         (2, 0, []),
     ]
     assert rows(drop_contaminated(docs, items)) == rows(docs.where(~docs.text.eqNullSafe(COUNTING)))
