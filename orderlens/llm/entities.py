@@ -7,14 +7,18 @@ it stands in that text. So is every known given name, or it could be taken for t
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Given names in pools, within which one name may stand for another.
+NamePools = Mapping[Hashable, Sequence[str]]
+
 # Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
+GIVEN_NAMES: NamePools = {
     ("latin", "female"): """Alice Amanda Barbara Camille Carmen Catherine Claudia Elizabeth Emily Emma Fatima Gabriela
         Helga Isabel Jennifer Jessica Julia Laura Linda Lisa Lucía Margaret Maria Mary Monika Olivia Patricia Priya
         Sarah Sophie Susan Ursula Jane Anna""".split(),
@@ -26,7 +30,6 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
 }
-ALL_GIVEN_NAMES = [name for pool in GIVEN_NAMES.values() for name in pool]
 
 
 @dataclass(frozen=True)
@@ -74,29 +77,38 @@ FORMS = (
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _TITLE = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? "
 _NAME_PART = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
-_GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}|{_GIVEN}){{1,4}}{_NAME_PART}"
 _FORMATTED = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
 
 
-def may_mention(text: Column) -> Column:
+def names_in(pools: NamePools) -> list[str]:
+    """The names of all pools. Each must be one capitalised word, occur once, and have another beside it."""
+    names = [name for pool in pools.values() for name in pool]
+    if unfit := [name for name in names if not (name.isalpha() and name.istitle())]:
+        raise ValueError(f"a given name must be one capitalised word, not {unfit[0]!r}")
+    if len(set(names)) < len(names) or min(map(len, pools.values()), default=0) < 2:
+        raise ValueError("every pool needs two given names or more, and no name may occur twice")
+    return names
+
+
+def may_mention(text: Column, given_names: list[str]) -> Column:
     """Whether a text holds anything of the form of an entity; false for a null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_FORMATTED}|{_PERSON}){_END}"), F.lit(False))
+    return F.coalesce(text.rlike(f"{_START}(?:{_FORMATTED}|{_person(given_names)}){_END}"), F.lit(False))
 
 
-def with_mentions(df: DataFrame) -> DataFrame:
+def with_mentions(df: DataFrame, given_names: list[str]) -> DataFrame:
     """Cut the column ``text`` into ``mentions`` and the ``gaps`` around them, of which there is one more.
 
     A mention has a ``kind``, a ``lead``, what was ``written`` after that, and the ``value`` by which mentions of
     one entity are known: a number without its separators, or an address in lower case. The value is null if a
     check digit shows that it is no such number.
     """
-    people = F.array_join(F.regexp_extract_all("text", F.lit(f"{_START}{_PERSON}{_END}"), 0), ",")
+    people = F.array_join(F.regexp_extract_all("text", F.lit(f"{_START}{_person(given_names)}{_END}"), 0), ",")
     parts = F.array_distinct(F.regexp_extract_all(F.regexp_replace(people, _TITLE, ""), F.lit(_NAME_PART), 0))
     own_names = F.nullif(F.array_join(F.sort_array(parts, asc=False), "|"), F.lit(""))
-    names = F.concat(F.lit("|"), own_names, F.lit("|" + "|".join(ALL_GIVEN_NAMES)))
+    names = F.concat(F.lit("|"), own_names, F.lit("|" + "|".join(given_names)))
     searched = df.withColumn("pattern", F.concat_ws("", F.lit(f"{_START}(?:{_FORMATTED}"), names, F.lit(f"){_END}")))
-    mentions = F.transform(F.transform(F.regexp_extract_all("text", F.col("pattern"), 0), _parsed), _identified)
+    parsed = F.transform(F.regexp_extract_all("text", F.col("pattern"), 0), lambda found: _parsed(found, given_names))
+    mentions = F.transform(parsed, _identified)
     return searched.withColumns({"mentions": mentions, "gaps": F.split("text", F.col("pattern"))}).drop("pattern")
 
 
@@ -123,7 +135,11 @@ def first_that_holds(cases: list[tuple[Column, Column]], otherwise: Column) -> C
     return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
-def _parsed(found: Column) -> Column:
+def _person(given_names: list[str]) -> str:
+    return rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}|(?:{'|'.join(given_names)}) ){{1,4}}{_NAME_PART}"
+
+
+def _parsed(found: Column, given_names: list[str]) -> Column:
     def mention(kind: Column, lead: Column, written: Column) -> Column:
         return F.struct(kind.alias("kind"), lead.alias("lead"), written.alias("written"))
 
@@ -132,7 +148,7 @@ def _parsed(found: Column) -> Column:
         whole = rf"^({form.lead})({form.value})\z"
         lead, written = F.regexp_extract(found, whole, 1), F.regexp_extract(found, whole, 2)
         cases.append((found.rlike(whole), mention(F.lit(form.kind), lead, written)))
-    name_kind = F.when(found.isin(ALL_GIVEN_NAMES), "given_name").otherwise("family_name")
+    name_kind = F.when(found.isin(given_names), "given_name").otherwise("family_name")
     return first_that_holds(cases, mention(name_kind, F.lit(""), found))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.frames import small_table, union_all
 from orderlens.functions.parsing import quoted
 from orderlens.llm import entities
-from orderlens.llm.entities import first_that_holds
+from orderlens.llm.entities import GIVEN_NAMES, NamePools, first_that_holds
 from orderlens.llm.relational import column, packed, unpacked
 from orderlens.session import materialize
 
@@ -48,24 +48,30 @@ DRAWS_IN_FORMAT = 8
 _ENTITY = ["kind", "value"]
 
 
-def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str, *, text: str = "text", given_names: NamePools = GIVEN_NAMES
+) -> DataFrame:
     """The rows with every mention in ``text`` replaced, and their number in ``n_replaced``.
 
     Whoever knows ``secret`` can test guesses of the original values. A key derived from it is part of the query
     plan, and the originals lie under ``spark.checkpoint.dir`` until the application ends, so guard both.
 
+    People are found by a title or by one of ``given_names``, which holds a pool of names for each script and gender.
+    A given name is replaced from its own pool. Pass the names that are common where the texts come from.
+
     Only rows with a mention are stored and shuffled. All others, null and empty texts too, pass through unchanged.
     No key column is needed, and repeated rows stay repeated.
     """
-    rows = packed(docs, text=column(text))
+    rows, names = packed(docs, text=column(text)), entities.names_in(given_names)
+    has_mention = entities.may_mention(F.col("text"), names)
     without_text = F.col("row").withField(quoted(text), F.lit(""))
-    affected = entities.with_mentions(rows.where(entities.may_mention(F.col("text"))))
+    affected = entities.with_mentions(rows.where(has_mention), names)
     affected = materialize(
         affected.select(without_text.alias("row"), "mentions", "gaps", F.monotonically_increasing_id().alias("row_id"))
     )
     mentions = affected.select("row_id", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.select("row_id", "place", "mention.*")
-    surrogates = assign_surrogates(mentions.where("value IS NOT NULL"), secret)
+    surrogates = assign_surrogates(mentions.where("value IS NOT NULL"), secret, given_names)
 
     replacement = F.concat("lead", F.coalesce(_as_written(), "written"))
     edits = mentions.join(surrogates, _ENTITY, "left").groupBy("row_id")
@@ -75,11 +81,11 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -
     )
     spliced = _interleave(F.col("gaps"), F.col("edits.text")).alias("text")
     rewritten = affected.join(edits, "row_id").select("row", spliced, "n_replaced")
-    untouched = rows.where(~entities.may_mention(F.col("text"))).withColumn("n_replaced", F.lit(0).cast("long"))
+    untouched = rows.where(~has_mention).withColumn("n_replaced", F.lit(0).cast("long"))
     return unpacked(untouched.unionByName(rewritten), {text: F.col("text"), "n_replaced": F.col("n_replaced")})
 
 
-def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
+def assign_surrogates(mentions: DataFrame, secret: str, given_names: NamePools = GIVEN_NAMES) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``.
 
     Every entity draws one. A draw is void if it is a real value or was given out before; of entities that draw the
@@ -88,9 +94,10 @@ def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise ValueError("surrogates need a secret")
     key = hashlib.sha256(secret.encode()).digest()
-    given_names = small_table(mentions.sparkSession, _traded_names(key), "kind string, value string, surrogate string")
+    schema = "kind string, value string, surrogate string"
+    traded = small_table(mentions.sparkSession, _traded_names(key, given_names), schema)
     real = materialize(mentions.where("kind != 'given_name'").select(*_ENTITY).distinct())
-    settled, waiting, remaining = [given_names], real, real.count()
+    settled, waiting, remaining = [traded], real, real.count()
     for draw in count():
         taken = union_all([real.selectExpr("value AS surrogate"), *(table.select("surrogate") for table in settled)])
         drawn = materialize(_draw(waiting, key, draw))
@@ -102,10 +109,9 @@ def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
         waiting = drawn.join(settled[-1], _ENTITY, "left_anti")
 
 
-def _traded_names(key: bytes) -> list[tuple[str, str, str]]:
+def _traded_names(key: bytes, pools: NamePools) -> list[tuple[str, str, str]]:
     """Each given name with the next of its script and gender in a keyed ring: never itself, and none twice."""
-    pools = entities.GIVEN_NAMES.values()
-    rings = [sorted(pool, key=lambda name: hmac.digest(key, name.encode(), "sha256")) for pool in pools]
+    rings = [sorted(pool, key=lambda name: hmac.digest(key, name.encode(), "sha256")) for pool in pools.values()]
     return [("given_name", name, other) for ring in rings for name, other in zip(ring, ring[1:] + ring[:1])]
 
 
