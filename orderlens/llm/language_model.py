@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from orderlens import files
 from orderlens.llm.batches import add_columns, map_batches, offsets_of, slices
 from orderlens.llm.gram_counts import BLOCKS, GramShuffle
-from orderlens.llm.hash_arrays import HashArrays, extend_hashes
+from orderlens.llm.hash_arrays import HashArrays, extend_hashes, hash_columns
 from orderlens.llm.relational import column
 from orderlens.llm.words import Words
 from orderlens.session import materialized
@@ -210,8 +210,8 @@ def _count_grams(
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = model.words()
     for batch in slices(batches):
-        ids, _, _ = _tokens(batch["text"], model, vocabulary)
-        at = np.flatnonzero(ids != START)
+        tokens = _Tokens(batch["text"], model, vocabulary)
+        ids, at = tokens.ids[tokens.codes], np.flatnonzero(tokens.codes != START)
         yield shuffle.blocks(np.stack([*(ids[at - back] for back in reversed(range(model.order))), np.ones_like(at)]))
 
 
@@ -222,37 +222,56 @@ def _for_lower_order(n: int, lower: GramShuffle | None, grams: np.ndarray) -> It
         yield lower.blocks(np.stack([*words[:-1], np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2]))
 
 
-def _tokens(texts: pa.Array, model: LanguageModel, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, with starts and ends; their training counts; and the tokens per text."""
-    words = Words(texts, lower=True)
-    ends = offsets_of(words.counts + model.order)[1:] - 1
-    places = np.arange(len(words.codes)) + (words.owner + 1) * model.order - 1
-    word_ids, word_counts = vocabulary.find(words.distinct_hashes).T
-    ids, counts = np.full(ends[-1] + 1, START), np.zeros(ends[-1] + 1, np.int64)
-    ids[places], counts[places] = np.where(word_counts > 0, word_ids, UNKNOWN)[words.codes], word_counts[words.codes]
-    ids[ends], counts[ends] = END, model.n_documents
-    return ids, counts, words.counts + 1
+class _Tokens:
+    """The tokens of some texts in a row, with their starts and ends, as ``codes`` of the distinct ones.
+
+    ``ids`` and ``counts`` give each code's id and its count in training. ``per_text`` leaves out the starts.
+    """
+
+    def __init__(self, texts: pa.Array, model: LanguageModel, vocabulary: HashArrays):
+        words = Words(texts, lower=True)
+        word_ids, word_counts = vocabulary.find(words.distinct_hashes).T
+        self.ids = np.concatenate([[START, END], np.where(word_counts > 0, word_ids, UNKNOWN)])
+        self.counts = np.concatenate([[0, model.n_documents], word_counts])
+        self.per_text = words.counts + 1
+
+        ends = offsets_of(words.counts + model.order)[1:] - 1
+        places = np.arange(len(words.codes)) + (words.owner + 1) * model.order - 1
+        self.codes = np.full(ends[-1] + 1, START)
+        self.codes[places], self.codes[ends] = FIRST_WORD + words.codes, END
 
 
 def _score(model: LanguageModel, texts: pa.Array) -> list[np.ndarray]:
     vocabulary, *tables = _mapped_tables(model)
-    ids, counts, n_tokens = _tokens(texts, model, vocabulary)
-    probability = np.full(len(ids), 1 / (model.n_distinct + 1))
-    hashes, context = np.zeros(len(ids), np.uint64), model.unigram_context
-    for table, discounts in zip(tables, model.discounts):
-        hashes = extend_hashes(np.roll(hashes, 1), ids)
+    tokens = _Tokens(texts, model, vocabulary)
+    is_token, firsts = tokens.codes != START, offsets_of(tokens.per_text)[:-1]
+    codes, base = tokens.codes[is_token], (tokens.counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
+    n_known = np.add.reduceat((tokens.counts > 0)[codes], firsts, dtype=np.int64)
+    base_score = np.add.reduceat(np.log10(base)[codes], firsts)
+    score = np.add.reduceat(np.log10(_probabilities(model, tables, tokens)[is_token]), firsts)
+    return [tokens.per_text, n_known, base_score, score, 10 ** (-score / tokens.per_text)]
+
+
+def _probabilities(model: LanguageModel, tables: list[HashArrays], tokens: _Tokens) -> np.ndarray:
+    """The probability of each token after those before it. Unigrams are looked up once per distinct token."""
+    hashes = hash_columns(tokens.ids[None])
+    seen, *as_context = tables[0].find(hashes).T
+    probability = _interpolated(seen, model.unigram_context, model.discounts[0], 1 / (model.n_distinct + 1))
+    per_code = (tokens.ids, hashes, probability, *as_context)
+    ids, hashes, probability, *as_context = (values[tokens.codes] for values in per_code)
+    for table, discounts in zip(tables[1:], model.discounts[1:]):
+        hashes, context = extend_hashes(np.roll(hashes, 1), ids), [np.roll(values, 1) for values in as_context]
         seen, *as_context = table.find(hashes).T
-        total, *continuations = context
-        spared = sum(discount * number for discount, number in zip(discounts, continuations))
-        discounted = seen - np.array([0, *discounts]).take(seen, mode="clip")
-        probability = np.where(total > 0, (discounted + spared * probability) / np.maximum(total, 1), probability)
-        context = [np.roll(values, 1) for values in as_context]
-
-    is_token, firsts = ids != START, offsets_of(n_tokens)[:-1]
-    base = (counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
-    per_token = [(counts > 0).astype(np.int64), np.log10(base), np.log10(probability)]
-    n_known, base_score, score = (np.add.reduceat(values[is_token], firsts) for values in per_token)
-    return [n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)]
+        probability = _interpolated(seen, context, discounts, probability)
+    return probability
+
+
+def _interpolated(seen: np.ndarray, context: Sequence, discounts: tuple, lower: np.ndarray | float) -> np.ndarray:
+    """Discounted counts plus what their context spares for the ``lower`` order, which is all if it was never seen."""
+    total, *continuations = context
+    spared = sum(discount * number for discount, number in zip(discounts, continuations))
+    discounted = seen - np.array([0, *discounts]).take(seen, mode="clip")
+    return np.where(total > 0, (discounted + spared * lower) / np.maximum(total, 1), lower)
 
 
 @lru_cache(maxsize=1)
