@@ -118,11 +118,13 @@ class GramShuffle:
 
     def _added(self, grams: np.ndarray, hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Add up the equal n-grams that are neighbours in ``order``. Also returns where each sum's first one was."""
-        starts = run_starts(hashes[order])
-        firsts, lasts = order[starts], np.append(starts[1:], len(order)) - 1
-        sums = np.empty((len(grams), len(starts)), np.int64)
-        for row, values in enumerate(grams):
-            sums[row] = values[firsts] if row < self.n else np.diff(values[order].cumsum()[lasts], prepend=0)
+        ordered = hashes.take(order)
+        repeats = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+        firsts, others, sum_of_other = np.delete(order, repeats), order[repeats], repeats - np.arange(len(repeats)) - 1
+        # Most n-grams occur once, so a sum starts as a copy of its first one and only the others are added.
+        sums = grams.take(firsts, axis=1)
+        for totals, counts in zip(sums[self.n :], grams[self.n :]):
+            np.add.at(totals, sum_of_other, counts.take(others))
         return sums, firsts
 
 

@@ -50,7 +50,9 @@ def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash, equal to Spark's ``pmod`` of the same bits as a bigint."""
-    return (hashes.view(np.int64) % shards).astype(np.min_scalar_type(shards))
+    signed = hashes.view(np.int64)
+    # NumPy has a fast path for dividing by one number, but none for the remainder.
+    return (signed - signed // shards * shards).astype(np.min_scalar_type(shards))
 
 
 @dataclass(frozen=True)

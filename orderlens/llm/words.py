@@ -15,15 +15,20 @@ from orderlens.llm.batches import offsets_of
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# This many hashes stay in the processor's cache through all steps of mixing.
+_MIXED_TOGETHER = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one-to-one into unsigned 64-bit hashes."""
-    hashes = values.astype(np.uint64)
-    hashes += GOLDEN
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        hashes ^= hashes >> shift
-        hashes *= multiplier
-    hashes ^= hashes >> 31
+    hashes = values.astype(np.uint64, order="C")
+    for start in range(0, hashes.size, _MIXED_TOGETHER):
+        part = hashes.ravel()[start : start + _MIXED_TOGETHER]
+        part += GOLDEN
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            part ^= part >> shift
+            part *= multiplier
+        part ^= part >> 31
     return hashes
 
 
