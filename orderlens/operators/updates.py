@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlens.frames import latest_per_key
 from orderlens.functions.money import amount, cents, or_zero
+from orderlens.keys import among, apart_from, narrowed
+from orderlens.operators.facts import placed_orders
+from orderlens.session import materialize
 
 # An order's newest update is the last by these columns, whenever it arrived.
 UPDATE_RECENCY = ("updated_at", "update_id")
@@ -19,10 +22,16 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders after each one's newest update has replaced its row or added it; both as text or both typed."""
-    untouched = orders.join(updates.select("order_id").distinct(), "order_id", "left_anti")
+    untouched = apart_from(orders, updates.select("order_id").dropna().distinct())
     return untouched.unionByName(newest_updates(updates).select(orders.columns))
 
 
+def orders_of_buyers(orders: DataFrame, updates: DataFrame, customers: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The ``placed_orders`` that some stored buyers have once the updates are applied."""
+    accounts = materialize(among(customers, buyers))
+    return placed_orders(apply_order_updates(narrowed(orders, accounts.select("customer_id")), updates), accounts)
+
+
 def with_restatement(summary: DataFrame, before: DataFrame, key: str, money: str) -> DataFrame:
     """Add to each row of a summary ``<money>_change``, and whether it ``is_restated``: new, or other than before."""
     row = F.struct(*summary.columns)

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from orderlens.frames import matching, union_all
 from orderlens.functions.dates import day_key, key_to_month, month_of, require_months
 from orderlens.functions.money import or_zero
+from orderlens.keys import among, narrowed
 from orderlens.operators import dimensions, facts, history, summaries
 from orderlens.operators.dimensions import SELLER_VERSION
 from orderlens.operators.facts import APPROVED, PURCHASED
-from orderlens.operators.updates import apply_order_updates
+from orderlens.operators.updates import apply_order_updates, orders_of_buyers
 from orderlens.period import Period
 from orderlens.plans import layers
 from orderlens.plans.marketplace import Marketplace
-from orderlens.session import map_concurrently, materialize, materialized, run_together
+from orderlens.session import map_concurrently, materialize, run_together
 from orderlens.sources.catalog import Sources
 from orderlens.sources.feed_log import FeedLog
 from orderlens.sources.warehouse import Warehouse
@@ -88,73 +89,88 @@ class LiveWarehouse:
         return FeedLog(self.spark, self.detail.path("fact_delivery"), "order_updates")
 
     def _restate(self, order_ids: DataFrame) -> None:
-        touched, updates = materialize(order_ids.distinct()), self._order_log().rows()
-        orders = apply_order_updates(self.export.orders, updates)
+        export, touched, updates = self.export, materialize(order_ids.distinct()), self._order_log().rows()
+        first_and_last = f"explode(array(min({PURCHASED}), max({PURCHASED}))) AS {PURCHASED}"
+        exported, updated, span = run_together(
+            self.spark,
+            lambda: materialize(among(export.orders, touched)),
+            lambda: materialize(among(updates, touched)),
+            lambda: materialize(apply_order_updates(export.orders, updates).selectExpr(first_and_last)),
+        )
+        versions = union_all([exported, updated])
+        customers = materialize(narrowed(export.customers, versions.select("customer_id")))
         scope, placed, (last_day,) = run_together(
             self.spark,
-            lambda: self._scope(touched, updates),
-            lambda: materialize(facts.placed_orders(matching(orders, touched), self.export.customers)),
-            lambda: orders.selectExpr(f"date(max({PURCHASED}))").first(),
+            lambda: self._scope(touched, facts.placed_orders(versions, customers)),
+            lambda: materialize(facts.placed_orders(apply_order_updates(exported, updated), customers)),
+            lambda: span.selectExpr(f"date(max({PURCHASED}))").first(),
         )
-        period = replace(self.export.period, last_day=last_day or self.export.period.last_day)
-        self._restate_detail(touched, placed, orders, scope["customer_unique_id"])
+        period = replace(export.period, last_day=last_day or export.period.last_day)
+        dt = self.detail.batch_date("fact_delivery")
+        self._restate_detail(touched, placed, updates, scope["customer_unique_id"])
+        self.detail.write("dim_date", dimensions.dim_date(span), dt)
         self._restate_summaries(scope, period)
         layers.store_period(self.detail, period)
-        dt = self.detail.batch_date("fact_delivery")
         layers.build_mart_layer(self.detail, self.warehouse.summary, self.warehouse.mart, dt, period)
 
-    def _scope(self, touched: DataFrame, updates: DataFrame) -> dict[str, DataFrame]:
+    def _scope(self, touched: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
         """The buyers, days and products that any version of the touched orders has counted for.
 
         All versions are asked, because the stored facts may already be half updated by a call that was stopped.
         """
-        versions = matching(union_all([self.export.orders, updates]), touched)
         mentions = [
-            facts.placed_orders(versions, self.export.customers).select(
+            versions.select(
                 "customer_unique_id", day_key(PURCHASED).alias("purchase_day"), day_key(APPROVED).alias("approval_day")
             ),
-            matching(self.detail.read("fact_delivery"), touched).select(
+            among(self.detail.read("fact_delivery"), touched).select(
                 F.expr("customer_key AS customer_unique_id"),
                 F.expr("purchase_date_key AS purchase_day"),
                 day_key(APPROVED).alias("approval_day"),
             ),
-            matching(self.export.items, touched).select("product_id"),
-            matching(self.detail.read("fact_order_item"), touched).selectExpr("product_key AS product_id"),
+            among(self.export.items, touched).select("product_id"),
+            among(self.detail.read("fact_order_item"), touched).selectExpr("product_key AS product_id"),
         ]
         stored = materialize(union_all(mentions))
-        return {name: stored.select(name).distinct() for name in stored.columns}
+        return map_concurrently(self.spark, lambda name: materialize(stored.select(name).distinct()), stored.columns)
 
-    def _restate_detail(self, touched: DataFrame, placed: DataFrame, orders: DataFrame, buyers: DataFrame) -> None:
+    def _restate_detail(self, touched: DataFrame, placed: DataFrame, updates: DataFrame, buyers: DataFrame) -> None:
         export, detail = self.export, self.detail
-        their_orders = facts.placed_orders(orders, matching(export.customers, buyers))
+        items, payments = narrowed(export.items, touched), narrowed(export.payments, touched)
+        their_orders, review_ids = run_together(
+            self.spark,
+            lambda: orders_of_buyers(export.orders, updates, export.customers, buyers),
+            lambda: materialize(narrowed(export.reviews, touched).select("review_id")),
+        )
         changes = {
-            "fact_order_item": (touched, facts.fact_order_item(export.items, placed, detail.read("dim_seller"))),
-            "fact_payment": (touched, facts.fact_payment(export.payments, placed)),
-            "fact_review": (touched, facts.fact_review(export.reviews, placed)),
-            "fact_delivery": (touched, facts.fact_delivery(placed, matching(export.payments, touched))),
+            "fact_order_item": (touched, facts.fact_order_item(items, placed, detail.read("dim_seller"))),
+            "fact_payment": (touched, facts.fact_payment(payments, placed)),
+            # Whether a review id is reused depends on its rows for untouched orders too.
+            "fact_review": (touched, facts.fact_review(narrowed(export.reviews, review_ids), placed)),
+            "fact_delivery": (touched, facts.fact_delivery(placed, payments)),
             "dim_customer": (buyers, dimensions.dim_customer(their_orders)),
         }
         map_concurrently(self.spark, lambda name: detail.updatable(name).replace_keys(*changes[name]), changes)
-        detail.write("dim_date", dimensions.dim_date(orders), detail.batch_date("fact_delivery"))
 
     def _restate_summaries(self, scope: dict[str, DataFrame], period: Period) -> None:
         items, payments, reviews, orders, products = map(self.detail.read, layers.SUMMARY_INPUTS)
         summary, sold = self.warehouse.summary, scope["product_id"]
         sales_days, approval_days = scope["purchase_day"].toDF("date_key"), scope["approval_day"].toDF("date_key")
         buyers = scope["customer_unique_id"].toDF("customer_key")
-        of_products = matching(products, sold), matching(items, sold.toDF("product_key")), reviews
+        units = narrowed(items, sold.toDF("product_key"))
+        of_products = among(products, sold), units, narrowed(reviews, units.select("order_id"))
         changes = {
-            "trade_daily": (sales_days, summaries.trade_daily(matching(items, sales_days))),
-            "payment_daily": (approval_days, summaries.payment_daily(matching(payments, approval_days))),
+            "trade_daily": (sales_days, summaries.trade_daily(among(items, sales_days))),
+            "payment_daily": (approval_days, summaries.payment_daily(among(payments, approval_days))),
             "product_summary": (sold, summaries.product_summary(*of_products)),
             "user_summary": (
                 scope["customer_unique_id"],
-                summaries.user_summary(matching(orders, buyers), matching(items, buyers), period.anchor),
+                summaries.user_summary(among(orders, buyers), narrowed(items, buyers), period.anchor),
             ),
         }
         map_concurrently(self.spark, lambda name: summary.updatable(name).replace_keys(*changes[name]), changes)
 
         table, recency = summary.updatable("user_summary"), F.datediff(F.lit(period.anchor), "last_order_date")
-        outdated = table.rows().where(F.col("recency_days") != recency).withColumn("recency_days", recency)
-        with materialized(outdated, self.spark) as shifted:
-            table.upsert(shifted, ["customer_unique_id"])
+        stored = table.rows_to_update()
+        # A new anchor changes every buyer. In the change log, they would all be shuffled by every later read.
+        if not stored.where(F.col("recency_days") != recency).isEmpty():
+            table.rewrite(stored.withColumn("recency_days", recency.cast("bigint")))

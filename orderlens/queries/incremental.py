@@ -102,10 +102,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     market, warehouse = open_market(spark, data_dir), Warehouse.scratch(spark)
     layers.store_modelled_tables(market, warehouse, market.period.anchor)
     start = map_concurrently(spark, lambda name: materialize(warehouse.read(name)), MODELLED_TABLES)
+    start_files = {name: warehouse.layer_of(name).own_files(name) for name in MODELLED_TABLES}
     live = LiveWarehouse(warehouse, market.sources)
     for updates in _batches(market.order_updates, "received_at", "month"):
         live.apply_order_updates(updates)
-    return inventory.change_inventory(warehouse, start)
+    return inventory.change_inventory(warehouse, start, start_files)
 
 
 def _batches(feed: DataFrame, arrival: str, unit: str) -> Iterator[DataFrame]:
