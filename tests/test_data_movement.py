@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -15,7 +16,7 @@ from orderlens.plans.live import LiveWarehouse
 from orderlens.queries.inputs import open_market
 from orderlens.session import materialize
 from orderlens.sources.warehouse import Warehouse
-from tests.comparing import plan_of, rows, settings
+from tests.comparing import data_files, plan_of, rows, settings
 from tests.shop import Shop
 
 TODAY = date(2018, 10, 18)
@@ -118,3 +119,13 @@ def test_a_batch_and_the_count_of_its_changes_shuffle_only_what_it_touches(spark
     assert rows(items) == [("fact_order_item", ORDERS, 1, 1, None)]
     assert rows(buyers) == [("user_summary", ORDERS, ORDERS, ORDERS, 1 + 169.0 * (ORDERS - 1))]
     assert rows(warehouse.read("fact_review").where("is_review_id_reused = 1"), "order_id") == [("o0",), ("o1",)]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_are_compressed_with_zstandard_unless_the_session_says_otherwise(spark, tmp_path, chosen, used):
+    fresh = spark.newSession()
+    if chosen:
+        fresh.conf.set("spark.sql.parquet.compression.codec", chosen)
+    sellers = fresh.sql("SELECT 's1' AS seller_id, 'home' AS seller_city, 'AA' AS seller_state")
+    Warehouse.at(fresh, str(tmp_path)).write({"raw_sellers": sellers}, TODAY)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {used}
