@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from orderlens import keys
+from orderlens import files, keys
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
 from orderlens.queries.inputs import open_market
@@ -129,3 +129,21 @@ def test_tables_are_compressed_with_zstandard_unless_the_session_says_otherwise(
     sellers = fresh.sql("SELECT 's1' AS seller_id, 'home' AS seller_city, 'AA' AS seller_state")
     Warehouse.at(fresh, str(tmp_path)).write({"raw_sellers": sellers}, TODAY)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {used}
+
+
+@pytest.mark.parametrize("can_move", [True, False])
+def test_landing_writes_each_row_once_where_files_can_be_moved(spark, tmp_path, monkeypatch, can_move):
+    drop, landing = plain_shop().write_drop(spark, tmp_path), Warehouse.scratch(spark).landing
+    landing.write("raw_orders", drop.read("raw_orders").limit(1), date(2018, 1, 1))
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, path: str) -> None:
+        written.append("order_status" in writer._df.columns and writer._df.count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    if not can_move:
+        monkeypatch.setattr(files, "move", lambda *_: False)
+    assert layers.land_sources(drop, landing, TODAY)["raw_orders"] == ORDERS
+    assert rows(landing.snapshot("raw_orders").groupBy("dt").count()) == [(TODAY, ORDERS)]
+    assert sum(written) == (ORDERS if can_move else 2 * ORDERS)
