@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from orderlens import files, keys
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
+from orderlens.quality.landing import table_fingerprint
 from orderlens.queries.inputs import open_market
 from orderlens.session import materialize
 from orderlens.sources.warehouse import Warehouse
@@ -57,6 +58,17 @@ def shuffles_of(df: DataFrame) -> list[Shuffle]:
     return list(below(df._jdf.queryExecution().executedPlan()))
 
 
+def with_text(shuffles: list[Shuffle], columns: int = 1) -> int:
+    """How many of the shuffles move more than a few rows that have so many columns of text."""
+    return sum(shuffle.rows >= FEW and str(shuffle.types).count("string") >= columns for shuffle in shuffles)
+
+
+def keyed_rows(spark) -> DataFrame:
+    """Distinct keys, then one that comes twice, and two different ones whose hashes are equal."""
+    odd = spark.sql("VALUES ('twice', '1', '1.00'), ('twice', '1', '1.00'), ('a', NULL, '1.00'), (NULL, 'a', '1.00')")
+    return spark.range(ORDERS).selectExpr("string(id) AS id", "'1' AS position", "'1.00' AS price").union(odd)
+
+
 def watch_writes(monkeypatch) -> Writes:
     seen, write = Writes(), DataFrameWriter.parquet
 
@@ -147,3 +159,10 @@ def test_landing_writes_each_row_once_where_files_can_be_moved(spark, tmp_path,
     assert layers.land_sources(drop, landing, TODAY)["raw_orders"] == ORDERS
     assert rows(landing.snapshot("raw_orders").groupBy("dt").count()) == [(TODAY, ORDERS)]
     assert sum(written) == (ORDERS if can_move else 2 * ORDERS)
+
+
+def test_a_fingerprint_is_exact_without_shuffling_all_keys(spark, monkeypatch):
+    writes = watch_writes(monkeypatch)
+    fingerprint = table_fingerprint(keyed_rows(spark), ["id", "position"], ["price"])
+    assert with_text(writes.shuffles + shuffles_of(fingerprint)) == 0
+    assert rows(fingerprint) == [(ORDERS + 4, ORDERS + 3, ORDERS + 4.0)]
