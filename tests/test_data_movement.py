@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens import files, keys
+from orderlens.operators import history
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
 from orderlens.quality.landing import table_fingerprint
@@ -166,3 +167,9 @@ def test_a_fingerprint_is_exact_without_shuffling_all_keys(spark, monkeypatch):
     fingerprint = table_fingerprint(keyed_rows(spark), ["id", "position"], ["price"])
     assert with_text(writes.shuffles + shuffles_of(fingerprint)) == 0
     assert rows(fingerprint) == [(ORDERS + 4, ORDERS + 3, ORDERS + 4.0)]
+
+
+def test_items_are_shuffled_once_to_find_their_seller_version(market):
+    found = history.with_seller_version(materialize(market.sales_items), market.seller_history)
+    assert with_text(shuffles_of(found)) == 1
+    assert found.count() == ORDERS
