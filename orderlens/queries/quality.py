@@ -43,7 +43,11 @@ def reconcile_summaries_and_marts(spark: SparkSession, data_dir: str) -> DataFra
 
 def detail_structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, null foreign keys, seller versions and calendar bounds of the star schema."""
-    return _actuals(open_market(spark, data_dir), detail.structure_checks())
+    market = open_market(spark, data_dir)
+    market.share_orders()
+    # The checks make several passes over the item fact, which would each repeat its joins.
+    market.fact_order_item = materialize(market.fact_order_item.select(*detail.ITEM_KEY, *detail.ITEM_FOREIGN_KEYS))
+    return _actuals(market, detail.structure_checks())
 
 
 def detail_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

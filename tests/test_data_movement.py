@@ -15,6 +15,7 @@ from orderlens.operators import history
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
 from orderlens.quality.landing import table_fingerprint
+from orderlens.queries import quality
 from orderlens.queries.inputs import open_market
 from orderlens.session import materialize
 from orderlens.sources.warehouse import Warehouse
@@ -173,3 +174,9 @@ def test_items_are_shuffled_once_to_find_their_seller_version(market):
     found = history.with_seller_version(materialize(market.sales_items), market.seller_history)
     assert with_text(shuffles_of(found)) == 1
     assert found.count() == ORDERS
+
+
+def test_structure_checks_join_orders_and_items_once(spark, plain_dir, monkeypatch):
+    writes = watch_writes(monkeypatch)
+    plans = plan_of(quality.detail_structure_checks(spark, plain_dir)) + "".join(writes.plans)
+    assert (plans.count("raw_customers.parquet"), plans.count("raw_order_items.parquet")) == (1, 1)
