@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens import files, keys
 from orderlens.operators import history
+from orderlens.operators.measures import aggregate
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
+from orderlens.quality.detail import check_unique_key
 from orderlens.quality.landing import table_fingerprint
 from orderlens.queries import quality
 from orderlens.queries.inputs import open_market
@@ -180,3 +182,10 @@ def test_structure_checks_join_orders_and_items_once(spark, plain_dir, monkeypat
     writes = watch_writes(monkeypatch)
     plans = plan_of(quality.detail_structure_checks(spark, plain_dir)) + "".join(writes.plans)
     assert (plans.count("raw_customers.parquet"), plans.count("raw_order_items.parquet")) == (1, 1)
+
+
+def test_repeated_keys_are_counted_exactly_without_shuffling_the_others(spark, monkeypatch):
+    writes = watch_writes(monkeypatch)
+    repeats = aggregate(keyed_rows(spark), [check_unique_key("item", "items", ["id", "position"]).actual])
+    assert with_text(writes.shuffles + shuffles_of(repeats)) == 0
+    assert rows(repeats) == [(1,)]
