@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens import files, keys
-from orderlens.operators import history
+from orderlens.operators import history, marts
 from orderlens.operators.measures import aggregate
 from orderlens.plans import inventory, layers
 from orderlens.plans.live import LiveWarehouse
@@ -189,3 +189,9 @@ def test_repeated_keys_are_counted_exactly_without_shuffling_the_others(spark, m
     repeats = aggregate(keyed_rows(spark), [check_unique_key("item", "items", ["id", "position"]).actual])
     assert with_text(writes.shuffles + shuffles_of(repeats)) == 0
     assert rows(repeats) == [(1,)]
+
+
+def test_a_buyer_is_shuffled_once_for_all_rolling_windows_of_a_year(market):
+    windows = marts.repurchase_rolling(materialize(market.order_milestones), market.period)
+    assert max(shuffle.rows for shuffle in shuffles_of(windows)) == ORDERS
+    assert rows(windows, "snapshot_date", "user_cnt") == [(date(2018, 2, 28), 1), (date(2018, 5, 31), ORDERS - 1)]
