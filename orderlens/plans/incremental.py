@@ -12,14 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.frames import matching, union_all
+from orderlens.frames import union_all
 from orderlens.functions.dates import day_key, key_to_month, month_of, require_months
 from orderlens.functions.money import or_zero, total
 from orderlens.functions.rules import gmv_cents
+from orderlens.keys import among, narrowed
 from orderlens.operators import dimensions, facts, summaries
 from orderlens.operators.dimensions import ADDRESS_RECENCY, CUSTOMER_ADDRESS, SELLER_VERSION
 from orderlens.operators.facts import PURCHASED
-from orderlens.operators.updates import UPDATE_RECENCY, apply_order_updates, newest_updates, with_restatement
+from orderlens.operators.updates import (
+    UPDATE_RECENCY,
+    apply_order_updates,
+    newest_updates,
+    orders_of_buyers,
+    with_restatement,
+)
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import materialize
 from orderlens.sources.catalog import DAILY_SOURCES
@@ -195,11 +202,12 @@ class UserSummary:
         with self.log.applying(updates) as waiting:
             if waiting is None:
                 return
-            versions = facts.placed_orders(_all_versions(market.orders, self.log, waiting), market.customers)
-            buyers = materialize(versions.select("customer_unique_id").distinct())
-            orders = apply_order_updates(market.orders, self.log.rows())
-            placed = materialize(facts.placed_orders(orders, matching(market.customers, buyers)))
-            items = facts.sales_items(market.items, placed, market.sellers, market.period.history_start)
+            versions = materialize(_all_versions(market.orders, self.log, waiting).select("customer_id").distinct())
+            accounts = facts.placed_orders(versions, narrowed(market.customers, versions))
+            buyers = materialize(accounts.select("customer_unique_id").distinct())
+            placed = materialize(orders_of_buyers(market.orders, self.log.rows(), market.customers, buyers))
+            bought = narrowed(market.items, placed.select("order_id"))
+            items = facts.sales_items(bought, placed, market.sellers, market.period.history_start)
             restated = summaries.user_summary(facts.order_milestones(placed), items, market.period.anchor)
             self.table.replace_keys(buyers, restated)
 
@@ -264,4 +272,4 @@ def trade_daily_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def _all_versions(orders: DataFrame, log: FeedLog, updates: DataFrame) -> DataFrame:
     """Every version that the updated orders have had: one that moves to another day or buyer touches both."""
-    return matching(union_all([orders, log.rows()]), updates.select("order_id").distinct())
+    return among(union_all([orders, log.rows()]), updates.select("order_id").distinct())

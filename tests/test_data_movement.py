@@ -14,6 +14,7 @@ from orderlens import files, keys
 from orderlens.operators import history, marts
 from orderlens.operators.measures import aggregate
 from orderlens.plans import inventory, layers
+from orderlens.plans.incremental import UserSummary
 from orderlens.plans.live import LiveWarehouse
 from orderlens.quality.detail import check_unique_key
 from orderlens.quality.landing import table_fingerprint
@@ -195,3 +196,12 @@ def test_a_buyer_is_shuffled_once_for_all_rolling_windows_of_a_year(market):
     windows = marts.repurchase_rolling(materialize(market.order_milestones), market.period)
     assert max(shuffle.rows for shuffle in shuffles_of(windows)) == ORDERS
     assert rows(windows, "snapshot_date", "user_cnt") == [(date(2018, 2, 28), 1), (date(2018, 5, 31), ORDERS - 1)]
+
+
+def test_restating_buyers_shuffles_only_their_own_rows(spark, market, tmp_path, monkeypatch):
+    summary = UserSummary(spark, str(tmp_path / "user summary"), market)
+    summary.build()
+    writes = watch_writes(monkeypatch)
+    summary.merge(market.order_updates)
+    assert max(shuffle.rows for shuffle in writes.shuffles + shuffles_of(summary.read())) < FEW
+    assert rows(summary.read().groupBy("monetary").count()) == [(0.0, 1), (10.0, ORDERS - 1)]
