@@ -90,10 +90,11 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_equivalence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the plain and the tuned form of seven standard questions give the same answer."""
     market = open_market(spark, data_dir)
-    facts = ["fact_order_item", "fact_payment", "order_milestones"]
-    items, payments, orders = map_concurrently(spark, lambda name: materialize(getattr(market, name)), facts).values()
+    market.share_orders()
+    facts = ["fact_order_item", "fact_payment"]
+    items, payments = map_concurrently(spark, lambda name: materialize(getattr(market, name)), facts).values()
     return rewrites.equivalence_gate(
-        rewrites.standard_rewrites(items, payments, orders, materialize(trade_daily(items)))
+        rewrites.standard_rewrites(items, payments, market.order_milestones, materialize(trade_daily(items)))
     )
 
 

@@ -205,3 +205,9 @@ def test_restating_buyers_shuffles_only_their_own_rows(spark, market, tmp_path,
     summary.merge(market.order_updates)
     assert max(shuffle.rows for shuffle in writes.shuffles + shuffles_of(summary.read())) < FEW
     assert rows(summary.read().groupBy("monetary").count()) == [(0.0, 1), (10.0, ORDERS - 1)]
+
+
+def test_the_equivalence_gate_joins_orders_to_customers_once(spark, plain_dir, monkeypatch):
+    writes = watch_writes(monkeypatch)
+    assert rows(quality.rewrite_equivalence_gate(spark, plain_dir), "passed") == [(True,)] * 7
+    assert "".join(writes.plans).count("raw_customers.parquet") == 1
