@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens import files, keys
-from orderlens.operators import history, marts
+from orderlens.operators import history, marts, summaries
 from orderlens.operators.measures import aggregate
 from orderlens.plans import inventory, layers
 from orderlens.plans.incremental import UserSummary
@@ -211,3 +211,10 @@ def test_the_equivalence_gate_joins_orders_to_customers_once(spark, plain_dir, m
     writes = watch_writes(monkeypatch)
     assert rows(quality.rewrite_equivalence_gate(spark, plain_dir), "passed") == [(True,)] * 7
     assert "".join(writes.plans).count("raw_customers.parquet") == 1
+
+
+def test_the_product_summary_shuffles_pairs_of_order_and_product_once(market):
+    products, items = materialize(market.dim_product), materialize(market.sales_items)
+    summary = summaries.product_summary(products, items, market.reviews).drop("category_en", "category_pt")
+    assert with_text(shuffles_of(summary), columns=2) == 1
+    assert set(rows(summary, "sold_order_cnt", "review_cnt", "avg_score")) == {(1, 1, 5.0)}
