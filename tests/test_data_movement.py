@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens import files, keys
-from orderlens.operators import history, marts, summaries
+from orderlens.operators import facts, history, marts, summaries
 from orderlens.operators.measures import aggregate
 from orderlens.plans import inventory, layers
 from orderlens.plans.incremental import UserSummary
@@ -218,3 +218,11 @@ def test_the_product_summary_shuffles_pairs_of_order_and_product_once(market):
     summary = summaries.product_summary(products, items, market.reviews).drop("category_en", "category_pt")
     assert with_text(shuffles_of(summary), columns=2) == 1
     assert set(rows(summary, "sold_order_cnt", "review_cnt", "avg_score")) == {(1, 1, 5.0)}
+
+
+def test_only_reviews_with_a_repeated_id_are_shuffled_by_it(market, monkeypatch):
+    placed = materialize(market.placed_orders)
+    writes = watch_writes(monkeypatch)
+    fact = facts.fact_review(market.reviews, placed)
+    assert with_text(writes.shuffles + shuffles_of(fact)) == 2, "the two sides of the join on the order"
+    assert rows(fact.where("is_review_id_reused = 1"), "order_id") == [("o0",), ("o1",)]
